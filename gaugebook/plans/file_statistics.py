@@ -38,8 +38,8 @@ def average_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station and year, and append the result to ``averages``."""
-    delivery = open_station_files(spark, data_dir, paths, scheme)
-    return save_period_statistic(delivery, open_target(spark, target), station, metric, "avg", "year", any_layout)
+    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "year", any_layout)
 
 
 def average_by_month(
@@ -53,8 +53,8 @@ def average_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station, year and month, and append the result to ``averages``."""
-    delivery = open_station_files(spark, data_dir, paths, scheme)
-    return save_period_statistic(delivery, open_target(spark, target), station, metric, "avg", "month", any_layout)
+    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "month", any_layout)
 
 
 def stdev_by_year(
@@ -68,8 +68,8 @@ def stdev_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station and year, and append the result to ``stdev``."""
-    delivery = open_station_files(spark, data_dir, paths, scheme)
-    return save_period_statistic(delivery, open_target(spark, target), station, metric, "stdev", "year", any_layout)
+    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "year", any_layout)
 
 
 def stdev_by_month(
@@ -83,8 +83,8 @@ def stdev_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station, year and month, and append the result to ``stdev``."""
-    delivery = open_station_files(spark, data_dir, paths, scheme)
-    return save_period_statistic(delivery, open_target(spark, target), station, metric, "stdev", "month", any_layout)
+    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "month", any_layout)
 
 
 def least_squares_group_count(
@@ -99,7 +99,7 @@ def least_squares_group_count(
     any_layout: bool = False,
 ) -> DataFrame:
     """Count the groups of year, station and aux value in CSV files, which a least-squares fit would take as points."""
-    rows = _read_rows(open_station_files(spark, data_dir, paths, scheme), {"value": metric, "aux": aux}, any_layout)
+    rows = _read_rows(_open_station_files(spark, data_dir, paths, scheme), {"value": metric, "aux": aux}, any_layout)
     groups = aux_means(rows, "value", "aux", also_by=SKIP_COLUMNS)
     counts = _report_skipped(aggregate(groups, SKIP_COLUMNS, n_groups="count(*)"), open_target(spark, target))
     total = checkpoint(counts.selectExpr("coalesce(sum(n_groups), 0) AS n_groups"))
@@ -126,7 +126,7 @@ def read_files_by_header(
     return _report_skipped(means, open_target(spark, target))
 
 
-def open_station_files(spark: SparkSession, data_dir: str | None, paths: Sequence[str] | None, scheme: str) -> DataFrame:
+def _open_station_files(spark: SparkSession, data_dir: str | None, paths: Sequence[str] | None, scheme: str) -> DataFrame:
     """Open a delivery of station files, and fail if no path is left."""
     delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
     if file_list(delivery).where("admitted").isEmpty():
@@ -134,7 +134,7 @@ def open_station_files(spark: SparkSession, data_dir: str | None, paths: Sequenc
     return delivery
 
 
-def save_period_statistic(
+def _save_statistic(
     delivery: DataFrame, target: Target, station: str | None, metric: str, statistic: str, grain: str, any_layout: bool
 ) -> DataFrame:
     """Compute one statistic at one grain in a single pass over the files, and append it in period order."""
