@@ -40,12 +40,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], slices: Sequence[str]) ->
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Add ``total``: the sum of ``weight`` over the key's rows up to and including this one."""
+    """Add ``total``, the sum of ``weight`` over the key's rows up to and including this one, and its ``slice``."""
     slice_keys = [*keys, "slice"]
     sliced = checkpoint(sorted_slices(rows, [*keys, order]))
     offsets = aggregate(sliced, slice_keys, size=f"sum({weight})").selectExpr(
         *slice_keys, f"{_running('size', keys, ['slice'])} - size AS _before"
     )
     return sliced.join(offsets, slice_keys).selectExpr(
-        "* EXCEPT (slice, _before)", f"_before + {_running(weight, slice_keys, [order])} AS total"
+        "* EXCEPT (_before)", f"_before + {_running(weight, slice_keys, [order])} AS total"
     )

@@ -40,7 +40,7 @@ ROWS_WITHOUT_INPUT = {"metric_correlations": 21, "approx_aux_group_counts": 7}
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert run_sql(data_dir, specification(name)).fetchone(), "the tables must give the job something to find"
+    assert run_sql(data_dir, specification(name)).limit(1).fetchall(), "the tables must give the job something to find"
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, specification(name))
 
 
