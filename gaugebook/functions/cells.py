@@ -1,6 +1,6 @@
 """Splitting of CSV lines into cells, and conversion of cells that never fails on bad input."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from gaugebook.functions.quoting import literal
 
@@ -20,6 +20,11 @@ def matches(cell: str, pattern: str) -> str:
     return f"({cell} RLIKE {literal(rf'\A(?:{pattern})\z')})"
 
 
+def all_match(cells: Collection[str], pattern: str) -> str:
+    """Whether all cells that are not null fit the pattern, tested in one go. No cell holds a line break."""
+    return matches(rf"concat_ws('\n', {', '.join(cells)}, '')", rf"(?:(?:{pattern})\n)*+")
+
+
 def convert(cell: str, kind: str) -> str:
     """The cell as a ``string``, ``int``, ``double`` or ``date``; null if it is none."""
     if kind == "string":
@@ -27,23 +32,36 @@ def convert(cell: str, kind: str) -> str:
     return f"if({matches(cell, _PATTERN_OF_TYPE[kind])}, try_cast({cell} AS {kind}), NULL)"
 
 
-def named_cells(line: str, names: Iterable[str]) -> str:
-    """One text column per name, and ``misshapen``, which is set if the line has more or fewer cells.
+def split_line(line: str, names: Collection[str]) -> str:
+    """A generator of the two columns that ``named_cells`` reads; one of them is null.
 
-    ``inline`` makes the parser run once per line; filters on plain projections would each get their own copy of it.
+    Only a line with quotes needs Spark's CSV parser; the others are split at commas in half the time. ``inline`` makes
+    either run once per line, whereas each filter on a plain projection would get its own copy.
     """
     schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
     options = "map('escape', '\"', 'columnNameOfCorruptRecord', 'misshapen')"
-    return f"inline(array(from_csv({line}, {literal(schema)}, {options})))"
+    quoted = f"if({_has_quote(line)}, from_csv({line}, {literal(schema)}, {options}), NULL)"
+    plain = f"if({_has_quote(line)}, NULL, split({line}, ','))"
+    return f"inline(array(struct({quoted} AS quoted, {plain} AS plain)))"
+
+
+def named_cells(names: Collection[str]) -> dict[str, str]:
+    """The text of each cell of a ``split_line``, null if empty, and ``misshapen``: whether it has more or fewer."""
+    texts = {name: f"if(get(plain, {i}) != '', get(plain, {i}), quoted.{name})" for i, name in enumerate(names)}
+    return texts | {"misshapen": f"coalesce(array_size(plain) != {len(names)}, quoted.misshapen IS NOT NULL)"}
 
 
 def raw_cells(line: str) -> str:
     """All cells of a line of unknown width, still in their quotes."""
     quoted = f"regexp_extract_all({line} || ',', {literal(_CELL_AND_COMMA)}, 1)"
-    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
+    return f"if({_has_quote(line)}, {quoted}, split({line}, ','))"
 
 
 def unquote(cell: str) -> str:
     """The text of one of the ``raw_cells``; null if it is empty."""
     inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
     return f"""nullif(if({cell} LIKE '"%"', {inner}, {cell}), '')"""
+
+
+def _has_quote(line: str) -> str:
+    return f"""contains({line}, '"')"""

@@ -4,9 +4,11 @@ Nulls are ignored. A NaN makes the mean and the deviation NaN. Equal values have
 Spark's own merging of partial aggregates misses by a rounding error.
 """
 
+from collections.abc import Mapping
 
-def _all_equal(value: str, over: str = "") -> str:
-    return f"max({value}) {over} - min({value}) {over} = 0"
+
+def _all_equal(value: str) -> str:
+    return f"max({value}) - min({value}) = 0"
 
 
 def sample_stdev(value: str) -> str:
@@ -33,18 +35,34 @@ def repeated(value: str, times: str = "1") -> str:
     return f"named_struct('n', bigint({times}), 'mean', {value}, 'm2', 0D)"
 
 
-def pooled(part: str, over: str = "") -> dict[str, str]:
-    """Aggregates ``n``, ``avg`` and ``stdev`` of all values behind a column of ``moments``.
+def pooled(part: str) -> dict[str, str]:
+    """Aggregates ``n``, ``avg`` and ``stdev`` of all values behind a column of ``moments``."""
+    return from_pooling_sums(pooling_sums(part))
+
+
+def pooling_sums(part: str) -> dict[str, str]:
+    """The plain aggregates that ``pooled`` is made of, for use as window functions."""
+    n, mean = f"{part}.n", f"{part}.mean"
+    return {
+        "n_values": f"sum({n})",
+        "n_parts": f"count({mean})",
+        "total": f"sum({n} * {mean})",
+        "m2_within": f"sum({part}.m2)",
+        "total_by_mean": f"covar_pop({n} * {mean}, {mean})",
+        "n_by_mean": f"covar_pop({n}, {mean})",
+        "least_mean": f"min({mean})",
+        "greatest_mean": f"max({mean})",
+    }
+
+
+def from_pooling_sums(sums: Mapping[str, str]) -> dict[str, str]:
+    """``n``, ``avg`` and ``stdev`` from an expression or a column for each of the ``pooling_sums``.
 
     The spread between the parts, sum(n * (mean - avg)^2), is written with covariances. That takes one pass, as a sum
-    of squares would, without losing digits when the values are large and close together. With an ``OVER`` clause the
-    results are window functions.
+    of squares would, without losing digits when the values are large and close together.
     """
-    n, mean = f"{part}.n", f"{part}.mean"
-    total = f"sum({n}) {over}"
-    avg = f"try_divide(sum({n} * {mean}) {over}, {total})"
-    between = (
-        f"count({mean}) {over} * (covar_pop({n} * {mean}, {mean}) {over} - {avg} * covar_pop({n}, {mean}) {over})"
-    )
-    m2 = f"sum({part}.m2) {over} + if({_all_equal(mean, over)}, 0D, greatest({between}, 0D))"
-    return {"n": total, "avg": avg, "stdev": f"if({total} > 1, sqrt(try_divide({m2}, {total} - 1)), NULL)"}
+    n = sums["n_values"]
+    avg = f"try_divide({sums['total']}, {n})"
+    between = f"greatest({sums['n_parts']} * ({sums['total_by_mean']} - {avg} * {sums['n_by_mean']}), 0D)"
+    m2 = f"{sums['m2_within']} + if({sums['greatest_mean']} - {sums['least_mean']} = 0, 0D, {between})"
+    return {"n": n, "avg": avg, "stdev": f"if({n} > 1, sqrt(try_divide({m2}, {n} - 1)), NULL)"}

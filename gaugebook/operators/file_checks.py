@@ -7,7 +7,7 @@ from gaugebook.functions.quoting import literal, literals
 from gaugebook.operators.grouping import aggregate, named
 from gaugebook.schemas import HEADER_NAMES
 from gaugebook.sources.delivery import numbered_lines
-from gaugebook.sources.station_csv import IS_STANDARD, NAMES_IN_HEADER, NAMES_THE_KEYS, standard_files
+from gaugebook.sources.station_csv import IS_STANDARD, NAMES_IN_HEADER, NAMES_THE_KEYS, standard_files, with_cells
 
 # One bit per kind of cell, so that the kinds seen in a column add up to one number.
 _INTEGER, _FRACTION, _DATE, _TEXT = 1, 2, 4, 8
@@ -39,10 +39,11 @@ def header_report(delivery: DataFrame) -> DataFrame:
 def column_types(delivery: DataFrame) -> DataFrame:
     """Per standard file and column, the narrowest type that holds all its cells."""
     # The header stays as a line without cells, so that a file without data is reported too.
+    lines = numbered_lines(standard_files(delivery)).selectExpr("file_path", "if(line_no > 1, line, NULL) AS line")
     kinds = (
-        numbered_lines(standard_files(delivery))
-        .selectExpr("file_path", cells.named_cells("if(line_no > 1 AND line != '', line, NULL)", HEADER_NAMES))
-        .selectExpr("file_path", *named({column: _kind(f"trim({column})") for column in HEADER_NAMES}))
+        with_cells(lines, HEADER_NAMES)
+        .selectExpr("file_path", *named({column: f"trim({column})" for column in HEADER_NAMES}))
+        .selectExpr("file_path", *named({column: _kind(column) for column in HEADER_NAMES}))
     )
     tallies = {
         column: f"struct(bit_or({column}) AS kinds, count({column}) AS n, count_if({column} > {_FRACTION}) AS n_other)"

@@ -13,6 +13,11 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]
 
 
+def once(expression: str, name: str) -> str:
+    """A select item that is computed once per row. Spark would copy a plain one into every filter on it."""
+    return f"explode(array({expression})) AS {name}"
+
+
 def aggregate(rows: DataFrame, keys: Iterable[str], /, **results: str) -> DataFrame:
     """Group by key expressions, which may carry an alias, and compute one named aggregate per keyword."""
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(results)))

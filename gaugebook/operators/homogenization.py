@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from gaugebook.operators.grouping import aggregate
+from gaugebook.operators.grouping import aggregate, once
 from gaugebook.operators.neighbors import paired_months
 from gaugebook.operators.readings import STATION_MONTH, STATION_MONTH_OF_DATE
+from gaugebook.operators.skew import spread
 
 MIN_SEGMENT_MONTHS = 6
 # A step must be this many standard errors high even without the neighbour that speaks most for it.
@@ -28,15 +29,16 @@ _STEP_SCHEMA = "inventoryId string, year int, month int, step double, score doub
 
 
 def station_months(readings: DataFrame) -> DataFrame:
-    """Per station-month its ``n`` readings, their mean ``avg``, and ``days``, a map from day of month to that day's mean."""
+    """Per station-month its ``n`` readings, their mean ``avg``, and ``days``: 31 day means, null for a silent day."""
     days = aggregate(readings, ["inventoryId", "obs_date"], n="count(*)", value="avg(value)")
+    slots = ", ".join(f"by_day[{day}]" for day in range(1, 32))
     return aggregate(
         days,
         STATION_MONTH_OF_DATE,
         n="sum(n)",
         avg="sum(n * value) / sum(n)",
-        days="map_from_entries(collect_list(struct(tinyint(day(obs_date)), float(value))))",
-    )
+        by_day="map_from_entries(collect_list(struct(day(obs_date), float(value))))",
+    ).selectExpr("* EXCEPT (by_day)", f"array({slots}) AS days")
 
 
 def find_steps(months: DataFrame, pairs: DataFrame, min_step: float) -> DataFrame:
@@ -45,10 +47,10 @@ def find_steps(months: DataFrame, pairs: DataFrame, min_step: float) -> DataFram
     Spark reduces each pair of neighbours to one difference per month. A task then sees one station at a time, with at
     most one row per neighbour and month.
     """
-    same_days = "array_sort(array_compact(map_values(transform_values(own, (day, value) -> value - other[day]))))"
+    same_days = "sort_array(array_compact(zip_with(own, other, (a, b) -> a - b)))"
     differences = (
         paired_months(pairs.select("inventoryId", "neighbor_id"), months, "days")
-        .selectExpr("* EXCEPT (own, other)", "size(own) AS n_own", f"explode(array({same_days})) AS daily")
+        .selectExpr("* EXCEPT (own, other)", "size(array_compact(own)) AS n_own", once(same_days, "daily"))
         .where("size(daily) > 0")
         .selectExpr(
             "inventoryId",
@@ -66,7 +68,7 @@ def find_steps(months: DataFrame, pairs: DataFrame, min_step: float) -> DataFram
 
     # Sending the functions by value lets the job run on executors that do not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return differences.groupBy("inventoryId").applyInPandas(steps_of_station, _STEP_SCHEMA)
+    return spread(differences, "inventoryId").groupBy("inventoryId").applyInPandas(steps_of_station, _STEP_SCHEMA)
 
 
 def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:

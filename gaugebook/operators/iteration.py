@@ -90,13 +90,13 @@ def _settle_in_jobs(estimate: Estimate, chunks: DataFrame, keys: list[str]) -> D
         return _to_arrow(estimate, before | estimate.step(before, sums.flatten().to_numpy().reshape(len(sums), -1).T))
 
     total = f"array({', '.join(f'sum(sums[{i}])' for i in range(estimate.n_sums))})"
-    states = Lookup(aggregate(chunks.selectExpr(*keys, "inline(points)"), keys, state=estimate.first_state), keys)
-    while not (unfinished := states.rows.where("state.done = 0")).isEmpty():
-        sums = states.join(chunks).where("state.done = 0").select(*keys, chunk_sums("points", "state").alias("sums"))
-        stepped = unfinished.join(aggregate(sums, keys, sums=total), keys)
-        stepped = stepped.select(*keys, step("state", "sums").alias("state"))
-        states = Lookup(states.rows.where("state.done != 0").unionByName(stepped).hint("rebalance"), keys)
-    return states.rows
+    states = aggregate(chunks.selectExpr(*keys, "inline(points)"), keys, state=estimate.first_state)
+    while (current := Lookup(states, keys, n_unfinished="count_if(state.done = 0)")).measured.n_unfinished:
+        unfinished = current.join(chunks).where("state.done = 0").withColumn("sums", chunk_sums("points", "state"))
+        summed = aggregate(unfinished, [*keys, "state"], sums=total)
+        stepped = summed.select(*keys, step("state", "sums").alias("state"))
+        states = current.rows.where("state.done != 0").unionByName(stepped).hint("rebalance", *keys)
+    return current.rows
 
 
 def _sums(estimate: Estimate, points: Columns, owner: np.ndarray, state: Columns) -> np.ndarray:

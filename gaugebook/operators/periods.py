@@ -5,7 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.moments import describe, moments, pooled, repeated, sample_stdev
+from gaugebook.functions.moments import (
+    describe,
+    from_pooling_sums,
+    moments,
+    pooled,
+    pooling_sums,
+    repeated,
+    sample_stdev,
+)
 from gaugebook.functions.quoting import identifier, literal
 from gaugebook.functions.validity import MetricSpec
 from gaugebook.operators.grouping import aggregate, first_ranks, named
@@ -105,9 +113,12 @@ def moving_stats(readings: DataFrame, n_days: int) -> DataFrame:
     The window runs over one row per station-day, however many readings the day has.
     """
     frame = f"OVER (PARTITION BY inventoryId ORDER BY day RANGE {n_days - 1:d} PRECEDING)"
+    sums = {name: f"{total} {frame}" for name, total in pooling_sums("part").items()}
+    stats = from_pooling_sums({name: name for name in sums})
     return (
         aggregate(readings, ["inventoryId", "unix_date(obs_date) AS day"], part=moments("value"))
-        .selectExpr("inventoryId", "date_from_unix_date(day) AS obs_date", *named(pooled("part", frame)))
+        .selectExpr("inventoryId", "day", *named(sums))
+        .selectExpr("inventoryId", "date_from_unix_date(day) AS obs_date", *named(stats))
     )
 
 

@@ -8,7 +8,7 @@ from gaugebook.functions.moments import describe
 from gaugebook.functions.quoting import literal
 from gaugebook.functions.validity import MetricSpec, outlying, plausible
 from gaugebook.operators.grouping import aggregate, named
-from gaugebook.operators.skew import salted_join
+from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import OBSERVATION_COLUMNS
 
 MIN_BASELINE_ROWS = 30
@@ -99,9 +99,9 @@ def baselines(readings: DataFrame) -> DataFrame:
 
 def outliers(readings: DataFrame, usual: DataFrame) -> DataFrame:
     """The readings that lie far from their station's ``baselines``, with the distance ``z``. They may be a stream."""
-    by_month = readings.selectExpr("*", "month(obs_date) AS month")
+    lookup = Lookup(usual, ["inventoryId", "month"])
     return (
-        salted_join(by_month, usual, ["inventoryId", "month"], sizes=usual)
+        lookup.join(readings.selectExpr("*", "month(obs_date) AS month"), sizes=lookup.rows)
         .where(outlying("value", "avg", "stdev"))
         .selectExpr(*readings.columns, "(value - avg) / stdev AS z")
     )

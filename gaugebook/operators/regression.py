@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from gaugebook.functions.fits import INTERCEPT, PLANE, R2, SLOPE, plane_scatter, scatter
-from gaugebook.functions.quoting import identifier, literal
+from gaugebook.functions.quoting import identifier, literals
 from gaugebook.functions.validity import MetricSpec, plausible
 from gaugebook.operators.grouping import aggregate, first_ranks, named
 from gaugebook.operators.periods import period_statistic
 from gaugebook.operators.readings import STATION_YEAR
-from gaugebook.operators.skew import salted_join
+from gaugebook.operators.skew import Lookup
 
 MIN_YEARS_OF_TREND = 3
 MIN_PAIRS_OF_CANDIDATE = 30
@@ -67,10 +67,8 @@ def station_lines(points: DataFrame) -> DataFrame:
 
 def predict(points: DataFrame) -> DataFrame:
     """Add ``predicted_avg``, the value of the station's own line at each point."""
-    lines = station_scatter(points).selectExpr("inventoryId", "n", *LINE)
-    return salted_join(points, lines, ["inventoryId"], sizes=lines).selectExpr(
-        *points.columns, "intercept + slope * x AS predicted_avg"
-    )
+    lines = Lookup(station_scatter(points).selectExpr("inventoryId", "n", *LINE), ["inventoryId"])
+    return lines.join(points, sizes=lines.rows).selectExpr(*points.columns, "intercept + slope * x AS predicted_avg")
 
 
 def extend_lines(earlier: DataFrame, added: DataFrame) -> DataFrame:
@@ -199,37 +197,42 @@ def best_predictors(observations: DataFrame, specs: Sequence[MetricSpec], metric
     target = next((spec for spec in specs if spec.metric == metric), None)
     if target is None:
         raise ValueError(f"metric_specs does not describe {metric!r}")
-    candidates = [f"{literal(spec.metric)}, {spec.valid_value}" for spec in specs if spec != target]
+    candidates = {spec.metric: spec.valid_value for spec in specs if spec != target}
     points = (
         observations.where(f"station_id IS NOT NULL AND {target.is_valid}")
         .selectExpr(
             "station_id AS inventoryId",
             f"{metric} AS y",
-            f"stack({len(candidates)}, {', '.join(candidates)}) AS (aux_column, x)",
+            f"posexplode(array({', '.join(candidates.values())})) AS (candidate, x)",
         )
         .where("x IS NOT NULL")
     )
     fits = (
-        aggregate(points, ["inventoryId", "aux_column"], **scatter("x", "y"), y_varies="min(y) < max(y)")
+        aggregate(points, ["inventoryId", "candidate"], **scatter("x", "y"), y_varies="min(y) < max(y)")
         .where(f"n >= {MIN_PAIRS_OF_CANDIDATE} AND min_x < max_x AND y_varies")
-        .selectExpr("inventoryId", "aux_column", "n", f"{R2} AS r2", *LINE)
+        .selectExpr("inventoryId", f"array({literals(candidates)})[candidate] AS aux_column", "n", f"{R2} AS r2", *LINE)
     )
     return first_ranks(fits, ["inventoryId"], "round(r2, 9) DESC, aux_column", 1).drop("rank")
 
 
 def correlations(observations: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
-    """Pearson's coefficient of every two metric columns over the rows where both are valid, in one pass."""
-
-    def entry(a: str, b: str) -> str:
-        # Adding 0 * b makes a null wherever b is.
-        only_a, only_b = f"{a} + 0 * {b}", f"{b} + 0 * {a}"
-        both_vary = f"min({only_a}) < max({only_a}) AND min({only_b}) < max({only_b})"
-        pearson = f"try_divide(covar_pop({a}, {b}), stddev_pop({only_a}) * stddev_pop({only_b}))"
-        return (
-            f"struct({literal(a)} AS metric_a, {literal(b)} AS metric_b, count({only_a}) AS n, "
-            f"if({both_vary}, {pearson}, NULL) AS correlation)"
-        )
+    """Pearson's coefficient of every two metric columns over the rows where both are valid, in one pass.
 
-    valid = observations.selectExpr(*named({spec.metric: spec.valid_value for spec in specs}))
-    entries = ", ".join(entry(a, b) for a, b in combinations(sorted(valid.columns), 2))
-    return aggregate(valid, [], entries=f"array({entries})").selectExpr("inline(entries)")
+    The columns are paired within the task that reads them, and each task shuffles one row per pair. One aggregate per
+    pair side by side would be too wide for Spark's code generation and many times slower.
+    """
+    specs = sorted(specs, key=lambda spec: spec.metric)
+    names = f"array({literals(spec.metric for spec in specs)})"
+    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(specs)), 2))
+    # A row without values keeps the pairs in the result that never occur together.
+    blank = observations.sparkSession.range(1, numPartitions=1).selectExpr("NULL AS valid")
+    points = (
+        observations.selectExpr(f"array({', '.join(spec.valid_value for spec in specs)}) AS valid")
+        .union(blank)
+        .selectExpr("valid", f"inline(array({pairs}))")
+        .selectExpr("a", "b", "nvl2(valid[b], valid[a], NULL) AS x", "nvl2(valid[a], valid[b], NULL) AS y")
+    )
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    return aggregate(
+        points, ["a", "b"], n="count(x)", correlation=f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)"
+    ).selectExpr(f"{names}[a] AS metric_a", f"{names}[b] AS metric_b", "n", "correlation")

@@ -16,15 +16,17 @@ def link_sites(stations: DataFrame) -> DataFrame:
     ahead hold the same least id: that id came twice, so it is the least of the ring.
     """
     mentions = stations.selectExpr("stack(2, station_id, previous_id, previous_id, NULL) AS (station_id, ahead)")
-    links = aggregate(mentions.where("station_id IS NOT NULL"), ["station_id"], ahead="coalesce(max(ahead), station_id)")
+    links = aggregate(
+        mentions.where("station_id IS NOT NULL"), ["station_id"], ahead="coalesce(max(ahead), station_id)"
+    )
     ids = links.selectExpr("*", "station_id AS least_id", "if(ahead = station_id, station_id, NULL) AS ring")
     while True:
-        targets = Lookup(ids.toDF("ahead", "far_ahead", "far_least_id", "far_ring"), ["ahead"])
+        seen_from_behind = ids.toDF("ahead", "far_ahead", "far_least_id", "far_ring")
+        targets = Lookup(seen_from_behind, ["ahead"], n_searching="count_if(far_ring IS NULL)")
         ids = targets.rows.toDF(*ids.columns)
-        searching = ids.where("ring IS NULL")
-        if searching.isEmpty():
+        if not targets.measured.n_searching:
             break
-        advanced = targets.join(searching).selectExpr(
+        advanced = targets.join(ids.where("ring IS NULL")).selectExpr(
             "station_id",
             "far_ahead",
             "least(least_id, far_least_id)",

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from gaugebook.functions.quoting import identifier
 from gaugebook.operators.grouping import aggregate
-from gaugebook.scratch import checkpoint
+from gaugebook.scratch import checkpoint_and_measure
 
 ROWS_PER_TASK = 250_000
 BROADCAST_BYTES = 32 * 2**20
@@ -21,11 +22,9 @@ def widen(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether flat rows are small enough to send to every executor. They should be cheap to read again."""
-    texts = [f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key before work that is heavy per row. Spark would merge the partitions by their bytes alone."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def salted_join(
@@ -63,18 +62,24 @@ def salted_join(
 
 
 class Lookup:
-    """A table to join large ones with: broadcast if its measured size allows, otherwise shuffled with salt."""
+    """A table to join large ones with: broadcast if its measured size allows, otherwise shuffled with salt.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str] | None = None):
-        self.rows = checkpoint(rows)
+    Its rows are computed once, on creation. ``measured`` then holds ``n_rows``, ``n_bytes`` and any further aggregates
+    that were given as keywords.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str] | None = None, **measures: str):
         self.keys = list(keys or rows.columns)
-        self.is_small = fits_broadcast(self.rows)
+        self.rows, self.measured = checkpoint_and_measure(
+            rows, n_rows="count(*)", n_bytes=f"coalesce(sum({_bytes_of(rows.schema)}), 0)", **measures
+        )
+        self.is_small = self.measured.n_bytes <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, on the left, with this table."""
+    def join(self, rows: DataFrame, how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
+        """Join ``rows``, on the left, with this table. See ``salted_join`` for ``sizes``."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(rows, self.rows, self.keys, how)
+        return salted_join(rows, self.rows, self.keys, how, sizes)
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop rows without a partner if that takes no shuffle. For callers that aggregate first and join later."""
@@ -87,6 +92,20 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     Keys must not be null. The rows of a large group get ``n_chunks``, the number of tasks that the group needs.
     """
     sizes = Lookup(aggregate(rows, keys, n_chunks=f"ceil(count(*) / {ROWS_PER_TASK})").where("n_chunks > 1"), keys)
-    if sizes.rows.isEmpty():
+    if not sizes.measured.n_rows:
         return rows, None
     return sizes.join(rows, "anti"), sizes.join(rows)
+
+
+def _bytes_of(schema: StructType, prefix: str = "") -> str:
+    """An expression for the size of one row in memory: a word for the nulls, a word per field, and the texts."""
+    terms = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        column = prefix + identifier(field.name)
+        if isinstance(field.dataType, StringType | BinaryType):
+            terms.append(f"coalesce(octet_length({column}), 0)")
+        elif isinstance(field.dataType, StructType):
+            terms.append(_bytes_of(field.dataType, f"{column}."))
+        elif isinstance(field.dataType, ArrayType | MapType):
+            raise ValueError(f"The size of {column} cannot be measured")
+    return " + ".join(terms)

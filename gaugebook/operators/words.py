@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.text import lines_of, words_of
-from gaugebook.operators.grouping import aggregate
+from gaugebook.operators.grouping import aggregate, once
 
 
 def words(lines: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def count_words_by(texts: DataFrame, key: str, text: str) -> DataFrame:
     numbers from one aggregation, where counting distinct texts would shuffle a row per text and word.
     """
     all_words = f"sort_array(flatten(transform({lines_of(text)}, line -> {words_of('line')})))"
-    occurrences = texts.selectExpr(key, f"explode(array({all_words})) AS words").selectExpr(
+    occurrences = texts.selectExpr(key, once(all_words, "words")).selectExpr(
         key, "words", "posexplode(words) AS (place, word)"
     )
     return aggregate(

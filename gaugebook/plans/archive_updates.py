@@ -1,7 +1,7 @@
 """Applying redelivered files and feed messages to the archive and to results derived from it.
 
-The archive is kept in the target and starts as a copy of the table ``observations``. Pass that target as the data folder
-of any other job to analyse the updated archive.
+The archive is kept in the target and starts from the table ``observations``. Pass that target as the data folder of any
+other job to analyse the updated archive.
 """
 
 from collections.abc import Sequence
@@ -36,8 +36,9 @@ def replace_station_years(
     good_lines = checkpoint(checked_lines(delivery).where("verdict = 'loaded'"))
     winners = Lookup(updates.winning_files(good_lines))
     archive.replace(winners.join(good_lines, "semi"), keys)
+    mean = f"avg(mean_temp) FILTER (WHERE {plausible('mean_temp')})"
     return (
-        aggregate(archive.read(), keys, n_rows="count(*)", avg=f"avg(mean_temp) FILTER (WHERE {plausible('mean_temp')})")
+        aggregate(archive.read(), keys, n_rows="count(*)", avg=mean)
         .join(winners.rows, keys, "left")
         .selectExpr("obs_year AS year", "station_id AS inventoryId", "file_path", "n_rows", "avg")
     )
@@ -79,6 +80,6 @@ def refresh_monthly_results(
 
 def _open_archive(data_dir: str | None, target: Target) -> Archive:
     archive = Archive(target.spark, target.folder)
-    if not archive.exists():
-        archive.create(read_table(target.spark, data_dir, "observations"))
-    return archive
+    if archive.exists():
+        return archive
+    return Archive(target.spark, target.folder, seed=read_table(target.spark, data_dir, "observations"))

@@ -11,14 +11,14 @@ not start with ``scheme`` and files with another header are not read, but listed
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gaugebook.functions.validity import plausible
 from gaugebook.operators.grouping import aggregate, named
 from gaugebook.operators.periods import GRAINS, in_period_order, period_statistic
 from gaugebook.operators.regression import aux_means
 from gaugebook.schemas import COLLECTION_OF_STATISTIC
-from gaugebook.scratch import checkpoint
+from gaugebook.scratch import checkpoint_and_measure
 from gaugebook.sources import station_csv
 from gaugebook.sources.delivery import file_list, open_delivery
 from gaugebook.sources.station_csv import DEFAULT_SCHEME, SKIP_COLUMNS
@@ -38,7 +38,7 @@ def average_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station and year, and append the result to ``averages``."""
-    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
     return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "year", any_layout)
 
 
@@ -53,7 +53,7 @@ def average_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station, year and month, and append the result to ``averages``."""
-    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
     return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "month", any_layout)
 
 
@@ -68,7 +68,7 @@ def stdev_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station and year, and append the result to ``stdev``."""
-    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
     return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "year", any_layout)
 
 
@@ -83,7 +83,7 @@ def stdev_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station, year and month, and append the result to ``stdev``."""
-    delivery = _open_station_files(spark, data_dir, paths, scheme)
+    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
     return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "month", any_layout)
 
 
@@ -99,12 +99,17 @@ def least_squares_group_count(
     any_layout: bool = False,
 ) -> DataFrame:
     """Count the groups of year, station and aux value in CSV files, which a least-squares fit would take as points."""
-    rows = _read_rows(_open_station_files(spark, data_dir, paths, scheme), {"value": metric, "aux": aux}, any_layout)
-    groups = aux_means(rows, "value", "aux", also_by=SKIP_COLUMNS)
-    counts = _report_skipped(aggregate(groups, SKIP_COLUMNS, n_groups="count(*)"), open_target(spark, target))
-    total = checkpoint(counts.selectExpr("coalesce(sum(n_groups), 0) AS n_groups"))
-    log.info("Predicting %s from %s (station %s) takes %d groups", metric, aux, station, total.first().n_groups)
-    return total
+    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    groups = aux_means(_read_rows(delivery, {"value": metric, "aux": aux}, any_layout), "value", "aux", SKIP_COLUMNS)
+    counts, found = _compute_and_report(
+        aggregate(groups, SKIP_COLUMNS, n_groups="count(*)"),
+        open_target(spark, target),
+        n_groups="coalesce(sum(if(skip_reason IS NULL, n_groups, 0)), 0)",
+    )
+    if not found.n_results:
+        _require_a_path(delivery)
+    log.info("Predicting %s from %s (station %s) takes %d groups", metric, aux, station, found.n_groups)
+    return counts.selectExpr("coalesce(sum(n_groups), 0) AS n_groups")
 
 
 def read_files_by_header(
@@ -123,15 +128,8 @@ def read_files_by_header(
         avg_temp=f"avg(mean_temp) FILTER (WHERE {plausible('mean_temp')})",
         avg_pressure=f"avg(mean_pressure) FILTER (WHERE {plausible('mean_pressure')})",
     )
-    return _report_skipped(means, open_target(spark, target))
-
-
-def _open_station_files(spark: SparkSession, data_dir: str | None, paths: Sequence[str] | None, scheme: str) -> DataFrame:
-    """Open a delivery of station files, and fail if no path is left."""
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
-    if file_list(delivery).where("admitted").isEmpty():
-        raise ValueError(f"No input path is left: there is no file whose path starts with {scheme!r}")
-    return delivery
+    results, _ = _compute_and_report(means, open_target(spark, target))
+    return results
 
 
 def _save_statistic(
@@ -140,9 +138,12 @@ def _save_statistic(
     """Compute one statistic at one grain in a single pass over the files, and append it in period order."""
     log.info("Computing the %s of %s by %s (station %s)", statistic, metric, grain, station)
     rows = _read_rows(delivery, {"value": metric}, any_layout)
-    results = _report_skipped(period_statistic(rows, "value", statistic, grain, also_by=SKIP_COLUMNS), target)
-    collection = COLLECTION_OF_STATISTIC[statistic]
-    return in_period_order(target.save_results(collection, in_period_order(results), grain=grain, metric=metric.lower()))
+    groups = period_statistic(rows, "value", statistic, grain, also_by=SKIP_COLUMNS)
+    results, found = _compute_and_report(in_period_order(groups, "skipped_path"), target)
+    if not found.n_results:
+        _require_a_path(delivery)
+    target.save_results(COLLECTION_OF_STATISTIC[statistic], results, grain=grain, metric=metric.lower())
+    return results
 
 
 def _read_rows(delivery: DataFrame, values: Mapping[str, str], any_layout: bool) -> DataFrame:
@@ -152,12 +153,27 @@ def _read_rows(delivery: DataFrame, values: Mapping[str, str], any_layout: bool)
     return station_csv.rows_by_position(delivery, {key: station_csv.numeric_column(name) for key, name in values.items()})
 
 
-def _report_skipped(groups: DataFrame, target: Target) -> DataFrame:
-    """Take the skipped files out of a result that was grouped by ``SKIP_COLUMNS`` too, and store their list."""
-    groups = checkpoint(groups)
-    report = target.table("skipped_files")
-    skipped = groups.where("skip_reason IS NOT NULL").selectExpr("skipped_path AS file_path", "skip_reason AS reason")
-    if example := skipped.first():
-        report.append(skipped.hint("rebalance"))
-        log.warning("Files were not read, such as %s (%s); all are listed in %s", *example, report.path)
-    return groups.where("skip_reason IS NULL").drop(*SKIP_COLUMNS)
+def _compute_and_report(groups: DataFrame, target: Target, **measures: str) -> tuple[DataFrame, Row]:
+    """Run an aggregation that was grouped by ``SKIP_COLUMNS`` too, and store the list of skipped files.
+
+    Return the results, and beside them their number ``n_results`` and the ``measures``.
+    """
+    groups, found = checkpoint_and_measure(
+        groups,
+        n_results="count_if(skip_reason IS NULL)",
+        n_dropped="count_if(skip_reason = 'other_scheme')",
+        n_unreadable="count_if(skip_reason != 'other_scheme')",
+        **measures,
+    )
+    results, skipped = station_csv.split_off_skipped(groups)
+    if found.n_dropped or found.n_unreadable:
+        report = target.table("skipped_files")
+        report.append(skipped)
+        message = "Dropped %d paths of another scheme and skipped %d files with another header; see %s"
+        log.warning(message, found.n_dropped, found.n_unreadable, report.path)
+    return results, found
+
+
+def _require_a_path(delivery: DataFrame) -> None:
+    if file_list(delivery).where("admitted").isEmpty():
+        raise ValueError("No input path is left: no file has the accepted scheme")

@@ -14,15 +14,17 @@ from gaugebook.sources.target import TargetLike, open_target
 log = logging.getLogger(__name__)
 
 
-def aux_mean_features(spark: SparkSession, data_dir: str, metric: str = "mean_temp", aux: str = "mean_dewpoint") -> DataFrame:
+def aux_mean_features(
+    spark: SparkSession, data_dir: str, metric: str = "mean_temp", aux: str = "mean_dewpoint"
+) -> DataFrame:
     """Average the metric per station, year and aux value, and assemble the aux value into a feature vector.
 
     The vector is returned as the array ``predicted_avg``. Groups whose aux value is null or NaN are left out.
     """
     groups = regression.aux_means(read_observations(spark, data_dir), metric, aux)
     log.info("%d groups have no number in %s", groups.where(f"NOT {regression.has_number(aux)}").count(), aux)
-    features = regression.aux_features(groups, aux).withColumn("predicted_avg", vector_to_array("predicted_avg"))
-    return in_period_order(features, aux)
+    features = regression.aux_features(in_period_order(groups, aux), aux)
+    return features.withColumn("predicted_avg", vector_to_array("predicted_avg"))
 
 
 def least_squares_fit(

@@ -38,7 +38,9 @@ def load_observation_files(
 ) -> DataFrame:
     """Validate a whole delivery into ``delivery``, replacing an earlier one, and return the typed table."""
     lines = checked_lines(open_delivery(spark, data_dir, "observation_files", paths, scheme))
-    return loaded_rows(open_target(spark, target).table("delivery").replace(lines, partition_by=LOAD_PARTITIONS))
+    # Without rebalancing, every task would write a small file to every year.
+    by_year = lines.hint("rebalance", *LOAD_PARTITIONS)
+    return loaded_rows(open_target(spark, target).table("delivery").replace(by_year, partition_by=LOAD_PARTITIONS))
 
 
 def quarantine_observation_lines(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.operators import quality, readings, robust
 from gaugebook.operators.grouping import aggregate
-from gaugebook.scratch import checkpoint
 from gaugebook.sources.tables import read_metric_specs, read_observations
 from gaugebook.sources.target import TargetLike, open_target
 
@@ -38,7 +37,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str, metric: str = "mean_temp"
 def daily_outliers(spark: SparkSession, data_dir: str, metric: str = "mean_temp") -> DataFrame:
     """Find the daily values more than three deviations from the station's mean for that calendar month."""
     values = readings.by_date(read_observations(spark, data_dir), metric)
-    found = quality.outliers(values, checkpoint(quality.baselines(values)))
+    found = quality.outliers(values, quality.baselines(values))
     return aggregate(found, ["inventoryId", "obs_date", f"value AS {metric}"], n_rows="count(*)", z="max(z)")
 
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +30,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are used twice or carried through a loop."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_measure(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Row]:
+    """Make a ``checkpoint`` and compute one aggregate of all rows per keyword, without a second pass over them."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
+    return saved, Row(**observation.get)

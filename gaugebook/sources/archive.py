@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import OBSERVATION_COLUMNS, TABLES
 from gaugebook.sources import folders
-from gaugebook.sources.stored import StoredTable
+from gaugebook.sources.stored import Batch, StoredTable
 
 ROWS_PER_BUCKET = 2_000_000_000
 
+_SCHEMA = f"{TABLES['observations']}, message_id bigint, withdrawn boolean, bucket int"
 _PARTITION_COLUMNS = ("obs_year", "bucket")
 _NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -21,64 +22,82 @@ class Archive:
     A batch holds whole partitions, and the newest batch that has a partition supplies it. Rows from the feed keep their
     ``message_id``, and a withdrawal stays as a hidden row, so that an older message can never undo it. The archive
     expects one writer at a time.
+
+    A new archive starts from the observations in ``seed``. They are stored together with the first change, which saves
+    writing them twice, and their number decides how many buckets there are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{TABLES['observations']}, message_id bigint, withdrawn boolean, bucket int"
-        self._table = StoredTable(spark, f"{folder.rstrip('/')}/archive", schema)
+    def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None):
+        self._table = StoredTable(spark, f"{folder.rstrip('/')}/archive", _SCHEMA)
+        self._seed = seed
 
     def exists(self) -> bool:
         return self._table.exists()
 
-    def create(self, observations: DataFrame) -> None:
-        """Start the archive from ``observations``, with as many buckets as their number calls for."""
-        n_buckets = max(1, math.ceil(observations.count() / ROWS_PER_BUCKET))
-        self._write(self._in_buckets(observations, n_buckets), "replace")
-
     def read(self) -> DataFrame:
-        """All observations, with the ``message_id`` of those that came from the feed."""
-        rows = self._table.read_folders(list(self.partitions().values()))
+        """All stored observations, with the ``message_id`` of those that came from the feed."""
+        rows = self._read(self.partitions())
         return rows.where("withdrawn IS NOT TRUE").select(*OBSERVATION_COLUMNS, "message_id")
 
     def merged_messages(self) -> DataFrame:
         """The feed messages that are in force, withdrawals included."""
-        return self._table.read_folders(list(self.partitions().values())).where("message_id IS NOT NULL")
+        return self._read(self.partitions()).where("message_id IS NOT NULL")
 
     def replace(self, rows: DataFrame, keys: list[str]) -> None:
-        """Store ``rows`` in place of all stored rows that agree with one of them in ``keys``."""
-        partitions = self.partitions()
-        n_buckets = 1 + max((int(name.rpartition("=")[2]) for name in partitions), default=0)
-        added = self._in_buckets(rows, n_buckets)
+        """Store ``rows`` in place of all archived rows that agree with one of them in ``keys``."""
         replaced_keys = Lookup(rows.select(*keys).distinct())
-        # A row's year may contradict its date, so the partitions that lose rows are looked up, not derived from keys.
-        removed = replaced_keys.join(self._table.read_folders(list(partitions.values())), "semi")
-        changed = removed.select(*_PARTITION_COLUMNS).union(added.select(*_PARTITION_COLUMNS)).distinct()
-        names = [
-            f"obs_year={_NULL_IN_FOLDER_NAME if year is None else year}/bucket={bucket}"
-            for year, bucket in changed.collect()
-        ]
-        if names:
-            rewritten = [name for name in names if name in partitions]
-            before = self._table.read_folders([partitions[name] for name in rewritten]).drop("batch")
-            self._write(replaced_keys.join(before, "anti").unionByName(added), "append", rewritten)
+        if self.exists():
+            self._rewrite_touched(rows, replaced_keys)
+        elif self._seed is None:
+            raise ValueError(f"There is no archive in {self._table.path}, and no observations to start one from")
+        else:
+            n_buckets = max(1, math.ceil(self._seed.count() / ROWS_PER_BUCKET))
+            content = replaced_keys.join(self._seed, "anti").unionByName(rows, allowMissingColumns=True)
+            with self._table.new_batch("replace", label=f"buckets{n_buckets}") as batch:
+                self._write(self._in_buckets(content, n_buckets), batch)
 
     def partitions(self) -> dict[str, str]:
         """The current folder of each partition, by the partition's name."""
-        return {
-            folder.removeprefix(f"{batch.folder}/"): folder
-            for batch in self._table.current_batches()
-            for folder in folders.glob(self._table.spark, f"{batch.folder}/obs_year=*/bucket=*")
-        }
+        batches = self._table.current_batches()
+        return {name: f"{batch.folder}/{name}" for batch in batches for name in self._partitions_in(batch)}
+
+    def _rewrite_touched(self, rows: DataFrame, replaced_keys: Lookup) -> None:
+        added = self._in_buckets(rows, int(self._table.current_batches()[0].label.removeprefix("buckets")))
+        touched = _partition_names(added)
+        if not touched:
+            return
+        # A row's year may contradict its date, so replaced rows are looked for in all years of their buckets.
+        buckets = {name.partition("/")[2] for name in touched}
+        nearby = {name: folder for name, folder in self.partitions().items() if name.partition("/")[2] in buckets}
+        if "obs_year" not in replaced_keys.keys:
+            touched |= _partition_names(replaced_keys.join(self._read(nearby), "semi"))
+        kept = replaced_keys.join(self._read({name: nearby[name] for name in touched & nearby.keys()}), "anti")
+        with self._table.new_batch("append") as batch:
+            self._write(kept.unionByName(added), batch)
+            for emptied in touched - self._partitions_in(batch):
+                folders.touch(self._table.spark, f"{batch.folder}/{emptied}/_EMPTY")
+
+    def _read(self, partitions: dict[str, str]) -> DataFrame:
+        return self._table.read_folders(list(partitions.values())).drop("batch")
 
     def _in_buckets(self, rows: DataFrame, n_buckets: int) -> DataFrame:
         placed = rows.selectExpr("*", f"int(pmod(xxhash64(station_id), {n_buckets})) AS bucket")
-        no_rows = self._table.read_folders([])
+        no_rows = self._read({})
         return no_rows.unionByName(placed, allowMissingColumns=True).select(*no_rows.columns)
 
-    def _write(self, rows: DataFrame, mode: str, rewritten: list[str] | None = None) -> None:
-        with self._table.new_batch(mode) as batch:
-            # Rebalancing merges the small partitions and splits the one of a hot station.
-            rows.hint("rebalance", *_PARTITION_COLUMNS).write.partitionBy(*_PARTITION_COLUMNS).parquet(batch.folder)
-            written = folders.glob(self._table.spark, f"{batch.folder}/obs_year=*/bucket=*")
-            for name in set(rewritten or ()) - {"/".join(folder.split("/")[-2:]) for folder in written}:
-                folders.touch(self._table.spark, f"{batch.folder}/{name}/_EMPTY")
+    def _partitions_in(self, batch: Batch) -> set[str]:
+        found = folders.glob(self._table.spark, f"{batch.folder}/obs_year=*/bucket=*")
+        return {"/".join(folder.split("/")[-2:]) for folder in found}
+
+    @staticmethod
+    def _write(rows: DataFrame, batch: Batch) -> None:
+        # Rebalancing merges the small partitions and splits the one of a hot station.
+        rows.hint("rebalance", *_PARTITION_COLUMNS).write.partitionBy(*_PARTITION_COLUMNS).parquet(batch.folder)
+
+
+def _partition_names(rows: DataFrame) -> set[str]:
+    """The partitions that rows fall into: one name per folder, so never more than a listing of the archive holds."""
+    return {
+        f"obs_year={_NULL_IN_FOLDER_NAME if year is None else year}/bucket={bucket}"
+        for year, bucket in rows.select(*_PARTITION_COLUMNS).distinct().collect()
+    }

@@ -45,14 +45,15 @@ class ResumableLoad:
         with self._runs.new_batch("append") as begun:
             run = begun.number
         offered = file_list(delivery).select("file_path", "modified_at")
-        new = Lookup(offered.join(self._finished.read(), "file_path", "anti"), ["file_path"])
-        n_new, oldest = new.rows.selectExpr("count(*)", "string(min(modified_at))").first()
-        log.info("Run %d finds %d new files", run, n_new)
-        if not n_new:
+        unfinished = offered.join(self._finished.read(), "file_path", "anti")
+        new = Lookup(unfinished, ["file_path"], oldest="coalesce(string(min(modified_at)), '9999')")
+        log.info("Run %d finds %d new files", run, new.measured.n_rows)
+        if not new.measured.n_rows:
             return None
         # The bound on the time reaches the scan, which then does not even open what is older than all new files.
-        recent = delivery.where(f"modified_at IS NULL OR modified_at >= to_timestamp_ntz({literal(oldest or '9999')})")
-        self._lines.append(checked_lines(new.join(recent, "semi")), label=f"run{run}", partition_by=LOAD_PARTITIONS)
+        oldest = f"to_timestamp_ntz({literal(new.measured.oldest)})"
+        lines = checked_lines(new.join(delivery.where(f"modified_at IS NULL OR modified_at >= {oldest}"), "semi"))
+        self._lines.append(lines.hint("rebalance", *LOAD_PARTITIONS), label=f"run{run}", partition_by=LOAD_PARTITIONS)
         return run, new.rows
 
     def read(self) -> DataFrame:

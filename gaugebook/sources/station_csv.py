@@ -1,12 +1,12 @@
 """Rows of station and inventory CSV files, parsed from a delivery against a declared schema."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from gaugebook.functions import cells
 from gaugebook.functions.quoting import literal
-from gaugebook.operators.grouping import named
+from gaugebook.operators.grouping import named, once
 from gaugebook.schemas import (
     HEADER_NAMES,
     INVENTORY_COLUMNS,
@@ -58,10 +58,17 @@ def standard_files(delivery: DataFrame) -> DataFrame:
     return delivery.where(f"admitted AND {IS_STANDARD}")
 
 
-def other_files(delivery: DataFrame) -> DataFrame:
-    """The files that ``standard_files`` leaves out, with their header and the ``reason``."""
-    judged = file_list(delivery).selectExpr("file_path", "header", f"{_NOT_BY_POSITION} AS reason")
-    return judged.where("reason IS NOT NULL")
+def split_off_skipped(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide an aggregation that was grouped by ``SKIP_COLUMNS`` too into its results and the skipped files."""
+    skipped = groups.where("skip_reason IS NOT NULL").selectExpr("skipped_path AS file_path", "skip_reason AS reason")
+    return groups.where("skip_reason IS NULL").drop(*SKIP_COLUMNS), skipped
+
+
+def with_cells(lines: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add one text column per name from the cells of each ``line``, and ``misshapen`` if their numbers differ."""
+    return lines.selectExpr("*", cells.split_line("line", names)).selectExpr(
+        "* EXCEPT (quoted, plain)", *named(cells.named_cells(names))
+    )
 
 
 def rows_by_position(delivery: DataFrame, values: Mapping[str, str]) -> DataFrame:
@@ -69,8 +76,7 @@ def rows_by_position(delivery: DataFrame, values: Mapping[str, str]) -> DataFram
 
     Empty, missing and unparsable cells are null, and surplus cells are ignored. See ``SKIP_COLUMNS`` for other files.
     """
-    parsed = _with_cells(_lines_or_skips(delivery, _NOT_BY_POSITION))
-    return _typed(parsed, values)
+    return _typed(with_cells(_lines_or_skips(delivery, _NOT_BY_POSITION), OBSERVATION_COLUMNS), values)
 
 
 def rows_by_header(delivery: DataFrame, values: Mapping[str, str]) -> DataFrame:
@@ -98,24 +104,26 @@ def checked_lines(delivery: DataFrame) -> DataFrame:
     ``raw_line`` instead. Any other file yields one ``skipped`` row with its ``reason``.
     """
     typed = {column: cells.convert(column, kind) for column, kind in OBSERVATION_COLUMNS.items()}
-    bad_metrics = " OR ".join(f"NOT {cells.matches(metric, cells.PLAIN_DECIMAL)}" for metric in METRICS)
+    loaded = {name: f"try_cast(if(reason IS NULL, {name}, NULL) AS {kind})" for name, kind in OBSERVATION_COLUMNS.items()}
     reason = f"""CASE
         WHEN skip_reason IS NOT NULL THEN skip_reason
-        WHEN misshapen IS NOT NULL THEN 'cell_count'
+        WHEN misshapen THEN 'cell_count'
         WHEN station_id IS NULL THEN 'no_id'
         WHEN day IS NULL THEN 'bad_date'
         WHEN NOT ({typed["obs_year"]} <=> year(day) AND {typed["obs_month"]} <=> month(day)) THEN 'bad_period'
-        WHEN {bad_metrics} OR temp_count IS NOT NULL AND {typed["temp_count"]} IS NULL THEN 'bad_number'
+        WHEN NOT {cells.all_match(METRICS, cells.PLAIN_DECIMAL)} THEN 'bad_number'
+        WHEN temp_count IS NOT NULL AND {typed["temp_count"]} IS NULL THEN 'bad_number'
     END"""
     return (
-        _with_cells(_lines_or_skips(delivery, _NOT_BY_POSITION))
-        .selectExpr("*", f"{typed['obs_date']} AS day", f"{reason} AS reason")
+        with_cells(_lines_or_skips(delivery, _NOT_BY_POSITION), OBSERVATION_COLUMNS)
+        .selectExpr("*", f"{typed['obs_date']} AS day")
+        .selectExpr("*", once(reason, "reason"))
         .selectExpr(
             "CASE WHEN reason IS NULL THEN 'loaded' WHEN skip_reason IS NULL THEN 'quarantined' ELSE 'skipped' END"
             " AS verdict",
             "file_path",
             "modified_at",
-            *named({name: f"try_cast(if(reason IS NULL, {name}, NULL) AS {kind})" for name, kind in OBSERVATION_COLUMNS.items()}),
+            *named(loaded),
             "if(reason IS NULL, NULL, try_cast(line_no AS int)) AS line_no",
             "reason",
             "if(reason IS NULL, NULL, coalesce(line, header)) AS raw_line",
@@ -135,7 +143,7 @@ def quarantined_lines(checked: DataFrame) -> DataFrame:
 
 def inventory_rows(delivery: DataFrame) -> DataFrame:
     """Read inventory files by position. Ids and names keep their exact text; what is no integer becomes null."""
-    parsed = data_lines(delivery).selectExpr(cells.named_cells("line", INVENTORY_COLUMNS))
+    parsed = with_cells(data_lines(delivery), INVENTORY_COLUMNS)
     return parsed.selectExpr(*named({name: cells.convert(name, kind) for name, kind in INVENTORY_COLUMNS.items()}))
 
 
@@ -153,10 +161,6 @@ def _lines_or_skips(delivery: DataFrame, skip_reason: str) -> DataFrame:
     )
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", cells.named_cells("line", OBSERVATION_COLUMNS))
-
-
 def _typed(parsed: DataFrame, values: Mapping[str, str]) -> DataFrame:
     keys = {key: cells.convert(key, OBSERVATION_COLUMNS[key]) for key in _KEY_COLUMNS}
     numbers = {result: cells.convert(column, "double") for result, column in values.items()}

@@ -109,7 +109,7 @@ def stream_least_squares(
     archive_points = regression.daily_points(read_observations(spark, data_dir), metric, aux)
     archived = job.fixed_at_first_start("archive_scatter", regression.station_scatter(archive_points))
     first_lines = archived.selectExpr("inventoryId", "n", "0L AS n_new", *regression.LINE)
-    lines = job.target.keyed_table(f"{job.name}/results", ["inventoryId"], first_lines.schema)
+    lines = job.results(first_lines, ["inventoryId"])
     if not lines.exists():
         lines.upsert(first_lines)
 

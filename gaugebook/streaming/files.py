@@ -1,7 +1,8 @@
 """Results that stay current while files arrive.
 
 The jobs watch the folder ``inbox`` for loose files or, without it, a table in the data folder for bundles of files.
-Each path is read once, so a file must be complete when it appears. See ``LiveJob`` for ``every`` and ``files_per_batch``.
+Each path is read once, so a file must be complete when it appears. See ``LiveJob`` for ``every`` and
+``files_per_batch``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from gaugebook.operators.grouping import aggregate, named
 from gaugebook.operators.periods import GRAINS
 from gaugebook.operators.readings import STATION_YEAR
 from gaugebook.operators.words import count_words
+from gaugebook.scratch import checkpoint
 from gaugebook.sources import delivery, station_csv
 from gaugebook.sources.target import TargetLike
 from gaugebook.streaming.runner import LiveJob
@@ -30,7 +32,8 @@ def stream_files_yearly_stats(
 ) -> DataFrame:
     """Keep a column's yearly count, mean and deviation per station current while station CSV files arrive.
 
-    Files with another header or scheme are listed in ``skipped_files``. No file is too late for its year.
+    Files with another header or scheme are listed in ``skipped_files``. No file is too late for its year. Each
+    file is read whole by one task, so the batch jobs are the better choice for files of gigabytes.
     """
     column = station_csv.numeric_column(metric)
     job = LiveJob(spark, target, f"live_yearly_stats/{column}", every, files_per_batch)
@@ -38,10 +41,18 @@ def stream_files_yearly_stats(
         files = delivery.decode_files(job.reader().load(inbox, "binaryFile", _BINARY_FILES, recursiveFileLookup=True))
     else:
         files = job.read_table(data_dir, "observation_files")
-    arrived = delivery.whole_files(files, scheme)
-    rows = station_csv.rows_by_position(station_csv.standard_files(arrived), {"value": column})
-    results = job.upsert(aggregate(rows, named(GRAINS["year"]), **describe("value")), STATION_YEAR)
-    job.append("skipped_files", station_csv.other_files(arrived))
+    rows = station_csv.rows_by_position(delivery.whole_files(files, scheme), {"value": column})
+    groups = aggregate(rows, [*named(GRAINS["year"]), *station_csv.SKIP_COLUMNS], **describe("value"))
+    stats, other_files = station_csv.split_off_skipped(groups)
+    results, skipped = job.results(stats, STATION_YEAR), job.table("skipped_files", other_files)
+
+    def write_both(batch: DataFrame, label: str) -> None:
+        changed, unread = station_csv.split_off_skipped(checkpoint(batch))
+        if not skipped.has_label(label):
+            skipped.append(unread, label=label)
+        results.upsert(changed, label=label)
+
+    job.for_each_batch("results", groups, "update", results, write_both)
     job.run()
     return results.read()
 
