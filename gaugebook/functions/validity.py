@@ -1,5 +1,6 @@
 """Rules that tell real measurements from markers, impossible values and outliers."""
 
+import sys
 from dataclasses import dataclass
 
 from gaugebook.functions.quoting import literal
@@ -22,6 +23,11 @@ def plausible(metric: str) -> str:
     return between(metric, *VALID_RANGES[metric])
 
 
+def measured(value: str, quantity: str) -> str:
+    """Whether a value can be a measurement of a quantity: possible if that is a metric, and finite otherwise."""
+    return between(value, *VALID_RANGES.get(quantity.lower(), (-sys.float_info.max, sys.float_info.max)))
+
+
 def outlying(value: str, avg: str, stdev: str) -> str:
     """Whether the value lies more than three standard deviations from the mean."""
     return f"abs({value} - {avg}) > {OUTLIER_DEVIATIONS} * {stdev} + {literal(OUTLIER_SLACK)}"

@@ -7,7 +7,7 @@ from gaugebook.functions.geo import HAS_PLACE
 from gaugebook.functions.moments import sample_stdev
 from gaugebook.functions.quoting import literal
 from gaugebook.operators.grouping import aggregate
-from gaugebook.operators.readings import STATION_MONTH
+from gaugebook.operators.readings import STATION_MONTH, STATION_YEAR
 from gaugebook.scratch import checkpoint
 
 MIN_YEARS_OF_NORMAL = 3
@@ -36,6 +36,31 @@ def anomalies(monthly_means: DataFrame) -> DataFrame:
     )
 
 
+def filled_years(monthly_means: DataFrame) -> DataFrame:
+    """Yearly means in which a missing month counts as its normal plus the mean anomaly of the year's other months.
+
+    Only stations with a normal for all twelve calendar months appear. ``plain_avg`` is the mean of the months present.
+    """
+    month, station = f"OVER ({_SAME_CALENDAR_MONTH})", "OVER (PARTITION BY inventoryId)"
+    with_normals = (
+        monthly_means.repartition("inventoryId")
+        .selectExpr("*", f"count(*) {month} AS n_years", f"avg(avg) {month} AS normal")
+        .where(f"n_years >= {MIN_YEARS_OF_NORMAL}")
+        .selectExpr(
+            "*",
+            f"bit_count(bit_or(shiftleft(1, month)) {station}) AS n_normals",
+            f"sum(normal / n_years) {station} / 12 AS annual_normal",
+        )
+    )
+    return aggregate(
+        with_normals.where("n_normals = 12"),
+        STATION_YEAR,
+        n_months="int(count(*))",
+        plain_avg="avg(avg)",
+        filled_avg="max(annual_normal) + avg(avg - normal)",
+    )
+
+
 def country_stats(monthly_means: DataFrame, stations: DataFrame) -> DataFrame:
     """Per country and month, the mean and spread of its stations' means. Unknown stations share a null country."""
     return aggregate(
@@ -83,7 +108,7 @@ def year_effects(monthly_means: DataFrame) -> DataFrame:
     per_year = aggregate(patterns, ["year"], n_values="sum(n)", plain_avg="sum(total) / sum(n)")
     years = sorted(row.year for row in per_year.select("year").take(MAX_YEARS_IN_ONE_MODEL + 1))
     if len(years) > MAX_YEARS_IN_ONE_MODEL:
-        raise ValueError(f"The year column has over {MAX_YEARS_IN_ONE_MODEL} distinct values; validate the archive first")
+        raise ValueError(f"There are over {MAX_YEARS_IN_ONE_MODEL} distinct years; validate the archive first")
     if not years:
         return per_year.selectExpr("*", "plain_avg AS adjusted_avg")
 

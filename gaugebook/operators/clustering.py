@@ -8,13 +8,13 @@ from gaugebook.functions.moments import sample_stdev
 from gaugebook.functions.quoting import literal
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.ranking import number_rows, sorted_slices
+from gaugebook.scratch import checkpoint_and_measure
 
 FEATURES = ("level", "swing")
 # The search ends when one more pass would lower the cost by less than this share.
 MIN_IMPROVEMENT = 0.002
-
-# A group whose squared distances add up to less than this is one point, apart from rounding errors.
-_NO_SPREAD = 1e-20
+# Features are rounded so that stations with equal months are one point, in whatever order they were summed.
+FEATURE_DECIMALS = 10
 
 
 class _Group(NamedTuple):
@@ -29,7 +29,8 @@ def climate_features(readings: DataFrame) -> DataFrame:
     return (
         aggregate(months, ["inventoryId"], n_months="count(*)", level="avg(avg)", swing=sample_stdev("avg"))
         .where("n_months = 12")
-        .selectExpr("inventoryId", *FEATURES, f"array({', '.join(FEATURES)}) AS features")
+        .selectExpr("inventoryId", *(f"round({name}, {FEATURE_DECIMALS}) AS {name}" for name in FEATURES))
+        .selectExpr("*", f"array({', '.join(FEATURES)}) AS features")
     )
 
 
@@ -39,27 +40,27 @@ def k_means(stations: DataFrame, k: int) -> DataFrame:
     Lloyd's passes start from ``k`` equally full bands of the level, so the result needs no seed and is never worse than
     those bands. Spark ML's KMeans cannot be given a start. Each pass is one aggregation that returns ``k`` rows.
     """
-    points = number_rows(sorted_slices(stations, ["level", "inventoryId"]), [], ["slice"])
-    n_points = points.count()
-    if not n_points:
-        return stations.selectExpr("*", "1 AS climate_group")
-    short, n_long = divmod(n_points, k)
+    points, size = checkpoint_and_measure(stations, n="count(*)")
+    if not size.n:
+        return points.selectExpr("*", "1 AS climate_group")
+    short, n_long = divmod(size.n, k)
     band_ends = [band * short + min(band, n_long) for band in range(1, k)]
     assignment = " + ".join(["1", *(f"int(position > {end})" for end in band_ends)])
-    groups = _describe_groups(points, assignment, "position")
+    by_level = number_rows(sorted_slices(points, ["level", "inventoryId"]), [], ["slice"])
+    groups = _describe_groups(by_level, assignment, "position")
     by_distance = False
     while True:
         centres = [group.centre for group in groups]
         widest = max(groups, key=lambda group: group.cost)
-        lacks_group = len(groups) < k and widest.cost > _NO_SPREAD
+        lacks_group = len(groups) < k and widest.cost > 0
         if lacks_group:
             centres.append(widest.farthest)
         distances = f"array({', '.join(map(_squared_distance, centres))})"
         nearest = f"int(array_position({distances}, array_min({distances})))"
         moved = _describe_groups(points, nearest, f"array_min({distances})")
-        settled = _cost(moved) + _NO_SPREAD >= (1 - MIN_IMPROVEMENT) * _cost(groups)
+        settled = _cost(moved) >= (1 - MIN_IMPROVEMENT) * _cost(groups)
         if by_distance and settled and not lacks_group:
-            return points.selectExpr(*stations.columns, f"{assignment} AS climate_group")
+            return points.selectExpr("*", f"{assignment} AS climate_group")
         # A centre that attracted no point leaves a hole in the numbering, which the next pass closes.
         assignment, groups, by_distance = nearest, moved, len(moved) == len(centres)
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from gaugebook.functions import cells
 from gaugebook.functions.quoting import literal, literals
 from gaugebook.operators.grouping import aggregate, named
+from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import HEADER_NAMES
+from gaugebook.scratch import checkpoint
 from gaugebook.sources.delivery import numbered_lines
 from gaugebook.sources.station_csv import IS_STANDARD, NAMES_IN_HEADER, NAMES_THE_KEYS, standard_files, with_cells
 
@@ -70,6 +72,25 @@ def column_types(delivery: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(delivery: DataFrame) -> DataFrame:
+    """The admitted files with data whose lines equal those of an earlier one, ``original_path``.
+
+    Files are compared by a 128-bit digest of their numbered lines, so only one short row per file is shuffled, and
+    the kind of line end does not matter. The smaller path breaks a tie in time.
+    """
+    digest = {
+        "n_lines": "count_if(line_no > 1)",
+        "first_half": "bit_xor(xxhash64(line_no, line))",
+        "second_half": "bit_xor(xxhash64(line, line_no))",
+    }
+    lines = numbered_lines(delivery.where("admitted")).where("line != ''")
+    files = checkpoint(aggregate(lines, ["file_path", "modified_at"], **digest).where("n_lines > 0"))
+    contents = aggregate(files, digest, n="count(*)", original_path="min_by(file_path, struct(modified_at, file_path))")
+    repeated = Lookup(contents.where("n > 1"), list(digest))
+    copies = repeated.join(files, sizes=repeated.rows).where("file_path != original_path")
+    return copies.select("file_path", "original_path", "n_lines")
+
+
 def _kind(cell: str) -> str:
     return f"""CASE
         WHEN {cell} IS NULL THEN NULL

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gaugebook.operators.climate import MIN_YEARS_OF_NORMAL
 from gaugebook.operators.models import fit_linear_model
 from gaugebook.operators.readings import STATION_MONTH
-from gaugebook.scratch import checkpoint
+from gaugebook.scratch import checkpoint_and_measure
 
 # A monthly mean of this many days counts half as much as one of countless days.
 HALF_WEIGHT_DAYS = 3
@@ -22,10 +22,9 @@ def forecast_latest_year(monthly_means: DataFrame) -> DataFrame:
     depart from their own baselines, from three things known a year before: how far months with few days distort the
     baseline, how the same month departed last time, and how the station's whole previous year departed.
     """
-    history = checkpoint(_with_features(monthly_means))
-    latest_year = history.selectExpr("coalesce(max(year), 0)").first()[0]
+    history, latest = checkpoint_and_measure(_with_features(monthly_means), year="coalesce(max(year), 0)")
     known = history.where(f"n_earlier >= {MIN_YEARS_OF_NORMAL}")
-    training, test = known.where(f"year < {latest_year}"), known.where(f"year = {latest_year}")
+    training, test = known.where(f"year < {latest.year}"), known.where(f"year = {latest.year}")
     n_training, spread = training.selectExpr("count(*)", "stddev_pop(departure)").first()
     if n_training >= PRIOR_ROWS and spread > 1e-6:
         penalty = spread * PRIOR_ROWS / n_training

@@ -73,7 +73,8 @@ def find_steps(months: DataFrame, pairs: DataFrame, min_step: float) -> DataFram
 
 def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:
     """Shift every month by the steps that came after it, so that the whole series is at today's level."""
-    later = "OVER (PARTITION BY inventoryId ORDER BY year DESC, month DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    newest_first = "PARTITION BY inventoryId ORDER BY year DESC, month DESC"
+    later = f"OVER ({newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         months.join(steps, list(STATION_MONTH), "left")
         .selectExpr(*STATION_MONTH, "n", "avg", "step", f"coalesce(sum(step) {later}, 0D) AS adjustment")
@@ -102,7 +103,8 @@ def _station_steps(station: pd.DataFrame, min_step: float) -> list[tuple]:
 
     steps = []
     for (start, cut), (_, end) in pairwise(pairwise([0, *sorted(scores), len(periods)])):
-        rises, certainty = (values[:, cut - start - 1] for values in _rises(differences[:, start:end], weights[:, start:end]))
+        at_every_cut = _rises(differences[:, start:end], weights[:, start:end])
+        rises, certainty = (values[:, cut - start - 1] for values in at_every_cut)
         if certainty.any():
             # The median keeps a neighbour's own step, and the root a single dense neighbour, from deciding alone.
             rise = float(np.quantile(rises, 0.5, weights=np.sqrt(certainty), method="inverted_cdf"))
@@ -159,7 +161,8 @@ def _clearest_cut(
     _, z_without_one = pool(evidence.sum(axis=0) - evidence, certainty.sum(axis=0) - certainty)
     score = (np.sign(z) * z_without_one).min(axis=0)
     n_before = np.arange(1, differences.shape[1])
-    certain = (score >= MIN_SCORE) & (np.abs(rise) >= min_step) & (np.minimum(n_before, n_before[::-1]) >= MIN_SEGMENT_MONTHS)
+    shorter_side = np.minimum(n_before, n_before[::-1])
+    certain = (score >= MIN_SCORE) & (np.abs(rise) >= min_step) & (shorter_side >= MIN_SEGMENT_MONTHS)
     if not certain.any():
         return None
     best = np.argmax(np.abs(z) * certain)

@@ -26,7 +26,7 @@ Columns = dict[str, np.ndarray]
 class Estimate:
     """How to start, what to sum and how to go on. The functions work on many groups at once.
 
-    ``start`` holds an aggregate for each number of the state; they may use ``weight``, the number of rows behind a point.
+    ``start`` holds an aggregate for each number of the state; they may use ``weight``, the rows behind a point.
     ``terms`` gets points and, aligned with them, their groups' states; it returns the ``n_sums`` terms to be summed.
     ``step`` gets states and the weighted sums and returns the next states. A group is finished once ``done`` is set.
     """

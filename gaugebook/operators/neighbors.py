@@ -72,9 +72,8 @@ def _within_reach(candidates: DataFrame, n_wanted: int, max_distance_m: int) ->
 
     to_far_corner = _length(f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in _AXES)
     reach = f"least(if(n >= {n_wanted}, {to_far_corner} + {_ROUNDING_SLACK_M}D, NULL), {max_distance_m + 1}D)"
-    probes = aggregate(
-        salted_join(gridded.where("rank = 1"), cells, _CELL, sizes=cells), _AXES, edge="min(edge)", reach=f"min({reach})"
-    )
+    in_own_cells = salted_join(gridded.where("rank = 1"), cells, _CELL, sizes=cells)
+    probes = aggregate(in_own_cells, _AXES, edge="min(edge)", reach=f"min({reach})")
     for axis in _AXES:
         span = f"sequence(floor(({axis} - reach) / edge), floor(({axis} + reach) / edge))"
         probes = probes.selectExpr("*", f"explode({span}) AS cell_{axis}")

@@ -39,7 +39,7 @@ _SUMMARY_LEVELS = {
 def period_statistic(
     observations: DataFrame, metric: str, statistic: str, grain: str, also_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One of the ``STATISTICS`` of any column per station and year or month. Nothing is cleaned; null keys are groups."""
+    """One of the ``STATISTICS`` of any column per station and period. Nothing is cleaned; null keys are groups."""
     keys = [*named(GRAINS[grain]), *also_by]
     return aggregate(observations, keys, **{statistic: STATISTICS[statistic](identifier(metric))})
 

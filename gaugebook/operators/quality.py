@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gaugebook.functions.moments import describe
-from gaugebook.functions.quoting import literal
+from gaugebook.functions.quoting import literal, literals
 from gaugebook.functions.validity import MetricSpec, outlying, plausible
 from gaugebook.operators.grouping import aggregate, named
+from gaugebook.operators.readings import HAS_STATION_DAY
 from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import OBSERVATION_COLUMNS
 
@@ -44,7 +45,7 @@ def profile(observations: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
 
 
 def validate(observations: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
-    """Add an ``outcome`` to every row. Rows that are ``ok`` get nulls for markers and NaN; the others stay unchanged."""
+    """Add an ``outcome`` to every row. Rows that are ``ok`` get nulls for markers and NaN; others are unchanged."""
     reported = {column: column for column in OBSERVATION_COLUMNS} | {spec.metric: spec.reported_value for spec in specs}
     impossible = " OR ".join(f"{spec.reported_value} IS NOT NULL AND NOT {spec.is_valid}" for spec in specs)
     outcome = f"""CASE
@@ -60,10 +61,9 @@ def validate(observations: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
 
 def repeated_days(observations: DataFrame) -> DataFrame:
     """The station-days with several rows, and how many of those differ."""
-    keyed = observations.where("station_id IS NOT NULL AND obs_date IS NOT NULL")
     temperature = f"if({plausible('mean_temp')}, mean_temp, NULL)"
     return aggregate(
-        aggregate(keyed, OBSERVATION_COLUMNS, copies="count(*)"),
+        aggregate(observations.where(HAS_STATION_DAY), OBSERVATION_COLUMNS, copies="count(*)"),
         ["station_id AS inventoryId", "obs_date"],
         n_rows="sum(copies)",
         n_versions="count(*)",
@@ -91,6 +91,36 @@ def gaps(readings: DataFrame, min_days: int) -> DataFrame:
     )
 
 
+def stuck_runs(observations: DataFrame, specs: Sequence[MetricSpec], min_days: int) -> DataFrame:
+    """The runs of at least ``min_days`` days in a row on which a station reported one and the same valid value.
+
+    A metric's lowest possible value is exempt, since weeks without rain or wind do occur.
+    """
+    only_values = ", ".join(f"if(min({v}) = max({v}), min({v}), NULL)" for v in (spec.valid_value for spec in specs))
+    days = aggregate(
+        observations.where(HAS_STATION_DAY), ["station_id AS inventoryId", "obs_date"], values=f"array({only_values})"
+    )
+    # Within a run, the date and the number of days with this value so far grow in step.
+    run = "unix_date(obs_date) - row_number() OVER (PARTITION BY inventoryId, place, value ORDER BY obs_date)"
+    numbered = (
+        days.repartition("inventoryId")
+        .selectExpr("inventoryId", "obs_date", "posexplode(values) AS (place, value)")
+        .where(f"value > array({literals(spec.min_valid for spec in specs)})[place]")
+        .selectExpr("*", f"{run} AS run")
+    )
+    runs = aggregate(
+        numbered,
+        ["inventoryId", "place", "value", "run"],
+        run_start="min(obs_date)",
+        run_end="max(obs_date)",
+        n_days="int(count(*))",
+    )
+    metric = f"array({literals(spec.metric for spec in specs)})[place] AS metric"
+    return runs.where(f"n_days >= {min_days:d}").selectExpr(
+        "inventoryId", metric, "run_start", "run_end", "n_days", "value"
+    )
+
+
 def baselines(readings: DataFrame) -> DataFrame:
     """Count, mean and deviation per station and calendar month, where there are enough readings and they vary."""
     stats = aggregate(readings, ["inventoryId", "month(obs_date) AS month"], **describe("value"))

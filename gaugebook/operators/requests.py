@@ -74,7 +74,10 @@ def answer_from_archive(requests: DataFrame, observations: DataFrame, specs: Seq
     """Compute mean and deviation requests from the valid values of the one station that each names."""
     metric = " ".join(f"WHEN {literal(spec.header_name.lower())} THEN {literal(spec.metric)}" for spec in specs)
     asked = requests.where(IS_PERIOD_JOB).selectExpr(
-        "request_id", "inventory_id AS inventoryId", *_STATISTIC_AND_GRAIN, f"CASE lower(metric_column) {metric} END AS metric"
+        "request_id",
+        "inventory_id AS inventoryId",
+        *_STATISTIC_AND_GRAIN,
+        f"CASE lower(metric_column) {metric} END AS metric",
     )
     stations = Lookup(asked.selectExpr("inventoryId AS station_id").distinct())
     parts = monthly_moments(stations.prefilter(observations), {spec.metric: spec.valid_value for spec in specs})

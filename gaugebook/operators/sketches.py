@@ -54,7 +54,8 @@ def aux_group_counts(observations: DataFrame, columns: Sequence[str]) -> DataFra
         *columns, _LANE, "xxhash64(obs_year, obs_year IS NULL, station_id, station_id IS NULL) AS station_year"
     )
     sketches = {name: f"hll_sketch_agg(xxhash64(station_year, {name}, {name} IS NULL), {HLL_BITS})" for name in columns}
-    estimates = aggregate(aggregate(keyed, ["lane"], **sketches), [], **{name: _distinct_estimate(name) for name in columns})
+    lanes = aggregate(keyed, ["lane"], **sketches)
+    estimates = aggregate(lanes, [], **{name: _distinct_estimate(name) for name in columns})
     pairs = ", ".join(f"{literal(name)}, {name}" for name in columns)
     return estimates.selectExpr(f"stack({len(columns)}, {pairs}) AS (aux_column, n_groups)")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gaugebook.functions.moments import moments, pooled, repeated
+from gaugebook.functions.validity import plausible
 from gaugebook.operators import readings
 from gaugebook.operators.grouping import aggregate, latest
 from gaugebook.operators.readings import HAS_STATION_DAY, STATION_MONTH, STATION_MONTH_OF_DATE
@@ -10,13 +11,36 @@ from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import OBSERVATION_COLUMNS
 
 STATION_DAY = ["station_id", "obs_date"]
+STATION_AND_YEAR = ["station_id", "obs_year"]
 MESSAGE_COLUMNS = (*OBSERVATION_COLUMNS, "message_id", "withdrawn")
 
+# What the reports of an update say about a station-year.
+YEAR_SUMMARY = {"n_rows": "count(*)", "avg": f"avg(mean_temp) FILTER (WHERE {plausible('mean_temp')})"}
+
 
 def winning_files(lines: DataFrame) -> DataFrame:
-    """Per station and year, the ``file_path`` that was modified last; the greater path breaks a tie."""
-    entries = lines.select("station_id", "obs_year", "modified_at", "file_path").distinct()
-    return latest(entries, ["station_id", "obs_year"], "struct(modified_at, file_path)").drop("modified_at")
+    """Per station and year, the ``file_path`` that was modified last and its ``YEAR_SUMMARY``.
+
+    The greater path breaks a tie.
+    """
+    entries = aggregate(lines, [*STATION_AND_YEAR, "modified_at", "file_path"], **YEAR_SUMMARY)
+    return latest(entries, STATION_AND_YEAR, "struct(modified_at, file_path)").drop("modified_at")
+
+
+def delivery_changes(lines: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per delivered station-year, the ``YEAR_SUMMARY`` of its winning file beside that of the rows it would replace."""
+    winners = Lookup(winning_files(lines), STATION_AND_YEAR)
+    old = {f"old_{name}": value for name, value in YEAR_SUMMARY.items()}
+    archived = aggregate(winners.prefilter(observations), STATION_AND_YEAR, **old)
+    return winners.rows.join(archived, STATION_AND_YEAR, "left").selectExpr(
+        "obs_year AS year",
+        "station_id AS inventoryId",
+        "file_path",
+        "coalesce(old_n_rows, 0) AS old_rows",
+        "n_rows AS new_rows",
+        "old_avg",
+        "avg AS new_avg",
+    )
 
 
 def rejected_messages(feed: DataFrame) -> DataFrame:

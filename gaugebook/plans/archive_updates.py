@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.moments import describe
-from gaugebook.functions.validity import plausible
 from gaugebook.operators import readings, updates
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.readings import STATION_MONTH, STATION_MONTH_OF_DATE
 from gaugebook.operators.skew import Lookup
+from gaugebook.schemas import OBSERVATION_COLUMNS
 from gaugebook.scratch import checkpoint
 from gaugebook.sources.archive import Archive
 from gaugebook.sources.delivery import open_delivery
@@ -22,6 +22,14 @@ from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import Target, TargetLike, open_target
 
 
+def delivery_changes(
+    spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None, scheme: str = DEFAULT_SCHEME
+) -> DataFrame:
+    """Show how each delivered station-year would change the archive, before a cut-off file replaces a full year."""
+    lines = checked_lines(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    return updates.delivery_changes(lines.where("verdict = 'loaded'"), read_observations(spark, data_dir))
+
+
 def replace_station_years(
     spark: SparkSession,
     data_dir: str | None,
@@ -30,15 +38,14 @@ def replace_station_years(
     scheme: str = DEFAULT_SCHEME,
 ) -> DataFrame:
     """Let the newest delivered file of each station-year replace it in the archive, and summarise the archive."""
-    keys = ["station_id", "obs_year"]
+    keys = updates.STATION_AND_YEAR
     archive = _open_archive(data_dir, open_target(spark, target))
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
-    good_lines = checkpoint(checked_lines(delivery).where("verdict = 'loaded'"))
-    winners = Lookup(updates.winning_files(good_lines))
+    lines = checked_lines(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    good_lines = checkpoint(lines.where("verdict = 'loaded'").select("file_path", "modified_at", *OBSERVATION_COLUMNS))
+    winners = Lookup(updates.winning_files(good_lines).select(*keys, "file_path"))
     archive.replace(winners.join(good_lines, "semi"), keys)
-    mean = f"avg(mean_temp) FILTER (WHERE {plausible('mean_temp')})"
     return (
-        aggregate(archive.read(), keys, n_rows="count(*)", avg=mean)
+        aggregate(archive.read(), keys, **updates.YEAR_SUMMARY)
         .join(winners.rows, keys, "left")
         .selectExpr("obs_year AS year", "station_id AS inventoryId", "file_path", "n_rows", "avg")
     )

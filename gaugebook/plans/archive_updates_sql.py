@@ -2,19 +2,29 @@
 
 from gaugebook.plans.shared_sql import CHECKED_ROWS, OBSERVATION_LIST, WINNING_MESSAGES
 
-REPLACE_STATION_YEARS = f"""
-    WITH {CHECKED_ROWS},
+_DELIVERED = f"""{CHECKED_ROWS},
     delivered AS (
         SELECT station_id, obs_year, mean_temp, file_path FROM checked_rows WHERE reason IS NULL
         QUALIFY rank() OVER (PARTITION BY station_id, obs_year ORDER BY modified_at DESC, file_path DESC) = 1
-    ),
+    )"""
+_MEAN = "avg(mean_temp) FILTER (WHERE mean_temp BETWEEN -130 AND 140)"
+
+DELIVERY_CHANGES = f"""
+    WITH {_DELIVERED},
+    archived AS (SELECT station_id, obs_year, count(*) AS n, {_MEAN} AS old_avg FROM observations GROUP BY ALL)
+    SELECT obs_year AS year, station_id AS inventoryId, file_path, coalesce(n, 0) AS old_rows, count(*) AS new_rows,
+        old_avg, {_MEAN} AS new_avg
+    FROM delivered LEFT JOIN archived USING (station_id, obs_year) GROUP BY ALL
+"""
+
+REPLACE_STATION_YEARS = f"""
+    WITH {_DELIVERED},
     archive AS (
         SELECT station_id, obs_year, mean_temp, NULL AS file_path
         FROM observations ANTI JOIN delivered USING (station_id, obs_year)
         UNION ALL FROM delivered
     )
-    SELECT obs_year AS year, station_id AS inventoryId, file_path, count(*) AS n_rows,
-        avg(mean_temp) FILTER (WHERE mean_temp BETWEEN -130 AND 140) AS avg
+    SELECT obs_year AS year, station_id AS inventoryId, file_path, count(*) AS n_rows, {_MEAN} AS avg
     FROM archive GROUP BY ALL
 """
 

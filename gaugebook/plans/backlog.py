@@ -60,6 +60,5 @@ def run_job_requests(
 
 def requested_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all mean and deviation requests from the archive, each for just the station that it names."""
-    return requests.answer_from_archive(
-        read_table(spark, data_dir, "job_requests"), read_observations(spark, data_dir), read_metric_specs(spark, data_dir)
-    )
+    backlog = read_table(spark, data_dir, "job_requests")
+    return requests.answer_from_archive(backlog, read_observations(spark, data_dir), read_metric_specs(spark, data_dir))

@@ -8,7 +8,9 @@ from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import TargetLike, open_target
 
 
-def monthly_normals(spark: SparkSession, data_dir: str, target: TargetLike = None, metric: str = "mean_temp") -> DataFrame:
+def monthly_normals(
+    spark: SparkSession, data_dir: str, target: TargetLike = None, metric: str = "mean_temp"
+) -> DataFrame:
     """Store in ``normals`` each station's long-term mean of each calendar month and its spread over the years."""
     normals = climate.normals(monthly_means(read_observations(spark, data_dir), metric))
     return open_target(spark, target).table(f"normals/{metric}").replace(normals)
@@ -19,6 +21,11 @@ def monthly_anomalies(spark: SparkSession, data_dir: str, metric: str = "mean_te
     return climate.anomalies(monthly_means(read_observations(spark, data_dir), metric))
 
 
+def filled_yearly_averages(spark: SparkSession, data_dir: str, metric: str = "mean_temp") -> DataFrame:
+    """Estimate each station's yearly means so that a missing summer or winter does not bias them."""
+    return climate.filled_years(monthly_means(read_observations(spark, data_dir), metric))
+
+
 def country_monthly_stats(spark: SparkSession, data_dir: str, metric: str = "mean_temp") -> DataFrame:
     """Combine station means into monthly country means in which every station weighs the same."""
     means = monthly_means(read_observations(spark, data_dir), metric)

@@ -17,6 +17,15 @@ MONTHLY_ANOMALIES = f"""
     LEFT JOIN shifted USING (inventoryId, year, month)
 """
 
+FILLED_YEARLY_AVERAGES = f"""
+    WITH annual AS (
+        SELECT inventoryId, avg(normal) AS annual_normal FROM ({MONTHLY_NORMALS}) GROUP BY ALL HAVING count(*) = 12
+    )
+    SELECT year, inventoryId, count(*)::INTEGER AS n_months, avg(avg) AS plain_avg,
+        avg(annual_normal + anomaly) AS filled_avg
+    FROM ({MONTHLY_ANOMALIES}) JOIN annual USING (inventoryId) GROUP BY ALL
+"""
+
 COUNTRY_MONTHLY_STATS = f"""
     WITH {MONTHLY_MEANS}
     SELECT country, year, month, count(*) AS n_stations, sum(n)::BIGINT AS n_rows,

@@ -3,7 +3,7 @@
 The jobs read the files, folders or patterns in ``paths``; without them, the table ``observation_files``. Nothing is
 cleaned: repeated lines count again, markers such as 9999.9 count as numbers, and null keys form groups. Paths that do
 not start with ``scheme`` and files with another header are not read, but listed in the table ``skipped_files``. With
-``any_layout``, columns are found by their names in each file's own header, so files and metrics of any kind can be used.
+``any_layout``, columns are found by their names in each file's own header, so any metric can be used.
 
 ``station`` only labels the run in the log. The files alone decide which stations appear.
 """
@@ -13,10 +13,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from gaugebook.functions.validity import plausible
+from gaugebook.functions.validity import measured, plausible
 from gaugebook.operators.grouping import aggregate, named
 from gaugebook.operators.periods import GRAINS, in_period_order, period_statistic
+from gaugebook.operators.readings import HAS_STATION_YEAR
 from gaugebook.operators.regression import aux_means
+from gaugebook.plans.least_squares import save_predictions
 from gaugebook.schemas import COLLECTION_OF_STATISTIC
 from gaugebook.scratch import checkpoint_and_measure
 from gaugebook.sources import station_csv
@@ -112,6 +114,31 @@ def least_squares_group_count(
     return counts.selectExpr("coalesce(sum(n_groups), 0) AS n_groups")
 
 
+def predicted_averages_from_files(
+    spark: SparkSession,
+    data_dir: str | None,
+    target: TargetLike = None,
+    metric: str = "Mean_Temp",
+    aux: str = "Mean_Dewpoint",
+    paths: Sequence[str] | None = None,
+    scheme: str = DEFAULT_SCHEME,
+    any_layout: bool = False,
+) -> DataFrame:
+    """Fit each station's line through its groups in CSV files, and append the predictions to ``predicted_averages``.
+
+    One marker would ruin a line, so this job, unlike the others, leaves out impossible values and rows without keys.
+    """
+    target = open_target(spark, target)
+    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    usable = f"{HAS_STATION_YEAR} AND {measured('value', metric)} AND {measured('x', aux)}"
+    rows = _read_rows(delivery, {"value": metric, "x": aux}, any_layout).where(f"skip_reason IS NOT NULL OR {usable}")
+    groups, found = _compute_and_report(aux_means(rows, "value", "x", SKIP_COLUMNS), target)
+    if not found.n_results:
+        _require_a_path(delivery)
+    points = groups.withColumnRenamed("avg", "y")
+    return save_predictions(target, points, "predicted_averages_from_files", metric.lower(), aux.lower())
+
+
 def read_files_by_header(
     spark: SparkSession,
     data_dir: str | None,
@@ -150,7 +177,8 @@ def _read_rows(delivery: DataFrame, values: Mapping[str, str], any_layout: bool)
     if any_layout:
         station_csv.require_named_columns(delivery, values.values())
         return station_csv.rows_by_header(delivery, values)
-    return station_csv.rows_by_position(delivery, {key: station_csv.numeric_column(name) for key, name in values.items()})
+    columns = {result: station_csv.numeric_column(name) for result, name in values.items()}
+    return station_csv.rows_by_position(delivery, columns)
 
 
 def _compute_and_report(groups: DataFrame, target: Target, **measures: str) -> tuple[DataFrame, Row]:

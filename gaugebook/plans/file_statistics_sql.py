@@ -29,6 +29,22 @@ LEAST_SQUARES_GROUP_COUNT = f"""
     SELECT count(*) AS n_groups FROM (SELECT DISTINCT obs_year, station_id, mean_dewpoint FROM csv_rows)
 """
 
+PREDICTED_AVERAGES_FROM_FILES = f"""
+    WITH {CSV_ROWS},
+    points AS (
+        SELECT obs_year AS year, station_id AS inventoryId, mean_dewpoint AS x, avg(mean_temp) AS y FROM csv_rows
+        WHERE station_id IS NOT NULL AND obs_year IS NOT NULL
+            AND mean_temp BETWEEN -130 AND 140 AND mean_dewpoint BETWEEN -130 AND 140
+        GROUP BY ALL
+    ),
+    fits AS (
+        SELECT inventoryId, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+        FROM points GROUP BY ALL HAVING count(DISTINCT x) > 1
+    )
+    SELECT year, inventoryId, x AS aux_value, y AS avg, intercept + slope * x AS predicted_avg
+    FROM points LEFT JOIN fits USING (inventoryId)
+"""
+
 _ROWS_BY_HEADER = f"""
     files AS (
         SELECT string_split_regex(file_text, {LINE_END}) AS lines, string_split(lower(lines[1]), ',') AS header

@@ -15,14 +15,24 @@ from gaugebook.sources.target import TargetLike, open_target
 
 
 def inventory_import(
-    spark: SparkSession, data_dir: str | None, target: TargetLike = None, paths: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    target: TargetLike = None,
+    paths: Sequence[str] | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Replace the whole ``inventory`` collection by the rows of the CSV files, and return what it then holds.
 
     A new collection first takes the data folder's inventory, so that the edition before the import is on record too.
+    Files in ``paths`` with other columns need a ``schema`` that follows their header, such as ``"ID string, N int"``.
     """
-    collection = open_target(spark, target).collection("inventory")
-    edition = inventory_rows(open_delivery(spark, data_dir, "inventory_files", paths))
+    if schema is None:
+        edition = inventory_rows(open_delivery(spark, data_dir, "inventory_files", paths))
+    elif paths:
+        edition = spark.read.csv(list(paths), schema, header=True, escape='"', enforceSchema=False)
+    else:
+        raise ValueError("A schema needs the paths of the files that it describes")
+    collection = open_target(spark, target).collection("inventory", edition.schema)
     if data_dir and not collection.exists():
         collection.replace(read_table(spark, data_dir, "inventory"))
     collection.replace(edition)

@@ -11,7 +11,6 @@ from gaugebook.functions.validity import plausible
 from gaugebook.operators import clustering, models, readings
 from gaugebook.operators.forecasting import forecast_latest_year
 from gaugebook.operators.grouping import aggregate
-from gaugebook.scratch import checkpoint
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import Target, TargetLike, open_target
 
@@ -45,7 +44,7 @@ def multi_feature_least_squares(
     """
     observations = read_observations(spark, data_dir)
     rows = models.inspect_training_set(observations, metric, features)
-    log.info("Fitting %s on %d rows; %d rows lack a possible value and are left out", metric, rows.n_used, rows.n_left_out)
+    log.info("Fitting %s on %d rows; %d lack a possible value and are left out", metric, rows.n_used, rows.n_left_out)
     if not rows.determines_fit:
         return spark.createDataFrame([], "term string, coefficient double, n bigint, rmse double")
     model = models.fit_linear_model(observations.where(models.all_plausible([metric, *features])), metric, features)
@@ -77,8 +76,8 @@ def score_feed_with_saved_model(
         .selectExpr("message_id", f"if({plausible(metric)}, {metric}, NULL) AS actual", *features)
         .dropDuplicates(["message_id"])
     )
-    scored = load_model(target, f"feed_scoring/{metric}").transform(messages).select("message_id", "actual", "predicted")
-    stored = target.table(f"feed_scores/{metric}").replace(scored)
+    scored = load_model(target, f"feed_scoring/{metric}").transform(messages)
+    stored = target.table(f"feed_scores/{metric}").replace(scored.select("message_id", "actual", "predicted"))
     errors = stored.selectExpr(_rmse("predicted"), "count(actual)").first()
     log.info("The root mean squared error is %s on %d labelled messages", *errors)
     return stored
@@ -106,7 +105,7 @@ def station_climate_groups(
     spark: SparkSession, data_dir: str, target: TargetLike = None, metric: str = "mean_temp", n_groups: int = 5
 ) -> DataFrame:
     """Group stations by the level and seasonal swing of their monthly means, and store the ``climate_centres``."""
-    features = checkpoint(clustering.climate_features(readings.by_month(read_observations(spark, data_dir), metric)))
+    features = clustering.climate_features(readings.by_month(read_observations(spark, data_dir), metric))
     grouped = clustering.k_means(features, n_groups).drop("features")
     centres = aggregate(grouped, ["climate_group"], n_stations="count(*)", level="avg(level)", swing="avg(swing)")
     open_target(spark, target).table(f"climate_centres/{metric}").replace(centres)

@@ -9,7 +9,7 @@ from gaugebook.operators import readings, regression, robust
 from gaugebook.operators.periods import in_period_order
 from gaugebook.scratch import checkpoint
 from gaugebook.sources.tables import read_metric_specs, read_observations, read_table
-from gaugebook.sources.target import TargetLike, open_target
+from gaugebook.sources.target import Target, TargetLike, open_target
 
 log = logging.getLogger(__name__)
 
@@ -40,17 +40,17 @@ def predicted_averages(
 ) -> DataFrame:
     """Predict each group's mean from its aux value by its station's line, and append to ``predicted_averages``."""
     points = regression.mean_points(regression.daily_points(read_observations(spark, data_dir), metric, aux))
-    predictions = regression.predict(checkpoint(points)).withColumnsRenamed({"x": "aux_value", "y": "avg"})
-    stored = open_target(spark, target).save_results(
-        "predicted_averages",
-        in_period_order(predictions, "aux_value"),
-        job="predicted_averages",
-        grain="year",
-        metric=metric,
-        aux_column=aux,
-    )
+    predictions = save_predictions(open_target(spark, target), checkpoint(points), "predicted_averages", metric, aux)
+    return predictions.withColumnRenamed("aux_value", aux)
+
+
+def save_predictions(target: Target, points: DataFrame, job: str, metric: str, aux: str) -> DataFrame:
+    """Predict points, which are read twice, by their stations' lines; append and return them in the order of years."""
+    predictions = regression.predict(points).withColumnsRenamed({"x": "aux_value", "y": "avg"})
+    labels = {"job": job, "grain": "year", "metric": metric, "aux_column": aux}
+    stored = target.save_results("predicted_averages", in_period_order(predictions, "aux_value"), **labels)
     log.info("Saved %d predictions of %s from %s", stored.count(), metric, aux)
-    return stored.withColumnRenamed("aux_value", aux)
+    return in_period_order(stored, "aux_value")
 
 
 def least_squares_backtest(

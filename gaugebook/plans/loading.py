@@ -29,6 +29,13 @@ def infer_column_types(
     return file_checks.column_types(open_delivery(spark, data_dir, "observation_files", paths, scheme))
 
 
+def find_resent_files(
+    spark: SparkSession, data_dir: str | None, paths: Sequence[str] | None = None, scheme: str = DEFAULT_SCHEME
+) -> DataFrame:
+    """Find the files that were sent again under a second path, whose lines would count twice in every statistic."""
+    return file_checks.resent_files(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+
+
 def load_observation_files(
     spark: SparkSession,
     data_dir: str | None,

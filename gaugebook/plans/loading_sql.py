@@ -50,6 +50,18 @@ INFER_COLUMN_TYPES = f"""
     FROM kinds GROUP BY ALL
 """
 
+FIND_RESENT_FILES = f"""
+    WITH files AS (
+        SELECT *, string_split_regex(file_text, {LINE_END}) AS lines,
+            rtrim(array_to_string(lines, chr(10)), chr(10)) AS content,
+            len([x FOR x IN lines[2:] IF x <> '']) AS n_lines
+        FROM observation_files WHERE starts_with(file_path, 's3a')
+    )
+    SELECT file_path, first(file_path) OVER (PARTITION BY content ORDER BY modified_at, file_path) AS original_path,
+        n_lines
+    FROM files WHERE n_lines > 0 QUALIFY file_path <> original_path
+"""
+
 LOAD_OBSERVATION_FILES = f"""
     WITH {CHECKED_ROWS}
     SELECT file_path, {OBSERVATION_LIST} FROM checked_rows WHERE reason IS NULL
@@ -60,10 +72,14 @@ QUARANTINE_OBSERVATION_LINES = f"""
     SELECT file_path, line_no::INTEGER AS line_no, reason, line AS raw_line FROM checked_rows WHERE reason IS NOT NULL
 """
 
-RESUME_FILE_LOAD = f"""
+LOAD_NEW_FILES = f"""
     WITH {CHECKED_ROWS}
-    SELECT file_path, CASE WHEN f.modified_at < TIMESTAMP '2025-02-01' THEN 1 ELSE 3 END AS run,
-        count(line) - count(reason) AS n_loaded, count(reason) AS n_quarantined
-    FROM standard_files f LEFT JOIN checked_rows USING (file_path)
-    GROUP BY ALL
+    SELECT file_path, 1 AS run, count(line) - count(reason) AS n_loaded, count(reason) AS n_quarantined
+    FROM standard_files LEFT JOIN checked_rows USING (file_path)
+    GROUP BY file_path
+"""
+
+RESUME_FILE_LOAD = f"""
+    SELECT file_path, CASE WHEN modified_at < TIMESTAMP '2025-02-01' THEN 1 ELSE 3 END AS run, n_loaded, n_quarantined
+    FROM ({LOAD_NEW_FILES}) JOIN observation_files USING (file_path)
 """

@@ -21,8 +21,9 @@ def linked_site_averages(
     spark: SparkSession, data_dir: str, target: TargetLike = None, metric: str = "mean_temp"
 ) -> DataFrame:
     """Store in ``sites`` which ids belong to one site, and average each site's joined record by year."""
-    linked = open_target(spark, target).table("sites").replace(sites.link_sites(read_table(spark, data_dir, "stations")))
-    return sites.yearly_site_means(readings.by_year(read_observations(spark, data_dir), metric), linked)
+    linked = sites.link_sites(read_table(spark, data_dir, "stations"))
+    stored = open_target(spark, target).table("sites").replace(linked)
+    return sites.yearly_site_means(readings.by_year(read_observations(spark, data_dir), metric), stored)
 
 
 def homogenize_station_series(
@@ -47,7 +48,9 @@ def homogenize_station_series(
     return target.table(f"homogenized_series/{metric}").replace(homogenization.remove_steps(months, steps))
 
 
-def homogenized_trends(spark: SparkSession, data_dir: str, target: TargetLike = None, metric: str = "mean_temp") -> DataFrame:
+def homogenized_trends(
+    spark: SparkSession, data_dir: str, target: TargetLike = None, metric: str = "mean_temp"
+) -> DataFrame:
     """Fit each station's yearly trend before and after homogenizing, to show how much of it the steps made."""
     series = homogenize_station_series(spark, data_dir, target, metric)
     raw = yearly_trends(series).selectExpr("inventoryId", "n_years", "slope AS raw_slope")

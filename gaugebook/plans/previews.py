@@ -41,8 +41,8 @@ def sampled_yearly_average(
 ) -> DataFrame:
     """Preview the yearly means over all stations, with their standard error, from a random ``sample`` that is kept."""
     observations = read_observations(spark, data_dir)
-    drawn = sketches.sample_rows(observations.where(f"{readings.HAS_STATION_YEAR} AND {plausible(metric)}"), fraction, seed)
-    sample = open_target(spark, target).table(f"sample/{metric}").replace(drawn)
+    usable = observations.where(f"{readings.HAS_STATION_YEAR} AND {plausible(metric)}")
+    sample = open_target(spark, target).table(f"sample/{metric}").replace(sketches.sample_rows(usable, fraction, seed))
     estimates = aggregate(
         readings.by_year(sample, metric),
         ["year"],
@@ -50,5 +50,5 @@ def sampled_yearly_average(
         avg="avg(value)",
         std_error=f"{sample_stdev('value')} / sqrt(count(*))",
     )
-    years = aggregate(readings.by_year(observations, metric), ["year"], n_rows="count(*)").where(f"n_rows >= {min_rows:d}")
+    years = aggregate(usable, ["obs_year AS year"], n_rows="count(*)").where(f"n_rows >= {min_rows:d}")
     return years.join(estimates, "year", "left").fillna({"n_sampled": 0})

@@ -34,6 +34,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str, metric: str = "mean_temp"
     return quality.gaps(readings.by_date(read_observations(spark, data_dir), metric), min_days)
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFrame:
+    """List the spells in which a sensor repeated one value day after day, which shrink a station's deviations."""
+    return quality.stuck_runs(read_observations(spark, data_dir), read_metric_specs(spark, data_dir), min_days)
+
+
 def daily_outliers(spark: SparkSession, data_dir: str, metric: str = "mean_temp") -> DataFrame:
     """Find the daily values more than three deviations from the station's mean for that calendar month."""
     values = readings.by_date(read_observations(spark, data_dir), metric)

@@ -63,6 +63,25 @@ REPORTING_GAPS = f"""
     WHERE n_days >= 30
 """
 
+STUCK_SENSOR_RUNS = f"""
+    WITH {METRIC_VALUES},
+    days AS (
+        SELECT station_id AS inventoryId, metric, obs_date, min(value) AS day_value FROM metric_values
+        WHERE is_valid AND station_id IS NOT NULL AND obs_date IS NOT NULL
+        GROUP BY station_id, metric, obs_date, min_valid HAVING count(DISTINCT value) = 1 AND min(value) > min_valid
+    ),
+    compared AS (
+        SELECT *, (lag(obs_date) OVER own = obs_date - 1 AND lag(day_value) OVER own = day_value) IS TRUE AS repeats
+        FROM days WINDOW own AS (PARTITION BY inventoryId, metric ORDER BY obs_date)
+    ),
+    started AS (
+        SELECT *, max(obs_date) FILTER (WHERE NOT repeats) OVER own AS run_start
+        FROM compared WINDOW own AS (PARTITION BY inventoryId, metric ORDER BY obs_date)
+    )
+    SELECT inventoryId, metric, run_start, max(obs_date) AS run_end, count(*)::INTEGER AS n_days, day_value AS value
+    FROM started GROUP BY ALL HAVING count(*) >= 5
+"""
+
 DAILY_OUTLIERS = f"""
     WITH {DAY_READINGS},
     baselines AS (

@@ -115,7 +115,7 @@ METRIC_VALUES = f"""
     metric_values AS (
         SELECT *, value BETWEEN min_valid AND max_valid AS is_valid
         FROM (
-            SELECT row_id, station_id, obs_year, obs_month,
+            SELECT row_id, station_id, obs_date, obs_year, obs_month,
                 unnest({list(METRICS)}) AS metric, unnest([{", ".join(METRICS)}]) AS value
             FROM (SELECT *, row_number() OVER () AS row_id FROM observations)
         )

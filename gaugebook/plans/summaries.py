@@ -37,7 +37,8 @@ def append_to_collections(spark: SparkSession, data_dir: str, target: TargetLike
     averages, deviations = (
         target.collection(name)
         .read()
-        .selectExpr("run", f"'{name}' AS collection", "grain", "metric", *readings.STATION_MONTH, f"{statistic} AS value")
+        .withColumnRenamed(statistic, "value")
+        .selectExpr("run", f"'{name}' AS collection", "grain", "metric", *readings.STATION_MONTH, "value")
         for statistic, name in COLLECTION_OF_STATISTIC.items()
     )
     return averages.unionByName(deviations)

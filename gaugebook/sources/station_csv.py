@@ -15,7 +15,7 @@ from gaugebook.schemas import (
     OBSERVATION_COLUMNS,
     STANDARD_HEADER,
 )
-from gaugebook.sources.delivery import data_lines, file_list, numbered_lines
+from gaugebook.sources.delivery import data_lines, numbered_lines
 
 # Station files are fetched from object storage; paths with any other beginning are dropped.
 DEFAULT_SCHEME = "s3a"
@@ -104,7 +104,7 @@ def checked_lines(delivery: DataFrame) -> DataFrame:
     ``raw_line`` instead. Any other file yields one ``skipped`` row with its ``reason``.
     """
     typed = {column: cells.convert(column, kind) for column, kind in OBSERVATION_COLUMNS.items()}
-    loaded = {name: f"try_cast(if(reason IS NULL, {name}, NULL) AS {kind})" for name, kind in OBSERVATION_COLUMNS.items()}
+    good = {name: f"if(reason IS NULL, try_cast({name} AS {kind}), NULL)" for name, kind in OBSERVATION_COLUMNS.items()}
     reason = f"""CASE
         WHEN skip_reason IS NOT NULL THEN skip_reason
         WHEN misshapen THEN 'cell_count'
@@ -123,7 +123,7 @@ def checked_lines(delivery: DataFrame) -> DataFrame:
             " AS verdict",
             "file_path",
             "modified_at",
-            *named(loaded),
+            *named(good),
             "if(reason IS NULL, NULL, try_cast(line_no AS int)) AS line_no",
             "reason",
             "if(reason IS NULL, NULL, coalesce(line, header)) AS raw_line",

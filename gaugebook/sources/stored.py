@@ -114,7 +114,7 @@ class KeyedTable:
         return self.log.has_label(label)
 
     def upsert(self, rows: DataFrame, *, delete_where: str = "false", label: str | None = None) -> None:
-        """Store ``rows``, at most one per key, in place of the earlier ones; delete the keys that meet the condition."""
+        """Store ``rows``, at most one per key, in place of earlier ones; delete those that meet the condition."""
         changes = rows.selectExpr("*", f"{delete_where} AS deleted")
         self.log.schema = changes.schema
         self.log.append(changes, label=label)

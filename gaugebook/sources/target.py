@@ -22,6 +22,7 @@ class ConnectorCollection:
 
     receipts: StoredTable
     name: str
+    schema: str | StructType
     format: str
     options: Mapping[str, str]
 
@@ -39,7 +40,7 @@ class ConnectorCollection:
         return self._write(rows, "overwrite")
 
     def read(self) -> DataFrame:
-        reader = self.receipts.spark.read.format(self.format).schema(COLLECTIONS[self.name])
+        reader = self.receipts.spark.read.format(self.format).schema(self.schema)
         return reader.load(collection=self.name, **self.options)
 
     def _write(self, rows: DataFrame, mode: str) -> DataFrame:
@@ -61,21 +62,27 @@ class Target:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: str | StructType | None = None, format: str = "parquet", **options) -> StoredTable:
+    def table(
+        self, name: str, schema: str | StructType | None = None, format: str = "parquet", **options
+    ) -> StoredTable:
+        """A table that is appended to or replaced as a whole."""
         return StoredTable(self.spark, self.path(name), schema, format, options)
 
     def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
+        """A table that takes upserts and deletes."""
         if schema is not None:
             schema = StructType([*schema, StructField("deleted", BooleanType())])
         return KeyedTable(self.table(name, schema), keys)
 
-    def collection(self, name: str) -> StoredTable | ConnectorCollection:
-        """One of the shared ``COLLECTIONS``."""
-        table = self.table(name, COLLECTIONS[name])
-        return ConnectorCollection(table, name, self.connector, self.connector_options) if self.connector else table
+    def collection(self, name: str, schema: StructType | None = None) -> StoredTable | ConnectorCollection:
+        """One of the shared ``COLLECTIONS``, read with its usual schema unless another is given."""
+        table = self.table(name, schema or COLLECTIONS[name])
+        if not self.connector:
+            return table
+        return ConnectorCollection(table, name, table.schema, self.connector, self.connector_options)
 
     def save_results(self, collection: str, rows: DataFrame, **labels: str | int) -> DataFrame:
-        """Append rows to a collection, with constant columns that tell them from other results; return them as stored."""
+        """Append rows to a collection, with constant columns that tell them from others; return them as stored."""
         labelled = rows.withColumns({name: F.lit(value) for name, value in labels.items()})
         return self.collection(collection).append(labelled).drop(*labels)
 

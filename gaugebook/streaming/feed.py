@@ -58,16 +58,17 @@ def stream_closed_months(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each station's monthly mean to ``averages`` once, a week after the month ends; divert the rest to ``late``.
+    """Append each station's monthly mean to ``averages`` once and for good, a week after the month ends.
 
-    Files must arrive in the order of ``received_at``. The state of a month is freed when it is published.
+    Later messages go to the table ``late``. Files must arrive in the order of ``received_at``. The state of a month is
+    freed when it is published.
     """
     job = LiveJob(spark, target, f"live_closed_months/{metric}", every, files_per_batch)
     feed = job.read_table(data_dir, "observation_feed")
     means = feed_state.closed_monthly_means(feed, metric)
-    labelled = means.selectExpr("*", "'stream_closed_months' AS job", "'month' AS grain", f"{literal(metric)} AS metric")
+    labels = ("'stream_closed_months' AS job", "'month' AS grain", f"{literal(metric)} AS metric")
     averages = job.target.collection("averages")
-    job.for_each_batch("averages", labelled, "append", averages, averages.append)
+    job.for_each_batch("averages", means.selectExpr("*", *labels), "append", averages, averages.append)
     job.append("late", feed_state.late_messages(feed))
     job.run()
     return averages.read().where(f"job = 'stream_closed_months' AND metric = {literal(metric)}").select(*means.columns)
@@ -88,8 +89,8 @@ def stream_outlier_alerts(
     job = LiveJob(spark, target, f"live_outlier_alerts/{metric}", every, files_per_batch)
     archived = readings.by_date(read_observations(spark, data_dir), metric)
     baselines = job.fixed_at_first_start("baselines", quality.baselines(archived))
-    reports = readings.by_date(job.read_table(data_dir, "observation_feed").where("NOT withdrawn"), metric, "message_id")
-    found = quality.outliers(reports, baselines).dropDuplicates(["message_id"])
+    reports = job.read_table(data_dir, "observation_feed").where("NOT withdrawn")
+    found = quality.outliers(readings.by_date(reports, metric, "message_id"), baselines).dropDuplicates(["message_id"])
     alerts = job.append("alerts", found.selectExpr("message_id", "inventoryId", "obs_date", f"value AS {metric}", "z"))
     job.run()
     return alerts.read()
@@ -104,7 +105,7 @@ def stream_least_squares(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each station's least-squares line current as messages add points, reading the archive only at first start."""
+    """Keep each station's least-squares line current as messages add points, reading the archive only once."""
     job = LiveJob(spark, target, f"live_fitted_lines/{metric}/{aux}", every, files_per_batch)
     archive_points = regression.daily_points(read_observations(spark, data_dir), metric, aux)
     archived = job.fixed_at_first_start("archive_scatter", regression.station_scatter(archive_points))

@@ -1,4 +1,4 @@
-"""Streaming aggregations of feed messages. All are combined before the shuffle and keep a small, fixed state per key."""
+"""Streaming aggregations of feed messages. All are combined before the shuffle and keep a small state per key."""
 
 from collections.abc import Sequence
 

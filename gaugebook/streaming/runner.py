@@ -32,7 +32,7 @@ class LiveJob:
         self._writers: dict[str, DataStreamWriter] = {}
 
     def reader(self) -> DataStreamReader:
-        """A reader for arriving files. Spark would ignore a file that is a week older than the newest; this does not."""
+        """A reader for arriving files of any age. Spark would ignore those a week older than the newest."""
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self._files_per_batch) if self._files_per_batch else reader
 
