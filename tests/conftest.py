@@ -1,7 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from gaugebook.operators import skew
 from gaugebook.schemas import TABLES
+from gaugebook.sources.target import Target
 from tests import odd_tables
 from tests.support import add_to_table
 
@@ -19,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     builder = SparkSession.builder.master("local[*]").config(
         map={
             "spark.driver.memory": "6g",
+            # Tests are over before the JVM's slower, optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.enabled": "false",
@@ -64,13 +67,28 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
+def target(spark, tmp_path) -> Target:
+    return Target(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """A function that changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch) -> None:
     """Make small tables take the paths meant for large ones: nothing fits a broadcast, and busy keys count as hot."""
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 25)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, datetime, timedelta
+from pathlib import PurePosixPath
 
 from gaugebook.schemas import HEADER_NAMES, METRICS, MONTH_COUNTS, OBSERVATION_COLUMNS, STANDARD_HEADER, VALID_RANGES
 
@@ -35,9 +36,9 @@ def observation(station: str | None, day: date, **values) -> dict:
     return {"station_id": station, "obs_date": day, "obs_year": day.year, "obs_month": day.month} | values
 
 
-def message(message_id: int, received_at: str, station: str | None, day: str, mean_temp: float | None, **values) -> dict:
+def message(number: int, arrival: str, station: str | None, day: str, mean_temp: float | None, **values) -> dict:
     """A row of the feed; without a temperature it is a withdrawal."""
-    head = {"message_id": message_id, "received_at": datetime.fromisoformat(received_at), "withdrawn": mean_temp is None}
+    head = {"message_id": number, "received_at": datetime.fromisoformat(arrival), "withdrawn": mean_temp is None}
     return head | observation(station, date.fromisoformat(day), mean_temp=mean_temp) | values
 
 
@@ -84,6 +85,8 @@ def observations(rng: random.Random) -> list[dict]:
     rows += [weather(rng, "one x", day) | {"mean_dewpoint": 33.3} for day in days[:800:9]]
     rows += [observation("slow to clip", days[0], mean_temp=100 / 3**power) for power in range(16)]
     rows += [observation("slow to clip", days[1], mean_temp=0.0)] * 10
+    rows += [observation("frozen", day, max_temp=7.0, precipitation=0.0) for day in days[360:371] + days[372:376]]
+    rows += [observation("frozen", days[365], max_temp=8.0), observation("frozen", days[366], max_temp=9999.9)]
     rows += [observation("gaps", days[offset], mean_temp=1.0) for offset in (0, 30, 61, 93, 400)]
     rows += [observation("zeros", days[0], mean_temp=zero, mean_dewpoint=zero, max_temp=NAN) for zero in (0.0, -0.0)]
     rows += [observation("once", date(1969, 12, 31), mean_temp=5.0, temp_count=1), {}, {}]
@@ -148,8 +151,10 @@ def observation_files(rng: random.Random) -> list[tuple]:
         "S3A://days.example/upper.csv": text(lines("D", 2019, 2)),
         "file:///mirror/local.csv": text(lines("D", 2019, 2)),
     }
+    bodies["s3a://days.example/resent/a.csv"] = bodies["s3a://days.example/a.csv"].replace("\r\n", "\n")
+    bodies["s3a://days.example/resent/dirty again.csv"] = bodies["s3a://days.example/dirty.csv"]
     times = {"a_older": datetime(2025, 1, 31, 23, 59, 59), "dirty": datetime(2025, 1, 5), "lower": datetime(2025, 1, 5)}
-    return [(path, times.get(path.rpartition("/")[2][:-4], datetime(2025, 2, 1)), body) for path, body in bodies.items()]
+    return [(path, times.get(PurePosixPath(path).stem, datetime(2025, 2, 1)), body) for path, body in bodies.items()]
 
 
 def feed(rng: random.Random, archive: list[dict]) -> list[dict]:
@@ -159,7 +164,8 @@ def feed(rng: random.Random, archive: list[dict]) -> list[dict]:
             known = rng.choice(archive)
             station, day = known.get("station_id"), known.get("obs_date") or date(2020, 2, 29)
         else:
-            station, day = rng.choice([*REGULAR_IDS, *[SHARED_ID] * 5]), date(2025, 1, 1) + timedelta(rng.randrange(100))
+            station = rng.choice([*REGULAR_IDS, *[SHARED_ID] * 5])
+            day = date(2025, 1, 1) + timedelta(rng.randrange(100))
         received = max(datetime.combine(day, datetime.min.time()), datetime(2025, 1, 1))
         received += timedelta(days=rng.choice([-3, 1, 1, 1, 1, 7, 8, 20]), seconds=rng.randrange(86400))
         head = {"message_id": message_id, "received_at": received, "withdrawn": rng.random() < 0.1}
@@ -228,7 +234,9 @@ def inventory_files() -> list[tuple]:
 
 def job_requests(rng: random.Random, paths: list[str]) -> list[tuple]:
     jobs = ["average_by_year", "average_by_month", "stdev_by_year", "stdev_by_month", "least_squares"] * 3
-    columns = [*HEADER_NAMES.values(), *["Mean_Temp"] * 8, "MEAN_TEMP", "mean_windspeed", "Mean_Temp ", "Humidity", None]
+    unusual = ["MEAN_TEMP", "mean_windspeed", "Mean_Temp ", "Humidity", None]
+    columns = [*HEADER_NAMES.values(), *["Mean_Temp"] * 8, *unusual]
+    paths = [*paths, *paths[5:7] * 6, None, "s3a://absent"]
     return [
         (
             request_id,
@@ -237,7 +245,7 @@ def job_requests(rng: random.Random, paths: list[str]) -> list[tuple]:
             rng.choice([*REGULAR_IDS, *[SHARED_ID] * 6, "stuck", "once", "0003", None]),
             rng.choice(columns),
             rng.choice(columns),
-            rng.choices([*paths, *paths[5:7] * 6, None, "s3a://absent"], k=rng.randrange(6)) if request_id % 20 else None,
+            rng.choices(paths, k=rng.randrange(6)) if request_id % 20 else None,
         )
         for request_id in range(400)
     ]

@@ -1,15 +1,20 @@
 """Helpers to build small tables and to compare results."""
 
+import importlib
+import importlib.util
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.schemas import TABLES
+from gaugebook.catalog import JOBS
+from gaugebook.schemas import TABLES, VALID_RANGES
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -43,6 +48,12 @@ def add_to_table(data_dir: Path | str, name: str, rows: Iterable[Mapping | Seque
     pq.write_table(arrow_table(TABLES[name], rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
+def specification(job: str) -> str | None:
+    """The SQL that stands beside a job's module under the job's name, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(importlib.import_module(module), job.upper(), None) if importlib.util.find_spec(module) else None
+
+
 def run_sql(data_dir: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a query in DuckDB, with the tables of the folder as views."""
     connection = duckdb.connect()
@@ -51,10 +62,38 @@ def run_sql(data_dir: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def read_pandas(data_dir: Path | str, name: str) -> pd.DataFrame:
+    """A whole input table, for computing a result by brute force."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pandas(date_as_object=False)
+
+
+def usable_rows(data_dir: Path | str, keys: Sequence[str], metrics: Sequence[str] = ("mean_temp",)) -> pd.DataFrame:
+    """The observations that have the keys, a real month if that is one of them, and possible values of the metrics."""
+    rows = read_pandas(data_dir, "observations").dropna(subset=list(keys))
+    for metric in metrics:
+        rows = rows[rows[metric].between(*VALID_RANGES[metric])]
+    return rows[rows["obs_month"].between(1, 12)] if "obs_month" in keys else rows
+
+
+def monthly_temperatures(data_dir: Path | str) -> pd.DataFrame:
+    """The mean of ``mean_temp`` per station, year and month."""
+    keys = ["station_id", "obs_year", "obs_month"]
+    means = usable_rows(data_dir, keys).groupby(keys, as_index=False)["mean_temp"].mean()
+    return means.astype({"obs_year": int, "obs_month": int})
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write texts to files, with their line ends unchanged, and return the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9):
     """Compare rows in any order. Floats may differ by ``tolerance``, absolutely or relatively; NaN equals NaN."""
     actual = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_exact_parts_first)
-    expected = sorted(map(tuple, expected), key=_exact_parts_first)
+    expected = sorted((tuple(map(_plain, row)) for row in expected), key=_exact_parts_first)
     for got, wanted in zip(actual, expected, strict=False):
         assert all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -73,6 +112,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def least_squares(predictors: Sequence, y: Sequence[float]) -> tuple[np.ndarray, float]:
+    """The intercept and weights of the best linear fit, and its root mean squared error."""
+    design = np.column_stack([np.ones(len(y)), *predictors])
+    weights = np.linalg.lstsq(design, y)[0]
+    return weights, rmse(design @ weights, y)
+
+
+def rmse(predicted: Sequence[float], actual: Sequence[float]) -> float:
+    return float(np.sqrt(np.mean((np.asarray(predicted) - np.asarray(actual)) ** 2)))
+
+
+def _plain(value):
+    return value.item() if isinstance(value, np.generic) else value
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(a) and math.isnan(b)

@@ -1,18 +1,9 @@
 """Every job that has a SQL specification returns exactly what the SQL says."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from gaugebook.catalog import JOBS
-from tests.support import assert_matches_sql, run_sql
-
-
-def specification(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
-
+from tests.support import assert_matches_sql, run_sql, specification
 
 SPECIFIED = [name for name in JOBS if specification(name)]
 
@@ -21,6 +12,8 @@ SIZE_DEPENDENT = [
     "check_job_requests",
     "run_job_requests",
     "requested_station_stats",
+    "find_resent_files",
+    "delivery_changes",
     "resume_file_load",
     "replace_station_years",
     "merge_feed_into_archive",
@@ -34,7 +27,14 @@ SIZE_DEPENDENT = [
     "stream_outlier_alerts",
 ]
 
-NEED_A_FILE = ["average_by_year", "average_by_month", "stdev_by_year", "stdev_by_month", "least_squares_group_count"]
+NEED_A_FILE = [
+    "average_by_year",
+    "average_by_month",
+    "stdev_by_year",
+    "stdev_by_month",
+    "least_squares_group_count",
+    "predicted_averages_from_files",
+]
 ROWS_WITHOUT_INPUT = {"metric_correlations": 21, "approx_aux_group_counts": 7}
 
 
