@@ -11,11 +11,25 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.catalog import JOBS
+from gaugebook.sources.stored import StoredTable
 from gaugebook.sources.target import Target
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_OPTION_HELP = {
+    "paths": "files, folders or patterns to read instead of the bundle in the data folder",
+    "scheme": "beginning that a path must have; '' accepts all",
+    "any_layout": "find the columns by name in each file's own header",
+    "metric": "column to summarise or predict",
+    "aux": "column to predict from",
+    "features": "columns to predict from",
+    "station": "label of the run in the log; it filters nothing",
+    "inbox": "folder to watch for loose files",
+    "every": "keep running and look for input at this interval, such as '1 minute'",
+    "files_per_batch": "most files in one micro-batch",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugebook", description="Spark jobs for daily weather-station records.")
@@ -30,10 +44,24 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_options(command, job)
+        command.set_defaults(action=run_job)
+    listing = commands.add_parser("folders", help=list_folders.__doc__, description=list_folders.__doc__)
+    listing.add_argument("table", help="folder of a table below a target")
+    listing.add_argument("--superseded", action="store_true", help="list instead those that can be deleted")
+    listing.set_defaults(action=list_folders)
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def list_folders(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that hold a stored table's current rows."""
+    table = StoredTable(spark, options.table.rstrip("/"))
+    if not table.exists():
+        raise ValueError(f"There is no stored table in {table.path}")
+    for batch in table.superseded_batches() if options.superseded else table.current_batches():
+        print(batch.folder)
+
+
+def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the job that parsed options name, and save or show its result."""
     job = JOBS[options.job]
     arguments = {name: getattr(options, name) for name in list(inspect.signature(job).parameters)[1:]}
@@ -57,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         # Streams that accept late data for ever have more state than the default store, which is on the heap, can hold.
         if spark.conf.get(_STATE_STORE, None) is None:
             spark.conf.set(_STATE_STORE, _ROCKSDB)
-        run(spark, options)
+        options.action(spark, options)
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -69,7 +97,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument("--connector", help="Spark data source for the shared collections, such as mongodb")
             command.add_argument("--connector-option", action="append", default=[], type=_setting, metavar="KEY=VALUE")
         else:
-            hint = None if parameter.default is None else "default: %(default)s"
+            hint = _OPTION_HELP.get(name, "") + ("" if parameter.default is None else " (default: %(default)s)")
             flag = "--" + name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, help=hint, **_parsing(parameter.annotation))
     command.add_argument("--output", help="new folder to write the returned rows to, as Parquet")

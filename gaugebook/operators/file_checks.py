@@ -9,7 +9,7 @@ from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import HEADER_NAMES
 from gaugebook.scratch import checkpoint
 from gaugebook.sources.delivery import numbered_lines
-from gaugebook.sources.station_csv import IS_STANDARD, NAMES_IN_HEADER, NAMES_THE_KEYS, standard_files, with_cells
+from gaugebook.sources.station_csv import IS_STANDARD, NAMES_THE_KEYS, standard_files, with_cells
 
 # One bit per kind of cell, so that the kinds seen in a column add up to one number.
 _INTEGER, _FRACTION, _DATE, _TEXT = 1, 2, 4, 8
@@ -22,7 +22,7 @@ def header_report(delivery: DataFrame) -> DataFrame:
         numbered_lines(delivery), ["file_path", "header"], n_lines="count_if(line_no > 1 AND line != '')"
     ).selectExpr(
         "*",
-        f"coalesce({NAMES_IN_HEADER}, array()) AS names",
+        "coalesce(split(lower(header), ','), array()) AS names",
         f"filter(array({literals(standard)}), name -> NOT array_contains(names, lower(name))) AS missing",
         f"size(names) - ({len(standard)} - size(missing)) AS n_extra",
     )

@@ -22,6 +22,7 @@ MIN_SEGMENT_MONTHS = 6
 # A step must be this many standard errors high even without the neighbour that speaks most for it.
 MIN_SCORE = 4.0
 
+_NAN = "float('NaN')"
 _SPIKE_ERRORS = 5
 _MIN_NOISE = 0.1
 _MAD_TO_STDEV = 1.4826
@@ -29,36 +30,40 @@ _STEP_SCHEMA = "inventoryId string, year int, month int, step double, score doub
 
 
 def station_months(readings: DataFrame) -> DataFrame:
-    """Per station-month its ``n`` readings, their mean ``avg``, and ``days``: 31 day means, null for a silent day."""
+    """Per station-month its ``n`` readings, their mean ``avg``, and ``days``: their number and the mean of each.
+
+    A silent day is NaN, as is a spare 32nd. NaN sorts last, so the first one in a sorted array marks its values' end.
+    """
+    means = f"transform(sequence(1, 32), day -> coalesce(by_day[day], {_NAN}))"
     days = aggregate(readings, ["inventoryId", "obs_date"], n="count(*)", value="avg(value)")
-    slots = ", ".join(f"by_day[{day}]" for day in range(1, 32))
     return aggregate(
         days,
         STATION_MONTH_OF_DATE,
         n="sum(n)",
         avg="sum(n * value) / sum(n)",
         by_day="map_from_entries(collect_list(struct(day(obs_date), float(value))))",
-    ).selectExpr("* EXCEPT (by_day)", f"array({slots}) AS days")
+    ).selectExpr("* EXCEPT (by_day)", f"struct(size(by_day) AS n, {means} AS means) AS days")
 
 
 def find_steps(months: DataFrame, pairs: DataFrame, min_step: float) -> DataFrame:
     """One row per step: the first month at the new level, the rise, its score and the neighbours that measured it.
 
-    Spark reduces each pair of neighbours to one difference per month. A task then sees one station at a time, with at
-    most one row per neighbour and month.
+    Spark reduces each pair of neighbours to its median daily difference per month. A task then sees one station at a
+    time, with at most one row per neighbour and month.
     """
-    same_days = "sort_array(array_compact(zip_with(own, other, (a, b) -> a - b)))"
+    same_days = f"sort_array(zip_with(own.means, other.means, (a, b) -> coalesce(a - b, {_NAN})))"
     differences = (
         paired_months(pairs.select("inventoryId", "neighbor_id"), months, "days")
-        .selectExpr("* EXCEPT (own, other)", "size(array_compact(own)) AS n_own", once(same_days, "daily"))
-        .where("size(daily) > 0")
+        .selectExpr("* EXCEPT (own, other)", "own.n AS n_own", once(same_days, "daily"))
+        .selectExpr("*", f"int(array_position(daily, {_NAN})) - 1 AS n_shared")
+        .where("n_shared > 0")
         .selectExpr(
             "inventoryId",
             "neighbor_id",
             "year * 12 + month - 1 AS period",
             "n_own",
-            "size(daily) AS n_shared",
-            "(daily[int((size(daily) - 1) / 2)] + daily[int(size(daily) / 2)]) / 2 AS difference",
+            "n_shared",
+            "(daily[(n_shared - 1) DIV 2] + daily[n_shared DIV 2]) / 2 AS difference",
         )
     )
 

@@ -57,17 +57,29 @@ def iterate_groups(rows: DataFrame, keys: Sequence[str], estimate: Estimate) ->
 
     values = [name for name in rows.columns if name not in keys]
     pack = f"collect_list(struct({', '.join(values)}, weight))"
-    small, large = split_large_groups(rows, keys)
-    whole = aggregate(small.selectExpr("*", "1D AS weight"), keys, points=pack, state=estimate.first_state)
+    small, large = _weighted_points(rows, keys)
+    whole = aggregate(small, keys, points=pack, state=estimate.first_state)
     states = whole.select(*keys, settle("points", "state").alias("state"))
     if large is not None:
-        points = aggregate(large, [*keys, "n_chunks", *values], weight="double(count(*))")
-        chunk = f"pmod(xxhash64({', '.join(values)}), n_chunks) AS chunk"
-        chunks = aggregate(checkpoint(points), [*keys, chunk], points=pack)
+        chunks = aggregate(large, [*keys, f"pmod(xxhash64({', '.join(values)}), n_chunks) AS chunk"], points=pack)
         states = states.unionByName(_settle_in_jobs(estimate, checkpoint(chunks), list(keys)))
     return states.select(*keys, "state.*")
 
 
+def _weighted_points(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``split_large_groups``, with a ``weight`` per point.
+
+    Measurements have few digits, so a large group usually fits a task once its equal points are merged.
+    """
+    small, large = split_large_groups(rows, keys)
+    small = small.selectExpr("*", "1D AS weight")
+    if large is None:
+        return small, None
+    merged = checkpoint(aggregate(large, rows.columns, weight="double(count(*))"))
+    shrunk, still_large = split_large_groups(merged, keys)
+    return small.unionByName(shrunk), still_large
+
+
 def _settle(estimate: Estimate, points: Columns, owner: np.ndarray, state: Columns) -> Columns:
     """Step until every group is done. ``owner`` is the group of each point."""
     while (unfinished := state["done"] == 0).any():

@@ -94,31 +94,33 @@ def gaps(readings: DataFrame, min_days: int) -> DataFrame:
 def stuck_runs(observations: DataFrame, specs: Sequence[MetricSpec], min_days: int) -> DataFrame:
     """The runs of at least ``min_days`` days in a row on which a station reported one and the same valid value.
 
-    A metric's lowest possible value is exempt, since weeks without rain or wind do occur.
+    A metric's lowest possible value is exempt, since weeks without rain or wind do occur. All metrics share one sort of
+    the station-days; only the few values that repeat the day before go on to be grouped into runs.
     """
+    if min_days < 2:
+        raise ValueError("A run needs at least two days")
     only_values = ", ".join(f"if(min({v}) = max({v}), min({v}), NULL)" for v in (spec.valid_value for spec in specs))
     days = aggregate(
-        observations.where(HAS_STATION_DAY), ["station_id AS inventoryId", "obs_date"], values=f"array({only_values})"
+        observations.where(HAS_STATION_DAY), ["station_id AS inventoryId", "obs_date"], today=f"array({only_values})"
     )
-    # Within a run, the date and the number of days with this value so far grow in step.
-    run = "unix_date(obs_date) - row_number() OVER (PARTITION BY inventoryId, place, value ORDER BY obs_date)"
-    numbered = (
-        days.repartition("inventoryId")
-        .selectExpr("inventoryId", "obs_date", "posexplode(values) AS (place, value)")
-        .where(f"value > array({literals(spec.min_valid for spec in specs)})[place]")
+    by_date = "OVER (PARTITION BY inventoryId ORDER BY obs_date)"
+    # Within a run, the date and the number of repeats so far grow in step.
+    run = "unix_date(obs_date) - row_number() OVER (PARTITION BY inventoryId, place ORDER BY obs_date)"
+    repeats = (
+        days.selectExpr("*", f"if(lag(obs_date) {by_date} = obs_date - 1, lag(today) {by_date}, NULL) AS yesterday")
+        .selectExpr("*", "posexplode(today) AS (place, value)")
+        .where(f"value = yesterday[place] AND value > array({literals(spec.min_valid for spec in specs)})[place]")
         .selectExpr("*", f"{run} AS run")
     )
     runs = aggregate(
-        numbered,
-        ["inventoryId", "place", "value", "run"],
-        run_start="min(obs_date)",
+        repeats,
+        ["inventoryId", f"array({literals(spec.metric for spec in specs)})[place] AS metric", "run"],
+        run_start="min(obs_date) - 1",
         run_end="max(obs_date)",
-        n_days="int(count(*))",
-    )
-    metric = f"array({literals(spec.metric for spec in specs)})[place] AS metric"
-    return runs.where(f"n_days >= {min_days:d}").selectExpr(
-        "inventoryId", metric, "run_start", "run_end", "n_days", "value"
+        n_days="int(count(*)) + 1",
+        value="min(value)",
     )
+    return runs.where(f"n_days >= {min_days:d}").drop("run")
 
 
 def baselines(readings: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugebook.functions.moments import pooled
 from gaugebook.functions.quoting import literal, literals
 from gaugebook.functions.validity import MetricSpec
-from gaugebook.operators.grouping import aggregate, named
+from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.periods import monthly_moments
 from gaugebook.operators.skew import Lookup, salted_join
 from gaugebook.schemas import HEADER_NAMES, MEASUREMENTS
@@ -61,13 +60,7 @@ def answer_from_files(accepted: DataFrame, delivery: DataFrame) -> DataFrame:
     files = Lookup(wanted.select("file_path").distinct()).prefilter(standard_files(delivery))
     columns = {column: column for column in MEASUREMENTS}
     parts = monthly_moments(rows_by_position(files, columns), columns, also_by=["file_path"])
-    keys = ["request_id", "statistic", "grain", "metric", "year", "if(grain = 'month', month, NULL) AS month"]
-    stats = pooled("part")
-    return aggregate(
-        salted_join(wanted, parts, ["file_path", "metric"]),
-        [*keys, "inventoryId"],
-        value=f"if(statistic = 'avg', {stats['avg']}, {stats['stdev']})",
-    )
+    return _pool_per_request(salted_join(wanted, parts, ["file_path", "metric"])).drop("n")
 
 
 def answer_from_archive(requests: DataFrame, observations: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
@@ -81,12 +74,13 @@ def answer_from_archive(requests: DataFrame, observations: DataFrame, specs: Seq
     )
     stations = Lookup(asked.selectExpr("inventoryId AS station_id").distinct())
     parts = monthly_moments(stations.prefilter(observations), {spec.metric: spec.valid_value for spec in specs})
-    yearly = ["inventoryId", "metric", "year"]
-    answers = (
-        parts.where("part.n > 0")
-        .groupingSets([yearly, [*yearly, "month"]], *yearly, "month")
-        .agg(*map(F.expr, named({"grain": "if(grouping(month) = 1, 'year', 'month')", **pooled("part")})))
-    )
-    return salted_join(asked, answers, ["inventoryId", "metric", "grain"]).selectExpr(
-        "request_id", "year", "month", "n", "if(statistic = 'avg', avg, stdev) AS value"
-    )
+    answers = _pool_per_request(salted_join(asked, parts.where("part.n > 0"), ["inventoryId", "metric"]))
+    return answers.select("request_id", "year", "month", "n", "value")
+
+
+def _pool_per_request(requested_parts: DataFrame) -> DataFrame:
+    """Combine the monthly moments that each request has met into its statistic at its grain."""
+    keys = ["request_id", "statistic", "grain", "metric", "year", "if(grain = 'month', month, NULL) AS month"]
+    stats = pooled("part")
+    value = f"if(statistic = 'avg', {stats['avg']}, {stats['stdev']})"
+    return aggregate(requested_parts, [*keys, "inventoryId"], n=stats["n"], value=value)

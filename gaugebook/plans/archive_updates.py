@@ -1,7 +1,7 @@
 """Applying redelivered files and feed messages to the archive and to results derived from it.
 
-The archive is kept in the target and starts from the table ``observations``. Pass that target as the data folder of any
-other job to analyse the updated archive.
+The archive is kept in the target. It starts from the data folder's table ``observations``, or empty without a data
+folder. Pass that target as the data folder of any other job to analyse the updated archive.
 """
 
 from collections.abc import Sequence
@@ -87,6 +87,6 @@ def refresh_monthly_results(
 
 def _open_archive(data_dir: str | None, target: Target) -> Archive:
     archive = Archive(target.spark, target.folder)
-    if archive.exists():
+    if archive.exists() or not data_dir:
         return archive
     return Archive(target.spark, target.folder, seed=read_table(target.spark, data_dir, "observations"))

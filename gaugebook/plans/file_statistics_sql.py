@@ -47,7 +47,7 @@ PREDICTED_AVERAGES_FROM_FILES = f"""
 
 _ROWS_BY_HEADER = f"""
     files AS (
-        SELECT string_split_regex(file_text, {LINE_END}) AS lines, string_split(lower(lines[1]), ',') AS header
+        SELECT string_split_regex(file_text, {LINE_END}) AS lines, {cells("lower(lines[1])")} AS header
         FROM observation_files WHERE starts_with(file_path, 's3a') AND list_has_all(header, ['id', 'year', 'month'])
     ),
     named_rows AS (

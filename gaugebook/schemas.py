@@ -67,7 +67,8 @@ TABLES = {
 }
 
 _RESULT_LABELS = (
-    "job string, run int, request_id bigint, grain string, metric string, year int, month int, inventoryId string"
+    "job string, run int, request_id bigint, saved_at timestamp, grain string, metric string, "
+    "year int, month int, inventoryId string"
 )
 
 # The collections that several jobs share. A job fills the fields that it knows; the others read as null.

@@ -23,8 +23,8 @@ class Archive:
     ``message_id``, and a withdrawal stays as a hidden row, so that an older message can never undo it. The archive
     expects one writer at a time.
 
-    A new archive starts from the observations in ``seed``. They are stored together with the first change, which saves
-    writing them twice, and their number decides how many buckets there are.
+    A new archive starts from the observations in ``seed``, if any. They are stored together with the first change,
+    which saves writing them twice. The size of that first write decides how many buckets there are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None):
@@ -49,18 +49,21 @@ class Archive:
         if self.exists():
             self._rewrite_touched(rows, replaced_keys)
         elif self._seed is None:
-            raise ValueError(f"There is no archive in {self._table.path}, and no observations to start one from")
+            self._start(rows, rows.count())
         else:
-            n_buckets = max(1, math.ceil(self._seed.count() / ROWS_PER_BUCKET))
-            content = replaced_keys.join(self._seed, "anti").unionByName(rows, allowMissingColumns=True)
-            with self._table.new_batch("replace", label=f"buckets{n_buckets}") as batch:
-                self._write(self._in_buckets(content, n_buckets), batch)
+            kept = replaced_keys.join(self._seed, "anti")
+            self._start(kept.unionByName(rows, allowMissingColumns=True), self._seed.count())
 
     def partitions(self) -> dict[str, str]:
         """The current folder of each partition, by the partition's name."""
         batches = self._table.current_batches()
         return {name: f"{batch.folder}/{name}" for batch in batches for name in self._partitions_in(batch)}
 
+    def _start(self, rows: DataFrame, expected_rows: int) -> None:
+        n_buckets = max(1, math.ceil(expected_rows / ROWS_PER_BUCKET))
+        with self._table.new_batch("replace", label=f"buckets{n_buckets}") as batch:
+            self._write(self._in_buckets(rows, n_buckets), batch)
+
     def _rewrite_touched(self, rows: DataFrame, replaced_keys: Lookup) -> None:
         added = self._in_buckets(rows, int(self._table.current_batches()[0].label.removeprefix("buckets")))
         touched = _partition_names(added)

@@ -1,20 +1,23 @@
 """The two file-system calls that Spark has no DataFrame form of. They work on every scheme that Spark can read."""
 
-from pyspark.sql import SparkSession
-
+from collections.abc import Iterator
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that fit a pattern, in name order."""
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Yield the paths that fit a pattern, the last name first. Only those that are used are fetched from the JVM."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    for status in reversed(file_system.globStatus(location) or ()):
+        yield status.getPath().toString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that does not exist yet."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -25,12 +25,10 @@ DEFAULT_SCHEME = "s3a"
 SKIP_COLUMNS = ("skipped_path", "skip_reason")
 
 IS_STANDARD = f"header <=> {literal(STANDARD_HEADER)}"
-NAMES_IN_HEADER = "split(lower(header), ',')"
 
 _KEY_COLUMNS = ("station_id", "obs_year", "obs_month")
-NAMES_THE_KEYS = " AND ".join(
-    f"array_contains({NAMES_IN_HEADER}, {literal(HEADER_NAMES[key].lower())})" for key in _KEY_COLUMNS
-)
+# A condition on the column ``names``, which lists a header's names in lower case.
+NAMES_THE_KEYS = " AND ".join(f"array_contains(names, {literal(HEADER_NAMES[key].lower())})" for key in _KEY_COLUMNS)
 
 # Why a file cannot be read in each of the two ways; null if it can.
 _NOT_BY_POSITION = f"if(admitted, if({IS_STANDARD}, NULL, 'other_header'), 'other_scheme')"
@@ -49,7 +47,7 @@ def numeric_column(header_name: str) -> str:
 def require_named_columns(delivery: DataFrame, header_names: Iterable[str]) -> None:
     """Fail unless each name is in the header of some admitted file."""
     for name in header_names:
-        if delivery.where(f"admitted AND array_contains({NAMES_IN_HEADER}, lower({literal(name)}))").isEmpty():
+        if _with_names(delivery).where(f"admitted AND array_contains(names, lower({literal(name)}))").isEmpty():
             raise ValueError(f"Unknown column {name!r}; no file names it in its header")
 
 
@@ -82,15 +80,15 @@ def rows_by_position(delivery: DataFrame, values: Mapping[str, str]) -> DataFram
 def rows_by_header(delivery: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Like ``rows_by_position`` for files of any layout, with ``values`` given as ``{result: name in the header}``.
 
-    Names ignore case, the first of a repeated name counts, and a column that a file lacks is null.
+    Names ignore case and quotes, the first of a repeated name counts, and a column that a file lacks is null.
     """
     wanted = {key: HEADER_NAMES[key] for key in _KEY_COLUMNS} | dict(values)
     places = {
-        f"{column}_place": f"int(array_position({NAMES_IN_HEADER}, lower({literal(name)}))) - 1"
+        f"{column}_place": f"int(array_position(names, lower({literal(name)}))) - 1"
         for column, name in wanted.items()
     }
     parsed = (
-        _lines_or_skips(delivery.selectExpr("*", *named(places)), _NOT_BY_HEADER)
+        _lines_or_skips(_with_names(delivery).selectExpr("*", *named(places)), _NOT_BY_HEADER)
         .selectExpr("*", f"{cells.raw_cells('line')} AS cells")
         .selectExpr("*", *named({column: cells.unquote(f"get(cells, {column}_place)") for column in wanted}))
     )
@@ -147,6 +145,11 @@ def inventory_rows(delivery: DataFrame) -> DataFrame:
     return parsed.selectExpr(*named({name: cells.convert(name, kind) for name, kind in INVENTORY_COLUMNS.items()}))
 
 
+def _with_names(delivery: DataFrame) -> DataFrame:
+    names = f"transform({cells.raw_cells('lower(header)')}, name -> {cells.unquote('name')})"
+    return delivery.selectExpr("*", f"{names} AS names")
+
+
 def _lines_or_skips(delivery: DataFrame, skip_reason: str) -> DataFrame:
     """The data lines of the readable files, and one row without a line for every other file."""
     judged = delivery.selectExpr(

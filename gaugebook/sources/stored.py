@@ -1,9 +1,11 @@
 """Result tables that a failed or repeated write cannot damage.
 
-Every write goes to a new subfolder, a *batch*, which counts once its marker file exists. Readers therefore see a write
-wholly or not at all, and nothing is ever overwritten or deleted: replacing a table only hides the batches before.
+Every write goes to a new subfolder, a *batch*, which counts once a marker of the same name exists in ``_finished``.
+Readers therefore see a write wholly or not at all, and nothing is ever overwritten or deleted: replacing a table only
+hides the batches before.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,7 +18,9 @@ from pyspark.sql.types import StructType
 from gaugebook.operators.grouping import latest
 from gaugebook.sources import folders
 
-MARKER = "_FINISHED"
+log = logging.getLogger(__name__)
+
+MARKERS = "_finished"
 MAX_UNCOMPACTED_BATCHES = 32
 
 
@@ -28,11 +32,6 @@ class Batch(NamedTuple):
     label: str
     folder: str
 
-    @classmethod
-    def at(cls, folder: str) -> "Batch":
-        number, mode, label = folder.rpartition("/batch=")[2].split(".", 2)
-        return cls(int(number), mode, label, folder)
-
 
 @dataclass
 class StoredTable:
@@ -44,32 +43,35 @@ class StoredTable:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def finished_batches(self) -> list[Batch]:
-        """All completed writes, oldest first."""
-        markers = folders.glob(self.spark, f"{self.path}/batch=*/{MARKER}")
-        return sorted(Batch.at(marker.rpartition("/")[0]) for marker in markers)
-
     def current_batches(self) -> list[Batch]:
-        """The batches that make up the table: the last replacement and what was appended since."""
-        batches = self.finished_batches()
-        start = max((place for place, batch in enumerate(batches) if batch.mode == "replace"), default=0)
-        return batches[start:]
+        """The batches that make up the table, oldest first: the last replacement and what was appended since."""
+        batches = []
+        for batch in self._newest_first(f"{MARKERS}/batch=*"):
+            batches.append(batch)
+            if batch.mode == "replace":
+                break
+        return batches[::-1]
+
+    def superseded_batches(self) -> list[Batch]:
+        """The batches, finished or not, that the last replacement hides. They can be deleted to free space."""
+        replaced_at = self._last_number(f"{MARKERS}/batch=*.replace.*")
+        return sorted(batch for batch in self._newest_first("batch=*") if batch.number < replaced_at)
 
     def exists(self) -> bool:
-        return bool(self.finished_batches())
+        return self._last_number(f"{MARKERS}/batch=*") > 0
 
     def has_label(self, label: str) -> bool:
         """Whether a write under this label has completed, so that a repeated attempt can be skipped."""
-        return bool(folders.glob(self.spark, f"{self.path}/batch=*.{label}/{MARKER}"))
+        return self._last_number(f"{MARKERS}/batch=*.{label}") > 0
 
     @contextmanager
     def new_batch(self, mode: str, label: str | None = None) -> Iterator[Batch]:
         """Yield an unused folder to write to, and mark it finished if the block succeeds."""
-        begun = folders.glob(self.spark, f"{self.path}/batch=*")
-        number = 1 + max((Batch.at(folder).number for folder in begun), default=0)
-        batch = Batch.at(f"{self.path}/batch={number:08d}.{mode}.{label or uuid.uuid4().hex}")
-        yield batch
-        folders.touch(self.spark, f"{batch.folder}/{MARKER}")
+        number = 1 + max(self._last_number("batch=*"), self._last_number(f"{MARKERS}/batch=*"))
+        name = f"batch={number:08d}.{mode}.{label or uuid.uuid4().hex}"
+        yield self._batch(name)
+        folders.touch(self.spark, f"{self.path}/{MARKERS}/{name}")
+        log.info("Stored %s/%s", self.path, name)
 
     def append(self, rows: DataFrame, *, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table and return them as stored."""
@@ -90,6 +92,16 @@ class StoredTable:
             reader = reader.option("basePath", self.path)
         return reader.load(list(paths), schema=schema or self.schema)
 
+    def _batch(self, name: str) -> Batch:
+        number, mode, label = name.removeprefix("batch=").split(".", 2)
+        return Batch(int(number), mode, label, f"{self.path}/{name}")
+
+    def _newest_first(self, pattern: str) -> Iterator[Batch]:
+        return (self._batch(path.rpartition("/")[2]) for path in folders.glob(self.spark, f"{self.path}/{pattern}"))
+
+    def _last_number(self, pattern: str) -> int:
+        return next((batch.number for batch in self._newest_first(pattern)), 0)
+
     def _write(self, rows: DataFrame, mode: str, label: str | None, partition_by: Sequence[str]) -> DataFrame:
         with self.new_batch(mode, label) as batch:
             rows.write.save(batch.folder, self.format, partitionBy=list(partition_by) or None, **self.options)
@@ -104,30 +116,30 @@ class KeyedTable:
     is written anew as a whole, which bounds the cost of reading. It expects one writer at a time.
     """
 
-    log: StoredTable
+    changes: StoredTable
     keys: Sequence[str]
 
     def exists(self) -> bool:
-        return self.log.exists()
+        return self.changes.exists()
 
     def has_label(self, label: str) -> bool:
-        return self.log.has_label(label)
+        return self.changes.has_label(label)
 
     def upsert(self, rows: DataFrame, *, delete_where: str = "false", label: str | None = None) -> None:
         """Store ``rows``, at most one per key, in place of earlier ones; delete those that meet the condition."""
-        changes = rows.selectExpr("*", f"{delete_where} AS deleted")
-        self.log.schema = changes.schema
-        self.log.append(changes, label=label)
-        if len(self.log.current_batches()) > MAX_UNCOMPACTED_BATCHES:
-            self.log.replace(self._live_rows())
+        flagged = rows.selectExpr("*", f"({delete_where}) IS TRUE AS deleted")
+        self.changes.schema = flagged.schema
+        self.changes.append(flagged, label=label)
+        if len(self.changes.current_batches()) > MAX_UNCOMPACTED_BATCHES:
+            self.changes.replace(self._live_rows())
 
     def read(self) -> DataFrame:
         """The current row of every key that is not deleted."""
         return self._live_rows().drop("deleted")
 
     def _live_rows(self) -> DataFrame:
-        batches = self.log.current_batches()
-        versions = self.log.read_folders([batch.folder for batch in batches])
+        batches = self.changes.current_batches()
+        versions = self.changes.read_folders([batch.folder for batch in batches])
         if len(batches) > 1:
             versions = latest(versions, self.keys, "batch").select(*versions.columns)
         return versions.where("NOT deleted").drop("batch")

@@ -82,9 +82,9 @@ class Target:
         return ConnectorCollection(table, name, table.schema, self.connector, self.connector_options)
 
     def save_results(self, collection: str, rows: DataFrame, **labels: str | int) -> DataFrame:
-        """Append rows to a collection, with constant columns that tell them from others; return them as stored."""
-        labelled = rows.withColumns({name: F.lit(value) for name, value in labels.items()})
-        return self.collection(collection).append(labelled).drop(*labels)
+        """Append rows to a collection, with labels and the time to tell them from others; return them as stored."""
+        constants = {name: F.lit(value) for name, value in labels.items()} | {"saved_at": F.current_timestamp()}
+        return self.collection(collection).append(rows.withColumns(constants)).drop(*constants)
 
 
 type TargetLike = Target | str | None

@@ -148,6 +148,7 @@ def observation_files(rng: random.Random) -> list[tuple]:
         "s3a://days.example/wider.csv": text(lines("B", 2019, 2), header=STANDARD_HEADER + ",Snow Depth,"),
         "s3a://days.example/spaced.csv": text(lines("B", 2019, 2), header=STANDARD_HEADER.replace(",Y", ", Y")),
         "s3a://days.example/swapped.csv": text(['C,x,3,2019,1,"2.5",4,9', "C,x,3,2019,1,141,6", "C,x"], header=swapped),
+        "s3a://days.example/quoted.csv": text(['x,"E",2019,1,2.5'], header='"A, B","ID","Year",Month,"Mean_Temp"'),
         "S3A://days.example/upper.csv": text(lines("D", 2019, 2)),
         "file:///mirror/local.csv": text(lines("D", 2019, 2)),
     }

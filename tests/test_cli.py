@@ -1,5 +1,7 @@
 """The command line reaches every job and passes its options on."""
 
+from pathlib import Path
+
 import pytest
 
 from gaugebook import cli
@@ -10,7 +12,8 @@ from tests.support import assert_same_rows, write_files
 
 
 def run(spark, *arguments):
-    return cli.run(spark, cli.build_parser().parse_args(list(map(str, arguments))))
+    options = cli.build_parser().parse_args(list(map(str, arguments)))
+    return options.action(spark, options)
 
 
 def test_every_job_explains_itself(capsys):
@@ -50,3 +53,21 @@ def test_collections_go_through_a_connector(spark, tmp_path, capsys):
     target = Target(spark, str(tmp_path), "json", store)
     assert_same_rows(target.collection("averages").read().select("metric", "avg"), [("max_temp", 8.0)] * 2)
     assert store["path"] not in repr(target)
+
+
+def test_archive_can_be_built_from_csv_files_alone(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": f"{STANDARD_HEADER}\n007,2020-01-31,2020,1,5,,,,,,,"})
+    run(spark, "replace_station_years", "--paths", folder, "--scheme", "", "--target", tmp_path / "weather")
+    quartiles = run(spark, "station_year_quartiles", "--data-dir", tmp_path / "weather", "--show", 0)
+    assert_same_rows(quartiles, [(2020, "007", 1, 5.0, 5.0, 5.0)])
+
+
+def test_folders_tell_current_from_superseded_batches(spark, target, capsys):
+    table = target.table("numbers")
+    for write in (table.append, table.replace, table.append):
+        write(spark.range(1))
+    first, *others = sorted(map(str, Path(table.path).glob("batch=*")))
+    run(spark, "folders", table.path)
+    assert capsys.readouterr().out.splitlines() == others
+    run(spark, "folders", table.path, "--superseded")
+    assert capsys.readouterr().out.splitlines() == [first]

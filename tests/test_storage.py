@@ -40,7 +40,7 @@ def test_keyed_table_keeps_the_newest_rows_across_a_compaction(spark, target, mo
     changes = [[("a", 1), ("b", 1), (None, 1)], [("a", 0), (None, 2)], [("c", 3)], [("a", 4), ("b", 0)]]
     for number, rows in enumerate(changes):
         table.upsert(frame(spark, "key string, value int", rows), delete_where="value = 0", label=f"change{number}")
-    assert len(table.log.current_batches()) == 2
+    assert len(table.changes.current_batches()) == 2
     assert table.has_label("change2")
     assert_same_rows(target.keyed_table("values", ["key"]).read(), [("a", 4), ("c", 3), (None, 2)])
 
