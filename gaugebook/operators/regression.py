@@ -72,7 +72,10 @@ def predict(points: DataFrame) -> DataFrame:
 
 
 def extend_lines(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """The lines through the points of two ``station_scatter`` results together, for the stations in ``added``."""
+    """Merge two ``station_scatter`` results and fit the lines anew, for the stations in ``added``.
+
+    ``n_new``, in ``earlier`` and in the result, counts the points that were added in this way.
+    """
     both = added.join(earlier.selectExpr("inventoryId", "struct(*) AS old"), "inventoryId", "left").selectExpr(
         "*",
         "coalesce(old.n, 0) AS n_old",
@@ -82,15 +85,16 @@ def extend_lines(earlier: DataFrame, added: DataFrame) -> DataFrame:
     )
     merged = {
         "n": "n + n_old",
-        "n_new": "n",
+        "n_new": "n + coalesce(old.n_new, 0)",
         "mean_x": "mean_x + share * dx",
         "mean_y": "mean_y + share * dy",
         "sxx": "sxx + coalesce(old.sxx, 0) + n * share * dx * dx",
         "sxy": "sxy + coalesce(old.sxy, 0) + n * share * dx * dy",
+        "syy": "syy + coalesce(old.syy, 0) + n * share * dy * dy",
         "min_x": "least(min_x, old.min_x)",
         "max_x": "greatest(max_x, old.max_x)",
     }
-    return both.selectExpr("inventoryId", *named(merged)).selectExpr("inventoryId", "n", "n_new", *LINE)
+    return both.selectExpr("inventoryId", *named(merged)).selectExpr("*", *LINE)
 
 
 def backtest(points: DataFrame) -> DataFrame:

@@ -84,14 +84,21 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each message whose value lies far from the station's archived mean for that month.
 
-    Repeats are dropped after the test, so the state holds only the ids of alerts.
+    Repeats are dropped after the test, so the state holds only the alerts.
     """
     job = LiveJob(spark, target, f"live_outlier_alerts/{metric}", every, files_per_batch)
     archived = readings.by_date(read_observations(spark, data_dir), metric)
     baselines = job.fixed_at_first_start("baselines", quality.baselines(archived))
     reports = job.read_table(data_dir, "observation_feed").where("NOT withdrawn")
-    found = quality.outliers(readings.by_date(reports, metric, "message_id"), baselines).dropDuplicates(["message_id"])
-    alerts = job.append("alerts", found.selectExpr("message_id", "inventoryId", "obs_date", f"value AS {metric}", "z"))
+    found = quality.outliers(readings.by_date(reports, metric, "message_id"), baselines).selectExpr(
+        "message_id", "inventoryId", "obs_date", f"value AS {metric}", "z"
+    )
+    alerts = job.table("alerts", found)
+
+    def append_new(counted: DataFrame, label: str) -> None:
+        alerts.append(feed_state.first_deliveries(counted), label=label)
+
+    job.for_each_batch("alerts", feed_state.count_deliveries(found), "update", alerts, append_new)
     job.run()
     return alerts.read()
 
@@ -107,21 +114,20 @@ def stream_least_squares(
 ) -> DataFrame:
     """Keep each station's least-squares line current as messages add points, reading the archive only once."""
     job = LiveJob(spark, target, f"live_fitted_lines/{metric}/{aux}", every, files_per_batch)
-    archive_points = regression.daily_points(read_observations(spark, data_dir), metric, aux)
-    archived = job.fixed_at_first_start("archive_scatter", regression.station_scatter(archive_points))
-    first_lines = archived.selectExpr("inventoryId", "n", "0L AS n_new", *regression.LINE)
-    lines = job.results(first_lines, ["inventoryId"])
+    lines = job.results(["inventoryId"])
     if not lines.exists():
-        lines.upsert(first_lines)
+        archived = regression.station_scatter(regression.daily_points(read_observations(spark, data_dir), metric, aux))
+        lines.upsert(archived.selectExpr("*", "0L AS n_new", *regression.LINE))
 
-    def upsert_lines(changed: DataFrame, label: str) -> None:
-        lines.upsert(regression.extend_lines(archived, changed), label=label)
+    def add_new_points(counted: DataFrame, label: str) -> None:
+        added = regression.station_scatter(feed_state.first_deliveries(counted))
+        lines.upsert(regression.extend_lines(lines.read(), added), label=label)
 
     reports = job.read_table(data_dir, "observation_feed").where("NOT withdrawn")
-    points = regression.daily_points(reports, metric, aux, "message_id").dropDuplicates(["message_id"])
-    job.for_each_batch("results", regression.station_scatter(points), "update", lines, upsert_lines)
+    points = regression.daily_points(reports, metric, aux, "message_id").drop("year")
+    job.for_each_batch("results", feed_state.count_deliveries(points), "update", lines, add_new_points)
     job.run()
-    return lines.read()
+    return lines.read().select("inventoryId", "n", "n_new", "slope", "intercept")
 
 
 def stream_feed_delays(
@@ -133,6 +139,12 @@ def stream_feed_delays(
 ) -> DataFrame:
     """Monitor the feed per day of arrival: how many messages came, how many twice, and how late."""
     job = LiveJob(spark, target, "live_feed_delays", every, files_per_batch)
-    results = job.upsert(feed_state.delays_by_day(job.read_table(data_dir, "observation_feed")), ["arrival_date"])
+    arrivals = feed_state.count_arrivals(job.read_table(data_dir, "observation_feed"))
+    days = job.results(["arrival_date"], like=feed_state.daily_delays(arrivals, None))
+
+    def update_days(changed: DataFrame, label: str) -> None:
+        days.upsert(feed_state.daily_delays(changed, days.read()), label=label)
+
+    job.for_each_batch("results", arrivals, "update", days, update_days)
     job.run()
-    return results.read()
+    return days.read().drop("total_delay", "n_dated")

@@ -38,25 +38,52 @@ def late_messages(feed: DataFrame) -> DataFrame:
     return feed.where(f"{HAS_STATION_DAY} AND {_ARRIVAL_DATE} >= {_CLOSING_DATE}")
 
 
-def delays_by_day(feed: DataFrame) -> DataFrame:
-    """Per day of arrival, the numbers of deliveries and of distinct messages, and how late these were."""
-    arrivals = feed.selectExpr(
-        "message_id", "withdrawn", f"{_ARRIVAL_DATE} AS arrival_date", f"datediff({_ARRIVAL_DATE}, obs_date) AS delay"
-    )
-    # Every delivery enters as a bare date, and every message once more with its details.
-    entries = arrivals.select("arrival_date").unionByName(
-        arrivals.dropDuplicates(["message_id"]), allowMissingColumns=True
+def count_deliveries(messages: DataFrame) -> DataFrame:
+    """Each distinct row with its ``n_deliveries`` so far, and ``is_new`` if the first came in this micro-batch.
+
+    ``dropDuplicates`` on a stream would send all copies of a message to one task; an aggregation merges them first.
+    Spark fixes the current time per micro-batch and restores it when it repeats one.
+    """
+    timed = messages.selectExpr("*", "current_timestamp() AS batch_time")
+    return aggregate(timed, messages.columns, n_deliveries="count(*)", is_new="min(batch_time) = max(batch_time)")
+
+
+def first_deliveries(counted: DataFrame) -> DataFrame:
+    """The new rows in a micro-batch of ``count_deliveries``."""
+    return counted.where("is_new").drop("n_deliveries", "is_new")
+
+
+def count_arrivals(feed: DataFrame) -> DataFrame:
+    """``count_deliveries`` of each message and, in a row without a message id, of each whole day of arrival."""
+    message = f"struct(message_id, withdrawn, datediff({_ARRIVAL_DATE}, obs_date) AS delay)"
+    return count_deliveries(feed.selectExpr(f"{_ARRIVAL_DATE} AS arrival_date", f"inline(array({message}, NULL))"))
+
+
+def daily_delays(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The figures of the days in a micro-batch of ``count_arrivals``: the ``earlier`` ones plus the new messages."""
+    entries = arrivals.where("is_new OR message_id IS NULL").selectExpr(
+        "arrival_date",
+        "n_deliveries",
+        "int(message_id IS NOT NULL) AS n_messages",
+        "int(withdrawn IS TRUE) AS n_withdrawn",
+        f"int((delay > {GRACE_DAYS}) IS TRUE) AS n_late",
+        "delay AS max_delay",
+        "delay AS total_delay",
+        "int(delay IS NOT NULL) AS n_dated",
+        "true AS changed",
     )
-    return aggregate(
+    if earlier is not None:
+        entries = entries.unionByName(earlier, allowMissingColumns=True)
+    days = aggregate(
         entries,
         ["arrival_date"],
-        n_deliveries="count_if(message_id IS NULL)",
-        n_messages="count(message_id)",
-        n_withdrawn="count_if(withdrawn)",
-        n_late=f"count_if(delay > {GRACE_DAYS})",
-        avg_delay="avg(delay)",
-        max_delay="max(delay)",
+        n_deliveries="max(n_deliveries)",
+        **{name: f"sum({name})" for name in ("n_messages", "n_withdrawn", "n_late", "total_delay", "n_dated")},
+        avg_delay="try_divide(sum(total_delay), sum(n_dated))",
+        max_delay="max(max_delay)",
+        changed="any(changed)",
     )
+    return days.where("changed").drop("changed")
 
 
 def _stats_of_winning_days(messages: DataFrame, metric: str, also_by: Sequence[str]) -> DataFrame:

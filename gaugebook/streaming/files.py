@@ -44,7 +44,7 @@ def stream_files_yearly_stats(
     rows = station_csv.rows_by_position(delivery.whole_files(files, scheme), {"value": column})
     groups = aggregate(rows, [*named(GRAINS["year"]), *station_csv.SKIP_COLUMNS], **describe("value"))
     stats, other_files = station_csv.split_off_skipped(groups)
-    results, skipped = job.results(stats, STATION_YEAR), job.table("skipped_files", other_files)
+    results, skipped = job.results(STATION_YEAR, stats), job.table("skipped_files", other_files)
 
     def write_both(batch: DataFrame, label: str) -> None:
         changed, unread = station_csv.split_off_skipped(checkpoint(batch))

@@ -45,9 +45,9 @@ class LiveJob:
         """A table of this job."""
         return self.target.table(f"{self.name}/{name}", like.schema)
 
-    def results(self, like: DataFrame, keys: Sequence[str]) -> KeyedTable:
-        """The table that this job keeps current."""
-        return self.target.keyed_table(f"{self.name}/results", keys, like.schema)
+    def results(self, keys: Sequence[str], like: DataFrame | None = None) -> KeyedTable:
+        """The table that this job keeps current. Given rows ``like`` its own, it can be read before the first write."""
+        return self.target.keyed_table(f"{self.name}/results", keys, None if like is None else like.schema)
 
     def fixed_at_first_start(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` when the job first starts, and use that copy ever after."""
@@ -56,7 +56,7 @@ class LiveJob:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], delete_where: str = "false") -> KeyedTable:
         """Keep the job's ``results`` table equal to a streaming aggregation."""
-        results = self.results(changes, keys)
+        results = self.results(keys, like=changes)
         self.for_each_batch("results", changes, "update", results, partial(results.upsert, delete_where=delete_where))
         return results
 

@@ -17,11 +17,14 @@ from tests.support import add_to_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, so that a job which depends on the zone fails."""
-    builder = SparkSession.builder.master("local[*]").config(
+    builder = SparkSession.builder.master("local[4]").config(
         map={
             "spark.driver.memory": "6g",
             # Tests are over before the JVM's slower, optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            # Each job runs on several sets of tables; these two let it reuse its generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.enabled": "false",
