@@ -62,6 +62,7 @@ def compare_monthly_means(pairs: DataFrame, monthly_means: DataFrame) -> DataFra
 
 def _within_reach(candidates: DataFrame, n_wanted: int, max_distance_m: int) -> DataFrame:
     """For each place, candidates among which its ``n_wanted`` nearest are sure to be."""
+    # Every candidate lies in one cell of each grid, from twice the greatest distance down to under a metre.
     top_edge = 2 * (max_distance_m + 1)
     edges = ", ".join(f"{top_edge / 2**level}D" for level in range(math.ceil(math.log2(top_edge)) + 1))
     gridded = candidates.selectExpr("*", f"explode(array({edges})) AS edge").selectExpr(
@@ -70,10 +71,12 @@ def _within_reach(candidates: DataFrame, n_wanted: int, max_distance_m: int) ->
     box = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
     cells = checkpoint(aggregate(gridded, _CELL, n="count(*)", **box).where(f"n >= {n_wanted} OR edge = {top_edge}"))
 
+    # A cell with enough stations proves that they lie no farther away than the far corner of the box around them.
     to_far_corner = _length(f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in _AXES)
     reach = f"least(if(n >= {n_wanted}, {to_far_corner} + {_ROUNDING_SLACK_M}D, NULL), {max_distance_m + 1}D)"
     in_own_cells = salted_join(gridded.where("rank = 1"), cells, _CELL, sizes=cells)
     probes = aggregate(in_own_cells, _AXES, edge="min(edge)", reach=f"min({reach})")
+    # A place looks into every cell of its finest such grid that its reach touches.
     for axis in _AXES:
         span = f"sequence(floor(({axis} - reach) / edge), floor(({axis} + reach) / edge))"
         probes = probes.selectExpr("*", f"explode({span}) AS cell_{axis}")

@@ -16,7 +16,7 @@ from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import OBSERVATION_COLUMNS
 from gaugebook.scratch import checkpoint
 from gaugebook.sources.archive import Archive
-from gaugebook.sources.delivery import open_delivery
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import DEFAULT_SCHEME, checked_lines
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import Target, TargetLike, open_target
@@ -26,7 +26,7 @@ def delivery_changes(
     spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None, scheme: str = DEFAULT_SCHEME
 ) -> DataFrame:
     """Show how each delivered station-year would change the archive, before a cut-off file replaces a full year."""
-    lines = checked_lines(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    lines = checked_lines(DeliveredFiles(spark, data_dir, paths, scheme).open())
     return updates.delivery_changes(lines.where("verdict = 'loaded'"), read_observations(spark, data_dir))
 
 
@@ -40,7 +40,7 @@ def replace_station_years(
     """Let the newest delivered file of each station-year replace it in the archive, and summarise the archive."""
     keys = updates.STATION_AND_YEAR
     archive = _open_archive(data_dir, open_target(spark, target))
-    lines = checked_lines(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    lines = checked_lines(DeliveredFiles(spark, data_dir, paths, scheme).open())
     good_lines = checkpoint(lines.where("verdict = 'loaded'").select("file_path", "modified_at", *OBSERVATION_COLUMNS))
     winners = Lookup(updates.winning_files(good_lines).select(*keys, "file_path"))
     archive.replace(winners.join(good_lines, "semi"), keys)

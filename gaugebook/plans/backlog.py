@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugebook.operators import requests
 from gaugebook.schemas import COLLECTION_OF_STATISTIC
 from gaugebook.scratch import checkpoint
-from gaugebook.sources.delivery import file_list, open_delivery
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import DEFAULT_SCHEME
 from gaugebook.sources.tables import read_metric_specs, read_observations, read_table
 from gaugebook.sources.target import TargetLike, open_target
@@ -24,7 +24,7 @@ def check_job_requests(
 
     A requested path must be a file below ``paths`` or, without them, in the table ``observation_files``.
     """
-    files = file_list(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    files = DeliveredFiles(spark, data_dir, paths, scheme).listing()
     checked = checkpoint(requests.check_requests(read_table(spark, data_dir, "job_requests"), files, scheme))
     open_target(spark, target).table("refused_requests").replace(checked.where("outcome != 'ok'").drop("kept_paths"))
     return checked.select("request_id", "outcome", "n_kept", "n_dropped", "n_missing")
@@ -42,16 +42,16 @@ def run_job_requests(
     Requests that are faulty or ask for another job do not stop the rest; ``requests_not_run`` lists them.
     """
     target = open_target(spark, target)
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    files = DeliveredFiles(spark, data_dir, paths, scheme)
     backlog = read_table(spark, data_dir, "job_requests")
-    checked = checkpoint(requests.check_requests(backlog, file_list(delivery), scheme))
+    checked = checkpoint(requests.check_requests(backlog, files.listing(), scheme))
     runnable = f"outcome = 'ok' AND {requests.IS_PERIOD_JOB}"
     target.table("requests_not_run").append(
         checked.where(f"NOT ({runnable})").selectExpr(
             "request_id", "job_name", "if(outcome = 'ok', 'other_job', outcome) AS reason"
         )
     )
-    answers = checkpoint(requests.answer_from_files(checked.where(runnable), delivery))
+    answers = checkpoint(requests.answer_from_files(checked.where(runnable), files.open()))
     for statistic, collection in COLLECTION_OF_STATISTIC.items():
         results = answers.where(f"statistic = '{statistic}'").drop("statistic").withColumnRenamed("value", statistic)
         target.save_results(collection, results)

@@ -22,7 +22,7 @@ from gaugebook.plans.least_squares import save_predictions
 from gaugebook.schemas import COLLECTION_OF_STATISTIC
 from gaugebook.scratch import checkpoint_and_measure
 from gaugebook.sources import station_csv
-from gaugebook.sources.delivery import file_list, open_delivery
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import DEFAULT_SCHEME, SKIP_COLUMNS
 from gaugebook.sources.target import Target, TargetLike, open_target
 
@@ -40,7 +40,7 @@ def average_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station and year, and append the result to ``averages``."""
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
     return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "year", any_layout)
 
 
@@ -55,7 +55,7 @@ def average_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station, year and month, and append the result to ``averages``."""
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
     return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "month", any_layout)
 
 
@@ -70,7 +70,7 @@ def stdev_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station and year, and append the result to ``stdev``."""
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
     return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "year", any_layout)
 
 
@@ -85,7 +85,7 @@ def stdev_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station, year and month, and append the result to ``stdev``."""
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
     return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "month", any_layout)
 
 
@@ -101,7 +101,7 @@ def least_squares_group_count(
     any_layout: bool = False,
 ) -> DataFrame:
     """Count the groups of year, station and aux value in CSV files, which a least-squares fit would take as points."""
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
     groups = aux_means(_read_rows(delivery, {"value": metric, "aux": aux}, any_layout), "value", "aux", SKIP_COLUMNS)
     counts, found = _compute_and_report(
         aggregate(groups, SKIP_COLUMNS, n_groups="count(*)"),
@@ -129,7 +129,7 @@ def predicted_averages_from_files(
     One marker would ruin a line, so this job, unlike the others, leaves out impossible values and rows without keys.
     """
     target = open_target(spark, target)
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
+    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
     usable = f"{HAS_STATION_YEAR} AND {measured('value', metric)} AND {measured('x', aux)}"
     rows = _read_rows(delivery, {"value": metric, "x": aux}, any_layout).where(f"skip_reason IS NOT NULL OR {usable}")
     groups, found = _compute_and_report(aux_means(rows, "value", "x", SKIP_COLUMNS), target)
@@ -149,7 +149,7 @@ def read_files_by_header(
     """Compute monthly means of possible temperatures and pressures over CSV files of different layouts."""
     columns = {"mean_temp": "Mean_Temp", "mean_pressure": "Mean_Pressure"}
     means = aggregate(
-        station_csv.rows_by_header(open_delivery(spark, data_dir, "observation_files", paths, scheme), columns),
+        station_csv.rows_by_header(DeliveredFiles(spark, data_dir, paths, scheme).open(), columns),
         [*named(GRAINS["month"]), *SKIP_COLUMNS],
         n_rows="count(*)",
         avg_temp=f"avg(mean_temp) FILTER (WHERE {plausible('mean_temp')})",
@@ -203,5 +203,5 @@ def _compute_and_report(groups: DataFrame, target: Target, **measures: str) -> t
 
 
 def _require_a_path(delivery: DataFrame) -> None:
-    if file_list(delivery).where("admitted").isEmpty():
+    if delivery.where("admitted").isEmpty():
         raise ValueError("No input path is left: no file has the accepted scheme")

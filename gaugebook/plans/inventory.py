@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.operators import inventory, readings
-from gaugebook.sources.delivery import open_delivery
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import inventory_rows
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import TargetLike, open_target
@@ -27,7 +27,7 @@ def inventory_import(
     Files in ``paths`` with other columns need a ``schema`` that follows their header, such as ``"ID string, N int"``.
     """
     if schema is None:
-        edition = inventory_rows(open_delivery(spark, data_dir, "inventory_files", paths))
+        edition = inventory_rows(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files").open())
     elif paths:
         edition = spark.read.csv(list(paths), schema, header=True, escape='"', enforceSchema=False)
     else:
@@ -41,7 +41,7 @@ def inventory_import(
 
 def inventory_changes(spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Show which station-years an import would add, remove or change, before it replaces the inventory."""
-    edition = inventory_rows(open_delivery(spark, data_dir, "inventory_files", paths))
+    edition = inventory_rows(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files").open())
     return inventory.changes(read_table(spark, data_dir, "inventory"), edition)
 
 

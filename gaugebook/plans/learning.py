@@ -11,6 +11,7 @@ from gaugebook.functions.validity import plausible
 from gaugebook.operators import clustering, models, readings
 from gaugebook.operators.forecasting import forecast_latest_year
 from gaugebook.operators.grouping import aggregate
+from gaugebook.scratch import checkpoint_and_measure
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import Target, TargetLike, open_target
 
@@ -88,17 +89,16 @@ def forecast_monthly_averages(
 ) -> DataFrame:
     """Forecast the latest year's monthly means from the years before, and append them to ``predicted_averages``."""
     forecasts = forecast_latest_year(readings.monthly_means(read_observations(spark, data_dir), metric))
-    stored = open_target(spark, target).save_results(
+    forecasts, errors = checkpoint_and_measure(forecasts, forecast=_rmse("predicted_avg"), baseline=_rmse("baseline"))
+    open_target(spark, target).save_results(
         "predicted_averages",
         forecasts.withColumnRenamed("actual", "avg"),
         job="forecast_monthly_averages",
         grain="month",
         metric=metric,
     )
-    stored = stored.withColumnRenamed("avg", "actual")
-    errors = stored.selectExpr(_rmse("predicted_avg"), _rmse("baseline")).first()
-    log.info("The root mean squared error is %s for the forecast and %s for the baseline", *errors)
-    return stored
+    log.info("Root mean squared error: %s for the forecast, %s for the baseline", errors.forecast, errors.baseline)
+    return forecasts
 
 
 def station_climate_groups(

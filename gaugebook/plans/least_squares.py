@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.operators import readings, regression, robust
 from gaugebook.operators.periods import in_period_order
-from gaugebook.scratch import checkpoint
+from gaugebook.scratch import checkpoint, checkpoint_and_measure
 from gaugebook.sources.tables import read_metric_specs, read_observations, read_table
 from gaugebook.sources.target import Target, TargetLike, open_target
 
@@ -47,10 +47,10 @@ def predicted_averages(
 def save_predictions(target: Target, points: DataFrame, job: str, metric: str, aux: str) -> DataFrame:
     """Predict points, which are read twice, by their stations' lines; append and return them in the order of years."""
     predictions = regression.predict(points).withColumnsRenamed({"x": "aux_value", "y": "avg"})
-    labels = {"job": job, "grain": "year", "metric": metric, "aux_column": aux}
-    stored = target.save_results("predicted_averages", in_period_order(predictions, "aux_value"), **labels)
-    log.info("Saved %d predictions of %s from %s", stored.count(), metric, aux)
-    return in_period_order(stored, "aux_value")
+    ordered, size = checkpoint_and_measure(in_period_order(predictions, "aux_value"), n="count(*)")
+    target.save_results("predicted_averages", ordered, job=job, grain="year", metric=metric, aux_column=aux)
+    log.info("Saved %d predictions of %s from %s", size.n, metric, aux)
+    return ordered
 
 
 def least_squares_backtest(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.quoting import literal
 from gaugebook.operators import file_checks
-from gaugebook.sources.delivery import open_delivery
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.resumable import LOAD_PARTITIONS, ResumableLoad
 from gaugebook.sources.station_csv import DEFAULT_SCHEME, checked_lines, loaded_rows, quarantined_lines
 from gaugebook.sources.target import TargetLike, open_target
@@ -19,21 +19,21 @@ from gaugebook.sources.target import TargetLike, open_target
 
 def check_file_headers(spark: SparkSession, data_dir: str | None, paths: Sequence[str] | None = None) -> DataFrame:
     """Compare every file's header with the standard one, before a read by position mixes up its columns."""
-    return file_checks.header_report(open_delivery(spark, data_dir, "observation_files", paths))
+    return file_checks.header_report(DeliveredFiles(spark, data_dir, paths).open())
 
 
 def infer_column_types(
     spark: SparkSession, data_dir: str | None, paths: Sequence[str] | None = None, scheme: str = DEFAULT_SCHEME
 ) -> DataFrame:
     """Infer each column's type file by file, to show which files would turn a numeric column into text."""
-    return file_checks.column_types(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    return file_checks.column_types(DeliveredFiles(spark, data_dir, paths, scheme).open())
 
 
 def find_resent_files(
     spark: SparkSession, data_dir: str | None, paths: Sequence[str] | None = None, scheme: str = DEFAULT_SCHEME
 ) -> DataFrame:
     """Find the files that were sent again under a second path, whose lines would count twice in every statistic."""
-    return file_checks.resent_files(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    return file_checks.resent_files(DeliveredFiles(spark, data_dir, paths, scheme).open())
 
 
 def load_observation_files(
@@ -44,7 +44,7 @@ def load_observation_files(
     scheme: str = DEFAULT_SCHEME,
 ) -> DataFrame:
     """Validate a whole delivery into ``delivery``, replacing an earlier one, and return the typed table."""
-    lines = checked_lines(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    lines = checked_lines(DeliveredFiles(spark, data_dir, paths, scheme).open())
     # Without rebalancing, every task would write a small file to every year.
     by_year = lines.hint("rebalance", *LOAD_PARTITIONS)
     return loaded_rows(open_target(spark, target).table("delivery").replace(by_year, partition_by=LOAD_PARTITIONS))
@@ -58,7 +58,7 @@ def quarantine_observation_lines(
     scheme: str = DEFAULT_SCHEME,
 ) -> DataFrame:
     """Collect the malformed lines with their place and reason in ``line_quarantine``, for the provider to repair."""
-    lines = checked_lines(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    lines = checked_lines(DeliveredFiles(spark, data_dir, paths, scheme).open())
     return open_target(spark, target).table("line_quarantine").replace(quarantined_lines(lines).hint("rebalance"))
 
 
@@ -71,7 +71,7 @@ def load_new_files(
 ) -> DataFrame:
     """Load the files that no earlier run into this target has finished, and return the line counts of all so far."""
     load = ResumableLoad(open_target(spark, target))
-    load.run(open_delivery(spark, data_dir, "observation_files", paths, scheme))
+    load.run(DeliveredFiles(spark, data_dir, paths, scheme))
     return load.line_counts()
 
 
@@ -89,9 +89,9 @@ def resume_file_load(
     them. Run 3 loads these again, and run 4 finds nothing to do. Each run starts from what is stored alone.
     """
     target = open_target(spark, target)
-    delivery = open_delivery(spark, data_dir, "observation_files", paths, scheme)
-    ResumableLoad(target).run(delivery.where(f"modified_at < to_timestamp_ntz({literal(first_run_before)})"))
-    ResumableLoad(target).write_rows(delivery)
-    ResumableLoad(target).run(delivery)
-    ResumableLoad(target).run(delivery)
+    files = DeliveredFiles(spark, data_dir, paths, scheme)
+    ResumableLoad(target).run(files.where(f"modified_at < to_timestamp_ntz({literal(first_run_before)})"))
+    ResumableLoad(target).write_rows(files)
+    ResumableLoad(target).run(files)
+    ResumableLoad(target).run(files)
     return ResumableLoad(target).line_counts()

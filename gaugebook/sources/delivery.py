@@ -1,6 +1,6 @@
 """Delivered text files as one DataFrame, whether they lie loose in folders or are bundled in a table.
 
-A *delivery* has one row per piece of a file:
+An opened *delivery* has one row per piece of a file:
 
 - ``file_path`` and, where known, ``modified_at``;
 - ``admitted``: whether the path has the scheme that the job accepts;
@@ -8,10 +8,12 @@ A *delivery* has one row per piece of a file:
 - ``file_text``, and ``first_line``, the number of the line that it starts with.
 
 Small files are one piece, so that the header comes with the lines at no cost and nothing is shuffled. Larger files are
-read in splits by many tasks and are one piece per line.
+read in splits by many tasks and are one piece per line; numbering these takes a checkpoint of them.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,19 +29,72 @@ _PATH_AND_TIME = (
     "_metadata.file_path AS file_path",
     "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at",
 )
-_BYTE_ORDER_MARK = "X'EFBBBF'"
+# Spark unpacks files with these endings; their text is taken to be ten times their size.
+_TEXT_BYTES = "_metadata.file_size * if(_metadata.file_name RLIKE '[.](bz2|deflate|gz|lz4|snappy|zst)$', 10, 1)"
+_BYTE_ORDER_MARK = literal("\ufeff")
 
 
-def open_delivery(
-    spark: SparkSession, data_dir: str | None, bundle: str, paths: Sequence[str] | None = None, scheme: str = ""
-) -> DataFrame:
-    """Open the files, folders and patterns in ``paths`` or, without them, the files bundled in a table.
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """The files, folders and patterns in ``paths`` or, without them, the files in the table ``bundle``.
 
     Only paths that start with ``scheme`` are admitted. It is an error if none of the given ``paths`` is.
     """
-    if paths is not None:
-        return _loose_files(spark, paths, scheme)
-    return whole_files(widen(read_table(spark, data_dir, bundle), "file_path"), scheme)
+
+    spark: SparkSession
+    data_dir: str | None
+    paths: Sequence[str] | None = None
+    scheme: str = ""
+    bundle: str = "observation_files"
+    conditions: tuple[str, ...] = ()
+
+    def where(self, condition: str) -> "DeliveredFiles":
+        """Keep the files that meet a condition on ``file_path`` and ``modified_at``; the others are never opened."""
+        return replace(self, conditions=(*self.conditions, condition))
+
+    def listing(self) -> DataFrame:
+        """The path and time of every file, without opening any."""
+        if self.paths is None:
+            return self._bundled().drop("file_text")
+        admitted = self._read_admitted("binaryFile").selectExpr(*_PATH_AND_TIME)
+        return self._chosen(self._with_dropped(admitted)).drop("file_text")
+
+    def open(self) -> DataFrame:
+        """The delivery as the module describes it."""
+        if self.paths is None:
+            return whole_files(widen(self._bundled(), "file_path"), self.scheme)
+        files = self._read_admitted(wholetext=True)
+        is_large = f"{_TEXT_BYTES} > {WHOLE_FILE_BYTES}"
+        small = whole_files(self._chosen(self._with_dropped(as_bundle(files.where(f"NOT ({is_large})")))), self.scheme)
+        large = self._read_admitted(wholetext=False).where(is_large)
+        lines = self._chosen(large.selectExpr(*_PATH_AND_TIME, "_metadata.file_block_start AS split", "value"))
+        return small if lines.isEmpty() else small.unionByName(_line_by_line(lines))
+
+    def _bundled(self) -> DataFrame:
+        return self._chosen(read_table(self.spark, self.data_dir, self.bundle))
+
+    def _chosen(self, files: DataFrame) -> DataFrame:
+        return reduce(lambda rows, condition: rows.where(condition), self.conditions, files)
+
+    def _read_admitted(self, format: str = "text", **options) -> DataFrame:
+        admitted = [path for path in self.paths if path.startswith(self.scheme)]
+        if not admitted:
+            raise ValueError(f"No input path is left: none of the {len(self.paths)} starts with {self.scheme!r}")
+        return self.spark.read.load(admitted, format, recursiveFileLookup=True, **options)
+
+    def _with_dropped(self, files: DataFrame) -> DataFrame:
+        """Add the paths of another scheme as empty files, so that jobs can report them."""
+        dropped = [path for path in self.paths if not path.startswith(self.scheme)]
+        if not dropped:
+            return files
+        unread = self.spark.sql(f"SELECT explode(array({literals(dropped)})) AS file_path, '' AS file_text")
+        return files.unionByName(unread, allowMissingColumns=True)
+
+
+def as_bundle(whole_texts: DataFrame) -> DataFrame:
+    """Give the rows of Spark's text source in ``wholetext`` mode the columns of a table of files."""
+    content = f"if(startswith(value, {_BYTE_ORDER_MARK}), substr(value, 2), value)"
+    return whole_texts.selectExpr(*_PATH_AND_TIME, f"{content} AS file_text")
 
 
 def whole_files(files: DataFrame, scheme: str = "") -> DataFrame:
@@ -52,17 +107,6 @@ def whole_files(files: DataFrame, scheme: str = "") -> DataFrame:
     )
 
 
-def decode_files(binary_files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into path, time and UTF-8 text."""
-    content = f"if(startswith(content, {_BYTE_ORDER_MARK}), substr(content, 4), content)"
-    return binary_files.selectExpr(*_PATH_AND_TIME, f"string({content}) AS file_text")
-
-
-def file_list(delivery: DataFrame) -> DataFrame:
-    """One row per file."""
-    return delivery.where("first_line = 1").drop("first_line", "file_text")
-
-
 def numbered_lines(delivery: DataFrame) -> DataFrame:
     """One row per ``line``, with its ``line_no`` and the columns of its file. Even an empty file has a line 1."""
     return delivery.selectExpr(
@@ -87,25 +131,7 @@ def bundled_text_lines(files: DataFrame) -> DataFrame:
     return files.selectExpr(f"explode({text.lines_of('file_text')}) AS line")
 
 
-def _loose_files(spark: SparkSession, paths: Sequence[str], scheme: str) -> DataFrame:
-    kept = [path for path in paths if path.startswith(scheme)]
-    dropped = [path for path in paths if not path.startswith(scheme)]
-    if not kept:
-        raise ValueError(f"No input path is left: none of the {len(paths)} starts with {scheme!r}")
-    files = spark.read.load(kept, "binaryFile", recursiveFileLookup=True)
-    is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
-    delivery = whole_files(decode_files(files.where(is_small)))
-    if not files.where(f"NOT {is_small}").isEmpty():
-        large = spark.read.text(kept, recursiveFileLookup=True).where(f"NOT {is_small}")
-        delivery = delivery.unionByName(_line_by_line(large))
-    if dropped:
-        unread = spark.range(1).selectExpr(f"explode(array({literals(dropped)})) AS file_path", "'' AS file_text")
-        delivery = delivery.unionByName(whole_files(unread, scheme), allowMissingColumns=True)
-    return delivery
-
-
-def _line_by_line(large: DataFrame) -> DataFrame:
-    in_splits = large.selectExpr(*_PATH_AND_TIME, "_metadata.file_block_start AS split", "value AS file_text")
-    lines = number_rows(in_splits, ["file_path"], ["split"])
+def _line_by_line(in_splits: DataFrame) -> DataFrame:
+    lines = number_rows(in_splits.withColumnRenamed("value", "file_text"), ["file_path"], ["split"])
     headers = Lookup(lines.where("position = 1").selectExpr("file_path", "file_text AS header"), ["file_path"])
     return headers.join(lines).selectExpr("* EXCEPT (split, position)", "true AS admitted", "position AS first_line")

@@ -8,7 +8,7 @@ from gaugebook.functions.quoting import literal
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import TABLES
-from gaugebook.sources.delivery import file_list
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import checked_lines
 from gaugebook.sources.target import Target
 
@@ -34,25 +34,25 @@ class ResumableLoad:
         self._lines = target.table("loaded_lines", _LINE_SCHEMA)
         self._finished = target.table("finished_files", "file_path string, run int")
 
-    def run(self, delivery: DataFrame) -> None:
-        """Load the files of the delivery that are not finished yet."""
-        if written := self.write_rows(delivery):
-            run, files = written
-            self._finished.append(files.selectExpr("file_path", f"{run} AS run"), label=f"run{run}")
+    def run(self, files: DeliveredFiles) -> None:
+        """Load those of the files that are not finished yet."""
+        if written := self.write_rows(files):
+            run, loaded = written
+            self._finished.append(loaded.selectExpr("file_path", f"{run} AS run"), label=f"run{run}")
 
-    def write_rows(self, delivery: DataFrame) -> tuple[int, DataFrame] | None:
+    def write_rows(self, files: DeliveredFiles) -> tuple[int, DataFrame] | None:
         """The first half of ``run``. Return the run's number and its files, or None if no file is new."""
         with self._runs.new_batch("append") as begun:
             run = begun.number
-        offered = file_list(delivery).select("file_path", "modified_at")
-        unfinished = offered.join(self._finished.read(), "file_path", "anti")
+        unfinished = files.listing().join(self._finished.read(), "file_path", "anti")
         new = Lookup(unfinished, ["file_path"], oldest="coalesce(string(min(modified_at)), '9999')")
         log.info("Run %d finds %d new files", run, new.measured.n_rows)
         if not new.measured.n_rows:
             return None
         # The bound on the time reaches the scan, which then does not even open what is older than all new files.
         oldest = f"to_timestamp_ntz({literal(new.measured.oldest)})"
-        lines = checked_lines(new.join(delivery.where(f"modified_at IS NULL OR modified_at >= {oldest}"), "semi"))
+        recent = files.where(f"modified_at IS NULL OR modified_at >= {oldest}")
+        lines = checked_lines(new.join(recent.open(), "semi"))
         self._lines.append(lines.hint("rebalance", *LOAD_PARTITIONS), label=f"run{run}", partition_by=LOAD_PARTITIONS)
         return run, new.rows
 

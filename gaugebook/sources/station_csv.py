@@ -62,11 +62,11 @@ def split_off_skipped(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups.where("skip_reason IS NULL").drop(*SKIP_COLUMNS), skipped
 
 
-def with_cells(lines: DataFrame, names: Collection[str]) -> DataFrame:
+def with_cells(lines: DataFrame, names: Collection[str], only: Collection[str] | None = None) -> DataFrame:
     """Add one text column per name from the cells of each ``line``, and ``misshapen`` if their numbers differ."""
-    return lines.selectExpr("*", cells.split_line("line", names)).selectExpr(
-        "* EXCEPT (quoted, plain)", *named(cells.named_cells(names))
-    )
+    columns = {name: cell for name, cell in cells.named_cells(names).items() if only is None or name in only}
+    split = lines.selectExpr("*", cells.split_line("line", names))
+    return split.selectExpr("* EXCEPT (quoted, plain)", *named(columns))
 
 
 def rows_by_position(delivery: DataFrame, values: Mapping[str, str]) -> DataFrame:
@@ -74,7 +74,8 @@ def rows_by_position(delivery: DataFrame, values: Mapping[str, str]) -> DataFram
 
     Empty, missing and unparsable cells are null, and surplus cells are ignored. See ``SKIP_COLUMNS`` for other files.
     """
-    return _typed(with_cells(_lines_or_skips(delivery, _NOT_BY_POSITION), OBSERVATION_COLUMNS), values)
+    lines = _lines_or_skips(delivery, _NOT_BY_POSITION)
+    return _typed(with_cells(lines, OBSERVATION_COLUMNS, only=[*_KEY_COLUMNS, *values.values()]), values)
 
 
 def rows_by_header(delivery: DataFrame, values: Mapping[str, str]) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gaugebook.functions.quoting import identifier
 from gaugebook.operators.grouping import latest
 from gaugebook.sources import folders
 
@@ -73,13 +74,14 @@ class StoredTable:
         folders.touch(self.spark, f"{self.path}/{MARKERS}/{name}")
         log.info("Stored %s/%s", self.path, name)
 
-    def append(self, rows: DataFrame, *, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to the table and return them as stored."""
-        return self._write(rows, "append", label, partition_by)
+    def append(self, rows: DataFrame, *, label: str | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to the table."""
+        self._write(rows, "append", label, partition_by)
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may be derived from the table itself."""
-        return self._write(rows, "replace", None, partition_by)
+        batch = self._write(rows, "replace", None, partition_by)
+        return self.read_folders([batch.folder], rows.schema).select(*map(identifier, rows.columns))
 
     def read(self) -> DataFrame:
         """The current content of the table."""
@@ -102,10 +104,10 @@ class StoredTable:
     def _last_number(self, pattern: str) -> int:
         return next((batch.number for batch in self._newest_first(pattern)), 0)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None, partition_by: Sequence[str]) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, label: str | None, partition_by: Sequence[str]) -> Batch:
         with self.new_batch(mode, label) as batch:
             rows.write.save(batch.folder, self.format, partitionBy=list(partition_by) or None, **self.options)
-        return self.read_folders([batch.folder], rows.schema).select(*rows.columns)
+        return batch
 
 
 @dataclass

@@ -32,9 +32,9 @@ class ConnectorCollection:
     def has_label(self, label: str) -> bool:
         return self.receipts.has_label(label)
 
-    def append(self, rows: DataFrame, *, label: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, *, label: str | None = None) -> None:
         with self.receipts.new_batch("append", label):
-            return self._write(rows, "append")
+            self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         return self._write(rows, "overwrite")
@@ -81,10 +81,10 @@ class Target:
             return table
         return ConnectorCollection(table, name, table.schema, self.connector, self.connector_options)
 
-    def save_results(self, collection: str, rows: DataFrame, **labels: str | int) -> DataFrame:
-        """Append rows to a collection, with labels and the time to tell them from others; return them as stored."""
+    def save_results(self, collection: str, rows: DataFrame, **labels: str | int) -> None:
+        """Append rows to a collection, with the labels and the time as columns that tell them from other results."""
         constants = {name: F.lit(value) for name, value in labels.items()} | {"saved_at": F.current_timestamp()}
-        return self.collection(collection).append(rows.withColumns(constants)).drop(*constants)
+        self.collection(collection).append(rows.withColumns(constants))
 
 
 type TargetLike = Target | str | None

@@ -17,8 +17,6 @@ from gaugebook.sources import delivery, station_csv
 from gaugebook.sources.target import TargetLike
 from gaugebook.streaming.runner import LiveJob
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def stream_files_yearly_stats(
     spark: SparkSession,
@@ -38,7 +36,7 @@ def stream_files_yearly_stats(
     column = station_csv.numeric_column(metric)
     job = LiveJob(spark, target, f"live_yearly_stats/{column}", every, files_per_batch)
     if inbox:
-        files = delivery.decode_files(job.reader().load(inbox, "binaryFile", _BINARY_FILES, recursiveFileLookup=True))
+        files = delivery.as_bundle(job.reader().text(inbox, wholetext=True, recursiveFileLookup=True))
     else:
         files = job.read_table(data_dir, "observation_files")
     rows = station_csv.rows_by_position(delivery.whole_files(files, scheme), {"value": column})

@@ -1,5 +1,6 @@
 """Jobs read files in folders as they read bundled ones. All file content is made up for the tests."""
 
+import gzip
 import logging
 import os
 from datetime import UTC
@@ -106,6 +107,25 @@ def test_files_without_data_give_no_groups(spark, tmp_path):
     assert file_statistics.least_squares_group_count(spark, None, paths=paths, scheme="").collect() == [(0,)]
 
 
+def test_compressed_files_are_unpacked(spark, tmp_path):
+    (tmp_path / "a b.csv.gz").write_bytes(gzip.compress(TWO_STATIONS.encode()))
+    result = file_statistics.average_by_year(spark, None, paths=[str(tmp_path)], scheme="")
+    assert result.collect() == [(2019, "B", 4.0), (2020, "007", 2.0)]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10, 10_000])
+def test_later_load_does_not_open_older_files(spark, tmp_path, target, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(delivery, "WHOLE_FILE_BYTES", whole_file_bytes)
+    old = Path(write_files(tmp_path / "in", {"a.csv.gz": ""})) / "a.csv.gz"
+    # The second content is deliberately corrupt, so that opening the file again would fail the run.
+    for run, content in enumerate([gzip.compress(TWO_STATIONS.encode()), b"no gzip"], 1):
+        old.write_bytes(content)
+        os.utime(old, (0, 86400))
+        write_files(old.parent, {f"new{run}.csv": TWO_STATIONS})
+        counts = loading.load_new_files(spark, None, target, [str(old.parent)], scheme="")
+    assert_same_rows(counts.drop("file_path"), [(1, 2, 1), (1, 2, 1), (2, 2, 1)])
+
+
 def test_later_load_leaves_finished_files_alone(spark, tmp_path, target):
     folder = write_files(tmp_path / "in", {"a.csv": TWO_STATIONS})
     loading.load_new_files(spark, None, target, [folder], scheme="")

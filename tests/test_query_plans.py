@@ -6,7 +6,7 @@ import pytest
 
 from gaugebook.catalog import JOBS
 from gaugebook.operators.periods import period_statistic
-from gaugebook.sources.delivery import open_delivery
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import checked_lines, quarantined_lines, rows_by_position
 from tests.support import physical_plan
 
@@ -58,7 +58,7 @@ def test_one_metric_is_read_without_the_others(spark, odd_dir, configure):
 
 def test_each_line_is_parsed_and_judged_once(spark, odd_dir, configure):
     configure("spark.sql.debug.maxToStringFields", "1000")
-    delivery = open_delivery(spark, odd_dir, "observation_files")
+    delivery = DeliveredFiles(spark, odd_dir).open()
     means = physical_plan(period_statistic(rows_by_position(delivery, {"value": "mean_temp"}), "value", "avg", "year"))
     bad_lines = physical_plan(quarantined_lines(checked_lines(delivery)))
     assert means.count("from_csv") == bad_lines.count("from_csv") == bad_lines.count("bad_period") == 1
