@@ -35,6 +35,11 @@ def repeated(value: str, times: str = "1") -> str:
     return f"named_struct('n', bigint({times}), 'mean', {value}, 'm2', 0D)"
 
 
+def from_moments(part: str) -> dict[str, str]:
+    """``n``, ``avg`` and ``stdev`` of the values behind one struct of ``moments``."""
+    return {"n": f"{part}.n", "avg": f"{part}.mean", "stdev": f"sqrt(try_divide({part}.m2, {part}.n - 1))"}
+
+
 def pooled(part: str) -> dict[str, str]:
     """Aggregates ``n``, ``avg`` and ``stdev`` of all values behind a column of ``moments``."""
     return from_pooling_sums(pooling_sums(part))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.moments import (
     describe,
+    from_moments,
     from_pooling_sums,
     moments,
     pooled,
@@ -61,12 +62,18 @@ def monthly_moments(observations: DataFrame, values: Mapping[str, str], also_by:
     )
 
 
+def statistic_of_moments(parts: DataFrame, metric: str, statistic: str, grain: str) -> DataFrame:
+    """The ``period_statistic`` of a metric, derived from ``monthly_moments`` without going back to the rows."""
+    months = parts.where(f"metric = {literal(metric)}")
+    if grain == "month":
+        return months.selectExpr(*GRAINS[grain], f"{from_moments('part')[statistic]} AS {statistic}")
+    return aggregate(months, GRAINS[grain], **{statistic: pooled("part")[statistic]})
+
+
 def all_metrics_by_month(observations: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
     """Count, mean and deviation of each metric's valid values per station-month."""
     parts = monthly_moments(observations, {spec.metric: spec.valid_value for spec in specs})
-    return parts.where("part.n > 0").selectExpr(
-        "metric", *STATION_MONTH, "part.n AS n", "part.mean AS avg", "sqrt(try_divide(part.m2, part.n - 1)) AS stdev"
-    )
+    return parts.where("part.n > 0").selectExpr("metric", *STATION_MONTH, *named(from_moments("part")))
 
 
 def summary_levels(readings: DataFrame) -> DataFrame:

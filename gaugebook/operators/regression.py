@@ -101,6 +101,7 @@ def backtest(points: DataFrame) -> DataFrame:
     """Leave each station-year out in turn and measure on it the line, and the plain mean, of the other years.
 
     One ``scatter`` per station-year gives both the training line and the held-out error, so the rows are read once.
+    From there on, even the busiest station is one short entry per year.
     """
 
     def over_others(term: str) -> str:

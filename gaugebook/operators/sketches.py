@@ -74,10 +74,8 @@ def frequent_words(words: DataFrame, min_share: float) -> DataFrame:
     merged = aggregate(
         lanes, ["n > 0 AS has_words"], total="sum(n)", sketch=f"approx_top_k_combine(sketch, {n_tracked})"
     )
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {n_tracked})) AS (word, cnt)", "total")
-        .where(f"cnt >= {literal(0.75 * min_share)} * total")
-    )
+    tracked = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {n_tracked})) AS (word, cnt)", "total")
+    return tracked.where(f"cnt >= {literal(0.75 * min_share)} * total")
 
 
 def sample_rows(stored_rows: DataFrame, fraction: float, seed: int) -> DataFrame:

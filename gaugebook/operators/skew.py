@@ -12,8 +12,7 @@ from gaugebook.scratch import checkpoint_and_measure
 
 ROWS_PER_TASK = 250_000
 BROADCAST_BYTES = 32 * 2**20
-MAX_SALTED_KEYS = 10_000
-MAX_SALTS = 20_000
+KEY_BUCKETS = 2**16
 
 
 def widen(rows: DataFrame, key: str) -> DataFrame:
@@ -32,32 +31,33 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with ``other``; ``how`` is inner, left, semi or anti.
 
-    The rows of a hot key are dealt out to as many tasks as they need, and only their partners in ``other`` are copied.
-    The list of hot keys is broadcast and therefore limited to the largest; any further key is joined unsalted and
-    holds less than one in ``MAX_SALTED_KEYS`` of the rows. The salt is the number of the input partition, which splits
-    identical rows too and is the same when a lost task runs again.
+    The rows are first counted by a hash bucket of their key. That shuffles little however many keys there are, and it
+    bounds the broadcast list of overfull buckets by ``KEY_BUCKETS``. The rows of such a bucket are dealt out to as many
+    tasks as they need, and only that bucket of ``other`` is copied. The salt is the number of the input partition,
+    which splits identical rows too and is the same when a lost task runs again.
 
     ``sizes`` gives the number of rows per key in a column ``n``, where the caller has it anyway.
     """
+    keys = list(keys)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    keys = list(keys)
-    if sizes is None:
-        sizes = aggregate(rows, keys, n="count(*)")
-    hot = F.broadcast(
-        sizes.where(f"n > {ROWS_PER_TASK}")
-        .orderBy(F.expr("-n"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr(*keys, f"int(least(ceil(n / {ROWS_PER_TASK}), {MAX_SALTS})) AS _salts")
-    )
-    # A null key has no partner, so such rows can go anywhere.
-    unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
-    dealt = rows.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", f"spark_partition_id() % if({unmatched}, {MAX_SALTS}, coalesce(_salts, 1)) AS _salt"
-    )
-    copied = other.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    )
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        raise ValueError("The keys must have the same types on both sides, or equal keys would hash differently")
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS}) AS _bucket"
+    counted = aggregate(rows, [bucket], n="count(*)") if sizes is None else aggregate(sizes, [bucket], n="sum(n)")
+    buckets, load = checkpoint_and_measure(counted, total="coalesce(sum(n), 0)", fullest="coalesce(max(n), 0)")
+    share = max(ROWS_PER_TASK, 2 * load.total // KEY_BUCKETS)
+    if load.fullest <= share:
+        return rows.join(other, keys, how)
+
+    overfull = F.broadcast(buckets.where(f"n > {share}").selectExpr("_bucket", f"int(ceil(n / {share})) AS _salts"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", bucket).join(overfull, "_bucket", "left")
+        return marked.selectExpr("* EXCEPT (_bucket, _salts)", f"{salt} AS _salt")
+
+    dealt = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = with_salt(other, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.functions.moments import pooled
 from gaugebook.operators import periods, readings
-from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.quantiles import exact_quantiles
 from gaugebook.schemas import COLLECTION_OF_STATISTIC
 from gaugebook.scratch import checkpoint
@@ -31,8 +29,7 @@ def append_to_collections(spark: SparkSession, data_dir: str, target: TargetLike
     metrics = {metric: metric for metric, _, _ in STANDARD_RUNS}
     parts = checkpoint(periods.monthly_moments(read_observations(spark, data_dir), metrics))
     for run, (metric, statistic, grain) in enumerate(STANDARD_RUNS, 1):
-        value = {statistic: pooled("part")[statistic]}
-        results = aggregate(parts.where(f"metric = '{metric}'"), periods.GRAINS[grain], **value)
+        results = periods.statistic_of_moments(parts, metric, statistic, grain)
         target.save_results(COLLECTION_OF_STATISTIC[statistic], results, run=run, grain=grain, metric=metric)
     averages, deviations = (
         target.collection(name)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from gaugebook.functions.quoting import identifier
 from gaugebook.operators.grouping import latest
+from gaugebook.operators.skew import Lookup
 from gaugebook.sources import folders
 
 log = logging.getLogger(__name__)
@@ -135,13 +136,15 @@ class KeyedTable:
         if len(self.changes.current_batches()) > MAX_UNCOMPACTED_BATCHES:
             self.changes.replace(self._live_rows())
 
-    def read(self) -> DataFrame:
-        """The current row of every key that is not deleted."""
-        return self._live_rows().drop("deleted")
+    def read(self, wanted: Lookup | None = None) -> DataFrame:
+        """The current row of every key that is not deleted. Keys that are not ``wanted`` may be left out."""
+        return self._live_rows(wanted).drop("deleted")
 
-    def _live_rows(self) -> DataFrame:
+    def _live_rows(self, wanted: Lookup | None = None) -> DataFrame:
         batches = self.changes.current_batches()
         versions = self.changes.read_folders([batch.folder for batch in batches])
+        if wanted:
+            versions = wanted.prefilter(versions).select(*versions.columns)
         if len(batches) > 1:
             versions = latest(versions, self.keys, "batch").select(*versions.columns)
         return versions.where("NOT deleted").drop("batch")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugebook.functions.quoting import literal
 from gaugebook.operators import quality, readings, regression, updates
 from gaugebook.operators.readings import STATION_MONTH
+from gaugebook.operators.skew import Lookup
 from gaugebook.sources.tables import read_observations
 from gaugebook.sources.target import TargetLike
 from gaugebook.streaming import feed_state
@@ -120,8 +121,8 @@ def stream_least_squares(
         lines.upsert(archived.selectExpr("*", "0L AS n_new", *regression.LINE))
 
     def add_new_points(counted: DataFrame, label: str) -> None:
-        added = regression.station_scatter(feed_state.first_deliveries(counted))
-        lines.upsert(regression.extend_lines(lines.read(), added), label=label)
+        added = Lookup(regression.station_scatter(feed_state.first_deliveries(counted)), ["inventoryId"])
+        lines.upsert(regression.extend_lines(lines.read(wanted=added), added.rows), label=label)
 
     reports = job.read_table(data_dir, "observation_feed").where("NOT withdrawn")
     points = regression.daily_points(reports, metric, aux, "message_id").drop("year")

@@ -30,13 +30,24 @@ def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert_same_rows(skew.salted_join(skewed, other, ["key"], how), skewed.join(other, "key", how).collect())
 
 
-def test_hot_keys_beyond_the_limit_are_still_joined(skewed, as_if_large, monkeypatch):
+@pytest.mark.parametrize("n_buckets", [8, skew.KEY_BUCKETS])
+def test_no_row_is_lost_when_buckets_are_shared_or_all_overfull(skewed, as_if_large, monkeypatch, n_buckets):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
-    monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 3)
+    monkeypatch.setattr(skew, "KEY_BUCKETS", n_buckets)
     joined = skew.salted_join(skewed, skewed.select("key").distinct(), ["key"])
+    assert "_salt" in physical_plan(joined)
     assert_same_rows(joined, skewed.where("key IS NOT NULL").collect())
 
 
+def test_join_without_hot_keys_is_left_plain(skewed, as_if_large):
+    assert "_salt" not in physical_plan(skew.salted_join(skewed, skewed.select("id"), ["id"]))
+
+
+def test_keys_of_different_types_are_refused(skewed):
+    with pytest.raises(ValueError, match="same types"):
+        skew.salted_join(skewed, skewed.selectExpr("int(id) AS id"), ["id"])
+
+
 def test_no_task_gets_the_whole_hot_key(skewed, as_if_large, configure):
     configure("spark.sql.shuffle.partitions", "32")
     sizes = aggregate(skewed, ["key"], size="count(*)")
