@@ -104,8 +104,8 @@ def _settle_in_jobs(estimate: Estimate, chunks: DataFrame, keys: list[str]) -> D
     total = f"array({', '.join(f'sum(sums[{i}])' for i in range(estimate.n_sums))})"
     states = aggregate(chunks.selectExpr(*keys, "inline(points)"), keys, state=estimate.first_state)
     while (current := Lookup(states, keys, n_unfinished="count_if(state.done = 0)")).measured.n_unfinished:
-        unfinished = current.join(chunks).where("state.done = 0").withColumn("sums", chunk_sums("points", "state"))
-        summed = aggregate(unfinished, [*keys, "state"], sums=total)
+        unfinished = current.join(chunks, sizes=chunks.selectExpr(*keys, "size(points) AS n")).where("state.done = 0")
+        summed = aggregate(unfinished.withColumn("sums", chunk_sums("points", "state")), [*keys, "state"], sums=total)
         stepped = summed.select(*keys, step("state", "sums").alias("state"))
         states = current.rows.where("state.done != 0").unionByName(stepped).hint("rebalance", *keys)
     return current.rows

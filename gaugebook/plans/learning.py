@@ -63,13 +63,19 @@ def score_feed_with_saved_model(
     target: TargetLike = None,
     metric: str = "mean_temp",
     features: Sequence[str] = ("mean_dewpoint", "max_temp", "min_temp"),
+    keep_model: bool = False,
 ) -> DataFrame:
-    """Learn a metric from other columns of the archive, save the model, and score the feed with the saved model."""
-    training = read_observations(spark, data_dir).where(models.all_plausible([metric, *features]))
-    if training.isEmpty():
-        return spark.createDataFrame([], "message_id bigint, actual double, predicted double")
+    """Learn a metric from other columns of the archive, save the model, and score the feed with the saved model.
+
+    With ``keep_model``, the archive is not read and the model that an earlier run saved for these features is used.
+    """
     target = open_target(spark, target)
-    save_model(target, f"feed_scoring/{metric}", models.fit_linear_model(training, metric, features))
+    name = f"feed_scoring/{metric}/{'-'.join(features)}"
+    if not keep_model:
+        training = read_observations(spark, data_dir).where(models.all_plausible([metric, *features]))
+        if training.isEmpty():
+            return spark.createDataFrame([], "message_id bigint, actual double, predicted double")
+        save_model(target, name, models.fit_linear_model(training, metric, features))
 
     messages = (
         read_table(spark, data_dir, "observation_feed")
@@ -77,7 +83,7 @@ def score_feed_with_saved_model(
         .selectExpr("message_id", f"if({plausible(metric)}, {metric}, NULL) AS actual", *features)
         .dropDuplicates(["message_id"])
     )
-    scored = load_model(target, f"feed_scoring/{metric}").transform(messages)
+    scored = load_model(target, name).transform(messages)
     stored = target.table(f"feed_scores/{metric}").replace(scored.select("message_id", "actual", "predicted"))
     errors = stored.selectExpr(_rmse("predicted"), "count(actual)").first()
     log.info("The root mean squared error is %s on %d labelled messages", *errors)

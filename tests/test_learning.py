@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from gaugebook.plans import learning
-from tests.odd_tables import observation
+from tests.odd_tables import message, observation
 from tests.support import (
     add_to_table,
     assert_same_rows,
@@ -55,6 +55,15 @@ def test_saved_model_scores_every_message_with_features(spark, data_dir):
     assert_same_rows(learning.score_feed_with_saved_model(spark, data_dir), expected, 1e-7)
 
 
+def test_kept_model_scores_a_later_feed_without_the_archive(spark, tmp_path, target):
+    features = dict.fromkeys(TEMPERATURES, 1.0)
+    add_to_table(tmp_path / "first", "observations", [features | {"mean_temp": value} for value in (4.0, 6.0)])
+    for number, folder in enumerate([tmp_path / "first", tmp_path / "later"]):
+        add_to_table(folder, "observation_feed", [message(number, "2025-01-02", "A", "2025-01-01", 3.0, **features)])
+        scores = learning.score_feed_with_saved_model(spark, str(folder), target, keep_model=number > 0)
+        assert_same_rows(scores, [(number, 3.0, 5.0)], 1e-6)
+
+
 def test_forecast_matches_the_baseline_on_the_held_out_year(spark, data_dir, target, caplog):
     means = monthly_temperatures(data_dir)
     is_latest = means.obs_year == means.obs_year.max()
