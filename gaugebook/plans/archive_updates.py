@@ -54,7 +54,7 @@ def replace_station_years(
 def merge_feed_into_archive(spark: SparkSession, data_dir: str, target: TargetLike = None) -> DataFrame:
     """Insert, replace and withdraw station-days in the archive as the feed says, and return the archive.
 
-    Messages that name no station-day go to ``rejected_messages``. A feed that was merged before writes nothing.
+    Messages that name no station-day go to ``rejected_messages``. Messages that were merged before rewrite nothing.
     """
     target = open_target(spark, target)
     archive = _open_archive(data_dir, target)

@@ -53,22 +53,20 @@ class DeliveredFiles:
         return replace(self, conditions=(*self.conditions, condition))
 
     def listing(self) -> DataFrame:
-        """The path and time of every file, without opening any."""
+        """The path and time of every admitted file, without opening any."""
         if self.paths is None:
-            return self._bundled().drop("file_text")
-        admitted = self._read_admitted("binaryFile").selectExpr(*_PATH_AND_TIME)
-        return self._chosen(self._with_dropped(admitted)).drop("file_text")
+            return self._bundled().where(f"startswith(file_path, {literal(self.scheme)})").drop("file_text")
+        return self._chosen(self._read_admitted("binaryFile").selectExpr(*_PATH_AND_TIME))
 
     def open(self) -> DataFrame:
         """The delivery as the module describes it."""
         if self.paths is None:
             return whole_files(widen(self._bundled(), "file_path"), self.scheme)
-        files = self._read_admitted(wholetext=True)
-        is_large = f"{_TEXT_BYTES} > {WHOLE_FILE_BYTES}"
-        small = whole_files(self._chosen(self._with_dropped(as_bundle(files.where(f"NOT ({is_large})")))), self.scheme)
-        large = self._read_admitted(wholetext=False).where(is_large)
+        small = self._read_admitted("text", wholetext=True).where(f"{_TEXT_BYTES} <= {WHOLE_FILE_BYTES}")
+        large = self._read_admitted("text").where(f"{_TEXT_BYTES} > {WHOLE_FILE_BYTES}")
+        whole = whole_files(self._chosen(self._with_dropped(as_bundle(small))), self.scheme)
         lines = self._chosen(large.selectExpr(*_PATH_AND_TIME, "_metadata.file_block_start AS split", "value"))
-        return small if lines.isEmpty() else small.unionByName(_line_by_line(lines))
+        return whole if lines.isEmpty() else whole.unionByName(_line_by_line(lines))
 
     def _bundled(self) -> DataFrame:
         return self._chosen(read_table(self.spark, self.data_dir, self.bundle))
@@ -76,7 +74,7 @@ class DeliveredFiles:
     def _chosen(self, files: DataFrame) -> DataFrame:
         return reduce(lambda rows, condition: rows.where(condition), self.conditions, files)
 
-    def _read_admitted(self, format: str = "text", **options) -> DataFrame:
+    def _read_admitted(self, format: str, **options) -> DataFrame:
         admitted = [path for path in self.paths if path.startswith(self.scheme)]
         if not admitted:
             raise ValueError(f"No input path is left: none of the {len(self.paths)} starts with {self.scheme!r}")

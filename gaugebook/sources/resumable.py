@@ -26,7 +26,8 @@ class ResumableLoad:
     """A run first writes the ``checked_lines`` of its files and then records these files as finished.
 
     Only the lines of recorded runs are ever read. The lines of a run that stopped in between stay invisible, and the
-    next run takes its files again. Runs into one target must not overlap.
+    next run takes its files again. A path is taken once, even if its header was wrong, so a repaired file needs a new
+    one. Runs into one target must not overlap.
     """
 
     def __init__(self, target: Target):
@@ -45,13 +46,12 @@ class ResumableLoad:
         with self._runs.new_batch("append") as begun:
             run = begun.number
         unfinished = files.listing().join(self._finished.read(), "file_path", "anti")
-        new = Lookup(unfinished, ["file_path"], oldest="coalesce(string(min(modified_at)), '9999')")
+        new = Lookup(unfinished, ["file_path"], oldest="string(min(modified_at))")
         log.info("Run %d finds %d new files", run, new.measured.n_rows)
         if not new.measured.n_rows:
             return None
         # The bound on the time reaches the scan, which then does not even open what is older than all new files.
-        oldest = f"to_timestamp_ntz({literal(new.measured.oldest)})"
-        recent = files.where(f"modified_at IS NULL OR modified_at >= {oldest}")
+        recent = files.where(f"modified_at >= to_timestamp_ntz({literal(new.measured.oldest)})")
         lines = checked_lines(new.join(recent.open(), "semi"))
         self._lines.append(lines.hint("rebalance", *LOAD_PARTITIONS), label=f"run{run}", partition_by=LOAD_PARTITIONS)
         return run, new.rows

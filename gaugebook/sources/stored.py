@@ -93,6 +93,8 @@ class StoredTable:
         reader = self.spark.read.format(self.format).options(**self.options)
         if paths:
             reader = reader.option("basePath", self.path)
+        elif not (schema or self.schema):
+            raise ValueError(f"There is no stored table in {self.path}")
         return reader.load(list(paths), schema=schema or self.schema)
 
     def _batch(self, name: str) -> Batch:

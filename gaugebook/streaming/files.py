@@ -12,7 +12,6 @@ from gaugebook.operators.grouping import aggregate, named
 from gaugebook.operators.periods import GRAINS
 from gaugebook.operators.readings import STATION_YEAR
 from gaugebook.operators.words import count_words
-from gaugebook.scratch import checkpoint
 from gaugebook.sources import delivery, station_csv
 from gaugebook.sources.target import TargetLike
 from gaugebook.streaming.runner import LiveJob
@@ -45,10 +44,13 @@ def stream_files_yearly_stats(
     results, skipped = job.results(STATION_YEAR, stats), job.table("skipped_files", other_files)
 
     def write_both(batch: DataFrame, label: str) -> None:
-        changed, unread = station_csv.split_off_skipped(checkpoint(batch))
-        if not skipped.has_label(label):
-            skipped.append(unread, label=label)
-        results.upsert(changed, label=label)
+        changed, unread = station_csv.split_off_skipped(batch.persist())
+        try:
+            if not skipped.has_label(label):
+                skipped.append(unread, label=label)
+            results.upsert(changed, label=label)
+        finally:
+            batch.unpersist()
 
     job.for_each_batch("results", groups, "update", results, write_both)
     job.run()

@@ -3,7 +3,7 @@
 import gzip
 import logging
 import os
-from datetime import UTC
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -160,3 +160,11 @@ def test_inventory_with_other_columns(spark, tmp_path, target):
     with pytest.raises(Exception, match="header does not conform"):
         inventory_import(spark, None, target, paths, "YEAR int, CODE string")
     assert_same_rows(target.table("inventory").read(), rows)
+
+
+def test_paths_of_another_scheme_are_left_for_a_later_load(spark, tmp_path, target):
+    bundled = [(path, datetime(2025, 1, 1), TWO_STATIONS) for path in ("s3a://days/a.csv", "hdfs:///b.csv")]
+    add_to_table(tmp_path, "observation_files", bundled)
+    loading.load_new_files(spark, str(tmp_path), target)
+    counts = loading.load_new_files(spark, str(tmp_path), target, scheme="hdfs")
+    assert_same_rows(counts, [("s3a://days/a.csv", 1, 2, 1), ("hdfs:///b.csv", 2, 2, 1)])

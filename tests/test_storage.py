@@ -34,6 +34,12 @@ def test_unfinished_write_is_invisible(spark, target, mode):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_reading_a_table_that_was_never_written(target):
+    assert target.collection("averages").read().isEmpty()
+    with pytest.raises(ValueError, match="no stored table"):
+        target.table("misspelt").read()
+
+
 def test_keyed_table_keeps_the_newest_rows_across_a_compaction(spark, target, monkeypatch):
     monkeypatch.setattr(stored, "MAX_UNCOMPACTED_BATCHES", 2)
     table = target.keyed_table("values", ["key"])
