@@ -1,5 +1,7 @@
 """Streams reach the result of their SQL whatever the batches, and when they are stopped at the worst moments."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -93,3 +95,21 @@ def test_loose_files_arriving_in_a_folder(spark, tmp_path, target):
     skipped = target.table("live_yearly_stats/mean_temp/skipped_files").read()
     assert_same_rows(skipped, [(f"file:{inbox}/other.csv", "other_header")])
     assert_same_rows(counts, [(STANDARD_HEADER, 2), ("A,,2020,1,1", 1), ("A,,2020,1,3", 1), ("two", 1), ("words", 1)])
+
+
+def test_stream_with_an_interval_follows_its_input_until_it_is_stopped(spark, tmp_path, target):
+    add_to_table(tmp_path, "text_files", [("first", "a b")])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(files.stream_word_count, spark, str(tmp_path), target, every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_to_table(tmp_path / "staged", "text_files", [("second", "b c")])
+            (tmp_path / "text_files.parquet/later.parquet").hardlink_to(next(tmp_path.glob("staged/*/*.parquet")))
+            while sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), [("a", 1), ("b", 2), ("c", 1)])
