@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gaugebook.functions.quoting import identifier
 from gaugebook.operators.grouping import aggregate
@@ -33,8 +33,9 @@ def salted_join(
 
     The rows are first counted by a hash bucket of their key. That shuffles little however many keys there are, and it
     bounds the broadcast list of overfull buckets by ``KEY_BUCKETS``. The rows of such a bucket are dealt out to as many
-    tasks as they need, and only that bucket of ``other`` is copied. The salt is the number of the input partition,
-    which splits identical rows too and is the same when a lost task runs again.
+    tasks as they need, and only that bucket of ``other`` is copied. The salt is a hash of the row plus the number of
+    its input partition: the hash splits a key that lies in one partition, and the number splits identical rows. Both
+    are the same when a lost task runs again.
 
     ``sizes`` gives the number of rows per key in a column ``n``, where the caller has it anyway.
     """
@@ -56,7 +57,8 @@ def salted_join(
         marked = side.selectExpr("*", bucket).join(overfull, "_bucket", "left")
         return marked.selectExpr("* EXCEPT (_bucket, _salts)", f"{salt} AS _salt")
 
-    dealt = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    hashable = ", ".join(identifier(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    dealt = with_salt(rows, f"int(pmod(bigint(hash({hashable})) + spark_partition_id(), coalesce(_salts, 1)))")
     copied = with_salt(other, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -97,15 +99,16 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return sizes.join(rows, "anti"), sizes.join(rows)
 
 
-def _bytes_of(schema: StructType, prefix: str = "") -> str:
-    """An expression for the size of one row in memory: a word for the nulls, a word per field, and the texts."""
-    terms = [f"{8 * (len(schema) + 1)}L"]
-    for field in schema:
-        column = prefix + identifier(field.name)
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length({column}), 0)")
-        elif isinstance(field.dataType, StructType):
-            terms.append(_bytes_of(field.dataType, f"{column}."))
-        elif isinstance(field.dataType, ArrayType | MapType):
-            raise ValueError(f"The size of {column} cannot be measured")
-    return " + ".join(terms)
+def _bytes_of(kind: DataType, value: str = "") -> str:
+    """An expression for the size in memory of a value, or of the whole row: a word for it, and what it holds."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"8L + coalesce(octet_length({value}), 0)"
+        case StructType():
+            prefix = f"{value}." if value else ""
+            return " + ".join(["8L", *(_bytes_of(field.dataType, prefix + identifier(field.name)) for field in kind)])
+        case ArrayType():
+            return f"coalesce(aggregate({value}, 24L, (n, item) -> n + {_bytes_of(kind.elementType, 'item')}), 8L)"
+        case MapType():
+            raise ValueError(f"The size of {value} cannot be measured")
+    return "8L"

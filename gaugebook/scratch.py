@@ -37,3 +37,13 @@ def checkpoint_and_measure(rows: DataFrame, /, **measures: str) -> tuple[DataFra
     observation = Observation()
     saved = checkpoint(rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
     return saved, Row(**observation.get)
+
+
+def without_size_estimate(saved: DataFrame) -> DataFrame:
+    """Return a checkpoint as a table of unknown size, for loops that join a table with itself.
+
+    A checkpoint inherits the estimate of its plan, and that of a join is the product of its sides. The number would
+    double its digits in every pass, until planning takes longer than the work.
+    """
+    spark = saved.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.javaRDD(), saved._jdf.schema()), spark)

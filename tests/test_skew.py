@@ -56,6 +56,19 @@ def test_no_task_gets_the_whole_hot_key(skewed, as_if_large, configure):
     assert largest_partition(running_total(skewed, ["key"], "id", "1")) < N_ROWS / 6
 
 
+def test_hot_key_that_starts_in_one_partition_is_spread(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    rows = spark.range(N_ROWS, numPartitions=1).selectExpr("'hot' AS key", "id", "map('a', id) AS tags")
+    joined = skew.salted_join(rows, frame(spark, "key string, label int", [("hot", 1)]), ["key"])
+    assert joined.count() == N_ROWS
+    assert largest_partition(joined) < N_ROWS / 6
+
+
+def test_lookup_measures_the_items_of_arrays(spark):
+    lists = spark.range(3).selectExpr("id", "if(id > 0, array_repeat(struct('four' AS word), 100), NULL) AS words")
+    assert skew.Lookup(lists, ["id"]).measured.n_bytes == 3 * 16 + 8 + 2 * (24 + 100 * 20)
+
+
 def test_lookup_is_broadcast_only_while_it_is_small(skewed, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 20_000)
