@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.readings import STATION_YEAR
 from gaugebook.operators.skew import Lookup, salted_join
-from gaugebook.scratch import without_size_estimate
+from gaugebook.scratch import pinned
 
 
 def link_sites(stations: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def link_sites(stations: DataFrame) -> DataFrame:
     while True:
         seen_from_behind = ids.toDF("ahead", "far_ahead", "far_least_id", "far_ring")
         targets = Lookup(seen_from_behind, ["ahead"], n_searching="count_if(far_ring IS NULL)")
-        targets.rows = without_size_estimate(targets.rows)
+        targets.rows = pinned(targets.rows)
         ids = targets.rows.toDF(*ids.columns)
         if not targets.measured.n_searching:
             break

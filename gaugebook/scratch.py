@@ -32,18 +32,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """Have the first action on the returned rows also compute one aggregate of them per keyword."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in measures.items())), observation
+
+
 def checkpoint_and_measure(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Row]:
     """Make a ``checkpoint`` and compute one aggregate of all rows per keyword, without a second pass over them."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
-    return saved, Row(**observation.get)
+    rows, observation = observed(rows, **measures)
+    return checkpoint(rows), Row(**observation.get)
 
 
-def without_size_estimate(saved: DataFrame) -> DataFrame:
-    """Return a checkpoint as a table of unknown size, for loops that join a table with itself.
+def pinned(rows: DataFrame) -> DataFrame:
+    """Fix how ``rows`` are computed, without copying them. Their shuffles run now, and lineage restores lost ones.
 
-    A checkpoint inherits the estimate of its plan, and that of a join is the product of its sides. The number would
-    double its digits in every pass, until planning takes longer than the work.
+    Every later use sees the same partitions and reuses those shuffles. Spark also forgets its estimate of their size,
+    which a loop needs if it joins a table with itself: the estimate would double its digits in every pass, checkpoint
+    or not, until planning takes longer than the work.
     """
-    spark = saved.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.javaRDD(), saved._jdf.schema()), spark)
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)

@@ -1,10 +1,13 @@
 """A key with a third of all rows is spread over tasks without changing any result."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from gaugebook.functions.moments import moments, pooled
 from gaugebook.operators import skew
+from gaugebook.operators.components import connected_components
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.ranking import running_total
 from tests.support import assert_same_rows, frame, physical_plan
@@ -77,6 +80,13 @@ def test_lookup_is_broadcast_only_while_it_is_small(skewed, configure, monkeypat
         assert ("SortMergeJoin" not in physical_plan(skew.Lookup(notes, ["key"]).join(skewed))) == is_broadcast
 
 
+def test_components_of_a_shuffled_path_and_a_hub(spark):
+    path = np.random.default_rng(0).permutation(120).tolist()
+    links = [*pairwise(path), *((299, leaf) for leaf in range(150, 299)), (130, 130), (141, 140)]
+    expected = [*((node, 0) for node in range(1, 120)), (141, 140), *((node, 150) for node in range(151, 300))]
+    assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", links)).rows, expected)
+
+
 def test_pooled_moments_keep_their_digits_for_large_close_values(spark):
     rows = spark.range(500).selectExpr("floor(sqrt(id)) AS part_no", "1e6 + id * id % 17 / 100 AS value")
     values = [row.value for row in rows.collect()]
