@@ -28,14 +28,16 @@ def train(
     offsets: np.ndarray,
     n_features: int,
     may_follow: np.ndarray,
-    n_epochs: int = 8,
+    n_epochs: int = 4,
     chains_per_step: int = 64,
     learning_rate: float = 0.5,
     penalty: float = 1e-3,
+    margin: float = 2.0,
 ) -> Crf:
     """Maximise the likelihood of the labels, less an L2 ``penalty``, by AdaGrad on random batches of chains.
 
-    ``may_follow[a, b]`` says whether label b can come after a. A chain starts as if after label 0.
+    ``may_follow[a, b]`` says whether label b can come after a. A chain starts as if after label 0. True labels are
+    handicapped by ``margin`` during training, so that they end up winning by about that much.
     """
     barred = np.where(may_follow, 0.0, _FORBIDDEN)
     weights = [np.zeros((n_features, len(barred))), np.zeros_like(barred)]
@@ -47,7 +49,7 @@ def train(
             chains = order[first : first + chains_per_step]
             tokens = ranges(offsets[chains], lengths[chains])
             model = Crf(weights[0], weights[1] + barred, barred[0])
-            slopes = gradient(model, features[:, tokens], labels[tokens], offsets_of(lengths[chains]))
+            slopes = gradient(model, features[:, tokens], labels[tokens], offsets_of(lengths[chains]), margin)
             for values, square, slope in zip(weights, squares, slopes, strict=True):
                 slope += penalty * values
                 square += slope**2
@@ -55,11 +57,14 @@ def train(
     return Crf(*(values.astype(np.float32) for values in (weights[0], weights[1] + barred, barred[0])))
 
 
-def gradient(model: Crf, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def gradient(
+    model: Crf, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, margin: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """The slopes of the negative log-likelihood for the emissions and the transitions, by forward-backward."""
     tokens, steps = _by_step(offsets)
     features, labels = features[:, tokens], labels[tokens]
     scores = _scores(model, features)
+    scores[np.arange(len(labels)), labels] -= margin
     factors, passes = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(model.transitions)
     forward, backward = _normalised(factors * np.exp(model.starts)), np.ones_like(factors)
     for before, now in _neighbours(steps):
