@@ -1,18 +1,14 @@
 """Normals, anomalies and network-wide series. All start from monthly means, so no station has more rows than months."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from gaugebook.functions.geo import HAS_PLACE
 from gaugebook.functions.moments import sample_stdev
-from gaugebook.functions.quoting import literal
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.readings import STATION_MONTH, STATION_YEAR
-from gaugebook.scratch import checkpoint
 
 MIN_YEARS_OF_NORMAL = 3
 CELL_DEGREES = 5
-MAX_YEARS_IN_ONE_MODEL = 1000
 
 _SAME_CALENDAR_MONTH = "PARTITION BY inventoryId, month"
 
@@ -89,47 +85,3 @@ def area_weighted_index(monthly_means: DataFrame, stations: DataFrame) -> DataFr
         n_cells="count(*)",
         anomaly=f"sum({area} * anomaly) / sum({area})",
     )
-
-
-def year_effects(monthly_means: DataFrame) -> DataFrame:
-    """Fit monthly mean = baseline of the station's calendar month + effect of the year, by least squares.
-
-    Subtracting the mean of each series of one station and calendar month removes the baselines, of which there are as
-    many as series. What remains is one equation per year. Spark sums their coefficients; the small system is then
-    solved directly, for the effects of least norm, which also covers years that no series connects.
-    """
-    series = f"OVER ({_SAME_CALENDAR_MONTH})"
-    centred = monthly_means.selectExpr(
-        "year", "avg", f"avg - avg(avg) {series} AS departure", f"sort_array(collect_list(year) {series}) AS years"
-    )
-    patterns = checkpoint(
-        aggregate(centred, ["year", "years"], n="count(*)", total="sum(avg)", departure="sum(departure)")
-    )
-    per_year = aggregate(patterns, ["year"], n_values="sum(n)", plain_avg="sum(total) / sum(n)")
-    years = sorted(row.year for row in per_year.select("year").take(MAX_YEARS_IN_ONE_MODEL + 1))
-    if len(years) > MAX_YEARS_IN_ONE_MODEL:
-        raise ValueError(f"There are over {MAX_YEARS_IN_ONE_MODEL} distinct years; validate the archive first")
-    if not years:
-        return per_year.selectExpr("*", "plain_avg AS adjusted_avg")
-
-    shares = ", ".join(f"sum(if(array_contains(years, {year}), n / size(years), 0D))" for year in years)
-    equations = sorted(
-        aggregate(
-            patterns, ["year"], n="sum(n)", total="sum(total)", departure="sum(departure)", shares=f"array({shares})"
-        ).collect()
-    )
-    _, n, total, departure, shared = map(np.array, zip(*equations, strict=True))
-    adjusted = _least_norm_solution(shared, departure) + total.sum() / n.sum()
-    cases = " ".join(f"WHEN {year} THEN {literal(value)}" for year, value in zip(years, adjusted, strict=True))
-    return per_year.selectExpr("*", f"CASE year {cases} END AS adjusted_avg")
-
-
-def _least_norm_solution(shared: np.ndarray, departure: np.ndarray) -> np.ndarray:
-    """Solve the Laplacian system of the years' overlaps so that each connected set of years sums to zero.
-
-    The connected sets are read from which overlaps exist, not from small singular values, which could not tell one weak
-    link among billions of series from a rounding error.
-    """
-    connected = np.linalg.matrix_power(shared > 0, len(shared))
-    laplacian = np.diag(shared.sum(axis=1)) - shared
-    return np.linalg.solve(laplacian + connected * shared.sum(axis=1, keepdims=True), departure)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.operators import climate
 from gaugebook.operators.readings import monthly_means
+from gaugebook.operators.year_effects import year_effects
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import TargetLike, open_target
 
@@ -40,4 +41,4 @@ def global_anomaly_index(spark: SparkSession, data_dir: str, metric: str = "mean
 
 def station_and_year_effects(spark: SparkSession, data_dir: str, metric: str = "mean_temp") -> DataFrame:
     """Estimate one yearly series for the network that stations which open, close or skip seasons do not bias."""
-    return climate.year_effects(monthly_means(read_observations(spark, data_dir), metric))
+    return year_effects(monthly_means(read_observations(spark, data_dir), metric))

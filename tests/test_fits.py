@@ -99,6 +99,18 @@ def check_year_effects(spark, data_dir: str) -> None:
     assert_same_rows(station_and_year_effects(spark, data_dir), years.itertuples())
 
 
+def test_year_effects_of_very_many_years(spark, tmp_path):
+    rows = [
+        observation(station, date(year, 1, 1), mean_temp=level + year % 7)
+        for station, level, years in (("early", 10.0, range(1000, 1600)), ("late", 30.0, range(1500, 2001)))
+        for year in years
+    ]
+    add_to_table(tmp_path, "observations", rows)
+    effects = station_and_year_effects(spark, str(tmp_path)).collect()
+    assert len(effects) == 1001
+    assert np.ptp([row.adjusted_avg - row.year % 7 for row in effects]) < 1e-9
+
+
 def test_year_effects(spark, data_dir):
     check_year_effects(spark, data_dir)
 
