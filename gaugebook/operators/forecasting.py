@@ -1,16 +1,17 @@
 """Forecasting each station's monthly means one year ahead."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from gaugebook.functions.quoting import literal
 from gaugebook.operators.climate import MIN_YEARS_OF_NORMAL
-from gaugebook.operators.models import fit_linear_model
 from gaugebook.operators.readings import STATION_MONTH
 from gaugebook.scratch import checkpoint_and_measure
 
 # A monthly mean of this many days counts half as much as one of countless days.
 HALF_WEIGHT_DAYS = 3
-# The ridge penalty pulls the forecast to the baseline with the force of this many rows; with fewer, nothing is learned.
-PRIOR_ROWS = 100
+# The ridge penalty pulls the forecast to the baseline with the force of this many rows.
+RIDGE_ROWS = 100
 
 _FEATURES = ("thin_month_bias", "last_departure", "last_year_departure")
 
@@ -20,18 +21,23 @@ def forecast_latest_year(monthly_means: DataFrame) -> DataFrame:
 
     The ``baseline`` is the plain mean of the same month in earlier years. A ridge regression learns by how much months
     depart from their own baselines, from three things known a year before: how far months with few days distort the
-    baseline, how the same month departed last time, and how the station's whole previous year departed.
+    baseline, how the same month departed last time, and how the station's whole previous year departed. It learns from
+    every earlier month that has a past; the fewer those are, the closer the forecast stays to the baseline.
     """
     history, latest = checkpoint_and_measure(_with_features(monthly_means), year="coalesce(max(year), 0)")
-    known = history.where(f"n_earlier >= {MIN_YEARS_OF_NORMAL}")
-    training, test = known.where(f"year < {latest.year}"), known.where(f"year = {latest.year}")
-    n_training, spread = training.selectExpr("count(*)", "stddev_pop(departure)").first()
-    if n_training >= PRIOR_ROWS and spread > 1e-6:
-        penalty = spread * PRIOR_ROWS / n_training
-        test = fit_linear_model(training, "departure", _FEATURES, fitIntercept=False, regParam=penalty).transform(test)
-    else:
-        test = test.selectExpr("*", "0D AS predicted")
-    return test.selectExpr(*STATION_MONTH, "avg AS actual", "baseline", "baseline + predicted AS predicted_avg")
+    weights = _ridge_weights(history.where(f"n_earlier > 0 AND year < {latest.year}"))
+    departure = " + ".join(f"{literal(weight)} * {name}" for weight, name in zip(weights, _FEATURES, strict=True))
+    test = history.where(f"n_earlier >= {MIN_YEARS_OF_NORMAL} AND year = {latest.year}")
+    return test.selectExpr(*STATION_MONTH, "avg AS actual", "baseline", f"baseline + {departure} AS predicted_avg")
+
+
+def _ridge_weights(training: DataFrame) -> np.ndarray:
+    """Solve the normal equations, whose sums take one pass. A feature that is always zero gets no weight."""
+    sums = [f"coalesce(sum({a} * {b}), 0D)" for a in _FEATURES for b in (*_FEATURES, "departure")]
+    n_rows, *found = training.selectExpr("greatest(count(*), 1)", *sums).first()
+    products, with_departure = np.hsplit(np.reshape(found, (len(_FEATURES), -1)), [len(_FEATURES)])
+    penalty = np.diag(RIDGE_ROWS * products.diagonal() / n_rows + 1e-6)
+    return np.linalg.solve(products + penalty, with_departure).ravel()
 
 
 def _with_features(monthly_means: DataFrame) -> DataFrame:

@@ -112,6 +112,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def logged(caplog, phrase: str) -> tuple:
+    """The values in the one log message whose wording has this phrase."""
+    (record,) = (record for record in caplog.records if phrase in record.msg)
+    return record.args
+
+
 def least_squares(predictors: Sequence, y: Sequence[float]) -> tuple[np.ndarray, float]:
     """The intercept and weights of the best linear fit, and its root mean squared error."""
     design = np.column_stack([np.ones(len(y)), *predictors])

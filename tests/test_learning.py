@@ -12,6 +12,7 @@ from tests.support import (
     add_to_table,
     assert_same_rows,
     least_squares,
+    logged,
     monthly_temperatures,
     read_pandas,
     rmse,
@@ -76,10 +77,19 @@ def test_forecast_matches_the_baseline_on_the_held_out_year(spark, data_dir, tar
     actual, baseline, predicted = np.array(forecasts.select("actual", "baseline", "predicted_avg").collect()).T
     assert rmse(predicted, actual) <= 1.05 * rmse(baseline, actual)
     assert rmse(predicted, baseline) > 0
-    assert "for the baseline" in caplog.text
+    assert logged(caplog, "for the baseline") == pytest.approx((rmse(predicted, actual), rmse(baseline, actual)))
     assert target.collection("predicted_averages").read().count() == len(expected)
 
 
+def test_four_years_are_enough_to_learn_from(spark, sample_dir, tmp_path):
+    recent = spark.read.parquet(f"{sample_dir}/observations.parquet").where("obs_year BETWEEN 2021 AND 2024")
+    recent.write.parquet(str(tmp_path / "observations.parquet"))
+    forecasts = learning.forecast_monthly_averages(spark, str(tmp_path))
+    actual, baseline, predicted = np.array(forecasts.select("actual", "baseline", "predicted_avg").collect()).T
+    assert (predicted != baseline).all()
+    assert rmse(predicted, actual) <= 1.1 * rmse(baseline, actual)
+
+
 def test_forecast_does_not_see_the_year_it_forecasts(spark, odd_dir, tmp_path):
     altered = spark.read.parquet(f"{odd_dir}/observations.parquet").selectExpr(
         "* EXCEPT (mean_temp)", "if(obs_year = 2023 AND abs(mean_temp) < 130, -mean_temp, mean_temp) AS mean_temp"
