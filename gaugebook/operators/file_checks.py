@@ -9,7 +9,7 @@ from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import HEADER_NAMES
 from gaugebook.scratch import checkpoint
 from gaugebook.sources.delivery import numbered_lines
-from gaugebook.sources.station_csv import IS_STANDARD, NAMES_THE_KEYS, standard_files, with_cells
+from gaugebook.sources.station_csv import IS_STANDARD, MONTH_KEYS, names_all, standard_files, with_cells
 
 # One bit per kind of cell, so that the kinds seen in a column add up to one number.
 _INTEGER, _FRACTION, _DATE, _TEXT = 1, 2, 4, 8
@@ -29,7 +29,7 @@ def header_report(delivery: DataFrame) -> DataFrame:
     status = f"""CASE
         WHEN header IS NULL THEN 'empty'
         WHEN {IS_STANDARD} THEN 'standard'
-        WHEN NOT ({NAMES_THE_KEYS}) THEN 'no_header'
+        WHEN NOT ({names_all(MONTH_KEYS)}) THEN 'no_header'
         WHEN size(missing) = 0 AND n_extra = 0 THEN 'same_columns'
         ELSE 'drifted'
     END"""

@@ -11,6 +11,7 @@ from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.periods import monthly_moments
 from gaugebook.operators.skew import Lookup, salted_join
 from gaugebook.schemas import HEADER_NAMES, MEASUREMENTS
+from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import rows_by_position, standard_files
 
 PERIOD_JOBS = ("average_by_year", "average_by_month", "stdev_by_year", "stdev_by_month")
@@ -22,14 +23,13 @@ _STATISTIC_AND_GRAIN = (
 )
 
 
-def check_requests(requests: DataFrame, files: DataFrame, scheme: str) -> DataFrame:
+def check_requests(requests: DataFrame, files: DeliveredFiles) -> DataFrame:
     """Add to each request its numbers of kept, dropped and missing paths, and its ``outcome``: a fault, or ``ok``."""
     metrics = [HEADER_NAMES[column].lower() for column in MEASUREMENTS]
-    with_kept = requests.selectExpr(
-        "*", f"filter(coalesce(input_paths, array()), path -> startswith(path, {literal(scheme)})) AS kept_paths"
-    )
+    kept = f"filter(coalesce(input_paths, array()), path -> startswith(path, {literal(files.scheme)}))"
+    with_kept = requests.selectExpr("*", f"transform({kept}, path -> {files.as_file_path('path')}) AS kept_paths")
     wanted = with_kept.selectExpr("request_id", "explode(kept_paths) AS file_path")
-    absent = salted_join(wanted, files.select("file_path"), ["file_path"], "anti")
+    absent = salted_join(wanted, files.listing(), ["file_path"], "anti")
     is_fit = "job_name <=> 'least_squares'"
     outcome = f"""CASE
         WHEN NOT ({IS_PERIOD_JOB} OR {is_fit}) THEN 'unknown_job'
@@ -49,7 +49,7 @@ def check_requests(requests: DataFrame, files: DataFrame, scheme: str) -> DataFr
     )
 
 
-def answer_from_files(accepted: DataFrame, delivery: DataFrame) -> DataFrame:
+def answer_from_files(accepted: DataFrame, files: DeliveredFiles) -> DataFrame:
     """Compute the ``value`` of checked mean and deviation requests, each over its own files.
 
     A file is parsed once, however many requests name it, and shrinks to monthly moments before it meets them.
@@ -57,9 +57,9 @@ def answer_from_files(accepted: DataFrame, delivery: DataFrame) -> DataFrame:
     wanted = accepted.selectExpr(
         "request_id", *_STATISTIC_AND_GRAIN, "lower(metric_column) AS metric", "explode(kept_paths) AS file_path"
     )
-    files = Lookup(wanted.select("file_path").distinct()).prefilter(standard_files(delivery))
+    delivery = standard_files(files.only(Lookup(wanted.select("file_path").distinct())).open())
     columns = {column: column for column in MEASUREMENTS}
-    parts = monthly_moments(rows_by_position(files, columns), columns, also_by=["file_path"])
+    parts = monthly_moments(rows_by_position(delivery, columns), columns, also_by=["file_path"])
     return _pool_per_request(salted_join(wanted, parts, ["file_path", "metric"])).drop("n")
 
 
@@ -73,7 +73,7 @@ def answer_from_archive(requests: DataFrame, observations: DataFrame, specs: Seq
         f"CASE lower(metric_column) {metric} END AS metric",
     )
     stations = Lookup(asked.selectExpr("inventoryId AS station_id").distinct())
-    parts = monthly_moments(stations.prefilter(observations), {spec.metric: spec.valid_value for spec in specs})
+    parts = monthly_moments(stations.join(observations, "semi"), {spec.metric: spec.valid_value for spec in specs})
     answers = _pool_per_request(salted_join(asked, parts.where("part.n > 0"), ["inventoryId", "metric"]))
     return answers.select("request_id", "year", "month", "n", "value")
 

@@ -83,10 +83,6 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(rows, self.rows, self.keys, how, sizes)
 
-    def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Drop rows without a partner if that takes no shuffle. For callers that aggregate first and join later."""
-        return self.join(rows, "semi") if self.is_small else rows
-
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that one task may hold from the larger ones, which are None if there are none.

@@ -31,7 +31,8 @@ def delivery_changes(lines: DataFrame, observations: DataFrame) -> DataFrame:
     """Per delivered station-year, the ``YEAR_SUMMARY`` of its winning file beside that of the rows it would replace."""
     winners = Lookup(winning_files(lines), STATION_AND_YEAR)
     old = {f"old_{name}": value for name, value in YEAR_SUMMARY.items()}
-    archived = aggregate(winners.prefilter(observations), STATION_AND_YEAR, **old)
+    replaced = winners.join(observations.select(*STATION_AND_YEAR, "mean_temp"), "semi")
+    archived = aggregate(replaced, STATION_AND_YEAR, **old)
     return winners.rows.join(archived, STATION_AND_YEAR, "left").selectExpr(
         "obs_year AS year",
         "station_id AS inventoryId",
@@ -73,7 +74,7 @@ def touched_monthly_stats(observations: DataFrame, winners: DataFrame, metric: s
     touched = Lookup(days.selectExpr(*STATION_MONTH_OF_DATE).distinct())
     archived = readings.by_date(observations, metric).selectExpr(*STATION_MONTH_OF_DATE, "obs_date", "value")
     kept = (
-        aggregate(touched.prefilter(archived), [*STATION_MONTH, "obs_date"], part=moments("value"))
+        aggregate(touched.join(archived, "semi"), [*STATION_MONTH, "obs_date"], part=moments("value"))
         .join(days, ["inventoryId", "obs_date"], "anti")
         .drop("obs_date")
     )

@@ -24,8 +24,8 @@ def check_job_requests(
 
     A requested path must be a file below ``paths`` or, without them, in the table ``observation_files``.
     """
-    files = DeliveredFiles(spark, data_dir, paths, scheme).listing()
-    checked = checkpoint(requests.check_requests(read_table(spark, data_dir, "job_requests"), files, scheme))
+    files = DeliveredFiles(spark, data_dir, paths, scheme)
+    checked = checkpoint(requests.check_requests(read_table(spark, data_dir, "job_requests"), files))
     open_target(spark, target).table("refused_requests").replace(checked.where("outcome != 'ok'").drop("kept_paths"))
     return checked.select("request_id", "outcome", "n_kept", "n_dropped", "n_missing")
 
@@ -44,14 +44,14 @@ def run_job_requests(
     target = open_target(spark, target)
     files = DeliveredFiles(spark, data_dir, paths, scheme)
     backlog = read_table(spark, data_dir, "job_requests")
-    checked = checkpoint(requests.check_requests(backlog, files.listing(), scheme))
+    checked = checkpoint(requests.check_requests(backlog, files))
     runnable = f"outcome = 'ok' AND {requests.IS_PERIOD_JOB}"
     target.table("requests_not_run").append(
         checked.where(f"NOT ({runnable})").selectExpr(
             "request_id", "job_name", "if(outcome = 'ok', 'other_job', outcome) AS reason"
         )
     )
-    answers = checkpoint(requests.answer_from_files(checked.where(runnable), files.open()))
+    answers = checkpoint(requests.answer_from_files(checked.where(runnable), files))
     for statistic, collection in COLLECTION_OF_STATISTIC.items():
         results = answers.where(f"statistic = '{statistic}'").drop("statistic").withColumnRenamed("value", statistic)
         target.save_results(collection, results)

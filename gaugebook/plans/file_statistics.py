@@ -1,9 +1,10 @@
 """Statistics of one named column, straight from station CSV files.
 
 The jobs read the files, folders or patterns in ``paths``; without them, the table ``observation_files``. Nothing is
-cleaned: repeated lines count again, markers such as 9999.9 count as numbers, and null keys form groups. Paths that do
-not start with ``scheme`` and files with another header are not read, but listed in the table ``skipped_files``. With
-``any_layout``, columns are found by their names in each file's own header, so any metric can be used.
+cleaned: repeated lines and paths count again, markers such as 9999.9 count as numbers, and null keys form groups.
+Paths that do not start with ``scheme`` and files with another header are not read, but listed in the table
+``skipped_files``. With ``any_layout``, columns are found by their names in each file's own header, so any metric can be
+used, and only the monthly jobs need a column ``Month``.
 
 ``station`` only labels the run in the log. The files alone decide which stations appear.
 """
@@ -19,15 +20,20 @@ from gaugebook.operators.periods import GRAINS, in_period_order, period_statisti
 from gaugebook.operators.readings import HAS_STATION_YEAR
 from gaugebook.operators.regression import aux_means
 from gaugebook.plans.least_squares import save_predictions
-from gaugebook.schemas import COLLECTION_OF_STATISTIC
-from gaugebook.scratch import checkpoint_and_measure
+from gaugebook.schemas import COLLECTION_OF_STATISTIC, MEASUREMENTS
+from gaugebook.scratch import checkpoint_and_measure, observed, pinned
 from gaugebook.sources import station_csv
 from gaugebook.sources.delivery import DeliveredFiles
-from gaugebook.sources.station_csv import DEFAULT_SCHEME, SKIP_COLUMNS
+from gaugebook.sources.station_csv import DEFAULT_SCHEME, MONTH_KEYS, SKIP_COLUMNS, YEAR_KEYS
 from gaugebook.sources.target import Target, TargetLike, open_target
 
 log = logging.getLogger(__name__)
 
+_SKIP_COUNTS = {
+    "n_dropped": "count_if(skip_reason = 'other_scheme')",
+    "n_unreadable": "count_if(skip_reason != 'other_scheme')",
+}
+
 
 def average_by_year(
     spark: SparkSession,
@@ -40,7 +46,7 @@ def average_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station and year, and append the result to ``averages``."""
-    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
+    delivery = _open(DeliveredFiles(spark, data_dir, paths, scheme))
     return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "year", any_layout)
 
 
@@ -55,7 +61,7 @@ def average_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Average a column of CSV files per station, year and month, and append the result to ``averages``."""
-    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
+    delivery = _open(DeliveredFiles(spark, data_dir, paths, scheme))
     return _save_statistic(delivery, open_target(spark, target), station, metric, "avg", "month", any_layout)
 
 
@@ -70,7 +76,7 @@ def stdev_by_year(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station and year, and append the result to ``stdev``."""
-    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
+    delivery = _open(DeliveredFiles(spark, data_dir, paths, scheme))
     return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "year", any_layout)
 
 
@@ -85,7 +91,7 @@ def stdev_by_month(
     any_layout: bool = False,
 ) -> DataFrame:
     """Compute a CSV column's sample deviation per station, year and month, and append the result to ``stdev``."""
-    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
+    delivery = _open(DeliveredFiles(spark, data_dir, paths, scheme))
     return _save_statistic(delivery, open_target(spark, target), station, metric, "stdev", "month", any_layout)
 
 
@@ -101,15 +107,13 @@ def least_squares_group_count(
     any_layout: bool = False,
 ) -> DataFrame:
     """Count the groups of year, station and aux value in CSV files, which a least-squares fit would take as points."""
-    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
+    delivery = _open(DeliveredFiles(spark, data_dir, paths, scheme))
     groups = aux_means(_read_rows(delivery, {"value": metric, "aux": aux}, any_layout), "value", "aux", SKIP_COLUMNS)
     counts, found = _compute_and_report(
         aggregate(groups, SKIP_COLUMNS, n_groups="count(*)"),
         open_target(spark, target),
         n_groups="coalesce(sum(if(skip_reason IS NULL, n_groups, 0)), 0)",
     )
-    if not found.n_results:
-        _require_a_path(delivery)
     log.info("Predicting %s from %s (station %s) takes %d groups", metric, aux, station, found.n_groups)
     return counts.selectExpr("coalesce(sum(n_groups), 0) AS n_groups")
 
@@ -129,12 +133,10 @@ def predicted_averages_from_files(
     One marker would ruin a line, so this job, unlike the others, leaves out impossible values and rows without keys.
     """
     target = open_target(spark, target)
-    delivery = DeliveredFiles(spark, data_dir, paths, scheme).open()
+    delivery = _open(DeliveredFiles(spark, data_dir, paths, scheme))
     usable = f"{HAS_STATION_YEAR} AND {measured('value', metric)} AND {measured('x', aux)}"
     rows = _read_rows(delivery, {"value": metric, "x": aux}, any_layout).where(f"skip_reason IS NOT NULL OR {usable}")
-    groups, found = _compute_and_report(aux_means(rows, "value", "x", SKIP_COLUMNS), target)
-    if not found.n_results:
-        _require_a_path(delivery)
+    groups, _ = _compute_and_report(aux_means(rows, "value", "x", SKIP_COLUMNS), target)
     points = groups.withColumnRenamed("avg", "y")
     return save_predictions(target, points, "predicted_averages_from_files", metric.lower(), aux.lower())
 
@@ -149,7 +151,7 @@ def read_files_by_header(
     """Compute monthly means of possible temperatures and pressures over CSV files of different layouts."""
     columns = {"mean_temp": "Mean_Temp", "mean_pressure": "Mean_Pressure"}
     means = aggregate(
-        station_csv.rows_by_header(DeliveredFiles(spark, data_dir, paths, scheme).open(), columns),
+        station_csv.rows_by_header(DeliveredFiles(spark, data_dir, paths, scheme).open(count_repeats=True), columns),
         [*named(GRAINS["month"]), *SKIP_COLUMNS],
         n_rows="count(*)",
         avg_temp=f"avg(mean_temp) FILTER (WHERE {plausible('mean_temp')})",
@@ -162,46 +164,48 @@ def read_files_by_header(
 def _save_statistic(
     delivery: DataFrame, target: Target, station: str | None, metric: str, statistic: str, grain: str, any_layout: bool
 ) -> DataFrame:
-    """Compute one statistic at one grain in a single pass over the files, and append it in period order."""
+    """Compute one statistic at one grain, and append it in period order. It is computed and written once."""
     log.info("Computing the %s of %s by %s (station %s)", statistic, metric, grain, station)
-    rows = _read_rows(delivery, {"value": metric}, any_layout)
-    groups = period_statistic(rows, "value", statistic, grain, also_by=SKIP_COLUMNS)
-    results, found = _compute_and_report(in_period_order(groups, "skipped_path"), target)
-    if not found.n_results:
-        _require_a_path(delivery)
-    target.save_results(COLLECTION_OF_STATISTIC[statistic], results, grain=grain, metric=metric.lower())
-    return results
+    rows = _read_rows(delivery, {"value": metric}, any_layout, MONTH_KEYS if grain == "month" else YEAR_KEYS)
+    groups = pinned(in_period_order(period_statistic(rows, "value", statistic, grain, SKIP_COLUMNS), "skipped_path"))
+    counted, skip_counts = observed(groups, **_SKIP_COUNTS)
+    to_save, _ = station_csv.split_off_skipped(counted)
+    target.save_results(COLLECTION_OF_STATISTIC[statistic], to_save, grain=grain, metric=metric.lower())
+    return _report_skipped(groups, target, Row(**skip_counts.get))
 
 
-def _read_rows(delivery: DataFrame, values: Mapping[str, str], any_layout: bool) -> DataFrame:
+def _open(files: DeliveredFiles) -> DataFrame:
+    if files.paths is None and files.listing().isEmpty():
+        raise ValueError("No input path is left: no file has the accepted scheme")
+    return files.open(count_repeats=True)
+
+
+def _read_rows(
+    delivery: DataFrame, values: Mapping[str, str], any_layout: bool, keys: Sequence[str] = YEAR_KEYS
+) -> DataFrame:
+    """Read the metric as ``value`` and any other column, which may also be the month, under its own result name."""
     if any_layout:
         station_csv.require_named_columns(delivery, values.values())
-        return station_csv.rows_by_header(delivery, values)
-    columns = {result: station_csv.numeric_column(name) for result, name in values.items()}
+        return station_csv.rows_by_header(delivery, values, keys)
+    columns = {
+        result: station_csv.numeric_column(name, MEASUREMENTS if result == "value" else (*MEASUREMENTS, "obs_month"))
+        for result, name in values.items()
+    }
     return station_csv.rows_by_position(delivery, columns)
 
 
 def _compute_and_report(groups: DataFrame, target: Target, **measures: str) -> tuple[DataFrame, Row]:
-    """Run an aggregation that was grouped by ``SKIP_COLUMNS`` too, and store the list of skipped files.
+    """Run an aggregation that was grouped by ``SKIP_COLUMNS`` too; return its results and the ``measures``."""
+    groups, found = checkpoint_and_measure(groups, **_SKIP_COUNTS, **measures)
+    return _report_skipped(groups, target, found), found
 
-    Return the results, and beside them their number ``n_results`` and the ``measures``.
-    """
-    groups, found = checkpoint_and_measure(
-        groups,
-        n_results="count_if(skip_reason IS NULL)",
-        n_dropped="count_if(skip_reason = 'other_scheme')",
-        n_unreadable="count_if(skip_reason != 'other_scheme')",
-        **measures,
-    )
+
+def _report_skipped(groups: DataFrame, target: Target, found: Row) -> DataFrame:
+    """Store the skipped files among the groups, and return the other groups."""
     results, skipped = station_csv.split_off_skipped(groups)
     if found.n_dropped or found.n_unreadable:
         report = target.table("skipped_files")
         report.append(skipped)
         message = "Dropped %d paths of another scheme and skipped %d files with another header; see %s"
         log.warning(message, found.n_dropped, found.n_unreadable, report.path)
-    return results, found
-
-
-def _require_a_path(delivery: DataFrame) -> None:
-    if delivery.where("admitted").isEmpty():
-        raise ValueError("No input path is left: no file has the accepted scheme")
+    return results

@@ -21,9 +21,10 @@ def aux_mean_features(
 
     The vector is returned as the array ``predicted_avg``. Groups whose aux value is null or NaN are left out.
     """
-    groups = regression.aux_means(read_observations(spark, data_dir), metric, aux)
-    log.info("%d groups have no number in %s", groups.where(f"NOT {regression.has_number(aux)}").count(), aux)
-    features = regression.aux_features(in_period_order(groups, aux), aux)
+    ordered = in_period_order(regression.aux_means(read_observations(spark, data_dir), metric, aux), aux)
+    groups, found = checkpoint_and_measure(ordered, n_left_out=f"count_if(NOT {regression.has_number(aux)})")
+    log.info("%d groups have no number in %s", found.n_left_out, aux)
+    features = regression.aux_features(groups, aux)
     return features.withColumn("predicted_avg", vector_to_array("predicted_avg"))
 
 

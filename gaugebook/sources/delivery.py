@@ -7,30 +7,30 @@ An opened *delivery* has one row per piece of a file:
 - ``header``: the first line of the file, null if the file is empty;
 - ``file_text``, and ``first_line``, the number of the line that it starts with.
 
-Small files are one piece, so that the header comes with the lines at no cost and nothing is shuffled. Larger files are
-read in splits by many tasks and are one piece per line; numbering these takes a checkpoint of them.
+A bundled file is one piece. A loose file is read in splits, whatever its size, and each line is a piece. A first
+scan notes how each split begins and how many lines it has; that small table gives the lines of the second scan their
+header and their number, so they are never copied.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions import text
-from gaugebook.functions.quoting import literal, literals
-from gaugebook.operators.ranking import number_rows
+from gaugebook.functions.quoting import literal
+from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup, widen
+from gaugebook.scratch import pinned
+from gaugebook.sources import folders
 from gaugebook.sources.tables import read_table
 
-WHOLE_FILE_BYTES = 32 * 2**20
-
-_PATH_AND_TIME = (
-    "_metadata.file_path AS file_path",
-    "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at",
-)
-# Spark unpacks files with these endings; their text is taken to be ten times their size.
-_TEXT_BYTES = "_metadata.file_size * if(_metadata.file_name RLIKE '[.](bz2|deflate|gz|lz4|snappy|zst)$', 10, 1)"
+_MODIFIED_AT = "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at"
 _BYTE_ORDER_MARK = literal("\ufeff")
 
 
@@ -38,7 +38,7 @@ _BYTE_ORDER_MARK = literal("\ufeff")
 class DeliveredFiles:
     """The files, folders and patterns in ``paths`` or, without them, the files in the table ``bundle``.
 
-    Only paths that start with ``scheme`` are admitted. It is an error if none of the given ``paths`` is.
+    Only paths that start with ``scheme``, as they are given, are admitted. It is an error if none of ``paths`` is.
     """
 
     spark: SparkSession
@@ -47,56 +47,84 @@ class DeliveredFiles:
     scheme: str = ""
     bundle: str = "observation_files"
     conditions: tuple[str, ...] = ()
+    wanted: Lookup | None = None
 
     def where(self, condition: str) -> "DeliveredFiles":
-        """Keep the files that meet a condition on ``file_path`` and ``modified_at``; the others are never opened."""
+        """Keep the files that meet a condition on ``modified_at``; the others are never opened."""
         return replace(self, conditions=(*self.conditions, condition))
 
+    def only(self, wanted: Lookup) -> "DeliveredFiles":
+        """Keep the files of the ``listing`` whose ``file_path`` is wanted; the others are never opened."""
+        return replace(self, wanted=wanted)
+
+    def as_file_path(self, path: str) -> str:
+        """An expression that spells a path as the column ``file_path`` does: ``file:///a`` is ``file:/a``."""
+        return path if self.paths is None else f"regexp_replace({path}, '^([^/]+:)///', '$1/')"
+
     def listing(self) -> DataFrame:
-        """The path and time of every admitted file, without opening any."""
+        """The ``file_path`` of every admitted file, without opening any."""
         if self.paths is None:
-            return self._bundled().where(f"startswith(file_path, {literal(self.scheme)})").drop("file_text")
-        return self._chosen(self._read_admitted("binaryFile").selectExpr(*_PATH_AND_TIME))
+            return self._bundled().where(f"startswith(file_path, {literal(self.scheme)})").select("file_path")
+        scan = self._scan("binaryFile")
+        times = scan.selectExpr(f"{_decoded('_metadata.file_path')} AS file_path", _MODIFIED_AT)
+        return self._chosen(self._paths_table(_files_of(scan)).join(times, "file_path", "left")).select("file_path")
+
+    def open(self, count_repeats: bool = False) -> DataFrame:
+        """The delivery as the module describes it.
 
-    def open(self) -> DataFrame:
-        """The delivery as the module describes it."""
+        A file that several of the ``paths`` name comes once, or with ``count_repeats`` once for each of them.
+        """
         if self.paths is None:
             return whole_files(widen(self._bundled(), "file_path"), self.scheme)
-        small = self._read_admitted("text", wholetext=True).where(f"{_TEXT_BYTES} <= {WHOLE_FILE_BYTES}")
-        large = self._read_admitted("text").where(f"{_TEXT_BYTES} > {WHOLE_FILE_BYTES}")
-        whole = whole_files(self._chosen(self._with_dropped(as_bundle(small))), self.scheme)
-        lines = self._chosen(large.selectExpr(*_PATH_AND_TIME, "_metadata.file_block_start AS split", "value"))
-        return whole if lines.isEmpty() else whole.unionByName(_line_by_line(lines))
+        scan = self._scan("text")
+        files = self._paths_table(self._as_often_as_named(_files_of(scan)) if count_repeats else _files_of(scan))
+        pieces, splits = _line_by_line(self._chosen(scan.selectExpr("value", "_metadata", _MODIFIED_AT)), files)
+        dropped = [] if self.wanted else [path for path in self.paths if not path.startswith(self.scheme)]
+        for unread, admitted in ((files.join(splits, "file_path", "anti"), True), (self._paths_table(dropped), False)):
+            blank = ("'' AS file_text", "1L AS first_line", "cast(NULL AS timestamp_ntz) AS modified_at")
+            without_text = self._chosen(unread.selectExpr("file_path", f"{admitted} AS admitted", *blank))
+            pieces = pieces.unionByName(without_text, allowMissingColumns=True)
+        return pieces
 
     def _bundled(self) -> DataFrame:
-        return self._chosen(read_table(self.spark, self.data_dir, self.bundle))
+        files = self._chosen(read_table(self.spark, self.data_dir, self.bundle))
+        return self.wanted.join(files, "semi") if self.wanted else files
 
     def _chosen(self, files: DataFrame) -> DataFrame:
         return reduce(lambda rows, condition: rows.where(condition), self.conditions, files)
 
-    def _read_admitted(self, format: str, **options) -> DataFrame:
+    def _admitted_paths(self) -> list[str]:
         admitted = [path for path in self.paths if path.startswith(self.scheme)]
         if not admitted:
             raise ValueError(f"No input path is left: none of the {len(self.paths)} starts with {self.scheme!r}")
-        return self.spark.read.load(admitted, format, recursiveFileLookup=True, **options)
+        return admitted
 
-    def _with_dropped(self, files: DataFrame) -> DataFrame:
-        """Add the paths of another scheme as empty files, so that jobs can report them."""
-        dropped = [path for path in self.paths if not path.startswith(self.scheme)]
-        if not dropped:
-            return files
-        unread = self.spark.sql(f"SELECT explode(array({literals(dropped)})) AS file_path, '' AS file_text")
-        return files.unionByName(unread, allowMissingColumns=True)
+    def _scan(self, format: str) -> DataFrame:
+        if self.wanted:
+            # These names are a part of the listing that Spark itself holds in order to plan a scan.
+            patterns = [folders.as_pattern(row.file_path) for row in self.wanted.rows.collect()]
+        else:
+            patterns = self._admitted_paths()
+        return self.spark.read.load(patterns, format, recursiveFileLookup=True)
+
+    def _as_often_as_named(self, files: list[str]) -> list[str]:
+        named = Counter(root.rstrip("/") for path in self._admitted_paths() for root in folders.glob(self.spark, path))
+        times = {file: sum(named[root] for root in accumulate(file.split("/"), "{}/{}".format)) for file in files}
+        return [file for file in files for _ in range(max(1, times[file]))]
+
+    def _paths_table(self, paths: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
 def as_bundle(whole_texts: DataFrame) -> DataFrame:
     """Give the rows of Spark's text source in ``wholetext`` mode the columns of a table of files."""
     content = f"if(startswith(value, {_BYTE_ORDER_MARK}), substr(value, 2), value)"
-    return whole_texts.selectExpr(*_PATH_AND_TIME, f"{content} AS file_text")
+    path = _decoded("_metadata.file_path")
+    return whole_texts.selectExpr(f"{path} AS file_path", _MODIFIED_AT, f"{content} AS file_text")
 
 
 def whole_files(files: DataFrame, scheme: str = "") -> DataFrame:
-    """Make a delivery of rows that hold a ``file_path`` and the whole ``file_text``. They may be a stream."""
+    """Make a delivery of rows that hold a ``file_path`` and the whole ``file_text``."""
     return files.selectExpr(
         "*",
         f"startswith(file_path, {literal(scheme)}) AS admitted",
@@ -129,7 +157,38 @@ def bundled_text_lines(files: DataFrame) -> DataFrame:
     return files.selectExpr(f"explode({text.lines_of('file_text')}) AS line")
 
 
-def _line_by_line(in_splits: DataFrame) -> DataFrame:
-    lines = number_rows(in_splits.withColumnRenamed("value", "file_text"), ["file_path"], ["split"])
-    headers = Lookup(lines.where("position = 1").selectExpr("file_path", "file_text AS header"), ["file_path"])
-    return headers.join(lines).selectExpr("* EXCEPT (split, position)", "true AS admitted", "position AS first_line")
+def _line_by_line(scan: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces of a text scan, those of a file as often as ``files`` has its path; and the table of its splits."""
+    place = ("_metadata.file_path AS location", "_metadata.file_block_start AS split")
+    lines = pinned(scan.selectExpr(*place, "modified_at", "value AS file_text", "monotonically_increasing_id() AS row"))
+    # With a collect_set among the aggregates, Spark hashes the lines; for min_by of a text alone it would sort them.
+    splits = aggregate(
+        lines,
+        ["location", "split"],
+        n="count(*)",
+        last_row="max(row)",
+        opening="min_by(file_text, row)",
+        modified_at="collect_set(modified_at)[0]",
+    )
+    so_far = "OVER (PARTITION BY location ORDER BY split ROWS UNBOUNDED PRECEDING)"
+    described = splits.selectExpr(
+        "* EXCEPT (last_row, opening)",
+        f"{_decoded('location')} AS file_path",
+        f"first(opening) {so_far} AS header",
+        f"sum(n) {so_far} - last_row AS shift",
+    )
+    starts = Lookup(described.join(files, "file_path"), ["location", "split"])
+    pieces = starts.join(lines.drop("modified_at"), sizes=starts.rows).selectExpr(
+        "file_path", "modified_at", "file_text", "true AS admitted", "header", "row + shift AS first_line"
+    )
+    return pieces, starts.rows
+
+
+def _decoded(location: str) -> str:
+    """An expression for the path of a file that Spark names by a URI, in which a plus sign is no space."""
+    return f"url_decode(replace({location}, '+', '%2B'))"
+
+
+def _files_of(scan: DataFrame) -> list[str]:
+    """The ``file_path`` of every file that Spark has listed for a scan. Empty files are listed but never scanned."""
+    return [unquote(location).replace(":///", ":/", 1) for location in scan.inputFiles()]

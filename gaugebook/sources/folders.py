@@ -1,5 +1,6 @@
-"""The two file-system calls that Spark has no DataFrame form of. They work on every scheme that Spark can read."""
+"""The file-system calls that Spark has no DataFrame form of. They work on every scheme that Spark can read."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -12,12 +13,43 @@ def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that only this path fits."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder of exactly this name."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that does not exist yet."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not in use."""
+    (file_system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from gaugebook.functions.quoting import literal
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import TABLES
@@ -45,14 +44,11 @@ class ResumableLoad:
         """The first half of ``run``. Return the run's number and its files, or None if no file is new."""
         with self._runs.new_batch("append") as begun:
             run = begun.number
-        unfinished = files.listing().join(self._finished.read(), "file_path", "anti")
-        new = Lookup(unfinished, ["file_path"], oldest="string(min(modified_at))")
+        new = Lookup(files.listing().join(self._finished.read(), "file_path", "anti"))
         log.info("Run %d finds %d new files", run, new.measured.n_rows)
         if not new.measured.n_rows:
             return None
-        # The bound on the time reaches the scan, which then does not even open what is older than all new files.
-        recent = files.where(f"modified_at >= to_timestamp_ntz({literal(new.measured.oldest)})")
-        lines = checked_lines(new.join(recent.open(), "semi"))
+        lines = checked_lines(files.only(new).open())
         self._lines.append(lines.hint("rebalance", *LOAD_PARTITIONS), label=f"run{run}", partition_by=LOAD_PARTITIONS)
         return run, new.rows
 

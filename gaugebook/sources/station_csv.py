@@ -26,18 +26,21 @@ SKIP_COLUMNS = ("skipped_path", "skip_reason")
 
 IS_STANDARD = f"header <=> {literal(STANDARD_HEADER)}"
 
-_KEY_COLUMNS = ("station_id", "obs_year", "obs_month")
-# A condition on the column ``names``, which lists a header's names in lower case.
-NAMES_THE_KEYS = " AND ".join(f"array_contains(names, {literal(HEADER_NAMES[key].lower())})" for key in _KEY_COLUMNS)
+YEAR_KEYS = ("station_id", "obs_year")
+MONTH_KEYS = (*YEAR_KEYS, "obs_month")
 
-# Why a file cannot be read in each of the two ways; null if it can.
+# Why a file cannot be read by position; null if it can.
 _NOT_BY_POSITION = f"if(admitted, if({IS_STANDARD}, NULL, 'other_header'), 'other_scheme')"
-_NOT_BY_HEADER = f"if(admitted, if({NAMES_THE_KEYS}, NULL, 'no_header'), 'other_scheme')"
 
 
-def numeric_column(header_name: str) -> str:
-    """Find the observation column for the name of a measurement, or the month, in the standard header; ignore case."""
-    choices = {HEADER_NAMES[column].lower(): column for column in (*MEASUREMENTS, "obs_month")}
+def names_all(keys: Iterable[str]) -> str:
+    """Whether the column ``names``, which lists a header's names in lower case, has those of all the key columns."""
+    return " AND ".join(f"array_contains(names, {literal(HEADER_NAMES[key].lower())})" for key in keys)
+
+
+def numeric_column(header_name: str, allowed: Iterable[str] = MEASUREMENTS) -> str:
+    """Find the observation column, among those allowed, for a name in the standard header; ignore case."""
+    choices = {HEADER_NAMES[column].lower(): column for column in allowed}
     if header_name.lower() not in choices:
         names = ", ".join(HEADER_NAMES[column] for column in choices.values())
         raise ValueError(f"Unknown column {header_name!r}; choose from {names}")
@@ -75,21 +78,23 @@ def rows_by_position(delivery: DataFrame, values: Mapping[str, str]) -> DataFram
     Empty, missing and unparsable cells are null, and surplus cells are ignored. See ``SKIP_COLUMNS`` for other files.
     """
     lines = _lines_or_skips(delivery, _NOT_BY_POSITION)
-    return _typed(with_cells(lines, OBSERVATION_COLUMNS, only=[*_KEY_COLUMNS, *values.values()]), values)
+    return _typed(with_cells(lines, OBSERVATION_COLUMNS, only=[*MONTH_KEYS, *values.values()]), values)
 
 
-def rows_by_header(delivery: DataFrame, values: Mapping[str, str]) -> DataFrame:
+def rows_by_header(delivery: DataFrame, values: Mapping[str, str], keys: Iterable[str] = MONTH_KEYS) -> DataFrame:
     """Like ``rows_by_position`` for files of any layout, with ``values`` given as ``{result: name in the header}``.
 
-    Names ignore case and quotes, the first of a repeated name counts, and a column that a file lacks is null.
+    Names ignore case and quotes, the first of a repeated name counts, and a column that a file lacks is null. A file is
+    skipped only if it lacks one of the ``keys``.
     """
-    wanted = {key: HEADER_NAMES[key] for key in _KEY_COLUMNS} | dict(values)
+    wanted = {key: HEADER_NAMES[key] for key in MONTH_KEYS} | dict(values)
     places = {
         f"{column}_place": f"int(array_position(names, lower({literal(name)}))) - 1"
         for column, name in wanted.items()
     }
+    skip_reason = f"if(admitted, if({names_all(keys)}, NULL, 'no_header'), 'other_scheme')"
     parsed = (
-        _lines_or_skips(_with_names(delivery).selectExpr("*", *named(places)), _NOT_BY_HEADER)
+        _lines_or_skips(_with_names(delivery).selectExpr("*", *named(places)), skip_reason)
         .selectExpr("*", f"{cells.raw_cells('line')} AS cells")
         .selectExpr("*", *named({column: cells.unquote(f"get(cells, {column}_place)") for column in wanted}))
     )
@@ -166,6 +171,6 @@ def _lines_or_skips(delivery: DataFrame, skip_reason: str) -> DataFrame:
 
 
 def _typed(parsed: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    keys = {key: cells.convert(key, OBSERVATION_COLUMNS[key]) for key in _KEY_COLUMNS}
+    keys = {key: cells.convert(key, OBSERVATION_COLUMNS[key]) for key in MONTH_KEYS}
     numbers = {result: cells.convert(column, "double") for result, column in values.items()}
     return parsed.selectExpr("file_path", *SKIP_COLUMNS, *named(keys | numbers))

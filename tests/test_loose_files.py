@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from gaugebook.catalog import JOBS
-from gaugebook.plans import file_statistics, inventory_sql, loading, word_counts, word_counts_sql
+from gaugebook.plans import backlog, file_statistics, inventory_sql, loading, word_counts, word_counts_sql
 from gaugebook.plans.inventory import inventory_import
 from gaugebook.schemas import STANDARD_HEADER
-from gaugebook.sources import delivery
+from gaugebook.scratch import shared_folder
 from tests.support import add_to_table, assert_matches_sql, assert_same_rows, read_pandas, specification, write_files
 
 TWO_STATIONS = f"{STANDARD_HEADER}\n007,2020-01-01,2020,1,1,,,,,,,\n007,2020-01-02,2020,1,3,,,,,,,\nB,,2019,5,4\n"
@@ -30,10 +30,10 @@ def unpacked(odd_dir, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("unpacked")
     rows = []
     for i, (_, modified_at, text) in enumerate(read_pandas(odd_dir, "observation_files").itertuples(index=False)):
-        if text:
-            write_files(folder, {f"files/{i}.csv": text})
-            os.utime(folder / f"files/{i}.csv", (0, modified_at.replace(tzinfo=UTC).timestamp()))
-            rows.append((f"s3a:{folder}/files/{i}.csv", modified_at, text))
+        name = f"files/{i} a+b%20[é].csv"
+        write_files(folder, {name: text})
+        os.utime(folder / name, (0, modified_at.replace(tzinfo=UTC).timestamp()))
+        rows.append((f"s3a:{folder}/{name}", modified_at, text))
     add_to_table(folder, "observation_files", rows)
     return folder
 
@@ -42,9 +42,8 @@ def unpacked(odd_dir, tmp_path_factory) -> Path:
 @pytest.mark.parametrize(
     "name", ["stdev_by_month", "read_files_by_header", "check_file_headers", "quarantine_observation_lines"]
 )
-def test_loose_files_give_the_same_rows(spark, unpacked, configure, monkeypatch, name, in_splits):
+def test_loose_files_give_the_same_rows(spark, unpacked, configure, name, in_splits):
     if in_splits:
-        monkeypatch.setattr(delivery, "WHOLE_FILE_BYTES", 1000)
         configure("spark.sql.files.maxPartitionBytes", "2000")
         configure("spark.sql.files.openCostInBytes", "0")
     any_scheme = {} if name == "check_file_headers" else {"scheme": ""}
@@ -93,6 +92,8 @@ def test_any_column_of_any_layout_can_be_used(spark, tmp_path, caplog):
 def test_bad_arguments_fail_before_anything_is_stored(spark, odd_dir, tmp_path, target):
     with pytest.raises(ValueError, match="Unknown column 'Humidity'"):
         file_statistics.average_by_year(spark, odd_dir, target, metric="Humidity")
+    with pytest.raises(ValueError, match="Unknown column 'Month'"):
+        file_statistics.average_by_year(spark, odd_dir, target, metric="Month")
     with pytest.raises(ValueError, match="Unknown column 'ID'"):
         file_statistics.least_squares_group_count(spark, odd_dir, target, aux="ID")
     with pytest.raises(ValueError, match="No input path is left"):
@@ -113,16 +114,63 @@ def test_compressed_files_are_unpacked(spark, tmp_path):
     assert result.collect() == [(2019, "B", 4.0), (2020, "007", 2.0)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10, 10_000])
-def test_later_load_does_not_open_older_files(spark, tmp_path, target, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(delivery, "WHOLE_FILE_BYTES", whole_file_bytes)
-    old = Path(write_files(tmp_path / "in", {"a.csv.gz": ""})) / "a.csv.gz"
+def test_small_and_split_files_are_admitted_alike(spark, tmp_path, target, configure, as_if_large):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    large = STANDARD_HEADER + "".join(f"\nlarge,,2021,1,{n}" for n in range(201))
+    folder = write_files(tmp_path / "in", {"small.csv": TWO_STATIONS, "large.csv": large, "empty.csv": ""})
+    result = file_statistics.average_by_year(spark, None, target, paths=[f"file://{folder}"], scheme="file://")
+    assert result.collect() == [(2019, "B", 4.0), (2020, "007", 2.0), (2021, "large", 100.0)]
+    assert_same_rows(target.table("skipped_files").read(), [(f"file:{folder}/empty.csv", "other_header")])
+
+
+@pytest.mark.parametrize("second", ["deep/a b.csv", "", "de*"])
+def test_file_that_is_named_twice_counts_twice(spark, tmp_path, second):
+    folder = write_files(tmp_path, {"deep/a b.csv": TWO_STATIONS})
+    paths = [f"{folder}/deep/a b.csv", f"{folder}/{second}"]
+    result = file_statistics.stdev_by_year(spark, None, paths=paths, scheme="")
+    assert_same_rows(result, [(2019, "B", 0.0), (2020, "007", (4 / 3) ** 0.5)])
+    assert_same_rows(loading.check_file_headers(spark, None, paths).select("status", "n_lines"), [("standard", 3)])
+
+
+def test_statistics_copy_no_lines(spark, tmp_path):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+    lines = "".join(f"\nA,,2021,1,{n},{hash(str(n))}" for n in range(50_000))
+    before, paths = stored_bytes(), [write_files(tmp_path, {"a.csv": STANDARD_HEADER + lines})]
+    assert file_statistics.average_by_year(spark, None, paths=paths, scheme="").collect() == [(2021, "A", 24_999.5)]
+    assert stored_bytes() - before < len(lines) / 100
+
+
+def test_only_monthly_jobs_need_a_month(spark, tmp_path):
+    paths = [write_files(tmp_path, {"a.csv": "ID,Year,Snow,Gust\nA,2020,1,7\nA,2020,4,8"})]
+    arguments = {"metric": "Snow", "paths": paths, "scheme": "", "any_layout": True}
+    assert file_statistics.average_by_year(spark, None, **arguments).collect() == [(2020, "A", 2.5)]
+    assert file_statistics.least_squares_group_count(spark, None, aux="Gust", **arguments).collect() == [(2,)]
+    assert file_statistics.average_by_month(spark, None, **arguments).isEmpty()
+
+
+def test_requests_find_loose_files_and_open_no_others(spark, tmp_path, as_if_large):
+    # The second file is deliberately corrupt, so that opening it would fail the run.
+    folder = write_files(tmp_path / "in", {"a b.csv": TWO_STATIONS, "unasked.csv.gz": "no gzip", "empty.csv": ""})
+    wanted = [[f"file://{folder}/a b.csv", f"file:{folder}/empty.csv"], [f"file:{folder}/a%20b.csv"]]
+    request = {"job_name": "average_by_year", "metric_column": "Mean_Temp"}
+    add_to_table(tmp_path, "job_requests", [request | {"request_id": n, "input_paths": wanted[n]} for n in (0, 1)])
+    arguments = {"data_dir": str(tmp_path), "paths": [f"file://{folder}"], "scheme": "file"}
+    checked = backlog.check_job_requests(spark, **arguments)
+    assert_same_rows(checked, [(0, "ok", 2, 0, 0), (1, "path_not_found", 1, 0, 1)])
+    answers = backlog.run_job_requests(spark, **arguments)
+    assert_same_rows(answers, [(0, 2019, None, "B", 4.0), (0, 2020, None, "007", 2.0)])
+
+
+def test_late_arrival_does_not_reopen_newer_finished_files(spark, tmp_path, target):
+    finished = Path(write_files(tmp_path / "in", {"a.csv.gz": ""})) / "a.csv.gz"
     # The second content is deliberately corrupt, so that opening the file again would fail the run.
     for run, content in enumerate([gzip.compress(TWO_STATIONS.encode()), b"no gzip"], 1):
-        old.write_bytes(content)
-        os.utime(old, (0, 86400))
-        write_files(old.parent, {f"new{run}.csv": TWO_STATIONS})
-        counts = loading.load_new_files(spark, None, target, [str(old.parent)], scheme="")
+        finished.write_bytes(content)
+        write_files(finished.parent, {f"late [{run}]*.csv": TWO_STATIONS})
+        os.utime(finished.parent / f"late [{run}]*.csv", (0, 86400))
+        counts = loading.load_new_files(spark, None, target, [str(finished.parent)], scheme="")
     assert_same_rows(counts.drop("file_path"), [(1, 2, 1), (1, 2, 1), (2, 2, 1)])
 
 
@@ -138,7 +186,7 @@ def test_later_load_leaves_finished_files_alone(spark, tmp_path, target):
 def test_word_count_writes_one_line_per_word(spark, odd_dir, tmp_path, target):
     counts = word_counts.word_count(spark, None, target, unpack(odd_dir, "text_files", tmp_path / "in"))
     assert_matches_sql(counts, odd_dir, word_counts_sql.WORD_COUNT)
-    lines = target.table("word_counts", format="text").read()
+    lines = spark.read.text(target.path("word_counts"))
     assert_same_rows(lines, [(f"{word}: {count}",) for word, count in counts.collect()])
 
 
@@ -151,6 +199,17 @@ def test_inventory_import_replaces_all_that_was_there(spark, odd_dir, tmp_path,
     paths = unpack(odd_dir, "inventory_files", tmp_path / "in")
     for _ in range(2):
         assert_matches_sql(inventory_import(spark, odd_dir, target, paths), odd_dir, inventory_sql.INVENTORY_IMPORT)
+    assert_matches_sql(spark.read.parquet(target.path("inventory")), odd_dir, inventory_sql.INVENTORY_IMPORT)
+
+
+def test_inventory_takes_its_columns_from_the_header(spark, tmp_path, target, caplog):
+    paths = [write_files(tmp_path / "in", {"a.csv": 'CODE,WBAN,NAME,YEAR,JAN\n007,99,"Hill, top",2011,5\n'})]
+    as_text = inventory_import(spark, None, target, paths, by_header=True)
+    assert as_text.first().asDict() == {"CODE": "007", "WBAN": "99", "NAME": "Hill, top", "YEAR": "2011", "JAN": "5"}
+    assert inventory_import(spark, None, target, paths, infer_types=True).collect() == [(7, 99, "Hill, top", 2011, 5)]
+    assert "read by position" not in caplog.text
+    inventory_import(spark, None, target, paths)
+    assert "a.csv is read by position although its header is 'CODE," in caplog.text
 
 
 def test_inventory_with_other_columns(spark, tmp_path, target):
@@ -159,7 +218,7 @@ def test_inventory_with_other_columns(spark, tmp_path, target):
     assert_same_rows(inventory_import(spark, None, target, paths, "CODE string, YEAR int"), rows)
     with pytest.raises(Exception, match="header does not conform"):
         inventory_import(spark, None, target, paths, "YEAR int, CODE string")
-    assert_same_rows(target.table("inventory").read(), rows)
+    assert_same_rows(spark.read.parquet(target.path("inventory")), rows)
 
 
 def test_paths_of_another_scheme_are_left_for_a_later_load(spark, tmp_path, target):

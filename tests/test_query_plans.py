@@ -5,10 +5,13 @@ import re
 import pytest
 
 from gaugebook.catalog import JOBS
+from gaugebook.operators import updates
 from gaugebook.operators.periods import period_statistic
+from gaugebook.operators.skew import Lookup
 from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import checked_lines, quarantined_lines, rows_by_position
-from tests.support import physical_plan
+from gaugebook.sources.tables import read_table
+from tests.support import frame, physical_plan
 
 SHUFFLES = {
     "period_summary": 2,
@@ -62,3 +65,18 @@ def test_each_line_is_parsed_and_judged_once(spark, odd_dir, configure):
     means = physical_plan(period_statistic(rows_by_position(delivery, {"value": "mean_temp"}), "value", "avg", "year"))
     bad_lines = physical_plan(quarantined_lines(checked_lines(delivery)))
     assert means.count("from_csv") == bad_lines.count("from_csv") == bad_lines.count("bad_period") == 1
+
+
+def test_selective_jobs_restrict_their_input_however_many_keys_they_want(spark, odd_dir, target, as_if_large):
+    winners = updates.winning_messages(read_table(spark, odd_dir, "observation_feed"))
+    refreshed = updates.touched_monthly_stats(read_table(spark, odd_dir, "observations"), winners, "mean_temp")
+    assert "LeftSemi" in physical_plan(refreshed)
+    for name in ("requested_station_stats", "delivery_changes"):
+        assert "LeftSemi" in physical_plan(JOBS[name](spark, odd_dir))
+
+    files = DeliveredFiles(spark, odd_dir)
+    assert files.only(Lookup(files.listing().limit(2))).open().count() == 2
+
+    table = target.keyed_table("values", ["key"])
+    table.upsert(frame(spark, "key string, value int", [("a", 1), ("b", 2), (None, 3)]))
+    assert {row.value for row in table.read(only=frame(spark, "key string", [("a",), (None,)])).collect()} == {1, 3}
