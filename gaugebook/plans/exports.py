@@ -23,8 +23,8 @@ def export_sorted_monthly_report(
     target = open_target(spark, target)
     name = f"monthly_report/{metric}"
     means = periods.period_statistic(read_observations(spark, data_dir), metric, "avg", "month")
-    target.table(name, format="csv", **_CSV_FOR_WRITING).replace(periods.in_period_order(means))
-    report = target.table(name, means.schema, "csv", **_CSV_FOR_READING).read()
+    target.published(name, format="csv", **_CSV_FOR_WRITING).replace(periods.in_period_order(means))
+    report = target.published(name, means.schema, "csv", **_CSV_FOR_READING).read()
     return number_rows(report.selectExpr("*", "_metadata.file_name"), [], ["file_name"]).drop("file_name")
 
 
@@ -37,7 +37,7 @@ def export_station_documents(
     """
     values = readings.by_year(read_observations(spark, data_dir), metric)
     documents = periods.station_documents(values, read_table(spark, data_dir, "stations"))
-    stored = open_target(spark, target).table(f"station_documents/{metric}", format="json").replace(documents)
+    stored = open_target(spark, target).published(f"station_documents/{metric}", format="json").replace(documents)
     return stored.selectExpr("inventoryId", "station_name", "posexplode(series) AS (place, item)").selectExpr(
         "inventoryId", "station_name", "place + 1 AS item_no", "item.*"
     )

@@ -3,16 +3,21 @@
 Those that read its next edition take the CSV files in ``paths`` or, without them, the table ``inventory_files``.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.functions.quoting import literal
 from gaugebook.operators import inventory, readings
+from gaugebook.schemas import INVENTORY_HEADER
 from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import inventory_rows
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.sources.target import TargetLike, open_target
 
+log = logging.getLogger(__name__)
+
 
 def inventory_import(
     spark: SparkSession,
@@ -20,18 +25,24 @@ def inventory_import(
     target: TargetLike = None,
     paths: Sequence[str] | None = None,
     schema: str | None = None,
+    by_header: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Replace the whole ``inventory`` collection by the rows of the CSV files, and return what it then holds.
 
     A new collection first takes the data folder's inventory, so that the edition before the import is on record too.
-    Files in ``paths`` with other columns need a ``schema`` that follows their header, such as ``"ID string, N int"``.
+
+    Cells go by position, with a warning if a header is not the usual one. For files in ``paths`` with other columns,
+    ``by_header`` takes the names from the header, which all files must share. Those columns are text, which keeps
+    leading zeros, unless ``infer_types`` is set or a ``schema`` such as ``"ID string, N int"`` follows the header.
     """
-    if schema is None:
-        edition = inventory_rows(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files").open())
-    elif paths:
-        edition = spark.read.csv(list(paths), schema, header=True, escape='"', enforceSchema=False)
+    if schema or by_header or infer_types:
+        if not paths:
+            raise ValueError("Reading by the header needs the paths of the files")
+        dialect = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
+        edition = spark.read.csv(list(paths), schema, inferSchema=infer_types, **dialect)
     else:
-        raise ValueError("A schema needs the paths of the files that it describes")
+        edition = _read_by_position(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files"))
     collection = open_target(spark, target).collection("inventory", edition.schema)
     if data_dir and not collection.exists():
         collection.replace(read_table(spark, data_dir, "inventory"))
@@ -41,7 +52,7 @@ def inventory_import(
 
 def inventory_changes(spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Show which station-years an import would add, remove or change, before it replaces the inventory."""
-    edition = inventory_rows(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files").open())
+    edition = _read_by_position(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files"))
     return inventory.changes(read_table(spark, data_dir, "inventory"), edition)
 
 
@@ -62,3 +73,10 @@ def inventory_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station-months that are listed but were never loaded, or loaded but never listed."""
     return inventory.reconcile(read_table(spark, data_dir, "inventory"), read_observations(spark, data_dir))
+
+
+def _read_by_position(files: DeliveredFiles) -> DataFrame:
+    delivery = files.open()
+    if odd := delivery.where(f"header != {literal(INVENTORY_HEADER)}").select("file_path", "header").first():
+        log.warning("%s is read by position although its header is %r; consider by_header", *odd)
+    return inventory_rows(delivery)

@@ -21,7 +21,7 @@ def word_count(
     """Count every word, the empty one included, and write one ``word: count`` line each to ``word_counts``."""
     counts = checkpoint(words.count_words(read_text_lines(spark, data_dir, paths)))
     report = counts.selectExpr("concat(word, ': ', cnt) AS value")
-    open_target(spark, target).table("word_counts", format="text").replace(report)
+    open_target(spark, target).published("word_counts", format="text").replace(report)
     return counts
 
 

@@ -32,6 +32,7 @@ HEADER_NAMES = dict(zip(OBSERVATION_COLUMNS, STANDARD_HEADER.split(","), strict=
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 MONTH_COUNTS = tuple(f"n_{month}" for month in MONTHS)
+INVENTORY_HEADER = ",".join(["ID", "Name", "Year", *(month.capitalize() for month in MONTHS)])
 INVENTORY_COLUMNS = {
     "station_id": "string",
     "station_name": "string",

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from gaugebook import scratch
 from gaugebook.schemas import COLLECTIONS
+from gaugebook.sources.published import PublishedTable
 from gaugebook.sources.stored import KeyedTable, StoredTable
 
 
@@ -68,18 +69,26 @@ class Target:
         """A table that is appended to or replaced as a whole."""
         return StoredTable(self.spark, self.path(name), schema, format, options)
 
+    def published(
+        self, name: str, schema: str | StructType | None = None, format: str = "parquet", **options
+    ) -> PublishedTable:
+        """A table that is only ever replaced, in a folder that any program can read as it is."""
+        return PublishedTable(self.spark, self.path(name), self.path(f"_history/{name}"), schema, format, options)
+
     def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
         """A table that takes upserts and deletes."""
         if schema is not None:
             schema = StructType([*schema, StructField("deleted", BooleanType())])
         return KeyedTable(self.table(name, schema), keys)
 
-    def collection(self, name: str, schema: StructType | None = None) -> StoredTable | ConnectorCollection:
+    def collection(
+        self, name: str, schema: StructType | None = None
+    ) -> StoredTable | PublishedTable | ConnectorCollection:
         """One of the shared ``COLLECTIONS``, read with its usual schema unless another is given."""
         table = self.table(name, schema or COLLECTIONS[name])
-        if not self.connector:
-            return table
-        return ConnectorCollection(table, name, table.schema, self.connector, self.connector_options)
+        if self.connector:
+            return ConnectorCollection(table, name, table.schema, self.connector, self.connector_options)
+        return self.published(name, table.schema) if name == "inventory" else table
 
     def save_results(self, collection: str, rows: DataFrame, **labels: str | int) -> None:
         """Append rows to a collection, with the labels and the time as columns that tell them from other results."""
