@@ -61,7 +61,7 @@ def merge_feed_into_archive(spark: SparkSession, data_dir: str, target: TargetLi
     feed = read_table(spark, data_dir, "observation_feed")
     rejected = updates.rejected_messages(feed).distinct()
     target.keyed_table("rejected_messages", ["message_id"]).upsert(rejected)
-    archive.replace(checkpoint(updates.newer_messages(feed, archive.merged_messages())), updates.STATION_DAY)
+    archive.merge(checkpoint(updates.newer_messages(feed, archive.merged_messages())))
     return archive.read()
 
 

@@ -1,34 +1,43 @@
-"""The stored archive of observations, divided so that a change rewrites only the parts it touches."""
+"""The stored archive of observations, in which a change rewrites only the files that hold a changed row."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.functions.quoting import literals
+from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup
 from gaugebook.schemas import OBSERVATION_COLUMNS, TABLES
 from gaugebook.sources import folders
-from gaugebook.sources.stored import Batch, StoredTable
+from gaugebook.sources.stored import StoredTable
 
-ROWS_PER_BUCKET = 2_000_000_000
+ROWS_PER_FILE = 4_000_000
 
-_SCHEMA = f"{TABLES['observations']}, message_id bigint, withdrawn boolean, bucket int"
-_PARTITION_COLUMNS = ("obs_year", "bucket")
-_NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+_STATION_DAY = ("station_id", "obs_date")
+_FILE_ORDER = ("obs_year", *_STATION_DAY, "mean_temp")
+_COLUMNS = (*OBSERVATION_COLUMNS, "message_id")
+_PARTS = {
+    "rows": f"{TABLES['observations']}, message_id bigint",
+    "retired": "file_name string",
+    "merged": "station_id string, obs_date date, message_id bigint",
+}
 
 
 class Archive:
-    """Observations partitioned by year and by a hash bucket of the station.
+    """Observations in Parquet files of bounded size, sorted by year, station and day.
 
-    A batch holds whole partitions, and the newest batch that has a partition supplies it. Rows from the feed keep their
-    ``message_id``, and a withdrawal stays as a hidden row, so that an older message can never undo it. The archive
-    expects one writer at a time.
+    A change is one batch of up to three tables: the new files (``rows``), the names of the files that they replace
+    (``retired``), and the ids of the feed messages that it applied (``merged``). Those ids outlive their rows, so a
+    message that was merged once never returns, not even after a delivery has replaced its year. The archive expects one
+    writer at a time.
 
     A new archive starts from the observations in ``seed``, if any. They are stored together with the first change,
-    which saves writing them twice. The size of that first write decides how many buckets there are.
+    which saves writing them twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None):
-        self._table = StoredTable(spark, f"{folder.rstrip('/')}/archive", _SCHEMA)
+        self._spark = spark
+        self._table = StoredTable(spark, f"{folder.rstrip('/')}/archive")
         self._seed = seed
 
     def exists(self) -> bool:
@@ -36,71 +45,57 @@ class Archive:
 
     def read(self) -> DataFrame:
         """All stored observations, with the ``message_id`` of those that came from the feed."""
-        rows = self._read(self.partitions())
-        return rows.where("withdrawn IS NOT TRUE").select(*OBSERVATION_COLUMNS, "message_id")
+        return self.read_with_files().drop("file_name")
+
+    def read_with_files(self) -> DataFrame:
+        """Like ``read``, with the ``file_name`` of each row. Retired files are not opened."""
+        rows = self._read_part("rows").selectExpr("*", "_metadata.file_name")
+        retired = _file_names(self._read_part("retired"))
+        return rows.where(f"file_name NOT IN ({literals(retired)})") if retired else rows
 
     def merged_messages(self) -> DataFrame:
-        """The feed messages that are in force, withdrawals included."""
-        return self._read(self.partitions()).where("message_id IS NOT NULL")
-
-    def replace(self, rows: DataFrame, keys: list[str]) -> None:
-        """Store ``rows`` in place of all archived rows that agree with one of them in ``keys``."""
-        replaced_keys = Lookup(rows.select(*keys).distinct())
-        if self.exists():
-            self._rewrite_touched(rows, replaced_keys)
-        elif self._seed is None:
-            self._start(rows, rows.count())
+        """Per station-day that the feed has changed, the greatest ``message_id`` merged so far."""
+        return aggregate(self._read_part("merged"), _STATION_DAY, message_id="max(message_id)")
+
+    def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store observations in place of all archived rows that agree with one of them in ``keys``."""
+        self._change(rows.select(*keys).distinct(), rows.selectExpr("*", "bigint(NULL) AS message_id"))
+
+    def merge(self, messages: DataFrame) -> None:
+        """Let each message, at most one per station-day, replace or withdraw the rows of its day."""
+        merged = messages.select(*_STATION_DAY, "message_id")
+        self._change(messages.select(*_STATION_DAY), messages.where("withdrawn IS NOT TRUE"), merged)
+
+    def _change(self, keys: DataFrame, added: DataFrame, merged: DataFrame | None = None) -> None:
+        removed, touched = Lookup(keys), []
+        if not self.exists():
+            old = self._read_part("rows")
+            old = old if self._seed is None else old.unionByName(self._seed, allowMissingColumns=True)
+            least_files = self._spark.sparkContext.defaultParallelism
+        elif removed.measured.n_rows:
+            stored = self.read_with_files()
+            touched = _file_names(removed.join(stored.select(*removed.keys, "file_name"), "semi"))
+            old = stored.where(f"file_name IN ({literals(touched)})" if touched else "false")
+            least_files = max(1, len(touched))
         else:
-            kept = replaced_keys.join(self._seed, "anti")
-            self._start(kept.unionByName(rows, allowMissingColumns=True), self._seed.count())
-
-    def partitions(self) -> dict[str, str]:
-        """The current folder of each partition, by the partition's name."""
-        batches = self._table.current_batches()
-        return {name: f"{batch.folder}/{name}" for batch in batches for name in self._partitions_in(batch)}
-
-    def _start(self, rows: DataFrame, expected_rows: int) -> None:
-        n_buckets = max(1, math.ceil(expected_rows / ROWS_PER_BUCKET))
-        with self._table.new_batch("replace", label=f"buckets{n_buckets}") as batch:
-            self._write(self._in_buckets(rows, n_buckets), batch)
-
-    def _rewrite_touched(self, rows: DataFrame, replaced_keys: Lookup) -> None:
-        added = self._in_buckets(rows, int(self._table.current_batches()[0].label.removeprefix("buckets")))
-        touched = _partition_names(added)
-        if not touched:
             return
-        # A row's year may contradict its date, so replaced rows are looked for in all years of their buckets.
-        buckets = {name.partition("/")[2] for name in touched}
-        nearby = {name: folder for name, folder in self.partitions().items() if name.partition("/")[2] in buckets}
-        if "obs_year" not in replaced_keys.keys:
-            touched |= _partition_names(replaced_keys.join(self._read(nearby), "semi"))
-        kept = replaced_keys.join(self._read({name: nearby[name] for name in touched & nearby.keys()}), "anti")
+        n_files = max(least_files, round((old.count() + added.count()) / ROWS_PER_FILE))
+        rows = removed.join(old, "anti").select(*_COLUMNS).union(added.select(*_COLUMNS))
         with self._table.new_batch("append") as batch:
-            self._write(kept.unionByName(added), batch)
-            for emptied in touched - self._partitions_in(batch):
-                folders.touch(self._table.spark, f"{batch.folder}/{emptied}/_EMPTY")
-
-    def _read(self, partitions: dict[str, str]) -> DataFrame:
-        return self._table.read_folders(list(partitions.values())).drop("batch")
-
-    def _in_buckets(self, rows: DataFrame, n_buckets: int) -> DataFrame:
-        placed = rows.selectExpr("*", f"int(pmod(xxhash64(station_id), {n_buckets})) AS bucket")
-        no_rows = self._read({})
-        return no_rows.unionByName(placed, allowMissingColumns=True).select(*no_rows.columns)
-
-    def _partitions_in(self, batch: Batch) -> set[str]:
-        found = folders.glob(self._table.spark, f"{batch.folder}/obs_year=*/bucket=*")
-        return {"/".join(folder.split("/")[-2:]) for folder in found}
-
-    @staticmethod
-    def _write(rows: DataFrame, batch: Batch) -> None:
-        # Rebalancing merges the small partitions and splits the one of a hot station.
-        rows.hint("rebalance", *_PARTITION_COLUMNS).write.partitionBy(*_PARTITION_COLUMNS).parquet(batch.folder)
-
-
-def _partition_names(rows: DataFrame) -> set[str]:
-    """The partitions that rows fall into: one name per folder, so never more than a listing of the archive holds."""
-    return {
-        f"obs_year={_NULL_IN_FOLDER_NAME if year is None else year}/bucket={bucket}"
-        for year, bucket in rows.select(*_PARTITION_COLUMNS).distinct().collect()
-    }
+            in_order = rows.repartitionByRange(n_files, *_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
+            in_order.write.option("maxRecordsPerFile", 2 * ROWS_PER_FILE).parquet(f"{batch.folder}/rows")
+            if touched:
+                names = self._spark.sql(f"SELECT explode(array({literals(touched)})) AS file_name")
+                names.write.parquet(f"{batch.folder}/retired")
+            if merged is not None:
+                merged.write.parquet(f"{batch.folder}/merged")
+
+    def _read_part(self, part: str) -> DataFrame:
+        paths = (f"{batch.folder}/{part}" for batch in self._table.current_batches())
+        written = [path for path in paths if folders.exists(self._spark, path)]
+        return self._spark.read.schema(_PARTS[part]).parquet(*written)
+
+
+def _file_names(rows: DataFrame) -> list[str]:
+    """The distinct values of ``file_name``: never more than Spark's own listing of the archive holds."""
+    return [row.file_name for row in rows.select("file_name").distinct().collect()]

@@ -1,12 +1,13 @@
 """Updates of a stored archive are repeatable and rewrite only what they touch."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from gaugebook.catalog import JOBS
 from gaugebook.plans import archive_updates, previews, summaries
+from gaugebook.schemas import STANDARD_HEADER
 from gaugebook.sources import archive
 from tests.odd_tables import message, observation
 from tests.support import add_to_table, assert_matches_sql, assert_same_rows, specification
@@ -20,7 +21,7 @@ def test_second_run_changes_nothing(spark, odd_dir, target, name):
 
 @pytest.mark.parametrize("name", ["merge_feed_into_archive", "refresh_monthly_results"])
 def test_feed_that_grows_between_runs(spark, odd_dir, tmp_path, target, monkeypatch, as_if_large, name):
-    monkeypatch.setattr(archive, "ROWS_PER_BUCKET", 3000)
+    monkeypatch.setattr(archive, "ROWS_PER_FILE", 1000)
     messages = pq.read_table(f"{odd_dir}/observation_feed.parquet").to_pylist()
     (tmp_path / "observations.parquet").symlink_to(f"{odd_dir}/observations.parquet")
     for half in (messages[::2], messages[1::2]):
@@ -29,20 +30,52 @@ def test_feed_that_grows_between_runs(spark, odd_dir, tmp_path, target, monkeypa
     assert_matches_sql(result, odd_dir, specification(name))
 
 
-def test_merge_rewrites_only_the_touched_partitions(spark, tmp_path, target):
-    def merge(*messages: dict) -> dict[str, str]:
+@pytest.fixture
+def merge(spark, tmp_path, target):
+    """A function that adds messages to the feed, merges it, and returns the rows per file of the archive."""
+
+    def add_and_merge(*messages: dict) -> dict[str, int]:
         add_to_table(tmp_path, "observation_feed", messages)
         archive_updates.merge_feed_into_archive(spark, str(tmp_path), target)
-        return archive.Archive(spark, target.folder).partitions()
+        return dict(archive.Archive(spark, target.folder).read_with_files().groupBy("file_name").count().collect())
+
+    return add_and_merge
+
+
+def test_one_message_rewrites_one_file_even_of_a_hot_station(tmp_path, merge, monkeypatch):
+    monkeypatch.setattr(archive, "ROWS_PER_FILE", 100)
+    days = [date(2020, 1, 1) + timedelta(n // 5) for n in range(1500)]
+    add_to_table(tmp_path, "observations", [observation("hot", day, mean_temp=1.0) for day in days])
+    first = merge()
+    second = merge(message(1, "2025-01-01", "hot", "2020-06-01", 9.0))
+    (retired,), (written,) = first.keys() - second.keys(), second.keys() - first.keys()
+    assert len(first) >= 12
+    assert second[written] == first[retired] - 4 < 200
 
+
+def test_withdrawal_finds_misfiled_rows_and_outlasts_older_messages(spark, tmp_path, target, merge):
     misfiled = observation("A", date(2020, 1, 1), mean_temp=2.0, obs_year=1999)
     add_to_table(tmp_path, "observations", [observation("A", date(2019, 1, 1), mean_temp=1.0), misfiled])
-    first = merge()
-    second = merge(message(2, "2025-01-01", "A", "2020-01-01", None))
-    rewritten = {name for name, folder in second.items() if first.get(name) != folder}
-    assert rewritten == {"obs_year=1999/bucket=0", "obs_year=2020/bucket=0"}
-    assert merge(message(1, "2025-01-02", "A", "2020-01-01", 5.0)) == second
+    merge()
+    after_withdrawal = merge(message(2, "2025-01-01", "A", "2020-01-01", None))
+    assert merge(message(1, "2025-01-02", "A", "2020-01-01", 5.0)) == after_withdrawal
 
     assert_same_rows(summaries.station_year_quartiles(spark, target.folder), [(2019, "A", 1, 1.0, 1.0, 1.0)])
     sampled = previews.sampled_yearly_average(spark, target.folder, fraction=1.0, min_rows=1)
     assert_same_rows(sampled, [(2019, 1, 1, 1.0, None)])
+
+
+def test_merged_message_does_not_undo_a_later_delivery(spark, tmp_path, target, merge):
+    def temperatures() -> list[float]:
+        return [row.mean_temp for row in archive.Archive(spark, target.folder).read().collect()]
+
+    add_to_table(tmp_path, "observations", [])
+    delivered = f"{STANDARD_HEADER}\nA,2020-01-01,2020,1,1,,,,,,,"
+    add_to_table(tmp_path, "observation_files", [("s3a://days/a.csv", datetime(2025, 2, 1), delivered)])
+    merge(message(5, "2025-01-01", "A", "2020-01-01", 50.0))
+    assert temperatures() == [50.0]
+    archive_updates.replace_station_years(spark, str(tmp_path), target)
+    merge()
+    assert temperatures() == [1.0]
+    merge(message(6, "2025-03-01", "A", "2020-01-01", 60.0))
+    assert temperatures() == [60.0]
