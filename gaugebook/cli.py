@@ -14,13 +14,12 @@ from gaugebook.catalog import JOBS
 from gaugebook.sources.stored import StoredTable
 from gaugebook.sources.target import Target
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _OPTION_HELP = {
     "paths": "files, folders or patterns to read instead of the bundle in the data folder",
     "scheme": "beginning that a path must have; '' accepts all",
     "any_layout": "find the columns by name in each file's own header",
+    "by_header": "take the columns from the files' header",
+    "infer_types": "take the columns from the header and their types from the cells",
     "metric": "column to summarise or predict",
     "aux": "column to predict from",
     "features": "columns to predict from",
@@ -82,9 +81,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gaugebook").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"gaugebook {options.job}")
     with builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate() as spark:
-        # Streams that accept late data for ever have more state than the default store, which is on the heap, can hold.
-        if spark.conf.get(_STATE_STORE, None) is None:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
         options.action(spark, options)
 
 

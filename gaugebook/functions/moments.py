@@ -6,6 +6,9 @@ Spark's own merging of partial aggregates misses by a rounding error.
 
 from collections.abc import Mapping
 
+# The ``moments`` of the values behind the columns that ``describe`` or ``pooled`` made.
+MOMENTS_OF_DESCRIPTION = "named_struct('n', n, 'mean', avg, 'm2', coalesce(stdev * stdev * (n - 1), 0D))"
+
 
 def _all_equal(value: str) -> str:
     return f"max({value}) - min({value}) = 0"

@@ -6,10 +6,12 @@ hides the batches before.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +25,16 @@ from gaugebook.sources import folders
 log = logging.getLogger(__name__)
 
 MARKERS = "_finished"
+# Below this folder, each label names the batches that were begun under it.
+LABELS = "_labels"
 MAX_UNCOMPACTED_BATCHES = 32
 
 
 class Batch(NamedTuple):
-    """One write to a table, in a folder named ``batch=<number>.<mode>.<label>``."""
+    """One write to a table, in a folder named ``batch=<number>.<mode>.<label>``.
+
+    The mode is ``append``, ``replace``, or ``merge``, which stands in for the batches from number ``label`` on.
+    """
 
     number: int
     mode: str
@@ -44,44 +51,64 @@ class StoredTable:
     schema: str | StructType | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _last_begun: int = field(default=0, init=False, repr=False)
 
     def current_batches(self) -> list[Batch]:
         """The batches that make up the table, oldest first: the last replacement and what was appended since."""
-        batches = []
+        batches, merged_from = [], math.inf
         for batch in self._newest_first(f"{MARKERS}/batch=*"):
+            if batch.number >= merged_from:
+                continue
             batches.append(batch)
             if batch.mode == "replace":
                 break
+            if batch.mode == "merge":
+                merged_from = int(batch.label)
         return batches[::-1]
 
     def superseded_batches(self) -> list[Batch]:
-        """The batches, finished or not, that the last replacement hides. They can be deleted to free space."""
-        replaced_at = self._last_number(f"{MARKERS}/batch=*.replace.*")
-        return sorted(batch for batch in self._newest_first("batch=*") if batch.number < replaced_at)
+        """The batches, finished or not, that a replacement or a merge hides. They can be deleted to free space."""
+        current = set(self.current_batches())
+        hidden_below = max((batch.number for batch in current if batch.mode != "append"), default=0)
+        return sorted({batch for batch in self._newest_first("batch=*") if batch.number < hidden_below} - current)
 
     def exists(self) -> bool:
         return self._last_number(f"{MARKERS}/batch=*") > 0
 
     def has_label(self, label: str) -> bool:
         """Whether a write under this label has completed, so that a repeated attempt can be skipped."""
-        return self._last_number(f"{MARKERS}/batch=*.{label}") > 0
+        attempts = (path.rpartition("/")[2] for path in folders.glob(self.spark, f"{self.path}/{LABELS}/{label}/*"))
+        return any(folders.exists(self.spark, f"{self.path}/{MARKERS}/{name}") for name in attempts)
 
     @contextmanager
     def new_batch(self, mode: str, label: str | None = None) -> Iterator[Batch]:
-        """Yield an unused folder to write to, and mark it finished if the block succeeds."""
-        number = 1 + max(self._last_number("batch=*"), self._last_number(f"{MARKERS}/batch=*"))
-        name = f"batch={number:08d}.{mode}.{label or uuid.uuid4().hex}"
+        """Yield an unused folder to write to, and mark it finished if the block succeeds.
+
+        A writer that keeps appending, as a stream does, lists the earlier batches only the first time.
+        """
+        if mode == "replace" or not self._last_begun:
+            self._last_begun = max(self._last_number("batch=*"), self._last_number(f"{MARKERS}/batch=*"))
+        self._last_begun += 1
+        name = f"batch={self._last_begun:08d}.{mode}.{label or uuid.uuid4().hex}"
+        if label and mode == "append":
+            folders.make(self.spark, f"{self.path}/{LABELS}/{label}/{name}")
         yield self._batch(name)
         folders.touch(self.spark, f"{self.path}/{MARKERS}/{name}")
         log.info("Stored %s/%s", self.path, name)
 
+    def write(self, rows: DataFrame, mode: str, label: str | None = None, partition_by: Sequence[str] = ()) -> Batch:
+        """Store rows as a new batch."""
+        with self.new_batch(mode, label) as batch:
+            rows.write.save(batch.folder, self.format, partitionBy=list(partition_by) or None, **self.options)
+        return batch
+
     def append(self, rows: DataFrame, *, label: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table."""
-        self._write(rows, "append", label, partition_by)
+        self.write(rows, "append", label, partition_by)
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may be derived from the table itself."""
-        batch = self._write(rows, "replace", None, partition_by)
+        batch = self.write(rows, "replace", None, partition_by)
         return self.read_folders([batch.folder], rows.schema).select(*map(identifier, rows.columns))
 
     def read(self) -> DataFrame:
@@ -107,25 +134,26 @@ class StoredTable:
     def _last_number(self, pattern: str) -> int:
         return next((batch.number for batch in self._newest_first(pattern)), 0)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None, partition_by: Sequence[str]) -> Batch:
-        with self.new_batch(mode, label) as batch:
-            rows.write.save(batch.folder, self.format, partitionBy=list(partition_by) or None, **self.options)
-        return batch
-
 
 @dataclass
 class KeyedTable:
     """A table with one row per key that takes upserts and deletes.
 
-    A change writes only the changed keys, and reading keeps the newest version of each. After some changes the table
-    is written anew as a whole, which bounds the cost of reading. It expects one writer at a time.
+    A change writes only the changed keys, and reading keeps the newest version of each. When the batches become too
+    many, the newest are merged, back to one that is larger than all of those together. So reading stays cheap, and a
+    large table is rewritten only after changes of about its own size. It expects one writer at a time, and an instance
+    sees the table as it was at its first use, plus its own changes.
     """
 
     changes: StoredTable
     keys: Sequence[str]
 
+    @cached_property
+    def _batches(self) -> list[Batch]:
+        return self.changes.current_batches()
+
     def exists(self) -> bool:
-        return self.changes.exists()
+        return bool(self._batches)
 
     def has_label(self, label: str) -> bool:
         return self.changes.has_label(label)
@@ -134,19 +162,31 @@ class KeyedTable:
         """Store ``rows``, at most one per key, in place of earlier ones; delete those that meet the condition."""
         flagged = rows.selectExpr("*", f"({delete_where}) IS TRUE AS deleted")
         self.changes.schema = flagged.schema
-        self.changes.append(flagged, label=label)
-        if len(self.changes.current_batches()) > MAX_UNCOMPACTED_BATCHES:
-            self.changes.replace(self._live_rows())
-
-    def read(self, wanted: Lookup | None = None) -> DataFrame:
-        """The current row of every key that is not deleted. Keys that are not ``wanted`` may be left out."""
-        return self._live_rows(wanted).drop("deleted")
-
-    def _live_rows(self, wanted: Lookup | None = None) -> DataFrame:
-        batches = self.changes.current_batches()
+        self._batches.append(self.changes.write(flagged, "append", label))
+        if len(self._batches) > MAX_UNCOMPACTED_BATCHES:
+            self._merge_newest()
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key that is not deleted, or of those keys that some rows have."""
+        return self._newest_versions(self._batches, only).where("NOT deleted").drop("deleted")
+
+    def _merge_newest(self) -> None:
+        sizes = [folders.size(self.changes.spark, batch.folder) for batch in self._batches]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._newest_versions(self._batches[first:])
+        if first:
+            self._batches[first:] = [self.changes.write(rows, "merge", str(self._batches[first - 1].number + 1))]
+        else:
+            self._batches[:] = [self.changes.write(rows.where("NOT deleted"), "replace")]
+
+    def _newest_versions(self, batches: Sequence[Batch], only: DataFrame | None = None) -> DataFrame:
         versions = self.changes.read_folders([batch.folder for batch in batches])
-        if wanted:
-            versions = wanted.prefilter(versions).select(*versions.columns)
+        if only is not None:
+            # As parts of a struct, null keys meet each other.
+            key = f"struct({', '.join(self.keys)}) AS _key"
+            versions = Lookup(only.selectExpr(key).distinct()).join(versions.selectExpr("*", key), "semi").drop("_key")
         if len(batches) > 1:
             versions = latest(versions, self.keys, "batch").select(*versions.columns)
-        return versions.where("NOT deleted").drop("batch")
+        return versions.drop("batch")

@@ -10,6 +10,7 @@ from gaugebook.functions.quoting import literal
 from gaugebook.operators import quality, readings, regression, updates
 from gaugebook.operators.readings import STATION_MONTH
 from gaugebook.operators.skew import Lookup
+from gaugebook.scratch import checkpoint
 from gaugebook.sources.tables import read_observations
 from gaugebook.sources.target import TargetLike
 from gaugebook.streaming import feed_state
@@ -69,7 +70,8 @@ def stream_closed_months(
     means = feed_state.closed_monthly_means(feed, metric)
     labels = ("'stream_closed_months' AS job", "'month' AS grain", f"{literal(metric)} AS metric")
     averages = job.target.collection("averages")
-    job.for_each_batch("averages", means.selectExpr("*", *labels), "append", averages, averages.append)
+    labelled = means.selectExpr("*", *labels, "current_timestamp() AS saved_at")
+    job.for_each_batch("averages", labelled, "append", averages, averages.append)
     job.append("late", feed_state.late_messages(feed))
     job.run()
     return averages.read().where(f"job = 'stream_closed_months' AND metric = {literal(metric)}").select(*means.columns)
@@ -85,21 +87,23 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each message whose value lies far from the station's archived mean for that month.
 
-    Repeats are dropped after the test, so the state holds only the alerts.
+    A micro-batch meets only the baselines of its own stations. Repeats are dropped after the test, against the alerts
+    so far, so the stream needs no state.
     """
     job = LiveJob(spark, target, f"live_outlier_alerts/{metric}", every, files_per_batch)
     archived = readings.by_date(read_observations(spark, data_dir), metric)
     baselines = job.fixed_at_first_start("baselines", quality.baselines(archived))
     reports = job.read_table(data_dir, "observation_feed").where("NOT withdrawn")
-    found = quality.outliers(readings.by_date(reports, metric, "message_id"), baselines).selectExpr(
-        "message_id", "inventoryId", "obs_date", f"value AS {metric}", "z"
-    )
-    alerts = job.table("alerts", found)
+    values = readings.by_date(reports, metric, "message_id")
+    columns = ("message_id", "inventoryId", "obs_date", f"value AS {metric}")
+    alerts = job.results(["message_id"], like=values.selectExpr(*columns, "0D AS z"), name="alerts")
 
-    def append_new(counted: DataFrame, label: str) -> None:
-        alerts.append(feed_state.first_deliveries(counted), label=label)
+    def append_new(batch: DataFrame, label: str) -> None:
+        usual = Lookup(batch.select("inventoryId").distinct()).join(baselines, "semi")
+        found = checkpoint(quality.outliers(batch, usual).selectExpr(*columns, "z").distinct())
+        alerts.upsert(found.join(alerts.read(only=found), "message_id", "anti"), label=label)
 
-    job.for_each_batch("alerts", feed_state.count_deliveries(found), "update", alerts, append_new)
+    job.for_each_batch("alerts", values, "append", alerts, append_new)
     job.run()
     return alerts.read()
 
@@ -121,8 +125,8 @@ def stream_least_squares(
         lines.upsert(archived.selectExpr("*", "0L AS n_new", *regression.LINE))
 
     def add_new_points(counted: DataFrame, label: str) -> None:
-        added = Lookup(regression.station_scatter(feed_state.first_deliveries(counted)), ["inventoryId"])
-        lines.upsert(regression.extend_lines(lines.read(wanted=added), added.rows), label=label)
+        added = checkpoint(regression.station_scatter(feed_state.first_deliveries(counted)))
+        lines.upsert(regression.extend_lines(lines.read(only=added), added), label=label)
 
     reports = job.read_table(data_dir, "observation_feed").where("NOT withdrawn")
     points = regression.daily_points(reports, metric, aux, "message_id").drop("year")

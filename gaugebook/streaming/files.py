@@ -6,16 +6,21 @@ Each path is read once, so a file must be complete when it appears. See ``LiveJo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from gaugebook.functions.moments import describe
+from gaugebook.functions.moments import MOMENTS_OF_DESCRIPTION, moments, pooled
 from gaugebook.operators.grouping import aggregate, named
 from gaugebook.operators.periods import GRAINS
 from gaugebook.operators.readings import STATION_YEAR
 from gaugebook.operators.words import count_words
-from gaugebook.sources import delivery, station_csv
+from gaugebook.scratch import checkpoint
+from gaugebook.sources import delivery, folders, station_csv
 from gaugebook.sources.target import TargetLike
 from gaugebook.streaming.runner import LiveJob
 
+_LISTED_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_YEARLY_STATS = "year int, inventoryId string, n bigint, avg double, stdev double"
+
 
 def stream_files_yearly_stats(
     spark: SparkSession,
@@ -29,30 +34,36 @@ def stream_files_yearly_stats(
 ) -> DataFrame:
     """Keep a column's yearly count, mean and deviation per station current while station CSV files arrive.
 
-    Files with another header or scheme are listed in ``skipped_files``. No file is too late for its year. Each
-    file is read whole by one task, so the batch jobs are the better choice for files of gigabytes.
+    Files with another header or scheme are listed in ``skipped_files``. No file is too late for its year. A
+    micro-batch pools its moments with the stored results of the years that it touches, so the stream needs no state.
+    Of loose files only the names are streamed; their content is read in splits, as in the batch jobs.
     """
     column = station_csv.numeric_column(metric)
     job = LiveJob(spark, target, f"live_yearly_stats/{column}", every, files_per_batch)
-    if inbox:
-        files = delivery.as_bundle(job.reader().text(inbox, wholetext=True, recursiveFileLookup=True))
-    else:
-        files = job.read_table(data_dir, "observation_files")
-    rows = station_csv.rows_by_position(delivery.whole_files(files, scheme), {"value": column})
-    groups = aggregate(rows, [*named(GRAINS["year"]), *station_csv.SKIP_COLUMNS], **describe("value"))
-    stats, other_files = station_csv.split_off_skipped(groups)
-    results, skipped = job.results(STATION_YEAR, stats), job.table("skipped_files", other_files)
+    results = job.target.keyed_table(f"{job.name}/results", STATION_YEAR, StructType.fromDDL(_YEARLY_STATS))
+    skipped = job.target.table(f"{job.name}/skipped_files")
+
+    def add(pieces: DataFrame, label: str) -> None:
+        rows = station_csv.rows_by_position(pieces, {"value": column})
+        groups = aggregate(rows, [*named(GRAINS["year"]), *station_csv.SKIP_COLUMNS], part=moments("value"))
+        added, unread = station_csv.split_off_skipped(checkpoint(groups))
+        if not skipped.has_label(label):
+            skipped.append(unread, label=label)
+        earlier = results.read(only=added).selectExpr(*STATION_YEAR, f"{MOMENTS_OF_DESCRIPTION} AS part")
+        results.upsert(aggregate(added.unionByName(earlier), STATION_YEAR, **pooled("part")), label=label)
 
-    def write_both(batch: DataFrame, label: str) -> None:
-        changed, unread = station_csv.split_off_skipped(batch.persist())
-        try:
-            if not skipped.has_label(label):
-                skipped.append(unread, label=label)
-            results.upsert(changed, label=label)
-        finally:
-            batch.unpersist()
+    def add_bundled(files: DataFrame, label: str) -> None:
+        add(delivery.whole_files(files, scheme), label)
 
-    job.for_each_batch("results", groups, "update", results, write_both)
+    def add_loose(names: DataFrame, label: str) -> None:
+        if paths := [folders.as_pattern(row.path) for row in names.collect()]:
+            add(delivery.DeliveredFiles(spark, None, paths, "" if inbox.startswith(scheme) else scheme).open(), label)
+
+    if inbox:
+        arrivals = job.reader().load(inbox, "binaryFile", _LISTED_FILES, recursiveFileLookup=True)
+        job.for_each_batch("results", arrivals.select("path"), "append", results, add_loose)
+    else:
+        job.for_each_batch("results", job.read_table(data_dir, "observation_files"), "append", results, add_bundled)
     job.run()
     return results.read()
 

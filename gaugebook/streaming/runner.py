@@ -1,6 +1,7 @@
 """Reading tables as streams, and writing streams to stored tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,21 @@ from gaugebook.sources.tables import table_path
 from gaugebook.sources.target import ConnectorCollection, TargetLike, open_target
 
 _POLL_SECONDS = 1
+# Streams that accept late data for ever have more state than Spark's default store, which is on the heap, can hold.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveJob:
     """The streaming queries of one job, with their checkpoints below ``<target>/<name>``.
 
     With ``every``, such as ``"1 minute"``, the job follows its input until it is stopped. Otherwise it ends when it has
-    caught up, which suits a scheduler. ``files_per_batch`` divides a backlog into micro-batches.
+    caught up, which suits a scheduler. ``files_per_batch`` divides a backlog into micro-batches. State is kept in
+    RocksDB unless the session names another store.
     """
 
     def __init__(
@@ -45,9 +54,9 @@ class LiveJob:
         """A table of this job."""
         return self.target.table(f"{self.name}/{name}", like.schema)
 
-    def results(self, keys: Sequence[str], like: DataFrame | None = None) -> KeyedTable:
+    def results(self, keys: Sequence[str], like: DataFrame | None = None, name: str = "results") -> KeyedTable:
         """The table that this job keeps current. Given rows ``like`` its own, it can be read before the first write."""
-        return self.target.keyed_table(f"{self.name}/results", keys, None if like is None else like.schema)
+        return self.target.keyed_table(f"{self.name}/{name}", keys, None if like is None else like.schema)
 
     def fixed_at_first_start(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` when the job first starts, and use that copy ever after."""
@@ -91,12 +100,26 @@ class LiveJob:
         """Run all queries side by side. If one fails, the others are stopped and its error is raised."""
         queries = []
         try:
-            for name, writer in self._writers.items():
-                location = self.target.path(f"{self.name}/_checkpoints/{name}")
-                queries.append(writer.trigger(**self._trigger).start(checkpointLocation=location))
+            with _unless_set(self.spark, _STATE_SETTINGS):
+                for name, writer in self._writers.items():
+                    location = self.target.path(f"{self.name}/_checkpoints/{name}")
+                    queries.append(writer.trigger(**self._trigger).start(checkpointLocation=location))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings that the session has no value for. A query keeps the ones it starts with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -51,6 +51,31 @@ def test_keyed_table_keeps_the_newest_rows_across_a_compaction(spark, target, mo
     assert_same_rows(target.keyed_table("values", ["key"]).read(), [("a", 4), ("c", 3), (None, 2)])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, target, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UNCOMPACTED_BATCHES", 3)
+    table = target.keyed_table("values", ["key"])
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    (large,) = table.changes.current_batches()
+    for key in range(9):
+        table.upsert(frame(spark, "key bigint, value bigint", [(key, key % 2)]), delete_where="value = 0")
+    current = table.changes.current_batches()
+    assert current[0] == large and len(current) <= 3
+    assert len(table.changes.superseded_batches()) + len(current) == len(list(Path(table.changes.path).glob("batch=*")))
+    rows = target.keyed_table("values", ["key"]).read()
+    assert_same_rows(rows.where("key < 9"), [(1, 1), (3, 1), (5, 1), (7, 1)])
+    assert rows.count() == 20_000 - 5
+
+
+def test_published_folder_holds_one_edition_and_survives_bad_input(spark, target):
+    table = target.published("numbers")
+    table.replace(spark.range(3))
+    table.replace(table.read().selectExpr("max(id) AS id"))
+    with pytest.raises(Exception, match="bad input"):
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('bad input')) AS id"))
+    assert_same_rows(spark.read.parquet(table.path), [(2,)])
+    assert_same_rows(spark.read.parquet(f"{table.history}/*/replaced"), [(0,), (1,), (2,)])
+
+
 def test_checkpoint_is_written_to_files_and_measured(spark):
     rows, measured = scratch.checkpoint_and_measure(spark.range(4), n="count(*)", top="max(id)")
     assert (measured.n, measured.top, rows.count()) == (4, 3, 4)

@@ -78,6 +78,7 @@ def test_month_is_published_at_its_close_and_never_again(spark, tmp_path, target
     assert after(message(2, "2025-02-07 23:59:59", "A", "2025-01-31", 3.0)) == []
     assert after(message(3, "2025-02-08 00:00:00", "A", "2025-01-31", 9.0)) == [(2025, 1, "A", 2, 2.0)]
     assert after(message(4, "2025-03-20 00:00:00", "A", "2025-01-30", None)) == [(2025, 1, "A", 2, 2.0)]
+    assert target.collection("averages").read().where("saved_at IS NULL").isEmpty()
     assert_same_rows(target.table("live_closed_months/mean_temp/late").read().select("message_id"), [(3,), (4,)])
 
 
@@ -97,6 +98,33 @@ def test_loose_files_arriving_in_a_folder(spark, tmp_path, target):
     assert_same_rows(counts, [(STANDARD_HEADER, 2), ("A,,2020,1,1", 1), ("A,,2020,1,3", 1), ("two", 1), ("words", 1)])
 
 
+def test_large_inbox_file_is_read_in_splits(spark, tmp_path, target, configure):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    inbox = write_files(tmp_path / "inbox", {"a [1].csv": STANDARD_HEADER + "\nA,,2020,1,1\nA,,2020,1,3" * 100})
+    stats = files.stream_files_yearly_stats(spark, None, target, inbox=f"file://{inbox}", scheme="file://")
+    assert_same_rows(stats, [(2020, "A", 200, 2.0, (200 / 199) ** 0.5)])
+
+
+@pytest.mark.parametrize("chosen, state_files", [(None, "*.changelog"), ("HDFSBackedStateStoreProvider", "*.delta")])
+def test_state_is_in_rocksdb_unless_another_store_is_chosen(spark, tmp_path, chosen, state_files):
+    setting, session = "spark.sql.streaming.stateStore.providerClass", spark.newSession()
+    if chosen:
+        session.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}")
+    add_to_table(tmp_path, "text_files", [("first", "a b")])
+    files.stream_word_count(session, str(tmp_path), str(tmp_path / "target"))
+    assert list(tmp_path.rglob(state_files))
+    assert (session.conf.get(setting, None) is None) == (chosen is None)
+
+
+def test_micro_batches_do_not_list_the_earlier_ones(spark, tmp_path, target, monkeypatch):
+    listed, glob = [], folders.glob
+    monkeypatch.setattr(folders, "glob", lambda spark, pattern: listed.append(pattern) or glob(spark, pattern))
+    for number in range(6):
+        add_to_table(tmp_path, "text_files", [(f"file {number}", "a")])
+    assert_same_rows(files.stream_word_count(spark, str(tmp_path), target, files_per_batch=1), [("a", 6)])
+    assert len([pattern for pattern in listed if "batch=*" in pattern]) == 3
+
+
 def test_stream_with_an_interval_follows_its_input_until_it_is_stopped(spark, tmp_path, target):
     add_to_table(tmp_path, "text_files", [("first", "a b")])
     with ThreadPoolExecutor() as pool:
