@@ -21,12 +21,14 @@ from gaugebook.operators.skew import spread
 MIN_SEGMENT_MONTHS = 6
 # A step must be this many standard errors high even without the neighbour that speaks most for it.
 MIN_SCORE = 4.0
+# A series counts as tested only if a step of this many times the least one of interest would have shown in it.
+TESTED_STEP_RATIO = 3
 
 _NAN = "float('NaN')"
 _SPIKE_ERRORS = 5
 _MIN_NOISE = 0.1
 _MAD_TO_STDEV = 1.4826
-_STEP_SCHEMA = "inventoryId string, year int, month int, step double, score double, n_neighbors int"
+_STEP_SCHEMA = "inventoryId string, year int, month int, step double, score double, n_neighbors int, status string"
 
 
 def station_months(readings: DataFrame) -> DataFrame:
@@ -48,6 +50,8 @@ def station_months(readings: DataFrame) -> DataFrame:
 def find_steps(months: DataFrame, pairs: DataFrame, min_step: float) -> DataFrame:
     """One row per step: the first month at the new level, the rise, its score and the neighbours that measured it.
 
+    Each station that shares a day with a neighbour also has one row in which only its ``status`` is set.
+
     Spark reduces each pair of neighbours to its median daily difference per month. A task then sees one station at a
     time, with at most one row per neighbour and month.
     """
@@ -68,31 +72,46 @@ def find_steps(months: DataFrame, pairs: DataFrame, min_step: float) -> DataFram
     )
 
     def steps_of_station(station: pd.DataFrame) -> pd.DataFrame:
-        steps = [(station["inventoryId"].iat[0], *step) for step in _station_steps(station, min_step)]
-        return pd.DataFrame(steps, columns=["inventoryId", "year", "month", "step", "score", "n_neighbors"])
+        steps, is_tested = _station_steps(station, min_step)
+        status = "corrected" if steps else "no_step_found" if is_tested else "untested"
+        name = station["inventoryId"].iat[0]
+        return pd.DataFrame([*((name, *step, None) for step in steps), (name, *[None] * 5, status)], dtype=object)
 
     # Sending the functions by value lets the job run on executors that do not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return spread(differences, "inventoryId").groupBy("inventoryId").applyInPandas(steps_of_station, _STEP_SCHEMA)
 
 
-def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:
+def remove_steps(months: DataFrame, findings: DataFrame) -> DataFrame:
     """Shift every month by the steps that came after it, so that the whole series is at today's level."""
     newest_first = "PARTITION BY inventoryId ORDER BY year DESC, month DESC"
     later = f"OVER ({newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    statuses = findings.where("status IS NOT NULL").select("inventoryId", "status")
     return (
-        months.join(steps, list(STATION_MONTH), "left")
+        months.join(findings.where("status IS NULL"), list(STATION_MONTH), "left")
         .selectExpr(*STATION_MONTH, "n", "avg", "step", f"coalesce(sum(step) {later}, 0D) AS adjustment")
-        .selectExpr("*", "avg + adjustment AS adjusted_avg")
+        .join(statuses, "inventoryId", "left")
+        .selectExpr(
+            *STATION_MONTH,
+            "n",
+            "avg",
+            "step",
+            "adjustment",
+            "avg + adjustment AS adjusted_avg",
+            "coalesce(status, 'untested') AS status",
+        )
     )
 
 
-def _station_steps(station: pd.DataFrame, min_step: float) -> list[tuple]:
-    """Cut the series at its clearest step, and both parts again, then measure each step between the cuts beside it."""
+def _station_steps(station: pd.DataFrame, min_step: float) -> tuple[list[tuple], bool]:
+    """Cut the series at its clearest step, and both parts again, then measure each step between the cuts beside it.
+
+    Also tell whether the search had a chance: whether it finds trial steps across the middle half of the series.
+    """
     periods, column = np.unique(station["period"], return_inverse=True)
     neighbors, row = np.unique(station["neighbor_id"], return_inverse=True)
     if len(neighbors) < 2 or len(periods) < 2 * MIN_SEGMENT_MONTHS:
-        return []
+        return [], False
     differences, n_shared, n_own = np.zeros((3, len(neighbors), len(periods)))
     for matrix, name in ((differences, "difference"), (n_shared, "n_shared"), (n_own, "n_own")):
         matrix[row, column] = station[name]
@@ -114,7 +133,9 @@ def _station_steps(station: pd.DataFrame, min_step: float) -> list[tuple]:
             # The median keeps a neighbour's own step, and the root a single dense neighbour, from deciding alone.
             rise = float(np.quantile(rises, 0.5, weights=np.sqrt(certainty), method="inverted_cdf"))
             steps.append((periods[cut] // 12, periods[cut] % 12 + 1, rise, scores[cut], np.count_nonzero(certainty)))
-    return steps
+    progress = np.broadcast_to(np.linspace(0, 1, len(periods)), weights.shape)
+    trials = (TESTED_STEP_RATIO * min_step * (progress > share) for share in (0.25, 0.5, 0.75))
+    return steps, all(_clearest_cut(trial, weights, own_weights, min_step) for trial in trials)
 
 
 def _precision(n_days: np.ndarray) -> np.ndarray:

@@ -39,20 +39,25 @@ def homogenize_station_series(
 
     The steps go to ``series_steps`` and the corrected series to ``homogenized_series``. It has every station-month:
     ``step`` is set in the first month at a new level, and ``adjusted_avg`` is the mean at the station's latest level.
-    Stations with fewer than two neighbours stay as they are.
+    A station's ``status`` is ``corrected``, ``no_step_found``, or ``untested`` if it has fewer than two neighbours or
+    shares too few days with them for a step of three times ``min_step`` to show. Untested series stay as they are.
     """
     target = open_target(spark, target)
     pairs = checkpoint(neighbors.nearest_stations(read_table(spark, data_dir, "stations"), n_neighbors, max_distance_m))
     months = checkpoint(homogenization.station_months(readings.by_date(read_observations(spark, data_dir), metric)))
-    steps = target.table(f"series_steps/{metric}").replace(homogenization.find_steps(months, pairs, min_step))
-    return target.table(f"homogenized_series/{metric}").replace(homogenization.remove_steps(months, steps))
+    findings = checkpoint(homogenization.find_steps(months, pairs, min_step))
+    target.table(f"series_steps/{metric}").replace(findings.where("status IS NULL").drop("status"))
+    return target.table(f"homogenized_series/{metric}").replace(homogenization.remove_steps(months, findings))
 
 
 def homogenized_trends(
     spark: SparkSession, data_dir: str, target: TargetLike = None, metric: str = "mean_temp"
 ) -> DataFrame:
-    """Fit each station's yearly trend before and after homogenizing, to show how much of it the steps made."""
+    """Fit each station's yearly trend before and after homogenizing, to show how much of it the steps made.
+
+    ``status`` is that of ``homogenize_station_series``; the two slopes of an untested station are equal by default.
+    """
     series = homogenize_station_series(spark, data_dir, target, metric)
     raw = yearly_trends(series).selectExpr("inventoryId", "n_years", "slope AS raw_slope")
     adjusted = yearly_trends(series, "adjusted_avg").selectExpr("inventoryId", "slope AS adjusted_slope", "slope_error")
-    return raw.join(adjusted, "inventoryId")
+    return raw.join(adjusted, "inventoryId").join(series.select("inventoryId", "status").distinct(), "inventoryId")

@@ -1,6 +1,7 @@
 """Neighbours, sites and homogenized series, against brute force and against steps planted in made-up weather."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -111,6 +112,35 @@ def test_homogenizing_removes_the_false_trend(homogenized):
     assert trends["lone"].adjusted_slope == pytest.approx(trends["lone"].raw_slope)
 
 
+def test_status_tells_untested_stations_from_clean_ones(homogenized):
+    target, trends = homogenized
+    expected = dict.fromkeys(trends, "no_step_found") | {"s1": "corrected", "s4": "corrected", "lone": "untested"}
+    assert {station: row.status for station, row in trends.items()} == expected
+    series = target.table("homogenized_series/mean_temp").read()
+    assert_same_rows(series.select("inventoryId", "status").distinct(), expected.items())
+
+
+def test_steps_planted_in_the_sparse_sample_are_found_where_it_can_be_tested(spark, sample_dir, tmp_path):
+    def statuses(data_dir) -> dict[str, str]:
+        return dict(network.homogenize_station_series(spark, str(data_dir)).select("inventoryId", "status").collect())
+
+    source, is_chosen = Path(sample_dir).with_name("sf0.1"), "crc32(station_id) % 7 = 0"
+    archive = spark.read.parquet(str(source / "observations.parquet"))
+    # Each station changes on a day of its own, somewhere in the middle half of its record.
+    is_late = "percent_rank() OVER (PARTITION BY station_id ORDER BY obs_date) > 0.25 + crc32(station_id) % 101 / 200"
+    raised = f"mean_temp + if({is_chosen} AND {is_late}, 4, 0) AS mean_temp"
+    archive.selectExpr("* EXCEPT (mean_temp)", raised).write.parquet(str(tmp_path / "observations.parquet"))
+    (tmp_path / "stations.parquet").symlink_to(source / "stations.parquet")
+    chosen = {row.station_id for row in archive.where(is_chosen).select("station_id").distinct().collect()}
+
+    before, after = statuses(source), statuses(tmp_path)
+    clean = {station for station, status in before.items() if status == "no_step_found"}
+    corrected = {station for station, status in after.items() if status == "corrected"}
+    assert len(clean & chosen) >= 20
+    assert len(clean & chosen & corrected) >= 0.8 * len(clean & chosen)
+    assert len((clean - chosen) & corrected) <= 0.03 * len(clean - chosen)
+
+
 def test_homogenized_series_keeps_every_station_month(spark, odd_dir):
     rows = usable_rows(odd_dir, ["station_id", "obs_date"])
     months = rows.groupby([rows.obs_date.dt.year, rows.obs_date.dt.month, "station_id"]).mean_temp
