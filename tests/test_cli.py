@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugebook import cli
 from gaugebook.catalog import JOBS
@@ -43,12 +44,20 @@ def test_options_reach_the_job_and_the_result_is_written(spark, odd_dir, tmp_pat
     assert {row["rank"] for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {1, 2}
 
 
-def test_collections_go_through_a_connector(spark, tmp_path, capsys):
+def test_collections_go_through_a_connector(spark, tmp_path, capsys, monkeypatch):
+    collections, save = [], DataFrameWriter.save
+
+    def note_and_save(writer, *arguments, **options):
+        collections.append(options.get("collection"))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
     folder = write_files(tmp_path / "in", {"a.csv": f"{STANDARD_HEADER}\n007,,2020,1,,,,,8"})
     store = {"path": str(tmp_path / "store")}
     command = ["average_by_year", "--paths", folder, "--scheme", "", "--metric", "Max_Temp", "--target", tmp_path]
     for _ in range(2):
         run(spark, *command, "--connector", "json", "--connector-option", f"path={store['path']}")
+    assert collections == ["averages", "averages"]
     assert "|2020|007        |8.0|" in capsys.readouterr().out
     target = Target(spark, str(tmp_path), "json", store)
     assert_same_rows(target.collection("averages").read().select("metric", "avg"), [("max_temp", 8.0)] * 2)
