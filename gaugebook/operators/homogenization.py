@@ -129,9 +129,12 @@ def _station_steps(station: pd.DataFrame, min_step: float) -> tuple[list[tuple],
     for (start, cut), (_, end) in pairwise(pairwise([0, *sorted(scores), len(periods)])):
         at_every_cut = _rises(differences[:, start:end], weights[:, start:end])
         rises, certainty = (values[:, cut - start - 1] for values in at_every_cut)
-        if certainty.any():
-            # The median keeps a neighbour's own step, and the root a single dense neighbour, from deciding alone.
-            rise = float(np.quantile(rises, 0.5, weights=np.sqrt(certainty), method="inverted_cdf"))
+        if not certainty.any():
+            continue
+        # The median keeps a neighbour's own step, and the root a single dense neighbour, from deciding alone. Two
+        # thirds of the neighbours' weight must see the step.
+        low, rise, high = np.quantile(rises, [1 / 3, 1 / 2, 2 / 3], weights=np.sqrt(certainty), method="inverted_cdf")
+        if max(low, -high) >= min_step / 2:
             steps.append((periods[cut] // 12, periods[cut] % 12 + 1, rise, scores[cut], np.count_nonzero(certainty)))
     progress = np.broadcast_to(np.linspace(0, 1, len(periods)), weights.shape)
     trials = (TESTED_STEP_RATIO * min_step * (progress > share) for share in (0.25, 0.5, 0.75))
