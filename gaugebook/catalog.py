@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,12 +43,18 @@ JOB_MODULES = (
     feed,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -30,10 +30,10 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugebook", description="Spark jobs for daily weather-station records.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_options(command, job)
-        command.set_defaults(action=run_job)
+        command.set_defaults(action=run_job, function=job)
     listing = commands.add_parser("folders", help=list_folders.__doc__, description=list_folders.__doc__)
     listing.add_argument("table", help="folder of a table below a target")
     listing.add_argument("--superseded", action="store_true", help="list instead those that can be deleted")
@@ -62,7 +62,7 @@ def list_folders(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the job that parsed options name, and save or show its result."""
-    job = JOBS[options.job]
+    job = options.function
     arguments = {name: getattr(options, name) for name in list(inspect.signature(job).parameters)[1:]}
     if "target" in arguments:
         arguments["target"] = Target(spark, options.target, options.connector, dict(options.connector_option))
@@ -74,9 +74,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job. Master, credentials and ``spark.checkpoint.dir`` come from Spark's own configuration."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gaugebook").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"gaugebook {options.job}")
