@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from gaugebook.llm.arrays import as_binary, as_lists, flat_bytes, flat_values
 from gaugebook.llm.workers import PerWorker
 
 BATCH_BYTES = 6 * 2**20
-MEMO_BYTES = 24 * 2**20
+MEMO_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 2_000
 # How vocabularies with word ends split a text: contractions, letters, single digits, other marks; no white space.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -43,14 +44,18 @@ class WordMemo:
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.Array:
         """Return the ids of each text, given the words of all texts and the offsets of the texts among them."""
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = self._ids
-        if len(numbered.dictionary) > n_known:
-            ids = pa.concat_arrays([ids, self._encode_words(numbered.dictionary[n_known:])])
-        n_kept = len(ids) if ids.nbytes + numbered.dictionary.nbytes <= MEMO_BYTES else n_known // 2
-        self._words, self._ids = numbered.dictionary[:n_kept], ids[:n_kept]
-        per_word = ids.take(numbered.indices[n_known:])
+        numbered = words.dictionary_encode()
+        # Probing with the memo's words keeps the hash table as small as the batch's vocabulary.
+        in_batch = pc.index_in(self._words, numbered.dictionary)
+        entries = np.full(len(numbered.dictionary), -1)
+        entries[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+        if len(unknown := np.flatnonzero(entries < 0)):
+            new_words, entries[unknown] = numbered.dictionary.take(unknown), len(self._words) + np.arange(len(unknown))
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+            self._words = pa.concat_arrays([self._words, new_words])
+        per_word = self._ids.take(entries).take(numbered.indices)
+        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         return as_lists(per_word.values, per_word.offsets.to_numpy()[offsets])
 
 
