@@ -6,6 +6,7 @@ the text and return to the ids only at the end.
 
 from pyspark.sql import DataFrame
 
+from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup
 
 TEXT_OR_EMPTY = "coalesce(string(text), '')"
@@ -26,7 +27,9 @@ def digest_of(text: str) -> str:
 def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``text`` to ``wanted``, which has one row per ``digest``, from ``texts``, which may have many.
 
-    Each task drops its copies of a text before the shuffle.
+    Each task drops its copies of a text, so the texts are shuffled once. If the wanted digests are few enough to
+    broadcast, the other texts are dropped before that shuffle instead of after it.
     """
-    needed = Lookup(wanted.select("digest")).join(texts.select("digest", "text"), "semi")
-    return needed.distinct().join(wanted, "digest")
+    digests = Lookup(wanted.select("digest"))
+    sent = digests.join(texts, "semi") if digests.is_small else texts
+    return aggregate(sent, ["digest"], text="first(text)").join(wanted, "digest")

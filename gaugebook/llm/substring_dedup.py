@@ -32,8 +32,9 @@ from gaugebook.llm.arrays import (
 from gaugebook.llm.bwt import repeated_windows
 from gaugebook.llm.documents import digest_of, fetch_texts, id_and_text
 from gaugebook.operators.grouping import aggregate
-from gaugebook.operators.skew import Lookup, spread
-from gaugebook.scratch import checkpoint
+from gaugebook.operators.skew import Lookup, salted_join, spread
+from gaugebook.schemas import ddl
+from gaugebook.scratch import checkpoint, checkpoint_and_measure
 
 CROWDED_BYTES = 2**21
 GROUP_BYTES = 2**18
@@ -41,7 +42,8 @@ MAX_WINDOW_BYTES = 2**15
 WINDOWS_PER_SEGMENT = 2**12
 _HASH_BYTES = 2**15
 _BATCH_BYTES = 2**20
-_CUTS = "array<struct<anchor: bigint, start: int, size: int, recurs: boolean>>"
+# Per segment of a text: its anchor, its first window (the number of windows comes last), and if it recurs.
+_CUTS = {"anchors": "array<bigint>", "bounds": "array<int>", "recurs": "array<boolean>"}
 _SEGMENTS = "anchor bigint, parent binary, offset int, copies bigint, text binary"
 
 
@@ -84,18 +86,10 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
             cuts = _cut_segments(*flat_bytes(batch["text"]), length, anchor_length)
-            yield pa.record_batch({"digest": batch["digest"], "copies": batch["copies"], "cuts": cuts})
-
-    per_row = texts.select("digest", "copies", "text").mapInArrow(cut, f"digest binary, copies bigint, cuts {_CUTS}")
-    per_text = checkpoint(aggregate(per_row, ["digest"], copies="sum(copies)", cuts="first(cuts)"))
-    cuts = per_text.selectExpr("digest", "copies", "inline(cuts)")
-    is_crowded = f"sum(size) > {CROWDED_BYTES}" if longer else "false"
-    anchors = aggregate(cuts, ["anchor"], n="count(*)", occurrences="sum(copies + int(recurs))", crowded=is_crowded)
-    shared = Lookup(anchors.where("occurrences > 1").drop("occurrences"), ["anchor"], n_crowded="count_if(crowded)")
-    shared_cuts = shared.join(cuts, sizes=shared.rows)
-    wanted = checkpoint(
-        aggregate(shared_cuts, ["digest", "copies", "crowded"], cuts="collect_list(struct(anchor, start, size))")
-    )
+            yield pa.record_batch({"digest": batch["digest"], "copies": batch["copies"]} | cuts)
+
+    per_row = texts.select("digest", "copies", "text").mapInArrow(cut, f"digest binary, copies bigint, {ddl(_CUTS)}")
+    wanted, any_crowded = _shared_cuts(per_row, length, CROWDED_BYTES if longer else None)
 
     def segments(condition: str) -> DataFrame:
         return fetch_texts(texts, wanted.where(condition)).mapInArrow(_copy_segments, _SEGMENTS)
@@ -105,7 +99,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
 
     grouped = spread(segments("NOT crowded"), "anchor").sortWithinPartitions("anchor")
     spans = grouped.mapInArrow(search, "digest binary, start int, stop int")
-    if not shared.measured.n_crowded:
+    if not any_crowded:
         return spans
     crowd = checkpoint(segments("crowded").selectExpr("* EXCEPT (anchor)", f"{digest_of('text')} AS digest"))
     inner = Lookup(_maximal_runs(_repeated_spans(crowd, length, longer)), ["digest"])
@@ -113,6 +107,26 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
     return spans.union(placed.selectExpr("parent", "offset + start", "offset + stop"))
 
 
+def _shared_cuts(per_row: DataFrame, length: int, crowded_bytes: int | None) -> tuple[DataFrame, bool]:
+    """List per distinct text the ``cuts`` whose anchor occurs again, the ``crowded`` ones apart; tell if any is."""
+    distinct = aggregate(per_row, ["digest"], copies="sum(copies)", **{name: f"first({name})" for name in _CUTS})
+    per_text = checkpoint(distinct.selectExpr("*", "monotonically_increasing_id() AS text_id"))
+    cuts = per_text.selectExpr("*", "posexplode(anchors) AS (i, anchor)").selectExpr(
+        "text_id",
+        "anchor",
+        "bounds[i] AS start",
+        f"bounds[i + 1] - bounds[i] + {length - 1} AS size",
+        "copies + int(recurs[i]) AS occurrences",
+    )
+    is_crowded = f"sum(size) > {crowded_bytes}" if crowded_bytes else "false"
+    anchors = aggregate(cuts, ["anchor"], n="count(*)", is_shared="sum(occurrences) > 1", crowded=is_crowded)
+    shared, found = checkpoint_and_measure(anchors.where("is_shared"), n_crowded="count_if(crowded)")
+    # The shared anchors grow with the corpus, so they are never broadcast.
+    shared_cuts = salted_join(cuts.drop("occurrences"), shared, ["anchor"], sizes=shared).repartition("text_id")
+    listed = aggregate(shared_cuts, ["text_id", "crowded"], cuts="collect_list(struct(anchor, start, size))")
+    return checkpoint(listed.join(per_text.select("text_id", "digest", "copies"), "text_id")), found.n_crowded > 0
+
+
 def _maximal_runs(spans: DataFrame) -> DataFrame:
     """Join the spans of a digest that overlap or touch. A text's own length bounds the number of its spans."""
     order = "PARTITION BY digest ORDER BY start, stop ROWS BETWEEN UNBOUNDED PRECEDING AND"
@@ -121,8 +135,8 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     return aggregate(runs, ["digest", "start"], stop="max(stop)")
 
 
-def _cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int) -> pa.Array:
-    """List the segments of each text, none of which may be shorter than a window.
+def _cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int) -> dict[str, pa.Array]:
+    """The ``_CUTS`` of texts, none of which may be shorter than a window.
 
     In periodic text a window can repeat within its segment. The anchor then ``recurs``: it leaves one window at the
     front and is the anchor of the next all the same.
@@ -146,13 +160,14 @@ def _cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_len
     is_segment = changes(starts) & (starts < window_stops[owners])
     starts, owners = starts[is_segment], owners[is_segment]
     n_windows = np.minimum(np.append(starts[1:], len(data)), window_stops[owners]) - starts
-    fields = {
-        "anchor": anchors[np.searchsorted(places, starts, "right") - 1].view(np.int64),
-        "start": (starts - offsets[owners]).astype(np.int32),
-        "size": (n_windows + length - 1).astype(np.int32),
-        "recurs": np.searchsorted(recurring, starts) < np.searchsorted(recurring, starts + n_windows - 1),
+    recurs = np.searchsorted(recurring, starts) < np.searchsorted(recurring, starts + n_windows - 1)
+    firsts = np.searchsorted(starts, offsets)
+    bounds = np.insert(starts - offsets[owners], firsts[1:], window_stops - offsets[:-1])
+    return {
+        "anchors": as_lists(anchors[np.searchsorted(places, starts, "right") - 1].view(np.int64), firsts),
+        "bounds": as_lists(bounds.astype(np.int32), firsts + np.arange(len(firsts))),
+        "recurs": as_lists(recurs, firsts),
     }
-    return as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), np.searchsorted(starts, offsets))
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
