@@ -39,7 +39,7 @@ from gaugebook.scratch import checkpoint, checkpoint_and_measure
 CROWDED_BYTES = 2**21
 GROUP_BYTES = 2**18
 MAX_WINDOW_BYTES = 2**15
-WINDOWS_PER_SEGMENT = 2**12
+WINDOWS_PER_SEGMENT = 2**10
 _HASH_BYTES = 2**15
 _BATCH_BYTES = 2**20
 # Per segment of a text: its anchor, its first window (the number of windows comes last), and if it recurs.
