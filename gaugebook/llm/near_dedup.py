@@ -26,7 +26,9 @@ from gaugebook.scratch import checkpoint
 
 SHINGLES_PER_TILE = 400_000
 NODES_PER_TILE = 1_000
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
+# Lists are keyed by the low bits of a value. Two values that share a list by chance only add candidates.
+_LIST_KEY_BITS = 48
 _DIGEST = f"{digest_of(TEXT_OR_EMPTY)} AS digest"
 
 
@@ -37,29 +39,28 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     component only if it has no other. Each row is judged by its own text, so rows that repeat an id can differ, and
     ``kept`` is true wherever the id is that of the component. Other columns are ignored; no rows give no rows.
     """
-    rows, groups = _find_groups(docs, similarity)
+    rows = checkpoint(id_and_text(docs).selectExpr("doc_id", _DIGEST))
     return (
-        groups.join(rows, "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
+        salted_join(rows, _group_texts(docs, similarity), ["digest"], "left")
+        .selectExpr("doc_id", "coalesce(n_shingles, 0) AS n_shingles", "coalesce(component_id, doc_id) AS component_id")
         .selectExpr("*", "doc_id <=> component_id AS kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, exactly one row of each component: one with the least id."""
-    _, groups = _find_groups(docs, similarity)
+    groups = Lookup(_group_texts(docs, similarity).where("group_size > 1").drop("n_shingles", "group_size"), ["digest"])
     rows = groups.join(docs.selectExpr("struct(*) AS row", _DIGEST), "left")
     firsts = rows.where("root IS NOT NULL AND row.doc_id <=> component_id")
     chosen = aggregate(firsts, ["root"], row="min_by(row, digest)")
     return rows.where("root IS NULL").select("row.*").union(chosen.select("row.*"))
 
 
-def _find_groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Lookup]:
-    """Return every row's ``digest`` and ``n_shingles``, and for the digests in groups ``root`` and ``component_id``."""
+def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``digest`` of a text with words: ``n_shingles`` and its group's ``root``, ``component_id`` and size."""
     texts = id_and_text(docs).selectExpr("*", _DIGEST)
-    rows = checkpoint(_sketch(texts, similarity))
     distinct = aggregate(
-        rows.where("n_shingles > 0"),
+        _sketch(texts, similarity).where("n_shingles > 0"),
         ["digest", "n_shingles", "required"],
         first_id="min(doc_id)",
         copies="count(*)",
@@ -70,10 +71,9 @@ def _find_groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Lo
     wanted = nodes.select("node", "digest").join(members, "node", "semi")
     roots = _link_cells(members, checkpoint(fetch_texts(texts, wanted).select("node", "text")), similarity)
 
-    rooted = roots.join(nodes, "left").selectExpr("digest", "first_id", "copies", "coalesce(root, node) AS root")
-    groups = aggregate(rooted, ["root"], component_id="min(first_id)", size="sum(copies)").where("size > 1")
-    grouped = Lookup(groups, ["root"]).join(rooted).select("digest", "root", "component_id")
-    return rows.select("doc_id", "digest", "n_shingles"), Lookup(grouped, ["digest"])
+    rooted = roots.join(nodes.drop("sketch"), "left").selectExpr("* EXCEPT (root)", "coalesce(root, node) AS root")
+    groups = aggregate(rooted, ["root"], component_id="min(first_id)", group_size="sum(copies)")
+    return salted_join(rooted, groups, ["root"]).select("digest", "n_shingles", "root", "component_id", "group_size")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -81,13 +81,14 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in small_batches(batches, _BATCH_BYTES):
             shingles = Shingles(batch["text"], similarity.shingle_words)
             sets, offsets = shingles.sets(shingles.hashes())
+            retained, sketch_offsets = bottom_k(sets, offsets, similarity.sketch_size)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "digest": batch["digest"],
                     "n_shingles": np.diff(offsets),
                     "required": similarity.required_overlap(np.diff(offsets)).astype(np.int32),
-                    "sketch": as_lists(*bottom_k(sets, offsets, similarity.sketch_size)),
+                    "sketch": as_lists(retained & (2**_LIST_KEY_BITS - 1), sketch_offsets),
                 }
             )
 
@@ -100,14 +101,14 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
 
     If two nodes share r values, then in any common order the first of those is not among the last r - 1 of either.
     """
+    postings = nodes.selectExpr("node", "explode(sketch) AS value")
+    lists = checkpoint(aggregate(postings, ["value"], n="count(*)").where("n > 1"))
+    # The shared values grow with the corpus, so they are never broadcast.
+    shared = salted_join(postings, lists, ["value"], sizes=lists).repartition("node")
+    listed = aggregate(shared, ["node"], listed="collect_list(struct(n, value))").join(nodes.drop("sketch"), "node")
     load = f"greatest(n_shingles, {SHINGLES_PER_TILE // NODES_PER_TILE}) AS load"
-    postings = nodes.selectExpr("node", "required", load, "explode(sketch) AS value")
-    lists = Lookup(aggregate(postings, ["value"], n="count(*)").where("n > 1"), ["value"])
-    shared = aggregate(
-        lists.join(postings, sizes=lists.rows), ["node", "required", "load"], listed="collect_list(struct(n, value))"
-    )
     rarest = "explode(slice(sort_array(listed).value, 1, size(listed) - required + 1)) AS value"
-    probes = checkpoint(shared.where("size(listed) >= required").selectExpr("node", "load", rarest))
+    probes = checkpoint(listed.where("size(listed) >= required").selectExpr("node", load, rarest))
     cells = Lookup(aggregate(probes, ["value"], cell="min(node)", n="count(*)").where("n > 1"), ["value"])
     return cells.join(probes, sizes=cells.rows).select("cell", "node", "load").distinct()
 
