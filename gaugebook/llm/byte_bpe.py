@@ -5,6 +5,7 @@ of the ``tiktoken`` library, as a binary column of little-endian unsigned 32-bit
 """
 
 import base64
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -95,9 +96,8 @@ class BytePairCodec:
         engine, pattern = self._engine, self._pattern
 
         @F.arrow_udf("binary")
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            parts = (flat_values(engine.get().encode(texts[part], pattern)) for part in text_slices(texts, BATCH_BYTES))
-            return pa.concat_arrays([as_binary(ids.astype("<u4"), offsets) for ids, offsets in parts])
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (as_binary(*encoded) for encoded in _encode_batches(engine.get(), batches, pattern))
 
         return docs.withColumn("ids", encode_texts(F.expr(TEXT_OR_EMPTY)))
 
@@ -114,6 +114,19 @@ class BytePairCodec:
 
         return rows.withColumn("decoded", decode_ids(F.expr("coalesce(ids, binary(''))")))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``decode(encode(docs))``, but with one Python worker per task instead of two."""
+        engine, pattern = self._engine, self._pattern
+
+        @F.arrow_udf("struct<ids: binary, decoded: binary>")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for encoded in _encode_batches(engine.get(), batches, pattern):
+                both = [as_binary(*encoded), engine.get().decode(*encoded)]
+                yield pa.StructArray.from_arrays(both, ["ids", "decoded"])
+
+        result = there_and_back(F.expr(TEXT_OR_EMPTY))
+        return docs.withColumns({"ids": result["ids"], "decoded": result["decoded"]})
+
 
 class MergeEngine:
     """A DuckDB database in memory with the vocabulary and the table of all pairs that merge."""
@@ -222,3 +235,11 @@ class MergeEngine:
         for name, table in inputs.items():
             self._database.register(name, table)
         return self._database.sql(sql).to_arrow_table()
+
+
+def _encode_batches(engine: MergeEngine, batches: Iterator[pa.Array], pattern: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the ids and the offsets of a bounded number of texts at a time."""
+    for texts in batches:
+        for part in text_slices(texts, BATCH_BYTES):
+            ids, offsets = flat_values(engine.encode(texts[part], pattern))
+            yield ids.astype("<i4", copy=False), offsets

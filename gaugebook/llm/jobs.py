@@ -84,7 +84,7 @@ def token_file_index(
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode the ids again; return the number of ids and the SHA-256 of both forms."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_PAIR_RANKS, tokenizer_dir))
-    return codec.decode(codec.encode(read_documents(spark, data_dir))).selectExpr(
+    return codec.round_trip(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

@@ -47,7 +47,7 @@ def compare(request):
     return both_ways(Path(vocabulary_path(request.param)).read_bytes())
 
 
-@settings(max_examples=60, deadline=None, database=None)
+@settings(max_examples=60)
 @given(texts=st.lists(st.text("aabst' \n.-01é漢 🙂", max_size=60), min_size=1, max_size=8))
 def test_any_texts(compare, texts):
     compare(texts)
@@ -85,6 +85,6 @@ def test_sample_corpus(spark, sample_dir, rank_file):
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, [(1, None)], []], ids=["odd", "only null", "none"])
 def test_odd_documents(spark, rank_file, rows):
     codec, encode = BytePairCodec(spark, vocabulary_path(BYTE_PAIR_RANKS)), library_encoder(rank_file)
-    result = codec.decode(codec.encode(documents(spark, rows))).select("doc_id", "ids", "decoded", "`a.b`")
     expected = [(i, np.array(encode(text or ""), "<u4").tobytes(), (text or "").encode(), "a.b") for i, text in rows]
-    assert_same_rows(result, expected)
+    for result in (codec.decode(codec.encode(documents(spark, rows))), codec.round_trip(documents(spark, rows))):
+        assert_same_rows(result.select("doc_id", "ids", "decoded", "`a.b`"), expected)
