@@ -34,7 +34,7 @@ def brute_force(rows):
             yield doc_id, ids[0], len(ids), place == 0, sha256(text.encode()).hexdigest()
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(data=st.data(), bits=st.sampled_from([1, 3, 6, 12, 56, 63]))
 def test_stored_and_merged_filters_hold_the_exact_counts(data, bits):
     counts = st.dictionaries(st.integers(0, 2**bits - 1), st.integers(1, 3) | st.integers(1, 2**45), max_size=40)

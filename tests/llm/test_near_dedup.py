@@ -104,7 +104,7 @@ def test_no_documents(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150)
 @given(st.lists(st.lists(st.sampled_from("abcA"), min_size=1, max_size=14).map(" ".join), min_size=1, max_size=12))
 def test_one_task_finds_the_same_groups_as_all_pairs(texts):
     similarity = Similarity(shingle_words=2, threshold=0.6)

@@ -49,7 +49,7 @@ def test_large_items_pair_up_and_small_ones_take_the_tightest_gap():
     assert offsets == [0, 0, 0, 55, 60, 80, 95]
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400)
 @given(st.lists(st.integers(1, 30), max_size=40))
 def test_never_more_bins_than_best_fit_decreasing(lengths):
     lengths = sorted(lengths, reverse=True)

@@ -50,7 +50,7 @@ def test_transform_of_banana():
     assert suffix_array.tolist() == [6, 5, 3, 1, 0, 4, 2]
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200)
 @given(shards=st.lists(STRINGS, min_size=1, max_size=4), depth=st.integers(1, 9))
 def test_merged_transform_is_that_of_all_strings(shards, depth):
     strings = [string for shard in shards for string in shard]

@@ -40,7 +40,7 @@ def test_odd_texts(compare):
     compare([text or "" for _, text in ODD_DOCUMENTS])
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(texts=st.lists(TRICKY | st.text(max_size=12), min_size=1, max_size=6))
 def test_any_texts(compare, texts):
     compare(texts)

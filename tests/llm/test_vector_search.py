@@ -38,7 +38,7 @@ def vector_table(spark, rows, name="vector", kind=pa.int64()):
     return table.selectExpr("*", "1 AS shard", "2 AS block", "3 AS score", "4 AS rank")
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150)
 @given(
     seed=st.integers(0, 10**6),
     shape=st.tuples(st.integers(1, 150), st.integers(0, 5)),
