@@ -51,7 +51,9 @@ def year_effects(monthly_means: DataFrame) -> DataFrame:
     return monthly_means.sparkSession.createDataFrame(result)
 
 
-def _conjugate_gradients(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Solve ``apply(x) = wanted`` for a symmetric, positive semidefinite map whose diagonal is about ``scale``."""
     solution, residual = np.zeros(len(wanted)), wanted
     direction, size = residual / scale, residual @ (residual / scale)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugebook.functions.quoting import literal
 from gaugebook.operators import inventory, readings
 from gaugebook.schemas import INVENTORY_HEADER
+from gaugebook.scratch import observed
 from gaugebook.sources.delivery import DeliveredFiles
 from gaugebook.sources.station_csv import inventory_rows
 from gaugebook.sources.tables import read_observations, read_table
@@ -40,19 +41,24 @@ def inventory_import(
         if not paths:
             raise ValueError("Reading by the header needs the paths of the files")
         dialect = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
-        edition = spark.read.csv(list(paths), schema, inferSchema=infer_types, **dialect)
+        edition, headers = spark.read.csv(list(paths), schema, inferSchema=infer_types, **dialect), None
     else:
-        edition = _read_by_position(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files"))
+        unusual = f"min(if(header != {literal(INVENTORY_HEADER)}, file_path, NULL))"
+        delivery = DeliveredFiles(spark, data_dir, paths, bundle="inventory_files").open()
+        delivery, headers = observed(delivery, unusual=unusual)
+        edition = inventory_rows(delivery)
     collection = open_target(spark, target).collection("inventory", edition.schema)
     if data_dir and not collection.exists():
         collection.replace(read_table(spark, data_dir, "inventory"))
     collection.replace(edition)
+    if headers and (path := headers.get.get("unusual")):
+        log.warning("%s is read by position although its header is unusual; consider by_header", path)
     return collection.read()
 
 
 def inventory_changes(spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Show which station-years an import would add, remove or change, before it replaces the inventory."""
-    edition = _read_by_position(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files"))
+    edition = inventory_rows(DeliveredFiles(spark, data_dir, paths, bundle="inventory_files").open())
     return inventory.changes(read_table(spark, data_dir, "inventory"), edition)
 
 
@@ -73,10 +79,3 @@ def inventory_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station-months that are listed but were never loaded, or loaded but never listed."""
     return inventory.reconcile(read_table(spark, data_dir, "inventory"), read_observations(spark, data_dir))
-
-
-def _read_by_position(files: DeliveredFiles) -> DataFrame:
-    delivery = files.open()
-    if odd := delivery.where(f"header != {literal(INVENTORY_HEADER)}").select("file_path", "header").first():
-        log.warning("%s is read by position although its header is %r; consider by_header", *odd)
-    return inventory_rows(delivery)

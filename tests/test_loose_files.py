@@ -14,6 +14,7 @@ from gaugebook.plans import backlog, file_statistics, inventory_sql, loading, wo
 from gaugebook.plans.inventory import inventory_import
 from gaugebook.schemas import STANDARD_HEADER
 from gaugebook.scratch import shared_folder
+from gaugebook.sources.delivery import as_bundle
 from tests.support import add_to_table, assert_matches_sql, assert_same_rows, read_pandas, specification, write_files
 
 TWO_STATIONS = f"{STANDARD_HEADER}\n007,2020-01-01,2020,1,1,,,,,,,\n007,2020-01-02,2020,1,3,,,,,,,\nB,,2019,5,4\n"
@@ -163,6 +164,19 @@ def test_requests_find_loose_files_and_open_no_others(spark, tmp_path, as_if_lar
     assert_same_rows(answers, [(0, 2019, None, "B", 4.0), (0, 2020, None, "007", 2.0)])
 
 
+def test_backlog_without_a_runnable_request_opens_nothing(spark, tmp_path):
+    paths = [write_files(tmp_path / "in", {"a.csv": TWO_STATIONS})]
+    add_to_table(tmp_path, "job_requests", [{"request_id": 1, "job_name": "median"}])
+    assert backlog.run_job_requests(spark, str(tmp_path), paths=paths, scheme="").isEmpty()
+
+
+def test_bundle_of_loose_files_gives_the_same_result(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a b.csv": "\ufeff" + TWO_STATIONS})
+    as_bundle(spark.read.text(folder, wholetext=True)).write.parquet(str(tmp_path / "observation_files.parquet"))
+    bundled = loading.check_file_headers(spark, str(tmp_path))
+    assert_same_rows(bundled, loading.check_file_headers(spark, None, [folder]).collect())
+
+
 def test_late_arrival_does_not_reopen_newer_finished_files(spark, tmp_path, target):
     finished = Path(write_files(tmp_path / "in", {"a.csv.gz": ""})) / "a.csv.gz"
     # The second content is deliberately corrupt, so that opening the file again would fail the run.
@@ -209,7 +223,7 @@ def test_inventory_takes_its_columns_from_the_header(spark, tmp_path, target, ca
     assert inventory_import(spark, None, target, paths, infer_types=True).collect() == [(7, 99, "Hill, top", 2011, 5)]
     assert "read by position" not in caplog.text
     inventory_import(spark, None, target, paths)
-    assert "a.csv is read by position although its header is 'CODE," in caplog.text
+    assert "a.csv is read by position although its header is unusual" in caplog.text
 
 
 def test_inventory_with_other_columns(spark, tmp_path, target):
