@@ -36,15 +36,14 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFr
     alone = suspects.join(digests, "anti").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "lower(hex(digest)) AS text_sha256"
     )
-    compared = _compare_bytes(suspects.join(id_and_text(docs).selectExpr("*", f"{ID_KEY} AS id_key"), "semi"))
-    return alone.union(compared.selectExpr("doc_id", "keep_id", "group_size", "kept", "sha2(normalised, 256)"))
+    return alone.union(_compare_bytes(suspects.join(id_and_text(docs).selectExpr("*", f"{ID_KEY} AS id_key"), "semi")))
 
 
 def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
     """Keep the rows that ``find_exact_duplicates`` keeps, with all their columns."""
     _, suspects = _find_suspects(docs, fingerprint_bits)
     rows = docs.selectExpr("struct(*) AS row", "doc_id", "text", f"{ID_KEY} AS id_key")
-    kept = _compare_bytes(suspects.join(rows, "semi")).where("kept")
+    kept = aggregate(suspects.join(rows, "semi"), [_NORMALISED], row="max_by(row, struct(doc_id, xxhash64(text)))")
     return suspects.join(rows, "anti").select("row.*").union(kept.select("row.*"))
 
 
@@ -87,12 +86,16 @@ def _find_suspects(docs: DataFrame, bits: int) -> tuple[DataFrame, Lookup]:
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
-    """Group rows by their whole ``normalised`` text, and add ``keep_id``, ``group_size`` and ``kept``."""
-    rank = "struct(doc_id, xxhash64(text) AS spelling, monotonically_increasing_id() AS copy) AS rank"
-    rows = checkpoint(suspects.selectExpr("* EXCEPT (text, id_key)", f"{_NORMALISED} AS normalised", rank))
-    groups = aggregate(rows, ["normalised"], best="max(rank)", group_size="count(*)")
-    return salted_join(rows, groups, ["normalised"]).selectExpr(
-        "*", "best.doc_id AS keep_id", "rank.copy = best.copy AS kept"
+    """Group rows by their whole normalised text. Each partition sends a text once, with the ids of its copies."""
+    rank = "struct(doc_id, monotonically_increasing_id() AS copy) AS rank"
+    rows = suspects.selectExpr(f"{_NORMALISED} AS normalised", "spark_partition_id() AS part", rank)
+    parts = checkpoint(aggregate(rows, ["normalised", "part"], ranks="collect_list(rank)"))
+    groups = aggregate(parts, ["normalised"], best="max(array_max(ranks))", group_size="sum(size(ranks))")
+    return (
+        salted_join(parts, groups, ["normalised"])
+        .selectExpr("best", "group_size", "sha2(normalised, 256) AS text_sha256", "ranks")
+        .selectExpr("*", "inline(ranks)")
+        .selectExpr("doc_id", "best.doc_id AS keep_id", "group_size", "copy = best.copy AS kept", "text_sha256")
     )
 
 
