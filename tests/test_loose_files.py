@@ -107,6 +107,7 @@ def test_bad_arguments_fail_before_anything_is_stored(spark, odd_dir, tmp_path,
 def test_files_without_data_give_no_groups(spark, tmp_path):
     paths = [write_files(tmp_path, {"a.csv": STANDARD_HEADER})]
     assert file_statistics.least_squares_group_count(spark, None, paths=paths, scheme="").collect() == [(0,)]
+    assert file_statistics.average_by_year(spark, None, paths=paths, scheme="").isEmpty()
 
 
 def test_compressed_files_are_unpacked(spark, tmp_path):
