@@ -51,8 +51,12 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut texts into slices of bounded bytes, which in turn bound the working memory of a task."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD, max_bytes)
+    """Cut texts into slices of bounded bytes, which in turn bound the working memory of a task.
+
+    Once the last slice is done with, Arrow returns that memory instead of keeping it for the life of the worker.
+    """
+    yield from slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD, max_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

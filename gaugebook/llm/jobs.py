@@ -20,6 +20,7 @@ from gaugebook.llm.substring_dedup import remove_repeated_passages
 from gaugebook.llm.token_files import read_token_files, write_token_files
 from gaugebook.llm.tokenizing import vocabulary_path
 from gaugebook.llm.vector_search import quantize, top_inner_products
+from gaugebook.llm.workers import limit_arrow_batches
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import widen
 from gaugebook.scratch import new_folder
@@ -32,7 +33,8 @@ BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the table ``documents`` with all its columns."""
+    """Read the table ``documents`` with all its columns, and prepare the session for long texts."""
+    limit_arrow_batches(spark)
     return widen(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
 
 

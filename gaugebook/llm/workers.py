@@ -1,10 +1,17 @@
-"""Objects that are costly to set up and live as long as a Python worker serves the same job."""
+"""What Python workers hold: the batches that they are sent, and objects that are costly to set up."""
 
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 MAX_ARGUMENT_BYTES = 64 * 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send workers 8 MB at a time, unless the session sets a size. A batch is held several times outside the heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 8 * 10**6)
 
 
 class PerWorker:
