@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gaugebook.llm.arrays import as_binary, as_lists, flat_bytes, flat_values
+from gaugebook.llm.arrays import as_binary, as_lists, flat_bytes, flat_values, offsets_of
 from gaugebook.llm.workers import PerWorker
 
-BATCH_BYTES = 6 * 2**20
+BATCH_BYTES = 8 * 2**20
 MEMO_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 64
+_ID_LISTS = pa.list_(pa.int32())
 # How vocabularies with word ends split a text: contractions, letters, single digits, other marks; no white space.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -40,7 +43,7 @@ class WordMemo:
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], _ID_LISTS)
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.Array:
         """Return the ids of each text, given the words of all texts and the offsets of the texts among them."""
@@ -68,22 +71,44 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if _works_word_by_word(json.loads(definition)) else None
+        self._memo = None
+        if _works_word_by_word(parsed := json.loads(definition)):
+            self._memo, self._n_letters = WordMemo(self._encode_words), _count_letters(parsed["model"])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, each followed by ``end_id``, as unsigned 32-bit integers, and their offsets."""
         ids, offsets = flat_values(self._memo.encode(*_words_of(texts)) if self._memo else self._encode_each(texts))
         return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, r"\A [A-Za-z]+\z").to_numpy(zero_copy_only=False)
+        encoded = [self._encode_each(words.filter(~is_plain)), self._encode_plain(words.filter(is_plain))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Encode words that are a space and letters as running text, which is faster; their letters part the ids."""
+        data, offsets = flat_bytes(words)
+        lines = as_binary(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data))).view(pa.string())
+        ids = self._encode_each(lines).flatten().to_numpy()
+        return as_lists(ids, np.searchsorted(offsets_of(self._n_letters[ids]), offsets - np.arange(len(offsets))))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        parts, strings = [pa.array([], _ID_LISTS)], texts.to_numpy(zero_copy_only=False).tolist()
+        for some in batched(strings, _WORDS_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
+            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
 
 
+def _count_letters(model: dict) -> np.ndarray:
+    """How many ASCII letters of a text each id stands for."""
+    prefix, suffix = (model.get(mark) or "" for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+    counts = np.zeros(max(model["vocab"].values()) + 1, np.int32)
+    for token, number in model["vocab"].items():
+        counts[number] = len(re.sub("[^A-Za-z]+", "", token.removeprefix(prefix).removesuffix(suffix)))
+    return counts
+
+
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts between an ASCII letter and an ASCII non-letter, and before a space that precedes an ASCII letter."""
     data, offsets = flat_bytes(texts)
@@ -99,7 +124,9 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _works_word_by_word(definition: dict) -> bool:
     """Whether a tokenizer is known to cut wherever ``_words_of`` does. Any other is given whole texts."""
     normalizers, splitters = _steps(definition, "normalizer"), _steps(definition, "pre_tokenizer")
-    if not splitters or any(not token["special"] for token in definition["added_tokens"]):
+    if definition["model"]["type"] != "BPE" or not splitters or splitters[-1]["type"] != "ByteLevel":
+        return False
+    if any(not token["special"] for token in definition["added_tokens"]):
         return False
     if any(step["type"] not in ("Split", "ByteLevel") or step.get("add_prefix_space") for step in splitters):
         return False
