@@ -120,9 +120,10 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
 
     Per conversation: its turns and their SHA-256 (of role, line break, text, line break), the length and SHA-256 of the
     text under the loss mask, and the formatted length. A SHA-256 cannot be put together from parts, so this report,
-    unlike the formatting, needs a conversation to fit a row.
+    unlike the formatting, needs a conversation to fit a row; one shuffle by conversation then serves both.
     """
-    sections = parse_conversations(format_conversations(text_as_parts(conversations))).selectExpr(
+    messages = text_as_parts(conversations.repartition("conv_id"))
+    sections = parse_conversations(format_conversations(messages)).selectExpr(
         "conv_id",
         "section",
         "size(turns) AS n_turns",
