@@ -91,6 +91,21 @@ def test_large_cells_lose_no_link(spark, as_if_large, monkeypatch, similarity):
     assert_same_rows(find_near_duplicates(documents(spark, rows), similarity), brute_force(rows, similarity))
 
 
+def test_large_group_of_near_copies_takes_work_in_proportion_to_its_size(spark, monkeypatch):
+    tile_sizes, compare = [], near_dedup._compare
+
+    def note_and_compare(tiles, *arguments):
+        tile_sizes.extend(row["count"] for row in tiles.groupBy("cell", "tile").count().collect())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "NODES_PER_TILE", 40)
+    monkeypatch.setattr(near_dedup, "_compare", note_and_compare)
+    rows = [(seed, edited(prose(3, 200), 1, seed)) for seed in range(2_000)]
+    assert find_near_duplicates(documents(spark, rows), TRIPLES).where("kept").count() == 1
+    assert max(tile_sizes) < 2 * 40
+    assert sum(tile_sizes) < 10 * len(rows)
+
+
 def test_dropping_keeps_one_whole_row_per_group(spark):
     rows = [*ODD_DOCUMENTS, (9, edited(prose(9, 300), 1, 0)), (30, edited(prose(9, 300), 2, 0)), (31, prose(12, 80))]
     docs = documents(spark, rows)
