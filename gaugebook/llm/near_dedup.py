@@ -109,8 +109,8 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     load = f"greatest(n_shingles, {SHINGLES_PER_TILE // NODES_PER_TILE}) AS load"
     rarest = "explode(slice(sort_array(listed).value, 1, size(listed) - required + 1)) AS value"
     probes = checkpoint(listed.where("size(listed) >= required").selectExpr("node", load, rarest))
-    cells = Lookup(aggregate(probes, ["value"], cell="min(node)", n="count(*)").where("n > 1"), ["value"])
-    return cells.join(probes, sizes=cells.rows).select("cell", "node", "load").distinct()
+    cells = checkpoint(aggregate(probes, ["value"], cell="min(node)", n="count(*)").where("n > 1"))
+    return salted_join(probes, cells, ["value"], sizes=cells).select("cell", "node", "load").distinct()
 
 
 def _link_cells(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Lookup:
