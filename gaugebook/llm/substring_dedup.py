@@ -153,13 +153,16 @@ def _cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_len
     places, anchors, recurring = map(np.concatenate, zip(*found, strict=True))
 
     window_stops = offsets[1:] - length + 1
-    n_forced = -(-(window_stops - offsets[:-1]) // WINDOWS_PER_SEGMENT)
-    forced = np.repeat(offsets[:-1], n_forced) + ranges(np.zeros_like(n_forced), n_forced) * WINDOWS_PER_SEGMENT
-    starts = np.sort(np.concatenate([places, forced]))
+    starts = np.sort(np.concatenate([places, offsets[:-1]]))
     owners = np.searchsorted(offsets, starts, "right") - 1
     is_segment = changes(starts) & (starts < window_stops[owners])
     starts, owners = starts[is_segment], owners[is_segment]
-    n_windows = np.minimum(np.append(starts[1:], len(data)), window_stops[owners]) - starts
+    stops = np.minimum(np.append(starts[1:], len(data)), window_stops[owners])
+
+    n_parts = -(-(stops - starts) // WINDOWS_PER_SEGMENT)
+    starts, stops, owners = (np.repeat(values, n_parts) for values in (starts, stops, owners))
+    starts += ranges(np.zeros_like(n_parts), n_parts) * WINDOWS_PER_SEGMENT
+    n_windows = np.minimum(stops - starts, WINDOWS_PER_SEGMENT)
     recurs = np.searchsorted(recurring, starts) < np.searchsorted(recurring, starts + n_windows - 1)
     firsts = np.searchsorted(starts, offsets)
     bounds = np.insert(starts - offsets[owners], firsts[1:], window_stops - offsets[:-1])
