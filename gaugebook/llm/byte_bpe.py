@@ -5,6 +5,7 @@ of the ``tiktoken`` library, as a binary column of little-endian unsigned 32-bit
 """
 
 import base64
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from gaugebook.llm.arrays import (
     as_binary,
@@ -136,15 +138,23 @@ class MergeEngine:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._vocabulary = pa.table({"bytes": list(self._ranks), "id": pa.array(self._ranks.values(), pa.int32())})
-        self._memo = WordMemo(self._encode_words)
+        self._memo, self._newer_character = WordMemo(self._encode_words), _newer_character()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(self._vocabulary).create("vocabulary")
         self._database.execute(MERGE_TABLE)
 
     def encode(self, texts: pa.Array, split_pattern: str) -> pa.Array:
-        """The ids of each text."""
-        pattern = regex.compile(split_pattern)
-        words = [pa.array(pattern.findall(text), pa.string()) for text in texts.to_pylist()]
+        """The ids of each text.
+
+        The ``regex`` package splits fast, but may know newer letters and digits than the tokenizer libraries, which
+        take those for marks. A text that holds one is split by the slower engine of ``tokenizers``.
+        """
+        fast, slow = regex.compile(split_pattern), pre_tokenizers.Split(Regex(split_pattern), "removed", invert=True)
+        has_newer = pc.match_substring_regex(texts, self._newer_character).to_pylist()
+        words = [
+            pa.array([word for word, _ in slow.pre_tokenize_str(text)] if is_newer else fast.findall(text), pa.string())
+            for text, is_newer in zip(texts.to_pylist(), has_newer, strict=True)
+        ]
         return self._memo.encode(pa.concat_arrays(words), offsets_of([len(some) for some in words]))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -237,6 +247,15 @@ class MergeEngine:
         return self._database.sql(sql).to_arrow_table()
 
 
+def _newer_character() -> str:
+    """A pattern for the letters and digits that ``regex`` knows and ``tokenizers`` does not."""
+    letters_or_digits = r"[\p{L}\p{N}]+"
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(letters_or_digits, everything))
+    newer = normalizers.Replace(Regex(letters_or_digits), "").normalize_str(known)
+    return f"[{newer}]" if newer else r"[^\s\S]"
+
+
 def _encode_batches(engine: MergeEngine, batches: Iterator[pa.Array], pattern: str) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield the ids and the offsets of a bounded number of texts at a time."""
     for texts in batches:

@@ -2,12 +2,15 @@
 
 import base64
 import random
+import sys
+import unicodedata
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +56,12 @@ def test_any_texts(compare, texts):
     compare(texts)
 
 
+def test_letters_and_digits_of_recent_unicode_versions(compare):
+    unassigned = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")
+    recent = regex.findall(r"[\p{L}\p{N}]", unassigned)
+    compare(["It's plain", *(f"a{character}'s 1{character}'ll  \n\x85 it " for character in recent)])
+
+
 def test_very_long_words(compare):
     scrambled = "".join(random.Random(0).choices("etaoinshr", k=40_000))
     compare([" " + "a" * 30_001, "abc" * 9_000, "x" + "-" * 5_003, " " * 4_000 + "x", "漢字かな" * 3_000, scrambled])
