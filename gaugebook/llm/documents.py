@@ -6,8 +6,8 @@ the text and return to the ids only at the end.
 
 from pyspark.sql import DataFrame
 
+from gaugebook.llm.text_lookup import TextLookup
 from gaugebook.operators.grouping import aggregate
-from gaugebook.operators.skew import Lookup
 
 TEXT_OR_EMPTY = "coalesce(string(text), '')"
 # A join key for ids under which null meets null.
@@ -27,9 +27,7 @@ def digest_of(text: str) -> str:
 def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``text`` to ``wanted``, which has one row per ``digest``, from ``texts``, which may have many.
 
-    Each task drops its copies of a text, so the texts are shuffled once. If the wanted digests are few enough to
-    broadcast, the other texts are dropped before that shuffle instead of after it.
+    The texts are shuffled once. Before that, each task drops its copies of a text and the texts that are not wanted.
     """
-    digests = Lookup(wanted.select("digest"))
-    sent = digests.join(texts, "semi") if digests.is_small else texts
+    sent = TextLookup(wanted.select("digest")).candidates(texts)
     return aggregate(sent, ["digest"], text="first(text)").join(wanted, "digest")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from gaugebook.llm.arrays import changes, small_batches
 from gaugebook.llm.documents import ID_KEY, TEXT_OR_EMPTY, id_and_text
 from gaugebook.llm.quotient_filter import QuotientFilter
+from gaugebook.llm.text_lookup import TextLookup
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup, salted_join, spread
 from gaugebook.scratch import checkpoint, checkpoint_and_measure
@@ -68,7 +69,7 @@ def repeated_fingerprints(fingerprints: DataFrame, n_rows: int, bits: int) -> Da
     return spread(filters, "prefix").groupBy("prefix").applyInArrow(merge, "fingerprint bigint, n bigint")
 
 
-def _find_suspects(docs: DataFrame, bits: int) -> tuple[DataFrame, Lookup]:
+def _find_suspects(docs: DataFrame, bits: int) -> tuple[DataFrame, TextLookup]:
     """Return every row's ``digest``, and the ``id_key`` of those whose fingerprint is not theirs alone."""
     if not 1 <= bits <= 63:
         raise ValueError("A fingerprint has 1 to 63 bits")
@@ -82,7 +83,7 @@ def _find_suspects(docs: DataFrame, bits: int) -> tuple[DataFrame, Lookup]:
     hashed = id_and_text(docs).mapInArrow(hash_texts, "doc_id bigint, digest binary, fingerprint bigint")
     digests, found = checkpoint_and_measure(hashed.selectExpr("*", f"{ID_KEY} AS id_key"), n="count(*)")
     repeated = Lookup(repeated_fingerprints(digests, found.n, bits), ["fingerprint"])
-    return digests, Lookup(repeated.join(digests, "semi", sizes=repeated.rows).select("id_key").distinct())
+    return digests, TextLookup(repeated.join(digests, "semi", sizes=repeated.rows).select("id_key").distinct())
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:

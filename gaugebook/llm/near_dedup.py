@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from gaugebook.llm.arrays import as_lists, owners_of, small_batches
 from gaugebook.llm.bottom_k import Shingles, Similarity, bottom_k, join_similar
 from gaugebook.llm.documents import TEXT_OR_EMPTY, digest_of, fetch_texts, id_and_text
+from gaugebook.llm.text_lookup import TextLookup
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup, salted_join, spread
@@ -49,8 +50,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, exactly one row of each component: one with the least id."""
-    groups = Lookup(_group_texts(docs, similarity).where("group_size > 1").drop("n_shingles", "group_size"), ["digest"])
-    rows = groups.join(docs.selectExpr("struct(*) AS row", _DIGEST), "left")
+    groups = _group_texts(docs, similarity).where("group_size > 1").drop("n_shingles", "group_size")
+    rows = TextLookup(groups, ["digest"]).join(docs.selectExpr("struct(*) AS row", _DIGEST), "left")
     firsts = rows.where("root IS NOT NULL AND row.doc_id <=> component_id")
     chosen = aggregate(firsts, ["root"], row="min_by(row, digest)")
     return rows.where("root IS NULL").select("row.*").union(chosen.select("row.*"))

@@ -31,6 +31,7 @@ from gaugebook.llm.arrays import (
 )
 from gaugebook.llm.bwt import repeated_windows
 from gaugebook.llm.documents import digest_of, fetch_texts, id_and_text
+from gaugebook.llm.text_lookup import TextLookup
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup, salted_join, spread
 from gaugebook.schemas import ddl
@@ -70,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_remaining, texts.to_pylist(), spans.to_pylist()), pa.binary())
 
-    marked = Lookup(spans, ["digest"]).join(rows, "left").withColumn("spans", F.expr("coalesce(spans, array())"))
+    marked = TextLookup(spans, ["digest"]).join(rows, "left").withColumn("spans", F.expr("coalesce(spans, array())"))
     n_bytes = F.expr("bigint(length(text)) AS n_bytes")
     return marked.select("doc_id", n_bytes, "spans", without("text", "spans").alias("kept"))
 
