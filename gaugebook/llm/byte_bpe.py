@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers, pre_tokenizers
+from tokenizers import Regex, normalizers
 
 from gaugebook.llm.arrays import (
     as_binary,
@@ -37,6 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WINDOW_BYTES = 128
 _ROWS_PER_QUERY = 2**18
 _IDS_PER_RUN = 2**10
+_NEVER_ASSIGNED = "\uffff"
 
 MERGE_TABLE = """
 CREATE TABLE merges AS
@@ -138,23 +139,14 @@ class MergeEngine:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._vocabulary = pa.table({"bytes": list(self._ranks), "id": pa.array(self._ranks.values(), pa.int32())})
-        self._memo, self._newer_character = WordMemo(self._encode_words), _newer_character()
+        self._memo, self._splitter = WordMemo(self._encode_words), _Splitter()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(self._vocabulary).create("vocabulary")
         self._database.execute(MERGE_TABLE)
 
     def encode(self, texts: pa.Array, split_pattern: str) -> pa.Array:
-        """The ids of each text.
-
-        The ``regex`` package splits fast, but may know newer letters and digits than the tokenizer libraries, which
-        take those for marks. A text that holds one is split by the slower engine of ``tokenizers``.
-        """
-        fast, slow = regex.compile(split_pattern), pre_tokenizers.Split(Regex(split_pattern), "removed", invert=True)
-        has_newer = pc.match_substring_regex(texts, self._newer_character).to_pylist()
-        words = [
-            pa.array([word for word, _ in slow.pre_tokenize_str(text)] if is_newer else fast.findall(text), pa.string())
-            for text, is_newer in zip(texts.to_pylist(), has_newer, strict=True)
-        ]
+        """The ids of each text."""
+        words = [pa.array(some, pa.string()) for some in self._splitter.split(texts, split_pattern)]
         return self._memo.encode(pa.concat_arrays(words), offsets_of([len(some) for some in words]))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -247,13 +239,29 @@ class MergeEngine:
         return self._database.sql(sql).to_arrow_table()
 
 
-def _newer_character() -> str:
-    """A pattern for the letters and digits that ``regex`` knows and ``tokenizers`` does not."""
-    letters_or_digits = r"[\p{L}\p{N}]+"
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    known = "".join(regex.findall(letters_or_digits, everything))
-    newer = normalizers.Replace(Regex(letters_or_digits), "").normalize_str(known)
-    return f"[{newer}]" if newer else r"[^\s\S]"
+class _Splitter:
+    """Splits texts with the ``regex`` package, but by the Unicode tables of the tokenizer libraries.
+
+    The package may know newer letters and digits than they do. While matching, those are replaced by a code point that
+    is unassigned in every version of Unicode, which is what the libraries take them for.
+    """
+
+    def __init__(self):
+        letters_or_digits = r"[\p{L}\p{N}]+"
+        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        known = "".join(regex.findall(letters_or_digits, everything))
+        newer = normalizers.Replace(Regex(letters_or_digits), "").normalize_str(known)
+        self._any_newer = f"[{newer}{_NEVER_ASSIGNED}]"
+        self._stand_ins = dict.fromkeys(map(ord, newer), _NEVER_ASSIGNED)
+
+    def split(self, texts: pa.Array, split_pattern: str) -> Iterator[list[str]]:
+        """The matches of the pattern in each text."""
+        pattern, has_newer = regex.compile(split_pattern), pc.match_substring_regex(texts, self._any_newer)
+        for text, needs_stand_ins in zip(texts.to_pylist(), has_newer.to_pylist(), strict=True):
+            if needs_stand_ins:
+                yield [text[match.start() : match.end()] for match in pattern.finditer(text.translate(self._stand_ins))]
+            else:
+                yield pattern.findall(text)
 
 
 def _encode_batches(engine: MergeEngine, batches: Iterator[pa.Array], pattern: str) -> Iterator[tuple[np.ndarray, ...]]:

@@ -52,7 +52,7 @@ class TextLookup(Lookup):
         return checkpoint(aggregate(words, [f"_word div {WORDS_PER_PAGE} AS _page"], _words=in_order))
 
     def _with_probe(self, rows: DataFrame) -> DataFrame:
-        """Add ``_word`` and ``_mask``. Six bits of the key's hash choose each bit of the mask, and the rest the word."""
+        """Add ``_word`` and ``_mask``. Six bits of the key's hash choose each bit of the mask, the rest the word."""
         bits = (f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
         word = f"pmod(shiftright(_hash, {6 * _BITS_PER_KEY}), {self._n_words}) AS _word"
         hashed = rows.selectExpr("*", once(f"xxhash64({', '.join(self.keys)})", "_hash"))
