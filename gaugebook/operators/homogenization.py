@@ -127,8 +127,7 @@ def _station_steps(station: pd.DataFrame, min_step: float) -> tuple[list[tuple],
 
     steps = []
     for (start, cut), (_, end) in pairwise(pairwise([0, *sorted(scores), len(periods)])):
-        at_every_cut = _rises(differences[:, start:end], weights[:, start:end])
-        rises, certainty = (values[:, cut - start - 1] for values in at_every_cut)
+        rises, certainty = _rises_at(cut - start, differences[:, start:end], weights[:, start:end], min_step)
         if not certainty.any():
             continue
         # The median keeps a neighbour's own step, and the root a single dense neighbour, from deciding alone. Two
@@ -173,6 +172,21 @@ def _rises(differences: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np
     return np.nan_to_num(rises), np.nan_to_num(certainty)
 
 
+def _rises_at(cut: int, differences: np.ndarray, weights: np.ndarray, min_step: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each neighbour: the rise after ``cut`` months, and the inverse variance that its whole series would give.
+
+    On either side, the rise is measured only up to the clearest other step in the pair's series, which is the
+    neighbour's own. Otherwise neighbours that moved the same way at different times would seem to agree on one step.
+    """
+    near = weights.copy()
+    for outwards in (np.s_[:, cut:], np.s_[:, cut - 1 :: -1]):
+        rises, certainty = _rises(differences[outwards], weights[outwards])
+        scores = np.abs(rises) * np.sqrt(certainty) * (np.abs(rises) >= min_step)
+        is_beyond = np.arange(scores.shape[1] + 1) > scores.argmax(axis=1, keepdims=True)
+        near[outwards][is_beyond & (scores.max(axis=1, keepdims=True) >= MIN_SCORE)] = 0
+    return _rises(differences, near)[0][:, cut - 1], _rises(differences, weights)[1][:, cut - 1]
+
+
 def _clearest_cut(
     differences: np.ndarray, weights: np.ndarray, own_weights: np.ndarray, min_step: float
 ) -> tuple[int, float] | None:

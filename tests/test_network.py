@@ -120,15 +120,16 @@ def test_status_tells_untested_stations_from_clean_ones(homogenized):
     assert_same_rows(series.select("inventoryId", "status").distinct(), expected.items())
 
 
-def test_steps_planted_in_the_sparse_sample_are_found_where_it_can_be_tested(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("rise", ["4", "4 - 8 * (crc32(station_id) % 2)"], ids=["all up", "up or down"])
+def test_steps_planted_in_the_sparse_sample_are_found_where_it_can_be_tested(spark, sample_dir, tmp_path, rise):
     def statuses(data_dir) -> dict[str, str]:
         return dict(network.homogenize_station_series(spark, str(data_dir)).select("inventoryId", "status").collect())
 
     source, is_chosen = Path(sample_dir).with_name("sf0.1"), "crc32(station_id) % 5 = 0"
     archive = spark.read.parquet(str(source / "observations.parquet"))
-    # Each chosen station moves up or down by four degrees, somewhere in the middle half of its record.
+    # Each chosen station moves by four degrees, somewhere in the middle half of its record.
     is_late = "percent_rank() OVER (PARTITION BY station_id ORDER BY obs_date) > 0.25 + crc32(station_id) % 101 / 200"
-    moved = f"mean_temp + if({is_chosen} AND {is_late}, 4 - 8 * (crc32(station_id) % 2), 0) AS mean_temp"
+    moved = f"mean_temp + if({is_chosen} AND {is_late}, {rise}, 0) AS mean_temp"
     archive.selectExpr("* EXCEPT (mean_temp)", moved).write.parquet(str(tmp_path / "observations.parquet"))
     (tmp_path / "stations.parquet").symlink_to(source / "stations.parquet")
     chosen = {row.station_id for row in archive.where(is_chosen).select("station_id").distinct().collect()}
