@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 
 from gaugebook.llm.arrays import as_binary, offsets_of, owners_of, ranges, small_batches
 from gaugebook.llm.documents import id_and_text
-from gaugebook.llm.tokenizing import BATCH_BYTES, shared_encoder
+from gaugebook.llm.tokenizing import shared_encoder
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import spread
 from gaugebook.scratch import checkpoint_and_measure
 
 PIECES_PER_GROUP = 50_000
+_BATCH_BYTES = 2 * 2**20
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -34,7 +35,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BATCH_BYTES):
+        for batch in small_batches(batches, _BATCH_BYTES):
             ids, offsets = encoder.get().encode(batch["text"], end_id)
             n_pieces = -(-np.diff(offsets) // capacity)
             document, piece = owners_of(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
