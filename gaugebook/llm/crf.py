@@ -4,7 +4,7 @@ Chains lie one after the other, given by their offsets. A token has one feature
 features of all tokens are an integer matrix with a row per template.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,7 @@ import numpy as np
 from gaugebook.llm.arrays import offsets_of, owners_of, ranges
 
 _FORBIDDEN = -100.0
+_SWEEP_SPACING = 128
 
 
 class Crf(NamedTuple):
@@ -83,25 +84,53 @@ def gradient(
     return np.column_stack(by_label), by_transition
 
 
-def viterbi(model: Crf, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The labels of the most likely path through each chain."""
-    tokens, steps = _by_step(offsets)
-    if not len(tokens):
-        return np.empty(0, np.int64)
-    best = np.ascontiguousarray(_scores(model, features).take(tokens, axis=0).T)
-    best[:, : steps[1]] += model.starts[:, None]
-    for before, now in _neighbours(steps):
-        best[:, now] += (best[:, None, before] + model.transitions[:, :, None]).max(axis=0)
-    path = np.empty(len(tokens), np.int64)
-    for before, now in reversed(list(_neighbours(steps))):
-        path[now] = best[:, now].argmax(axis=0)
-        best[:, before] += model.transitions.take(path[now], axis=1)
-    path[: steps[1]] = best[:, : steps[1]].argmax(axis=0)
-    labels = np.empty_like(path)
-    labels[tokens] = path
+def viterbi(model: Crf, features: np.ndarray | Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    """The labels of the most likely path through each chain, however long it is.
+
+    The features may come as consecutive blocks of tokens; the scores are carried from one block to the next. Within a
+    block, many sweeps start side by side from guessed values. Each runs on, over the work of those ahead of it, until
+    it changes nothing any more. That gives exactly the result of a single sweep, in far fewer steps.
+    """
+    is_bound = np.zeros(offsets[-1] + 1, bool)
+    is_bound[offsets] = True
+    # No sweep can arrive at these guesses, so none stops at a token that has not been visited.
+    best, labels = np.ones((offsets[-1], len(model.starts)), model.emissions.dtype), np.full(offsets[-1], -1)
+    blocks, done = [], 0
+    for some in [features] if isinstance(features, np.ndarray) else features:
+        blocks.append(slice(done, done + some.shape[1]))
+        _sweep_forward(model, _scores(model, some), is_bound, blocks[-1], best)
+        done = blocks[-1].stop
+    for block in reversed(blocks):
+        _sweep_back(model, best, is_bound, block, labels)
     return labels
 
 
+def _sweep_forward(model: Crf, scores: np.ndarray, is_bound: np.ndarray, block: slice, best: np.ndarray) -> None:
+    """Fill a block of ``best`` with the score of the best path to each token and label, less the token's highest."""
+    at = np.arange(block.start, block.stop, _SWEEP_SPACING)
+    while len(at):
+        before = np.ascontiguousarray(best.take(at - 1, axis=0).T)
+        now = (before[:, None] + model.transitions[:, :, None]).max(axis=0)
+        now[:, is_bound[at]] = model.starts[:, None]
+        now += scores.take(at - block.start, axis=0).T
+        now -= now.max(axis=0)
+        is_changed = (now != best.take(at, axis=0).T).any(axis=0)
+        best[at] = now.T
+        at = at[is_changed & (at + 1 < block.stop)] + 1
+
+
+def _sweep_back(model: Crf, best: np.ndarray, is_bound: np.ndarray, block: slice, labels: np.ndarray) -> None:
+    """Fill a block of ``labels``, given those after it, by following the best path from the end of each chain."""
+    at = np.arange(block.stop - 1, block.start - 1, -_SWEEP_SPACING)
+    while len(at):
+        onward = model.transitions.T[labels.take(at + 1, mode="clip")]
+        onward[is_bound[at + 1]] = 0
+        now = (best.take(at, axis=0) + onward).argmax(axis=1)
+        is_changed = now != labels[at]
+        labels[at] = now
+        at = at[is_changed & (at > block.start)] - 1
+
+
 def _scores(model: Crf, features: np.ndarray) -> np.ndarray:
     scores = model.emissions.take(features[0], axis=0)
     for template in features[1:]:

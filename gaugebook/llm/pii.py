@@ -16,9 +16,15 @@ from gaugebook.llm.arrays import owners_of, slices, text_slices
 from gaugebook.llm.crf import Crf, train, viterbi
 from gaugebook.llm.documents import TEXT_OR_EMPTY
 from gaugebook.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from gaugebook.llm.word_shapes import CUE_OFFSETS, count_features, features_of, tokenize
+from gaugebook.llm.word_shapes import (
+    CUE_OFFSETS,
+    count_features,
+    feature_blocks,
+    features_of,
+    tokenize,
+    tokenize_in_parts,
+)
 
-PASSAGE_CHARACTERS = 1_000
 MAX_CUES = 256
 # Personal data is far rarer in a corpus than in a labelled table, so every token's score for "outside" is raised.
 OUTSIDE_BONUS = 1.0
@@ -26,6 +32,7 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint, learned: boolean
 
 _MIN_CUE_COUNT = 8
 _BATCH_CHARACTERS = 2**19
+_BLOCK_TOKENS = 2**17
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("learned", pa.bool_())]
 
 
@@ -103,34 +110,21 @@ def fit_tagger(texts: list[str], spans: list[list[Span]]) -> Tagger:
 
 
 def tag_texts(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
-    """The spans that the field finds in each text. Every passage of a text is a chain of its own."""
-    passages = [(number, *passage) for number, text in enumerate(texts) for passage in _passages(text)]
+    """The spans that the field finds in each text. A text of any length is one chain."""
     found: list[list[Span]] = [[] for _ in texts]
-    for part in slices([len(passage) for _, _, passage in passages], _BATCH_CHARACTERS):
-        tokens = tokenize([passage for _, _, passage in passages[part]])
-        labels = viterbi(tagger.field, features_of(tokens, tagger.cues), tokens.offsets)
+    for part in slices([len(text) for text in texts], _BATCH_CHARACTERS):
+        some = texts[part]
+        tokens = tokenize(some) if len(some) > 1 else tokenize_in_parts(some[0], _BATCH_CHARACTERS)
+        labels = viterbi(tagger.field, feature_blocks(tokens, tagger.cues, _BLOCK_TOKENS), tokens.offsets)
         firsts = np.flatnonzero(labels % 2)
         breaks = np.append(np.flatnonzero((labels % 2 == 1) | (labels == 0)), len(labels))
         lasts = breaks[np.searchsorted(breaks, firsts, "right")] - 1
         for first, last, chain in zip(firsts, lasts, owners_of(tokens.offsets)[firsts], strict=True):
-            number, origin, _ = passages[part.start + chain]
             kind = tagger.kinds[labels[first] // 2]
-            found[number].append((kind, origin + int(tokens.starts[first]), origin + int(tokens.stops[last])))
+            found[part.start + chain].append((kind, int(tokens.starts[first]), int(tokens.stops[last])))
     return found
 
 
-def _passages(text: str) -> Iterator[tuple[int, str]]:
-    """Cut a text into passages of bounded length, at a line break if possible, else after a sentence or a word."""
-    start = 0
-    while len(text) - start > PASSAGE_CHARACTERS:
-        limit = start + PASSAGE_CHARACTERS
-        cuts = (text.rfind(mark, start + PASSAGE_CHARACTERS // 4, limit) + 1 for mark in ("\n", ". ", " "))
-        stop = next(filter(None, cuts), limit)
-        yield start, text[start:stop]
-        start = stop
-    yield start, text[start:]
-
-
 def _find_spans(tagger: Tagger, texts: pa.Array) -> Iterator[tuple[str | None, list[tuple[str, int, int, bool]]]]:
     order = {kind: place for place, kind in enumerate(dict.fromkeys([*PATTERN_KINDS, *tagger.kinds]))}
     for part in text_slices(texts, 8 * _BATCH_CHARACTERS):

@@ -7,6 +7,7 @@ are the shapes around it and the *cues* around it: the few words, such as "phone
 
 import string
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +24,14 @@ _STARTS_UPPER = 16
 _LENGTH_BOUNDS = (2, 3, 4, 5, 6, 9, 14, 20)
 _LENGTH_CLASS = np.digitize(np.arange(_LENGTH_BOUNDS[-1] + 1), _LENGTH_BOUNDS)
 _N_WORD_SHAPES = 32 * (len(_LENGTH_BOUNDS) + 1)
-# Words, the ASCII marks and one shape for all other marks, each clinging or not; and 0 for "beyond the passage".
+# Words, the ASCII marks and one shape for all other marks, each clinging or not; and 0 for "beyond the text".
 _N_SHAPES = 2 * (_N_WORD_SHAPES + 129) + 1
 _N_PATTERN_HASHES = 2**12
 _MARGIN = max(map(abs, SHAPE_OFFSETS + CUE_OFFSETS))
 
 
 class Tokens(NamedTuple):
-    """The tokens of several passages. ``starts`` and ``stops`` count code points within the passage."""
+    """The tokens of several texts. ``starts`` and ``stops`` count code points within the text."""
 
     offsets: np.ndarray
     starts: np.ndarray
@@ -39,9 +40,9 @@ class Tokens(NamedTuple):
     words: np.ndarray
 
 
-def tokenize(passages: list[str]) -> Tokens:
+def tokenize(texts: list[str]) -> Tokens:
     """Find all tokens. ``words`` is a hash of a token's length and of its outer characters in lower case."""
-    codes, bounds = flat_code_points([f" {passage} " for passage in passages])
+    codes, bounds = flat_code_points([f" {text} " for text in texts])
     sorts = map_code_points(codes, _sort_of, np.uint8)
     in_word = (sorts != 0) & (sorts != _MARK)
     is_cut = ~(in_word[1:] & in_word[:-1])
@@ -64,6 +65,18 @@ def tokenize(passages: list[str]) -> Tokens:
     return Tokens(offsets, starts - origins, stops - origins, 1 + 2 * shapes + (sorts.take(starts - 1) != 0), words)
 
 
+def tokenize_in_parts(text: str, n_characters: int) -> Tokens:
+    """The same as ``tokenize([text])``, with less working memory. Parts end at a space, which no token depends on."""
+    parts, start = [], 0
+    while start < len(text) or not parts:
+        stop = text.find(" ", start + n_characters) + 1 or len(text)
+        some = tokenize([text[start:stop]])
+        parts.append((some.starts + start, some.stops + start, some.shapes, some.words))
+        start = stop
+    starts, stops, shapes, words = map(np.concatenate, zip(*parts, strict=True))
+    return Tokens(offsets_of([len(starts)]), starts, stops, shapes, words)
+
+
 def count_features(cues: np.ndarray) -> int:
     """How many different features ``features_of`` can return."""
     return sum(_template_sizes(cues))
@@ -86,6 +99,14 @@ def features_of(tokens: Tokens, cues: np.ndarray) -> np.ndarray:
     return features
 
 
+def feature_blocks(tokens: Tokens, cues: np.ndarray, n_tokens: int) -> Iterator[np.ndarray]:
+    """The columns of ``features_of``, ``n_tokens`` at a time. Features see across the ends of their block."""
+    for start in range(0, len(tokens.words), n_tokens):
+        first, last = max(0, start - _MARGIN), start + n_tokens + _MARGIN
+        around = Tokens(np.clip(tokens.offsets, first, last) - first, *(values[first:last] for values in tokens[1:]))
+        yield features_of(around, cues)[:, start - first : start - first + n_tokens]
+
+
 def _template_sizes(cues: np.ndarray) -> list[int]:
     """The first template has the single feature 0, which every token has."""
     shapes = [_N_SHAPES] * len(SHAPE_OFFSETS) + [_N_PATTERN_HASHES] * len(SHAPE_PATTERNS)
