@@ -7,7 +7,7 @@ language whose bit is set most often, once the hits that are expected from false
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +20,14 @@ from gaugebook.llm.arrays import flat_code_points, map_code_points, owners_of, s
 from gaugebook.llm.documents import TEXT_OR_EMPTY
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup
+from gaugebook.scratch import checkpoint_and_measure
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 3, 4)
 MAX_SLOT_BITS = 20
 MAX_FILTER_BYTES = 32 * 2**20
 _BATCH_CHARACTERS = 2**17
+_STANDARD_ERRORS = 3
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -48,10 +50,8 @@ def train_language_filter(
     as frequent in it as in any other language; the ratio keeps quotations and wrong labels out. The filter never
     exceeds ``MAX_FILTER_BYTES``: with very many languages it has fewer slots and more false positives.
     """
-    rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL AND text != ''")
-    sizes = Lookup(aggregate(rows, ["lang"], n_texts="approx_count_distinct(text)"), ["lang"])
-    sample = sizes.join(rows).where(f"pmod(xxhash64(text), n_texts) < {texts_per_language:d}").select("lang", "text")
-    n_planes = max(1, math.ceil(sizes.measured.n_rows / 8))
+    sample, n_languages = _sample(labelled, texts_per_language)
+    n_planes = max(1, math.ceil(n_languages / 8))
     slot_bits = min(MAX_SLOT_BITS, (MAX_FILTER_BYTES // n_planes).bit_length() - 1)
 
     def set_bits(grams: pa.Table) -> pa.Table:
@@ -97,17 +97,96 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageFilter, min_score: float = 0.25) -> DataFrame:
-    """Drop the documents without a letter, and those that score below ``min_score`` in every language.
+def derive_min_familiarity(
+    labelled: DataFrame, model: LanguageFilter, texts_per_language: int = 1_000
+) -> dict[str, float]:
+    """Per language, the *familiarity* that parts its texts from gibberish and unknown languages in the same script.
 
-    Known letters alone score about 0.4, so the default rejects foreign scripts and spares mixed texts; 0.7 also rejects
-    unknown languages in a known script. A model that knows no language rejects only texts without a letter. The columns
-    stay as they are.
+    That is the share of a text's n-grams that any language contains, leaving out letters that none knows; mixing known
+    languages or quoting a foreign script therefore does not lower it. A quarter of a sample is held out of a trial
+    filter. The threshold lies halfway between what 95% of those texts reach and what they score with their characters
+    shuffled. A language with so few texts that none is held out gets no threshold.
+    """
+    sample, _ = checkpoint_and_measure(_sample(labelled, texts_per_language)[0].distinct(), n_rows="count(*)")
+    is_held_out = F.expr("crc32(text) % 4 = 0")
+    trial = train_language_filter(sample.where(~is_held_out))
+    shared = labelled.sparkSession.sparkContext.broadcast(model.slots)
+    shared_trial = labelled.sparkSession.sparkContext.broadcast(trial.slots)
+
+    @F.arrow_udf("struct<clean: double, shuffled: double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        clean = [_familiarity(text.as_py(), shared_trial.value)[0] for text in texts]
+        shuffled = [_familiarity(_shuffled(text.as_py()), shared.value)[0] for text in texts]
+        columns = [pa.array(shares, pa.float64()) for shares in (clean, shuffled)]
+        return pa.StructArray.from_arrays(columns, ["clean", "shuffled"])
+
+    shares = sample.where(is_held_out).select("lang", measure("text").alias("share"))
+    levels = aggregate(shares, ["lang"], clean="percentile(share.clean, 0.05)", shuffled="median(share.shuffled)")
+    return {lang: min(clean, (clean + shuffled) / 2) for lang, clean, shuffled in levels.dropna().collect()}
+
+
+def keep_known_languages(
+    docs: DataFrame, model: LanguageFilter, min_score: float = 0.25, min_familiarity: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Drop the documents without a letter, those that score below ``min_score`` in every language, and unfamiliar ones.
+
+    Known letters alone score about 0.4, so the default score rejects foreign scripts and spares mixed texts. With the
+    thresholds of ``derive_min_familiarity``, gibberish and unknown languages in a known script go too: those are the
+    texts that miss the threshold of their best language by three standard errors, so a few odd words are not enough.
+    A model that knows no language rejects only texts without a letter. The columns stay as they are.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs.selectExpr("struct(*) AS row", "text"), model)
-    return judged.where(f"score > 0 AND score >= {min_score!r}").select("row.*")
+    shared = docs.sparkSession.sparkContext.broadcast((model.slots, model.false_positive_rates))
+    thresholds = np.array([*((min_familiarity or {}).get(name, 0.0) for name in model.languages), 0.0])
+
+    def judge(texts: list[str]) -> np.ndarray:
+        winners, scores = _decide(texts, *shared.value)
+        kept = (scores > 0) & (scores >= min_score)
+        # A text is at least as familiar as its score, so few need a second look.
+        for number in np.flatnonzero(kept & (scores < thresholds[winners])):
+            kept[number] = _is_familiar(texts[number], shared.value[0], thresholds[winners[number]])
+        return kept
+
+    @F.arrow_udf("boolean")
+    def is_known(texts: pa.Array) -> pa.Array:
+        parts = [judge(texts[part].to_pylist()) for part in text_slices(texts, _BATCH_CHARACTERS)]
+        return pa.array(np.concatenate(parts))
+
+    return docs.where(is_known(F.expr(TEXT_OR_EMPTY)))
+
+
+def _sample(labelled: DataFrame, texts_per_language: int) -> tuple[DataFrame, int]:
+    """The rows of about so many distinct texts of each language, and the number of languages."""
+    rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL AND text != ''")
+    sizes = Lookup(aggregate(rows, ["lang"], n_texts="approx_count_distinct(text)"), ["lang"])
+    sample = sizes.join(rows).where(f"pmod(xxhash64(text), n_texts) < {texts_per_language:d}").select("lang", "text")
+    return sample, sizes.measured.n_rows
+
+
+def _familiarity(text: str, slots: np.ndarray) -> tuple[float | None, int]:
+    """The share of a text's n-grams of known letters that some language contains, and the number of those n-grams."""
+
+    def contained(grams: np.ndarray) -> np.ndarray:
+        first, second = _probes(grams, slots.shape[1].bit_length() - 1)
+        return (slots.take(first, axis=1) & slots.take(second, axis=1)).any(axis=0)
+
+    characters = list(set(text))
+    is_known = contained(scramble(np.array([_fold(character) for character in characters], np.uint64)))
+    blanks = {ord(characters[number]): " " for number in np.flatnonzero(~is_known)}
+    hits = np.concatenate([contained(grams) for _, grams in _ngrams([text.translate(blanks)])])
+    return float(hits.mean()) if len(hits) else None, len(hits)
+
+
+def _is_familiar(text: str, slots: np.ndarray, threshold: float) -> bool:
+    share, n_grams = _familiarity(text, slots)
+    # The n-grams that begin at one letter overlap, so together they are a single observation.
+    n_letters = n_grams / len(NGRAM_LENGTHS)
+    return n_grams > 0 and share >= threshold - _STANDARD_ERRORS * math.sqrt(threshold * (1 - threshold) / n_letters)
+
+
+def _shuffled(text: str) -> str:
+    return np.random.default_rng(0).permutation(flat_code_points([text])[0]).tobytes().decode("utf-32-le")
 
 
 def _decide(texts: list[str], slots: np.ndarray, false_positive_rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
