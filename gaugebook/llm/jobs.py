@@ -119,11 +119,10 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and describe what is read back from the result.
 
     Per conversation: its turns and their SHA-256 (of role, line break, text, line break), the length and SHA-256 of the
-    text under the loss mask, and the formatted length. A SHA-256 cannot be put together from parts, so this report,
-    unlike the formatting, needs a conversation to fit a row; one shuffle by conversation then serves both.
+    text under the loss mask, and the formatted length. Formatting and parsing are spread over tasks by section. A
+    SHA-256 cannot be put together from parts, so the last step, and only that, needs a conversation to fit a row.
     """
-    messages = text_as_parts(conversations.repartition("conv_id"))
-    sections = parse_conversations(format_conversations(messages)).selectExpr(
+    sections = parse_conversations(format_conversations(text_as_parts(conversations))).selectExpr(
         "conv_id",
         "section",
         "size(turns) AS n_turns",

@@ -4,6 +4,7 @@ from collections import defaultdict
 from hashlib import sha256
 from itertools import product
 
+from gaugebook.llm import jobs
 from gaugebook.llm.chat_format import PART_FIELDS, format_conversations, parse_conversations, text_as_parts
 from gaugebook.llm.jobs import chat_round_trip
 from tests.llm.support import ODD_DOCUMENTS
@@ -93,5 +94,19 @@ def test_odd_turns_and_a_very_long_conversation(spark):
     assert chat_round_trip(turns).where("conv_id = 3").first().formatted_chars == sum(len(row.text) for row in sections)
 
 
+def test_the_report_parses_a_long_conversation_in_several_tasks(spark, as_if_large, monkeypatch):
+    tasks = set()
+
+    def parse_and_note_tasks(formatted):
+        tasks.update(row.task for row in formatted.selectExpr("spark_partition_id() AS task").collect())
+        return parse_conversations(formatted)
+
+    monkeypatch.setattr(jobs, "parse_conversations", parse_and_note_tasks)
+    # These turns are made up for the test.
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(4000)]
+    assert_same_rows(chat_round_trip(frame(spark, TURNS, rows)).drop("formatted_chars"), brute_force(rows))
+    assert len(tasks) > 1
+
+
 def test_no_turns(spark):
     assert chat_round_trip(frame(spark, TURNS, [])).isEmpty()
