@@ -7,8 +7,9 @@ language whose bit is set most often, once the hits that are expected from false
 
 import math
 import unicodedata
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,18 @@ from pyspark.sql import functions as F
 from gaugebook.llm.arrays import flat_code_points, map_code_points, owners_of, scramble, small_batches, text_slices
 from gaugebook.llm.documents import TEXT_OR_EMPTY
 from gaugebook.operators.grouping import aggregate
+from gaugebook.operators.quantiles import exact_quantiles
 from gaugebook.operators.skew import Lookup
-from gaugebook.scratch import checkpoint_and_measure
+from gaugebook.scratch import checkpoint, pinned
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 3, 4)
+MIN_FREQUENCY = 5e-6
+MIN_RATIO = 1 / 3
 MAX_SLOT_BITS = 20
 MAX_FILTER_BYTES = 32 * 2**20
 _BATCH_CHARACTERS = 2**17
+_N_FOLDS = 4
 _STANDARD_ERRORS = 3
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -41,40 +46,17 @@ class LanguageFilter:
 
 
 def train_language_filter(
-    labelled: DataFrame, texts_per_language: int = 5_000, min_frequency: float = 5e-6, min_ratio: float = 1 / 3
+    labelled: DataFrame, min_frequency: float = MIN_FREQUENCY, min_ratio: float = MIN_RATIO
 ) -> LanguageFilter:
     """Learn the filter from the columns ``text`` and ``lang``; rows that lack either teach nothing.
 
-    A language learns from about ``texts_per_language`` distinct texts at most, chosen by a hash of the text. It
-    *contains* the n-grams that make up at least ``min_frequency`` of its n-grams and are at least ``min_ratio`` times
-    as frequent in it as in any other language; the ratio keeps quotations and wrong labels out. The filter never
-    exceeds ``MAX_FILTER_BYTES``: with very many languages it has fewer slots and more false positives.
+    A language learns from all its texts, and copies of a text count once. It *contains* the n-grams that make up at
+    least ``min_frequency`` of its n-grams and are at least ``min_ratio`` times as frequent in it as in any other
+    language; the ratio keeps quotations and wrong labels out. The filter never exceeds ``MAX_FILTER_BYTES``: with very
+    many languages it has fewer slots and more false positives.
     """
-    sample, n_languages = _sample(labelled, texts_per_language)
-    n_planes = max(1, math.ceil(n_languages / 8))
-    slot_bits = min(MAX_SLOT_BITS, (MAX_FILTER_BYTES // n_planes).bit_length() - 1)
-
-    def set_bits(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(2**slot_bits, bool)
-        for slots in _probes(grams["gram"].to_numpy().view(np.uint64), slot_bits):
-            bits[slots] = True
-        return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    partial_counts = sample.distinct().mapInArrow(_count_ngrams, "lang string, gram bigint, n bigint")
-    contained = (
-        aggregate(partial_counts, ["lang", "gram"], n="sum(n)")
-        .selectExpr("lang", "gram", "n / sum(n) OVER (PARTITION BY lang) AS frequency")
-        .where(f"frequency >= {min_frequency!r}")
-        .selectExpr("lang", "gram", "frequency / max(frequency) OVER (PARTITION BY gram) AS ratio")
-        .where(f"ratio >= {min_ratio!r}")
-    )
-    filters = sorted(contained.groupBy("lang").applyInArrow(set_bits, "lang string, bits binary").collect())
-    slots, rates = np.zeros((n_planes, 2**slot_bits), np.uint8), np.zeros(len(filters))
-    for number, (_, packed) in enumerate(filters):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        slots[number // 8] |= bits << number % 8
-        rates[number] = bits.mean() ** 2
-    return LanguageFilter([row.lang for row in filters], slots, rates)
+    counts = _ngram_counts(_distinct_texts(labelled).selectExpr("*", "0 AS fold"))
+    return _filter_of(counts, min_frequency, min_ratio)
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
@@ -97,31 +79,38 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
 
-def derive_min_familiarity(
-    labelled: DataFrame, model: LanguageFilter, texts_per_language: int = 1_000
-) -> dict[str, float]:
+def derive_min_familiarity(labelled: DataFrame, model: LanguageFilter) -> dict[str, float]:
     """Per language, the *familiarity* that parts its texts from gibberish and unknown languages in the same script.
 
     That is the share of a text's n-grams that any language contains, leaving out letters that none knows; mixing known
-    languages or quoting a foreign script therefore does not lower it. A quarter of a sample is held out of a trial
-    filter. The threshold lies halfway between what 95% of those texts reach and what they score with their characters
-    shuffled. A language with so few texts that none is held out gets no threshold.
+    languages or quoting a foreign script therefore does not lower it. All distinct texts are dealt into four folds, and
+    each is measured by a trial filter learned from the other three. The threshold lies halfway between what 95% of a
+    language's texts reach and what they score with their characters shuffled; both are exact quantiles. A language
+    whose letters no trial filter knows gets no threshold.
     """
-    sample, _ = checkpoint_and_measure(_sample(labelled, texts_per_language)[0].distinct(), n_rows="count(*)")
-    is_held_out = F.expr("crc32(text) % 4 = 0")
-    trial = train_language_filter(sample.where(~is_held_out))
-    shared = labelled.sparkSession.sparkContext.broadcast(model.slots)
-    shared_trial = labelled.sparkSession.sparkContext.broadcast(trial.slots)
-
-    @F.arrow_udf("struct<clean: double, shuffled: double>")
-    def measure(texts: pa.Array) -> pa.Array:
-        clean = [_familiarity(text.as_py(), shared_trial.value)[0] for text in texts]
-        shuffled = [_familiarity(_shuffled(text.as_py()), shared.value)[0] for text in texts]
-        columns = [pa.array(shares, pa.float64()) for shares in (clean, shuffled)]
-        return pa.StructArray.from_arrays(columns, ["clean", "shuffled"])
-
-    shares = sample.where(is_held_out).select("lang", measure("text").alias("share"))
-    levels = aggregate(shares, ["lang"], clean="percentile(share.clean, 0.05)", shuffled="median(share.shuffled)")
+    texts = pinned(_distinct_texts(labelled)).selectExpr("*", f"int(crc32(text) % {_N_FOLDS}) AS fold")
+    counts = _ngram_counts(texts)
+    broadcast = labelled.sparkSession.sparkContext.broadcast
+    shared = broadcast(model.slots)
+    trials = [broadcast(_filter_of(counts.where(f"fold != {fold}")).slots) for fold in range(_N_FOLDS)]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, fold, part in _by_language_and_fold(batches, _BATCH_CHARACTERS):
+            clean, _ = _familiarity(part, trials[fold].value)
+            shuffled, _ = _familiarity([_shuffled(text) for text in part], shared.value)
+            yield pa.record_batch({"lang": pa.repeat(language, len(part)), "clean": clean, "shuffled": shuffled})
+
+    shares = (
+        checkpoint(texts.mapInArrow(measure, "lang string, clean double, shuffled double"))
+        .selectExpr("lang", "stack(2, true, clean, false, shuffled) AS (is_clean, value)")
+        .where("NOT isnan(value)")
+    )
+    levels = aggregate(
+        exact_quantiles(shares, ["lang", "is_clean"], {"low": 0.05, "middle": 0.5}),
+        ["lang"],
+        clean="max(if(is_clean, low, NULL))",
+        shuffled="max(if(is_clean, NULL, middle))",
+    )
     return {lang: min(clean, (clean + shuffled) / 2) for lang, clean, shuffled in levels.dropna().collect()}
 
 
@@ -156,30 +145,63 @@ def keep_known_languages(
     return docs.where(is_known(F.expr(TEXT_OR_EMPTY)))
 
 
-def _sample(labelled: DataFrame, texts_per_language: int) -> tuple[DataFrame, int]:
-    """The rows of about so many distinct texts of each language, and the number of languages."""
-    rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL AND text != ''")
-    sizes = Lookup(aggregate(rows, ["lang"], n_texts="approx_count_distinct(text)"), ["lang"])
-    sample = sizes.join(rows).where(f"pmod(xxhash64(text), n_texts) < {texts_per_language:d}").select("lang", "text")
-    return sample, sizes.measured.n_rows
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
+    return rows.where("lang IS NOT NULL AND text != ''").distinct()
+
+
+def _ngram_counts(texts: DataFrame) -> DataFrame:
+    """How often each n-gram occurs per language and fold, computed once."""
+    partial_counts = texts.mapInArrow(_count_ngrams, "lang string, fold bigint, gram bigint, n bigint")
+    return checkpoint(aggregate(partial_counts, ["lang", "fold", "gram"], n="sum(n)"))
+
 
+def _filter_of(counts: DataFrame, min_frequency: float = MIN_FREQUENCY, min_ratio: float = MIN_RATIO) -> LanguageFilter:
+    totals = Lookup(aggregate(counts, ["lang"], total="sum(n)"), ["lang"])
+    n_planes = max(1, math.ceil(totals.measured.n_rows / 8))
+    slot_bits = min(MAX_SLOT_BITS, (MAX_FILTER_BYTES // n_planes).bit_length() - 1)
 
-def _familiarity(text: str, slots: np.ndarray) -> tuple[float | None, int]:
-    """The share of a text's n-grams of known letters that some language contains, and the number of those n-grams."""
+    def set_bits(grams: pa.Table) -> pa.Table:
+        bits = np.zeros(2**slot_bits, bool)
+        for slots in _probes(grams["gram"].to_numpy().view(np.uint64), slot_bits):
+            bits[slots] = True
+        return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+
+    contained = (
+        totals.join(aggregate(counts, ["lang", "gram"], n="sum(n)"))
+        .selectExpr("lang", "gram", "n / total AS frequency")
+        .where(f"frequency >= {min_frequency!r}")
+        .selectExpr("lang", "gram", "frequency / max(frequency) OVER (PARTITION BY gram) AS ratio")
+        .where(f"ratio >= {min_ratio!r}")
+    )
+    filters = sorted(contained.groupBy("lang").applyInArrow(set_bits, "lang string, bits binary").collect())
+    slots, rates = np.zeros((n_planes, 2**slot_bits), np.uint8), np.zeros(len(filters))
+    for number, (_, packed) in enumerate(filters):
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+        slots[number // 8] |= bits << number % 8
+        rates[number] = bits.mean() ** 2
+    return LanguageFilter([row.lang for row in filters], slots, rates)
+
+
+def _familiarity(texts: list[str], slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each text's n-grams of known letters, the share that some language contains, or NaN, and their number."""
 
     def contained(grams: np.ndarray) -> np.ndarray:
         first, second = _probes(grams, slots.shape[1].bit_length() - 1)
-        return (slots.take(first, axis=1) & slots.take(second, axis=1)).any(axis=0)
+        return reduce(np.bitwise_or, (bits.take(first) & bits.take(second) for bits in slots)) != 0
 
-    characters = list(set(text))
-    is_known = contained(scramble(np.array([_fold(character) for character in characters], np.uint64)))
-    blanks = {ord(characters[number]): " " for number in np.flatnonzero(~is_known)}
-    hits = np.concatenate([contained(grams) for _, grams in _ngrams([text.translate(blanks)])])
-    return float(hits.mean()) if len(hits) else None, len(hits)
+    characters = [chr(code) for code in np.flatnonzero(np.bincount(flat_code_points([" ", *texts])[0]))]
+    letters = np.array([_fold(character) for character in characters], np.uint64)
+    known = dict(zip(characters, letters * contained(scramble(letters)), strict=True))
+    tally = np.zeros((len(texts), 2), np.int64)
+    for owners, grams in _ngrams(texts, known.get):
+        tally += np.bincount(2 * owners + contained(grams), minlength=tally.size).reshape(-1, 2)
+    n_grams = tally.sum(axis=1)
+    return tally[:, 1] / np.where(n_grams, n_grams, np.nan), n_grams
 
 
 def _is_familiar(text: str, slots: np.ndarray, threshold: float) -> bool:
-    share, n_grams = _familiarity(text, slots)
+    (share,), (n_grams,) = _familiarity([text], slots)
     # The n-grams that begin at one letter overlap, so together they are a single observation.
     n_letters = n_grams / len(NGRAM_LENGTHS)
     return n_grams > 0 and share >= threshold - _STANDARD_ERRORS * math.sqrt(threshold * (1 - threshold) / n_letters)
@@ -195,7 +217,7 @@ def _decide(texts: list[str], slots: np.ndarray, false_positive_rates: np.ndarra
     if not n_languages:
         return np.zeros(n_texts, np.int64), np.zeros(n_texts)
     hits, n_grams = np.zeros((n_texts, len(slots), 8)), np.zeros((n_texts, 1))
-    for owners, grams in _ngrams(texts):
+    for owners, grams in _ngrams(texts, _fold):
         first, second = _probes(grams, slots.shape[1].bit_length() - 1)
         for plane, bits in enumerate(slots):
             masks = bits.take(first) & bits.take(second)
@@ -208,20 +230,31 @@ def _decide(texts: list[str], slots: np.ndarray, false_positive_rates: np.ndarra
     return np.where(has_letter, shares.argmax(axis=1), n_languages), shares.max(axis=1) * has_letter
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 16 * _BATCH_CHARACTERS):
+def _by_language_and_fold(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[str, int, list[str]]]:
+    """Yield all texts in parts of bounded size, each with its one language and fold."""
+    for batch in batches:
         for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language)).to_pylist()
-            for _, grams in _ngrams(texts, 16 * _BATCH_CHARACTERS):
-                distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "gram": distinct, "n": counts})
+            own = batch.filter(pc.equal(batch["lang"], language))
+            for fold in own["fold"].unique():
+                for part in small_batches([own.filter(pc.equal(own["fold"], fold))], max_bytes):
+                    yield language.as_py(), fold.as_py(), part["text"].to_pylist()
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for language, fold, texts in _by_language_and_fold(batches, 4 * _BATCH_CHARACTERS):
+        for _, grams in _ngrams(texts, _fold, 4 * _BATCH_CHARACTERS):
+            distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
+            keys = {"lang": pa.repeat(language, len(distinct)), "fold": pa.repeat(fold, len(distinct))}
+            yield pa.record_batch(keys | {"gram": distinct, "n": counts})
 
 
-def _ngrams(texts: list[str], at_once: int = _BATCH_CHARACTERS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(
+    texts: list[str], letter_of: Callable[[str], int], at_once: int = _BATCH_CHARACTERS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, part by part, the text and the hash of every n-gram. It lies within a word and its two ends."""
     codes, offsets = flat_code_points([f" {text} " for text in texts])
     for start in range(0, len(codes), at_once):
-        letters = map_code_points(codes[start : start + at_once + max(NGRAM_LENGTHS)], _fold, np.uint64)
+        letters = map_code_points(codes[start : start + at_once + max(NGRAM_LENGTHS)], letter_of, np.uint64)
         owners, is_letter = owners_of(np.clip(offsets, start, start + at_once)), letters != 0
         hashes, in_word = scramble(letters), is_letter
         for length in range(1, max(NGRAM_LENGTHS) + 1):

@@ -4,11 +4,18 @@ import random
 import string
 import zlib
 
+import numpy as np
 import pytest
 
 from gaugebook.llm import language_id
 from gaugebook.llm.jobs import document_languages
-from gaugebook.llm.language_id import identify_languages, keep_known_languages, train_language_filter
+from gaugebook.llm.language_id import (
+    derive_min_familiarity,
+    identify_languages,
+    keep_known_languages,
+    train_language_filter,
+)
+from gaugebook.operators import skew
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import add_to_table, assert_same_rows, frame, read_pandas
 
@@ -37,6 +44,11 @@ def predictions(spark, model, texts):
     return [(row.lang_pred, row.score) for row in rows.select("lang_pred", "score").collect()]
 
 
+def familiarity(text, model):
+    """With one language and no unknown letter, it is the score before false positives are taken off."""
+    return language_id._decide([text], model.slots, np.zeros(1))[1][0]
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     found = document_languages(spark, sample_dir).toPandas().merge(read_pandas(sample_dir, "documents"))
     assert list(found.held_out) == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in found.doc_id]
@@ -51,6 +63,30 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
     assert {row.lang_pred for row in document_languages(spark, str(tmp_path)).collect()} == {"aa"}
 
 
+def test_every_text_of_a_large_language_is_learned(spark):
+    # Each made-up text is a letter that no other text has.
+    docs = frame(spark, "text string, lang string", [(chr(0x4E00 + n), "aa") for n in range(12_000)])
+    assert identify_languages(docs, train_language_filter(docs)).where("score < 1").count() == 0
+
+
+@pytest.mark.parametrize("rows_per_task", [skew.ROWS_PER_TASK, 500])
+def test_threshold_comes_from_every_text_held_out_once(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    chance = random.Random(0)
+    syllables = " ".join("".join(chance.choices(string.ascii_lowercase, k=3)) for _ in range(400))
+    texts = [prose(seed, 12, syllables) for seed in range(3_000)]
+    docs = frame(spark, "text string, lang string", [(text, "aa") for text in [*texts, *texts[:1] * 500, "123", None]])
+    learned = train_language_filter(docs)
+    clean = []
+    for fold in range(4):
+        trial = train_language_filter(docs.where(f"crc32(text) % 4 != {fold}"))
+        held_out = (text for text in texts if zlib.crc32(text.encode()) % 4 == fold)
+        clean += [familiarity(text, trial) for text in held_out]
+    shuffled = [familiarity(language_id._shuffled(text), learned) for text in texts]
+    expected = (np.quantile(clean, 0.05) + np.median(shuffled)) / 2
+    assert derive_min_familiarity(docs, learned) == pytest.approx({"aa": expected}, abs=1e-12)
+
+
 def test_short_texts_and_capitals(spark, model):
     assert model.languages == list(SYLLABLES)
     found = predictions(spark, model, [prose(7, 4, own).upper() for own in SYLLABLES.values()])
