@@ -4,14 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-MAX_ARGUMENT_BYTES = 64 * 2**20
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from gaugebook.settings import limit_arrow_batches
 
+__all__ = ["MAX_ARGUMENT_BYTES", "PerWorker", "limit_arrow_batches"]
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Send workers 8 MB at a time, unless the session sets a size. A batch is held several times outside the heap."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, 8 * 10**6)
+MAX_ARGUMENT_BYTES = 64 * 2**20
 
 
 class PerWorker:

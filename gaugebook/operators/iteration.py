@@ -8,6 +8,7 @@ passes is a Spark job that adds up the sums of the chunks. Both ways do the same
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.skew import Lookup, split_large_groups
 from gaugebook.scratch import checkpoint
+from gaugebook.settings import limit_arrow_batches
 
 Columns = dict[str, np.ndarray]
 
+# A pass holds a copy of the state and several terms for each point, about ten times the point's own size.
+_POINTS_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True)
 class Estimate:
@@ -50,10 +55,13 @@ def iterate_groups(rows: DataFrame, keys: Sequence[str], estimate: Estimate) ->
     # Sending the functions by value lets the job run on executors that do not have this package installed.
     for module in {__name__, estimate.step.__module__}:
         cloudpickle.register_pickle_by_value(sys.modules[module])
+    # A row is a whole group here, so Spark's limit on the rows of a batch says little about its size.
+    limit_arrow_batches(rows.sparkSession)
 
     @F.arrow_udf(estimate.state_type)
     def settle(points: pa.Array, state: pa.Array) -> pa.Array:
-        return _to_arrow(estimate, _settle(estimate, *_unpack(points), _to_numpy(state)))
+        settled = (_settle(estimate, *_unpack(points[part]), _to_numpy(state[part])) for part in _parts(points))
+        return pa.concat_arrays([_to_arrow(estimate, states) for states in settled])
 
     values = [name for name in rows.columns if name not in keys]
     pack = f"collect_list(struct({', '.join(values)}, weight))"
@@ -94,7 +102,8 @@ def _settle(estimate: Estimate, points: Columns, owner: np.ndarray, state: Colum
 def _settle_in_jobs(estimate: Estimate, chunks: DataFrame, keys: list[str]) -> DataFrame:
     @F.arrow_udf("array<double>")
     def chunk_sums(points: pa.Array, state: pa.Array) -> pa.Array:
-        return pa.array(_sums(estimate, *_unpack(points), _to_numpy(state)).T.tolist(), pa.list_(pa.float64()))
+        sums = [_sums(estimate, *_unpack(points[part]), _to_numpy(state[part])) for part in _parts(points)]
+        return pa.array(np.hstack(sums).T.tolist(), pa.list_(pa.float64()))
 
     @F.arrow_udf(estimate.state_type)
     def step(state: pa.Array, sums: pa.Array) -> pa.Array:
@@ -120,6 +129,12 @@ def _take(columns: Columns, selection: np.ndarray) -> Columns:
     return {name: values[selection] for name, values in columns.items()}
 
 
+def _parts(lists: pa.ListArray) -> list[slice]:
+    """Cut a batch into runs of whole lists. Without its last list, a run has fewer than ``_POINTS_AT_ONCE`` points."""
+    _, starts = np.unique(lists.offsets.to_numpy()[:-1] // _POINTS_AT_ONCE, return_index=True)
+    return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(lists)])]
+
+
 def _unpack(lists: pa.ListArray) -> tuple[Columns, np.ndarray]:
     return _to_numpy(lists.flatten()), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 

@@ -9,6 +9,7 @@ from gaugebook.functions.moments import moments, pooled
 from gaugebook.operators import skew
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.grouping import aggregate
+from gaugebook.operators.iteration import Estimate, iterate_groups
 from gaugebook.operators.ranking import running_total
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -67,6 +68,20 @@ def test_hot_key_that_starts_in_one_partition_is_spread(spark, as_if_large, conf
     assert largest_partition(joined) < N_ROWS / 6
 
 
+def test_many_small_groups_are_not_iterated_all_at_once(spark):
+    def terms(points, state):
+        return [points["value"], np.full(len(points["value"]), len(points["value"]))]
+
+    def step(state, sums):
+        return {"total": sums[0], "at_once": sums[1] / state["n"], "done": np.ones(len(state["n"]))}
+
+    estimate = Estimate({"n": "sum(weight)", "total": "0", "at_once": "0", "done": "0"}, 2, terms, step)
+    rows = spark.range(1_000_000).selectExpr("id % 500 AS key", "double(id % 500) AS value")
+    states = iterate_groups(rows, ["key"], estimate).collect()
+    assert sorted((row.key, row.total) for row in states) == [(key, 2000 * key) for key in range(500)]
+    assert max(row.at_once for row in states) < 70_000
+
+
 def test_lookup_measures_the_items_of_arrays(spark):
     lists = spark.range(3).selectExpr("id", "if(id > 0, array_repeat(struct('four' AS word), 100), NULL) AS words")
     assert skew.Lookup(lists, ["id"]).measured.n_bytes == 3 * 16 + 8 + 2 * (24 + 100 * 20)
