@@ -19,6 +19,7 @@ from gaugebook.functions.quoting import identifier, literal
 from gaugebook.functions.validity import MetricSpec
 from gaugebook.operators.grouping import aggregate, first_ranks, named
 from gaugebook.operators.readings import STATION_MONTH, STATION_MONTH_OF_DATE, STATION_YEAR
+from gaugebook.operators.skew import distinct_by_group
 from gaugebook.schemas import MONTHS
 
 # The key columns of a result at each grain, and the observation columns that they come from.
@@ -103,10 +104,11 @@ def weighted_monthly_stats(readings: DataFrame, weight: str) -> DataFrame:
 
 def monthly_stats_of_days(readings: DataFrame, complete_percent: int = 80) -> DataFrame:
     """Monthly mean and deviation in which every day counts once, as the mean of its distinct values."""
-    days = aggregate(readings.distinct(), ["inventoryId", "obs_date"], value="avg(value)")
+    values = distinct_by_group(readings.selectExpr(*STATION_MONTH_OF_DATE, "obs_date", "value"), STATION_MONTH)
+    days = aggregate(values, [*STATION_MONTH, "obs_date"], value="avg(value)")
     return aggregate(
         days,
-        STATION_MONTH_OF_DATE,
+        STATION_MONTH,
         n_days="int(count(*))",
         avg="avg(value)",
         stdev=sample_stdev("value"),

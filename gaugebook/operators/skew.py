@@ -1,8 +1,9 @@
 """Joins and splits that stay balanced when one key holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -26,6 +27,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def distinct_by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, shuffled by key to as many tasks as their number needs. The input is read more than once.
+
+    A plain ``distinct`` holds a whole input split in memory, and then a fixed share of all rows. Here a task gets about
+    ``ROWS_PER_TASK``, and groupings that include the keys need no further shuffle. Only the rows of overfull buckets of
+    keys lose their copies beforehand, so that a much repeated row does not flood one task.
+    """
+    marked = rows.selectExpr("*", f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS}) AS _bucket")
+    buckets, load, share = _bucket_load(aggregate(marked, ["_bucket"], n="count(*)"))
+    if load.fullest > share:
+        overfull = F.broadcast(buckets.where(f"n > {share}").select("_bucket"))
+        usual, crowded = (marked.join(overfull, "_bucket", how).drop("_bucket") for how in ("anti", "semi"))
+        rows = usual.unionByName(crowded.distinct())
+    n_tasks = max(math.ceil(load.total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys).distinct()
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -46,8 +64,7 @@ def salted_join(
         raise ValueError("The keys must have the same types on both sides, or equal keys would hash differently")
     bucket = f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS}) AS _bucket"
     counted = aggregate(rows, [bucket], n="count(*)") if sizes is None else aggregate(sizes, [bucket], n="sum(n)")
-    buckets, load = checkpoint_and_measure(counted, total="coalesce(sum(n), 0)", fullest="coalesce(max(n), 0)")
-    share = max(ROWS_PER_TASK, 2 * load.total // KEY_BUCKETS)
+    buckets, load, share = _bucket_load(counted)
     if load.fullest <= share:
         return rows.join(other, keys, how)
 
@@ -95,6 +112,12 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return sizes.join(rows, "anti"), sizes.join(rows)
 
 
+def _bucket_load(counted: DataFrame) -> tuple[DataFrame, Row, int]:
+    """The rows per bucket, computed once; their ``total`` and ``fullest``; and the size above which one is overfull."""
+    buckets, load = checkpoint_and_measure(counted, total="coalesce(sum(n), 0)", fullest="coalesce(max(n), 0)")
+    return buckets, load, max(ROWS_PER_TASK, 2 * load.total // KEY_BUCKETS)
+
+
 def _bytes_of(kind: DataType, value: str = "") -> str:
     """An expression for the size in memory of a value, or of the whole row: a word for it, and what it holds."""
     match kind:

@@ -10,6 +10,7 @@ from gaugebook.operators import skew
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.grouping import aggregate
 from gaugebook.operators.iteration import Estimate, iterate_groups
+from gaugebook.operators.periods import monthly_stats_of_days
 from gaugebook.operators.ranking import running_total
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -82,6 +83,25 @@ def test_many_small_groups_are_not_iterated_all_at_once(spark):
     assert max(row.at_once for row in states) < 70_000
 
 
+@pytest.mark.parametrize("n_stations", [400, 2000])
+def test_tasks_of_monthly_stats_do_not_grow_with_the_input(spark, monkeypatch, n_stations):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 3000)
+    readings = spark.range(60 * n_stations).selectExpr(
+        "string(id DIV 60) AS inventoryId", "DATE '2020-06-01' + int(id % 30) AS obs_date", "double(id % 30) AS value"
+    )
+    stats = monthly_stats_of_days(readings)
+    assert physical_plan(stats).count("Exchange") == 1
+    assert largest_partition(stats) < 100
+    assert_same_rows(stats, [(2020, 6, str(n), 30, 14.5, np.std(range(30), ddof=1), True) for n in range(n_stations)])
+
+
+def test_copies_of_a_hot_row_are_merged_before_they_meet_in_one_task(skewed, as_if_large):
+    rows = skewed.selectExpr("key", "id % 7 AS value")
+    distinct = skew.distinct_by_group(rows, ["key"])
+    assert "HashAggregate" in physical_plan(distinct).partition("Union")[2]
+    assert_same_rows(distinct, rows.distinct().collect())
+
+
 def test_lookup_measures_the_items_of_arrays(spark):
     lists = spark.range(3).selectExpr("id", "if(id > 0, array_repeat(struct('four' AS word), 100), NULL) AS words")
     assert skew.Lookup(lists, ["id"]).measured.n_bytes == 3 * 16 + 8 + 2 * (24 + 100 * 20)
