@@ -1,5 +1,8 @@
 """Session settings that the jobs rely on. A value that the session has set itself always wins."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -9,3 +12,16 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     """Send workers 8 MB at a time, unless the session sets a size. A batch is held several times outside the heap."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, 8 * 10**6)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings that the session has no value for. A query keeps the ones it starts with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from gaugebook.functions.quoting import identifier
 from gaugebook.operators.grouping import latest
 from gaugebook.operators.skew import Lookup
+from gaugebook.settings import unless_set
 from gaugebook.sources import folders
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,8 @@ MARKERS = "_finished"
 # Below this folder, each label names the batches that were begun under it.
 LABELS = "_labels"
 MAX_UNCOMPACTED_BATCHES = 32
+# With an open file per partition, a task need not hold and sort its rows. With more partitions, Spark sorts the rest.
+_PARTITIONED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class Batch(NamedTuple):
@@ -98,7 +101,8 @@ class StoredTable:
 
     def write(self, rows: DataFrame, mode: str, label: str | None = None, partition_by: Sequence[str] = ()) -> Batch:
         """Store rows as a new batch."""
-        with self.new_batch(mode, label) as batch:
+        settings = _PARTITIONED_WRITE_SETTINGS if partition_by else {}
+        with self.new_batch(mode, label) as batch, unless_set(rows.sparkSession, settings):
             rows.write.save(batch.folder, self.format, partitionBy=list(partition_by) or None, **self.options)
         return batch
 

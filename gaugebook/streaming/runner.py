@@ -1,13 +1,13 @@
 """Reading tables as streams, and writing streams to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from gaugebook.schemas import TABLES
+from gaugebook.settings import unless_set
 from gaugebook.sources.stored import KeyedTable, StoredTable
 from gaugebook.sources.tables import table_path
 from gaugebook.sources.target import ConnectorCollection, TargetLike, open_target
@@ -100,7 +100,7 @@ class LiveJob:
         """Run all queries side by side. If one fails, the others are stopped and its error is raised."""
         queries = []
         try:
-            with _unless_set(self.spark, _STATE_SETTINGS):
+            with unless_set(self.spark, _STATE_SETTINGS):
                 for name, writer in self._writers.items():
                     location = self.target.path(f"{self.name}/_checkpoints/{name}")
                     queries.append(writer.trigger(**self._trigger).start(checkpointLocation=location))
@@ -110,16 +110,3 @@ class LiveJob:
         finally:
             for query in queries:
                 query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings that the session has no value for. A query keeps the ones it starts with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -97,3 +97,13 @@ def test_cluster_uses_the_folder_that_it_names():
 def test_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster_session({}, []))
+
+
+def test_partitioned_write_does_not_sort_and_leaves_the_session_as_it_was(spark, target):
+    rows = spark.range(1000, numPartitions=2).selectExpr("id", "if(id % 3 = 0, 'few', 'many') AS part")
+    stored = target.table("divided").replace(rows, partition_by=["part"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert_same_rows(stored, rows.collect())
