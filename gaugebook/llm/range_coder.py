@@ -14,6 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from gaugebook.llm.arrays import offsets_of
+
 MAGIC = b"GBT1"
 MAX_ID = 2**20 - 1
 MAX_LANES = 4096
@@ -24,10 +26,9 @@ _WEIGHT_BITS = 8
 _PAIR_SLOTS = 2**17
 _PAIR_MULTIPLIER = 40_503
 _STEPS_BETWEEN_REFRESHES = 64
+_ROWS_PER_TILE = 64
 _WORD = np.uint64(32)
 _MIN_RANGE = np.uint64(2**32)
-# The confidence in a guess, 0 to 3, after a miss and after a hit; indexed by 2 * confidence + hit.
-_NEXT_CONFIDENCE = np.array([0, 1, 0, 2, 1, 3, 2, 3], np.int8)
 # A situation is the two guesses' confidences and whether they agree. Each has its own mixing weights.
 _N_SITUATIONS = 4 * 4 * 2
 
@@ -44,8 +45,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     alphabet = int(ids.max(initial=0)) + 1
     model, coder = _Model(alphabet, n_lanes), _Encoder(n_lanes)
     lanes = np.pad(ids, (0, -len(ids) % n_lanes)).reshape(n_lanes, -1)
-    for step in np.ascontiguousarray(lanes.T):
-        coder.narrow(*model.observe(model.predict(), step.astype(np.int64)), model.total_bits)
+    for step in _transposed(lanes):
+        coder.narrow(*model.observe(model.predict(), step), model.total_bits)
     header = struct.pack(_HEADER, MAGIC, len(ids), n_lanes, alphabet, zlib.crc32(ids.astype("<u4")))
     body = header + coder.finish().astype("<u4").tobytes()
     return body + struct.pack("<I", zlib.crc32(body))
@@ -64,41 +65,36 @@ def decode_block(block: bytes) -> np.ndarray:
         mix = model.predict()
         step[:] = found = model.locate(mix, coder.targets(model.total_bits))
         coder.narrow(*model.observe(mix, found))
-    ids = steps.T.ravel()[:n_ids]
+    ids = _transposed(steps).ravel()[:n_ids]
     if zlib.crc32(ids) != ids_checksum:
         raise CorruptBlockError("The ids of a token block do not match their checksum")
     return ids
 
 
-class _Guess(NamedTuple):
-    """What one context predicts in each lane."""
+def _transposed(ids: np.ndarray) -> np.ndarray:
+    """Swap rows and columns, a few rows at a time so that they stay in the processor's cache."""
+    swapped = np.empty(ids.shape[::-1], "<u4")
+    for row in range(0, len(ids), _ROWS_PER_TILE):
+        swapped[:, row : row + _ROWS_PER_TILE] = ids[row : row + _ROWS_PER_TILE].T
+    return swapped
+
 
-    slot: np.ndarray
-    id: np.ndarray
-    confidence: np.ndarray
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Pick along the last axis at places that are known to exist. Clipping them is faster than checking them."""
+    return table.take(places, axis=-1, mode="clip")
 
 
 class _Mix(NamedTuple):
-    """The distribution of each lane's next id: the frequencies times ``scale``, plus a mass on each of two guesses."""
+    """The distribution of each lane's next id: the frequencies times ``scale``, plus a mass on each of two guesses.
+
+    ``guesses``, ``confidences`` and ``masses`` have one row for order 1 and one for order 2.
+    """
 
     situation: np.ndarray
     scale: np.ndarray
-    guesses: tuple[_Guess, _Guess]
-    masses: tuple[np.ndarray, np.ndarray]
-
-
-class _Followers:
-    """The id that tends to follow each context. It gives way to another once misses have used up its confidence."""
-
-    def __init__(self, n_slots: int):
-        self._ids, self._confidence = np.zeros(n_slots, np.int64), np.zeros(n_slots, np.int8)
-
-    def guess(self, slot: np.ndarray) -> _Guess:
-        return _Guess(slot, self._ids.take(slot), self._confidence.take(slot))
-
-    def learn(self, guess: _Guess, actual: np.ndarray, hit: np.ndarray) -> None:
-        self._ids[guess.slot] = guess.id + (actual - guess.id) * (guess.confidence == 0)
-        self._confidence[guess.slot] = _NEXT_CONFIDENCE.take(2 * guess.confidence + hit)
+    guesses: np.ndarray
+    confidences: np.ndarray
+    masses: np.ndarray
 
 
 class _Model:
@@ -106,13 +102,18 @@ class _Model:
 
     All arithmetic is on integers, so a reader on any machine retraces it exactly. The guesses learn at every step.
     The frequencies and the mixing weights are refreshed at growing intervals.
+
+    Every id costs several random reads, so the tables are kept small: 32 bits hold every interval up to ``MAX_ID``.
     """
 
     def __init__(self, alphabet: int, n_lanes: int):
+        self._alphabet = alphabet
         self._frequency_bits = alphabet.bit_length() + 3
         self.total_bits = np.uint64(self._frequency_bits + _WEIGHT_BITS)
-        self._followers = (_Followers(alphabet), _Followers(_PAIR_SLOTS))
-        self._last = self._second_last = np.zeros(n_lanes, np.int64)
+        # Per context, single ids before pairs: the id that tends to follow, above two bits of confidence in it.
+        self._followers = np.zeros(alphabet + _PAIR_SLOTS, np.uint32)
+        self._contexts = np.repeat(np.array([[0], [alphabet]], np.intp), n_lanes, axis=1)
+        self._last = np.zeros(n_lanes, np.uint32)
         self._id_counts = np.zeros(alphabet, np.int64)
         self._outcome_counts = np.tile([8, 1, 1, 0], _N_SITUATIONS)
         self._recent_ids: list[np.ndarray] = []
@@ -122,34 +123,46 @@ class _Model:
 
     def predict(self) -> _Mix:
         """The distribution of the next id in each lane."""
-        first = self._followers[0].guess(self._last)
-        second = self._followers[1].guess((self._second_last * _PAIR_MULTIPLIER + self._last) & (_PAIR_SLOTS - 1))
-        situation = 8 * first.confidence + 2 * second.confidence + (first.id == second.id)
-        index = situation.astype(np.intp)
-        scale, *masses = (weights.take(index) for weights in self._weights)
-        return _Mix(situation, scale, (first, second), tuple(masses))
+        followers = _look_up(self._followers, self._contexts)
+        guesses, confidences = followers >> 2, followers.astype(np.uint8) & 3
+        situation = 8 * confidences[0] + 2 * confidences[1] + (guesses[0] == guesses[1]).view(np.uint8)
+        weights = _look_up(self._weights, situation)
+        return _Mix(situation, weights[0], guesses, confidences, weights[1:])
 
     def locate(self, mix: _Mix, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets. The mass of a guess lies at the start of its id's interval."""
-        (first, second), (first_mass, second_mass) = mix.guesses, mix.masses
-        first_comes_first = first.id <= second.id
-        first_start = mix.scale * self._starts.take(first.id) + second_mass * ~first_comes_first
-        second_start = mix.scale * self._starts.take(second.id) + first_mass * first_comes_first
-        passed = np.minimum(np.maximum(targets - first_start, 0), first_mass)
-        passed += np.minimum(np.maximum(targets - second_start, 0), second_mass)
-        return self._id_at.take((targets - passed).astype(np.uint32) // mix.scale.astype(np.uint32)).astype(np.int64)
+        if self._id_at is None:
+            every_id = np.arange(self._alphabet, dtype=np.min_scalar_type(self._alphabet))
+            self._id_at = np.repeat(every_id, np.diff(self._bounds))
+        starts = mix.scale * _look_up(self._bounds, mix.guesses)
+        first_comes_first = mix.guesses[0] <= mix.guesses[1]
+        starts[0] += mix.masses[1] * ~first_comes_first
+        starts[1] += mix.masses[0] * first_comes_first
+        passed = np.minimum(np.maximum(targets, starts) - starts, mix.masses)
+        return _look_up(self._id_at, (targets - passed[0] - passed[1]) // mix.scale).astype(np.uint32)
 
     def observe(self, mix: _Mix, actual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the ids that came, and return the start and the size of their intervals under ``mix``."""
-        start, size = mix.scale * self._starts.take(actual), mix.scale * self._frequencies.take(actual)
-        outcome = mix.situation
-        for followers, guess, mass in zip(self._followers, mix.guesses, mix.masses, strict=True):
-            hit = guess.id == actual
-            start += mass * (guess.id < actual)
-            size += mass * hit
-            outcome = 2 * outcome + hit
-            followers.learn(guess, actual, hit)
-        self._second_last, self._last = self._last, actual
+        places, hits = actual.astype(np.intp), mix.guesses == actual
+        low, high = _look_up(self._bounds, places), _look_up(self._bounds[1:], places)
+        below, inside = mix.masses * (mix.guesses < actual), mix.masses * hits
+        start, size = mix.scale * low + below[0] + below[1], mix.scale * (high - low) + inside[0] + inside[1]
+        self._learn_followers(mix, actual, hits)
+        self._count(actual, 4 * mix.situation + 2 * hits[0].view(np.uint8) + hits[1].view(np.uint8))
+        return start.astype(np.uint64), size.astype(np.uint64)
+
+    def _learn_followers(self, mix: _Mix, actual: np.ndarray, hits: np.ndarray) -> None:
+        """A hit raises the confidence in a guess, up to 3, and a miss lowers it. At 0 it gives way to the actual id."""
+        spent = mix.confidences == 0
+        rises, falls = hits & (mix.confidences != 3), ~(hits | spent)
+        followers = (mix.guesses + (actual - mix.guesses) * spent) << 2
+        followers |= mix.confidences + rises.view(np.uint8) - falls.view(np.uint8)
+        self._followers[self._contexts.ravel()] = followers.ravel()
+        self._contexts[0] = actual
+        self._contexts[1] = self._alphabet + ((self._last * _PAIR_MULTIPLIER + actual) & (_PAIR_SLOTS - 1))
+        self._last = actual
+
+    def _count(self, actual: np.ndarray, outcome: np.ndarray) -> None:
         self._recent_ids.append(actual)
         self._recent_outcomes.append(outcome)
         self._n_steps += 1
@@ -158,21 +171,20 @@ class _Model:
             self._outcome_counts += np.bincount(np.concatenate(self._recent_outcomes), minlength=4 * _N_SITUATIONS)
             self._recent_ids, self._recent_outcomes = [], []
             self._rebuild()
-        return start.view(np.uint64), size.view(np.uint64)
 
     def _rebuild(self) -> None:
         """Scale the counts to the coder's precision. An order's weight is the share of ids that it got right."""
         smoothed = 16 * self._id_counts + 1
-        self._frequencies = 1 + smoothed * (2**self._frequency_bits - len(smoothed)) // smoothed.sum()
-        self._starts = np.cumsum(self._frequencies) - self._frequencies
-        every_id = np.arange(len(smoothed), dtype=np.min_scalar_type(len(smoothed)))
-        self._id_at = np.repeat(every_id, self._frequencies)
+        frequencies = 1 + smoothed * (2**self._frequency_bits - len(smoothed)) // smoothed.sum()
+        self._bounds = offsets_of(frequencies).astype(np.uint32)
+        # Only a reader needs the inverse of the bounds.
+        self._id_at = None
 
         neither, only_second, only_first, both = self._outcome_counts.reshape(_N_SITUATIONS, 4).T
         seen = neither + only_second + only_first + both
         first, second = ((2**_WEIGHT_BITS - 1) * hits // seen for hits in (only_first, only_second + both))
         scale = 2**_WEIGHT_BITS - first - second
-        self._weights = (scale, first << self._frequency_bits, second << self._frequency_bits)
+        self._weights = np.array([scale, first << self._frequency_bits, second << self._frequency_bits], np.uint32)
 
 
 class _Encoder:
@@ -180,25 +192,21 @@ class _Encoder:
 
     def __init__(self, n_lanes: int):
         self._low, self._range = np.zeros(n_lanes, np.uint64), np.full(n_lanes, 2**64 - 1, np.uint64)
-        # A reader is two words ahead in each lane, so the place of a word is reserved two words before it is known.
-        self._written, self._next, self._after_next = (np.arange(n_lanes) + n_lanes * k for k in (0, 0, 1))
-        self._n_words = 2 * n_lanes
+        # Two blanks per lane, then the words as they are emitted. Each word knows the one before it in its lane.
         self._words = np.zeros(4 * n_lanes, np.uint64)
-        self._before = np.zeros(4 * n_lanes, np.int64)
+        self._before = np.arange(4 * n_lanes) - n_lanes
+        self._latest = np.arange(n_lanes, 2 * n_lanes)
+        self._n_words = 2 * n_lanes
 
     def narrow(self, start: np.ndarray, size: np.ndarray, total_bits: np.uint64) -> None:
         unit = self._range >> total_bits
         rise = unit * start
         self._low += rise
-        self._words[self._written.take(np.flatnonzero(self._low < rise))] += np.uint64(1)
+        self._words[_look_up(self._latest, np.flatnonzero(self._low < rise))] += np.uint64(1)
         self._range = unit * size
         lanes = np.flatnonzero(self._range < _MIN_RANGE)
         self._emit(lanes)
-        self._range[lanes] <<= _WORD
-        self._after_next[lanes] = np.arange(self._n_words, self._n_words + len(lanes))
-        self._n_words += len(lanes)
-        if self._n_words > len(self._words):
-            self._words, self._before = (np.pad(values, (0, self._n_words)) for values in (self._words, self._before))
+        self._range[lanes] = _look_up(self._range, lanes) << _WORD
 
     def finish(self) -> np.ndarray:
         """Flush all lanes, and pass the carries that overflowed a word on to the lane's word before it."""
@@ -211,13 +219,20 @@ class _Encoder:
             before = self._before[overflowed]
             words[before] += np.uint64(1)
             overflowed = before[words[before] >= _MIN_RANGE]
-        return words
+        # A reader is two words ahead in each lane, so every word moves up by two of its lane's places.
+        n_blanks = 2 * len(self._low)
+        ordered = np.empty(len(words) - n_blanks, np.uint32)
+        ordered[_look_up(self._before, self._before[n_blanks : len(words)])] = words[n_blanks:].astype(np.uint32)
+        return ordered
 
     def _emit(self, lanes: np.ndarray) -> None:
-        places, low = self._next.take(lanes), self._low.take(lanes)
-        self._words[places], self._before[places] = low >> _WORD, self._written.take(lanes)
-        self._low[lanes] = low << _WORD
-        self._written[lanes], self._next[lanes] = places, self._after_next.take(lanes)
+        start, stop = self._n_words, self._n_words + len(lanes)
+        if stop > len(self._words):
+            self._words, self._before = (np.pad(values, (0, stop)) for values in (self._words, self._before))
+        low = _look_up(self._low, lanes)
+        self._words[start:stop], self._before[start:stop] = low >> _WORD, _look_up(self._latest, lanes)
+        self._low[lanes], self._latest[lanes] = low << _WORD, np.arange(start, stop)
+        self._n_words = stop
 
 
 class _Decoder:
@@ -230,12 +245,13 @@ class _Decoder:
 
     def targets(self, total_bits: np.uint64) -> np.ndarray:
         self._unit = self._range >> total_bits
-        return (self._above // self._unit).view(np.int64)
+        return (self._above // self._unit).astype(np.uint32)
 
     def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         self._above -= self._unit * start
         self._range = self._unit * size
         lanes = np.flatnonzero(self._range < _MIN_RANGE)
-        self._above[lanes] = self._above.take(lanes) << _WORD | self._words[self._n_read : self._n_read + len(lanes)]
-        self._range[lanes] <<= _WORD
+        words = self._words[self._n_read : self._n_read + len(lanes)]
+        self._above[lanes] = _look_up(self._above, lanes) << _WORD | words
+        self._range[lanes] = _look_up(self._range, lanes) << _WORD
         self._n_read += len(lanes)

@@ -1,11 +1,13 @@
 """Turning texts into token ids inside a task, with each distinct word encoded only once."""
 
+import codecs
 import json
 import os
 import re
 from collections.abc import Callable
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,17 @@ _WORDS_PER_CALL = 64
 _ID_LISTS = pa.list_(pa.int32())
 # How vocabularies with word ends split a text: contractions, letters, single digits, other marks; no white space.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The two-byte letters (Latin, Greek, Cyrillic, Hebrew, Arabic and more) that every tokenizer takes for letters:
+# they are so in old and new versions of Unicode, and in lower case too.
+_WIDE_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x80, 0x800))
+    if ucd_3_2_0.category(letter).startswith("L") and (letter + letter.lower()).isalpha()
+)
+_IS_WIDE_LETTER = np.isin(np.arange(2**16), np.frombuffer(_WIDE_LETTERS.encode(), ">u2"))
+# Byte-level vocabularies spell each visible byte as its Latin-1 character, and number the others from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -71,33 +84,51 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = None
+        self._memo = self._merger = None
         if _works_word_by_word(parsed := json.loads(definition)):
-            self._memo, self._n_letters = WordMemo(self._encode_words), _count_letters(parsed["model"])
+            self._memo = WordMemo(self._encode_words)
+            if _merges_stop_at_nul(parsed):
+                self._merger = Tokenizer(self._tokenizer.model)
+            else:
+                self._n_letters = _count_letters(parsed["model"])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, each followed by ``end_id``, as unsigned 32-bit integers, and their offsets."""
-        ids, offsets = flat_values(self._memo.encode(*_words_of(texts)) if self._memo else self._encode_each(texts))
+        encoded = self._memo.encode(*_words_of(texts)) if self._memo else _encode_each(self._tokenizer, texts)
+        ids, offsets = flat_values(encoded)
         return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(words, r"\A [A-Za-z]+\z").to_numpy(zero_copy_only=False)
-        encoded = [self._encode_each(words.filter(~is_plain)), self._encode_plain(words.filter(is_plain))]
+        plain = rf"\A ?[A-Za-z{_WIDE_LETTERS}]+\z" if self._merger else r"\A [A-Za-z]+\z"
+        encode_plain = self._merge_plain if self._merger else self._encode_plain
+        is_plain = pc.match_substring_regex(words, plain).to_numpy(zero_copy_only=False)
+        encoded = [_encode_each(self._tokenizer, words.filter(~is_plain)), encode_plain(words.filter(is_plain))]
         return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
+    def _merge_plain(self, words: pa.Array) -> pa.Array:
+        """Give words that need no further split straight to the tokenizer's model. A NUL after each parts the ids."""
+        data, offsets = flat_bytes(words)
+        spelled, _ = codecs.charmap_decode(np.insert(data, offsets[1:], 0), "strict", _BYTE_CHARACTERS)
+        starts = (offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_CALL]
+        lines = pa.array([spelled[start:stop] for start, stop in pairwise([*starts, len(spelled)])], pa.string())
+        ids = _encode_each(self._merger, lines).flatten().to_numpy()
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_BYTE_CHARACTERS[0]))
+        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         """Encode words that are a space and letters as running text, which is faster; their letters part the ids."""
         data, offsets = flat_bytes(words)
         lines = as_binary(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data))).view(pa.string())
-        ids = self._encode_each(lines).flatten().to_numpy()
+        ids = _encode_each(self._tokenizer, lines).flatten().to_numpy()
         return as_lists(ids, np.searchsorted(offsets_of(self._n_letters[ids]), offsets - np.arange(len(offsets))))
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts, strings = [pa.array([], _ID_LISTS)], texts.to_numpy(zero_copy_only=False).tolist()
-        for some in batched(strings, _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts, strings = [pa.array([], _ID_LISTS)], texts.to_numpy(zero_copy_only=False).tolist()
+    for some in batched(strings, _WORDS_PER_CALL):
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+    return pa.concat_arrays(parts)
 
 
 def _count_letters(model: dict) -> np.ndarray:
@@ -110,12 +141,21 @@ def _count_letters(model: dict) -> np.ndarray:
 
 
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts between an ASCII letter and an ASCII non-letter, and before a space that precedes an ASCII letter."""
+    """Cut texts between a letter and an ASCII non-letter, and before a space that precedes a letter.
+
+    A line that begins with a letter is cut off too, unless the line before may end in white space: how a run of that is
+    split depends on what follows it. Letters are those of ASCII and ``_WIDE_LETTERS``.
+    """
     data, offsets = flat_bytes(texts)
     letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    wide = np.flatnonzero(data & np.uint8(0xE0) == 0xC0)
+    letter[wide] = letter[1:][wide] = _IS_WIDE_LETTER[data[wide].astype(np.uint16) << 8 | data[1:][wide]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & letter[1:]
+    is_cut[:-2] = (data[:-1] == ord(" ")) & letter[1:]
+    # A space that ends a text does not precede the first letter of the next.
+    is_cut[offsets - 1] = False
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    is_cut[2:-1] |= (data[:-2].view(np.int8) > ord(" ")) & (data[1:-1] == ord("\n")) & letter[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
@@ -137,6 +177,17 @@ def _works_word_by_word(definition: dict) -> bool:
     return splitters[0] == word_ends and all(step in local for step in normalizers)
 
 
+def _merges_stop_at_nul(definition: dict) -> bool:
+    """Whether a tokenizer that works word by word only merges a word's bytes, and never merges a NUL with another."""
+    model, nul = definition["model"], _BYTE_CHARACTERS[0]
+    if len(_steps(definition, "pre_tokenizer")) > 1:
+        return False
+    if any(model.get(option) for option in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")):
+        return False
+    vocab = model["vocab"]
+    return all(byte in vocab for byte in _BYTE_CHARACTERS) and sum(nul in token for token in vocab) == 1
+
+
 def _steps(definition: dict, stage: str) -> list[dict]:
     step = definition.get(stage)
     return step.get(f"{stage.replace('_', '')}s", [step]) if step else []

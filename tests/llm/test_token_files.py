@@ -1,5 +1,7 @@
 """Token files give back exactly what was written, in order, and notice damage."""
 
+import hashlib
+import tracemalloc
 import zlib
 from itertools import accumulate, pairwise
 
@@ -55,6 +57,32 @@ def test_the_last_two_ids_predict_where_one_cannot():
     assert bits_per_id(ids) < 1
 
 
+@pytest.mark.parametrize(
+    ("top", "sha256"),
+    [
+        (0, "a82e7d49bce27976dbe251523b998481384195ae03a4f419786410e9f07cab51"),
+        (50_256, "b36d9f038904d4ede3791db9baee5483b84c5ac48d86294baf08793780d06fd9"),
+        (MAX_ID, "63749b8312fe772a788da97134d7b174f98589452b3a5d927cb2f127fa852148"),
+    ],
+)
+def test_the_stored_format_is_stable(top, sha256):
+    places = np.arange(100_003)
+    ids = top - np.where(places % 7, (places % 1000) ** 3, places**2) % (top + 1)
+    block = encode_block(ids)
+    assert hashlib.sha256(block).hexdigest() == sha256
+    assert np.array_equal(decode_block(block), ids)
+
+
+def test_the_tables_of_a_writer_stay_small():
+    tracemalloc.start()
+    try:
+        encode_block(np.arange(50_000, 50_257))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 2**20
+
+
 def test_every_damaged_byte_is_noticed():
     block = encode_block(np.arange(40, dtype=np.uint32))
     for place in range(len(block)):

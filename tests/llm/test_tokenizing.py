@@ -1,7 +1,9 @@
 """Encoding word by word gives the ids that the tokenizer gives for the whole text."""
 
 import json
+from itertools import permutations, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,40 @@ def test_any_texts(compare, texts):
     compare(texts)
 
 
+def test_every_character_of_up_to_two_bytes_beside_a_cut(compare):
+    compare(["{0} {0}a{0}, {0}.\n{0}'s '{0}1  {0} \n{0}\n\n{0}{0}".format(chr(code)) for code in range(0x800)])
+
+
+def test_every_short_mix_of_letters_marks_and_white_space(compare):
+    compare(["".join(characters) for characters in product("sé'. \n\xa0\x00", repeat=5)])
+
+
+@pytest.mark.parametrize("pair", [["a", "Ā"], ["Ġ", "Ġ"]])
+def test_vocabularies_that_merge_nuls_or_spaces(pair):
+    definition = json.loads(Path(vocabulary_path(FILE_TOKENIZER)).read_bytes())
+    definition["model"]["vocab"]["".join(pair)] = 50_257
+    definition["model"]["merges"].insert(0, pair)
+    both_ways(json.dumps(definition).encode())(["a banana a\x00 a  ", "été  ", "a"])
+
+
+@pytest.mark.parametrize("name", [FILE_TOKENIZER, PACKING_TOKENIZER])
+def test_known_words_in_a_new_order_are_not_encoded_again(name):
+    encoder = TextEncoder(Path(vocabulary_path(name)).read_bytes())
+    words = ["été", "über", "слово", "λέξη", "word"]
+    encoder.encode(pa.array([f"{word} {word}.\n{word}" for word in words]), 7)
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    encoder.encode(pa.array(["{} {} {}.\n{} {}".format(*order) for order in permutations(words)]), 7)
+    encoder._tokenizer.encode_batch_fast.assert_not_called()
+    assert len(encoder._memo._words) == 2 * len(words) + 1
+
+
+def test_words_of_letters_alone_are_not_split_again():
+    encoder = TextEncoder(Path(vocabulary_path(FILE_TOKENIZER)).read_bytes())
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    encoder.encode(pa.array([prose(0, 500, "ka lo é ßu ж") + "!"]), 7)
+    encoder._tokenizer.encode_batch_fast.assert_called_once_with(("!",), add_special_tokens=False)
+
+
 def test_a_full_memo_changes_nothing(compare, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 3_000)
     for seed in range(12):
